@@ -1,0 +1,19 @@
+"""Turning counted rows back into single ones."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_COPIES_PER_CHUNK = 10_000
+
+
+def expand_copies(rows: DataFrame, copies: str = "copies", number: str = "copy_no") -> DataFrame:
+    """Repeat each row as often as its column `copies` says, numbering the repeats from 1 in `number`.
+
+    A row with very many copies is first cut into chunks that are dealt out over the cluster.
+    """
+    first = F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies), F.lit(_COPIES_PER_CHUNK)))
+    chunks = rows.withColumn("_first", first).hint("rebalance")
+    last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), F.col(copies))
+    return chunks.withColumn(number, F.explode(F.sequence("_first", last))).drop("_first")

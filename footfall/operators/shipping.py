@@ -1,0 +1,29 @@
+"""Making this package importable in the executors' Python workers."""
+
+from __future__ import annotations
+
+import functools
+import tempfile
+import zipfile
+from pathlib import Path
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+_PACKAGE = Path(__file__).resolve().parent.parent
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send the package's sources to the executors, once per application. Operators that run Python there call this."""
+    _ship(spark.sparkContext)
+
+
+@functools.cache
+def _ship(context: SparkContext) -> None:
+    if not _PACKAGE.is_dir():
+        return
+    archive = Path(tempfile.mkdtemp(prefix="footfall-")) / "footfall-sources.zip"
+    with zipfile.ZipFile(archive, "w") as sources:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            sources.write(source, source.relative_to(_PACKAGE.parent))
+    context.addPyFile(str(archive))

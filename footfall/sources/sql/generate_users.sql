@@ -1,0 +1,9 @@
+WITH draws AS (
+    SELECT DISTINCT user_id, [('0x' || left(md5('0:' || user_id || ':' || subject), 12))::BIGINT
+                              FOR subject IN ['age', 'professional', 'city', 'sex']] AS d
+    FROM user_info
+    WHERE user_id IS NOT NULL
+)
+SELECT user_id, 'user' || user_id AS username, 'name' || user_id AS name, (d[1] % 60)::INTEGER AS age,
+       'p' || d[2] % 100 AS professional, 'city' || d[3] % 100 AS city, ['male', 'female'][d[4] % 2 + 1] AS sex
+FROM draws
