@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("sources", "plans", "jobs", "analytics")
+PACKAGES = ("sources", "plans", "jobs", "analytics", "streaming")
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:

@@ -15,7 +15,7 @@ from footfall.functions.actions import keyword
 from footfall.operators.joins import join_skewed
 from footfall.plans import sessions
 from footfall.sources import feed
-from footfall.sources.scratch import materialize, materialize_observed
+from footfall.sources.scratch import Scratch, materialize
 from footfall.sources.stored import DatedTable, StoredTable
 
 TYPED_ACTIONS = StructType(
@@ -60,35 +60,29 @@ class FeedArchive:
 
     def load(self, messages: DataFrame) -> None:
         """Add the messages that are not stored yet. A message is known by its id, so any rerun is harmless."""
-        self.store(self.receive(messages))
+        with Scratch(messages.sparkSession, "messages") as scratch:
+            self.store(self.mark_new(scratch.keep(feed.decode_distinct(messages))))
 
-    def receive(self, messages: DataFrame) -> DataFrame:
-        """Decode each distinct message, adding its number of `deliveries` here and whether it `is_new` to the archive.
+    def mark_new(self, decoded: DataFrame) -> DataFrame:
+        """Add `is_new` to distinct decoded messages, which says that the archive lacks them.
 
         A redelivery repeats the id and the time of receipt, so only that part of the archive is searched for it.
         """
-        distinct = messages.groupBy(*schemas.FEED.names).agg(F.count("*").alias("deliveries"))
-        decoded, span = materialize_observed(
-            feed.decode(distinct),
-            "messages",
-            first_date=F.min("date"),
-            last_date=F.max("date"),
-            first_id=F.min("message_id"),
-            last_id=F.max("message_id"),
-        )
+        first_date, last_date, first_id, last_id = decoded.selectExpr(
+            "min(date)", "max(date)", "min(message_id)", "max(message_id)"
+        ).first()
         known = (
             self.messages()
-            .where(F.col("date").between(span["first_date"], span["last_date"]))
-            .where(F.col("message_id").between(span["first_id"], span["last_id"]))
+            .where(F.col("date").between(first_date, last_date) & F.col("message_id").between(first_id, last_id))
             .select("message_id", F.lit(False).alias("is_new"))
         )
         return decoded.join(known, "message_id", "left").fillna({"is_new": True})
 
-    def store(self, received: DataFrame, label: str = "") -> None:
-        """Write the new messages among the result of `receive`."""
-        new, is_accepted = received.where("is_new"), F.col("status") == feed.ACCEPTED
-        self.actions.append(_typed(new.where(is_accepted)), label)
-        self.quarantine.append(new.where(~is_accepted), label)
+    def store(self, marked: DataFrame, label: str = "") -> None:
+        """Write the messages that `mark_new` has found to be new."""
+        new = marked.where("is_new")
+        self.actions.append(_typed(new.where(feed.is_accepted())), label)
+        self.quarantine.append(new.where(~feed.is_accepted()), label)
 
     def messages(self) -> DataFrame:
         """One row per stored message: its id, status and date and, if it was accepted, its action."""
@@ -106,22 +100,24 @@ def erase_users(log: DatedTable, erased: DataFrame) -> DataFrame:
     before, erased = log.read(), erased.select("user_id")
     signed_in, anonymous = before.where("user_id IS NOT NULL"), before.where("user_id IS NULL")
     own_rows = join_skewed(signed_in, erased, "user_id", "left_semi")
-    traces = materialize(own_rows.groupBy("date", "session_id").agg(F.count("*").alias("rows_removed")), "erased")
-    their_sessions = traces.select("session_id")
-
-    linked_rows = join_skewed(anonymous, their_sessions, "session_id", "left_semi")
-    planned = _summed_by_date(
-        before.selectExpr("date", "1 AS rows_before"),
-        traces.drop("session_id"),
-        linked_rows.selectExpr("date", "1 AS rows_removed"),
-    )
-    planned = materialize(planned, "erasure-plan")
-    partitions = [name for (name,) in planned.where("rows_removed > 0").select(log.partition()).distinct().collect()]
-    if partitions:
-        kept = join_skewed(signed_in, erased, "user_id", "left_anti").unionByName(
-            join_skewed(anonymous, their_sessions, "session_id", "left_anti")
+
+    with Scratch(log.spark, "erased-sessions") as scratch:
+        traces = scratch.keep(own_rows.groupBy("date", "session_id").agg(F.count("*").alias("rows_removed")))
+        their_sessions = traces.select("session_id")
+        linked_rows = join_skewed(anonymous, their_sessions, "session_id", "left_semi")
+        planned = _summed_by_date(
+            before.selectExpr("date", "1 AS rows_before"),
+            traces.drop("session_id"),
+            linked_rows.selectExpr("date", "1 AS rows_removed"),
         )
-        log.replace(kept.where(log.partition().isin(partitions)), partitions=partitions)
+        planned = materialize(planned, "erasure-counts")
+        affected = [name for (name,) in planned.where("rows_removed > 0").select(log.partition()).distinct().collect()]
+        if affected:
+            kept = join_skewed(signed_in, erased, "user_id", "left_anti").unionByName(
+                join_skewed(anonymous, their_sessions, "session_id", "left_anti")
+            )
+            log.replace(kept.where(log.partition().isin(affected)), partitions=affected)
+
     for folder in log.discard_superseded():
         _log.warning("%s is no longer read but may hold erased rows; delete it to finish the erasure", folder)
     return _summed_by_date(planned, log.read().selectExpr("date", "1 AS rows_after"))

@@ -39,7 +39,7 @@ class SessionTable:
         of_day = messages.where(
             (received >= clock.to_timestamp(F.lit(start))) & (received < clock.to_timestamp(F.lit(start + clock.DAY)))
         )
-        actions = feed.accepted(feed.without_redeliveries(of_day)).where(F.col("session_id").isNotNull())
+        actions = feed.decode_distinct(of_day).where(feed.is_accepted() & F.col("session_id").isNotNull())
         self._merge(sessions.rollup(actions), from_feed=True, label=f"feed-{day}")
 
     def merge_all_days(self, messages: DataFrame) -> None:

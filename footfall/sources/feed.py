@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -17,11 +17,6 @@ PAYLOAD_FIELDS = tuple(name for name in schemas.ACTIONS.names if name != "date")
 _TEXT_FIELDS = tuple(name for name in PAYLOAD_FIELDS if schemas.ACTIONS[name].dataType == StringType())
 
 
-def without_redeliveries(feed: DataFrame) -> DataFrame:
-    """Each message once. A redelivery repeats the whole row."""
-    return feed.distinct()
-
-
 def decode(messages: DataFrame) -> DataFrame:
     """Add `status`, the twelve action columns and the action's time `at` to feed messages.
 
@@ -52,6 +47,16 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
-def accepted(messages: DataFrame) -> DataFrame:
-    """The decoded messages that hold an action with a readable time."""
-    return decode(messages).where(F.col("status") == ACCEPTED)
+def decode_distinct(messages: DataFrame) -> DataFrame:
+    """`decode` each message once, with the number of its `deliveries`. A redelivery repeats the whole row."""
+    return decode(messages.groupBy(*schemas.FEED.names).agg(F.count("*").alias("deliveries")))
+
+
+def is_accepted() -> Column:
+    """Whether a decoded message holds an action with a readable time."""
+    return F.col("status") == ACCEPTED
+
+
+def delay() -> Column:
+    """The seconds, with fractions, from a decoded message's action to its receipt; negative if the clock is ahead."""
+    return clock.to_exact_seconds("received_at") - F.col("at")

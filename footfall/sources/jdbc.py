@@ -11,7 +11,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.sources.scratch import materialize_observed
+from footfall.sources.scratch import Scratch
 
 SETTING_PREFIX = "spark.footfall.jdbc."
 _STAGING_ATTEMPTS = 3
@@ -73,18 +73,22 @@ class Database:
         the commit. So the executors fill a staging table, whose size is checked before one statement moves it over.
         The rows are computed beforehand, so that the few connections do not throttle the query that yields them.
         """
-        rows, computed = materialize_observed(rows, "export", size=F.count("*"))
-        for _ in range(_STAGING_ATTEMPTS):
-            staging = f"staging_{uuid.uuid4().hex[:12]}"
-            try:
-                self._write(rows, staging)
-                if self._count(staging) == computed["size"]:
-                    self._move(rows, staging, table)
-                    return
-            finally:
-                if self.has_table(staging):
-                    self._execute(staging, f"DROP TABLE {self.table_prefix}{staging}")
-        raise RuntimeError(f"rows for {table} were staged more than once in each of {_STAGING_ATTEMPTS} attempts")
+        with Scratch(self.spark, "export") as scratch:
+            rows, computed = scratch.keep_observed(rows, size=F.count("*"))
+            if not any(self._try_append(rows, computed["size"], table) for _ in range(_STAGING_ATTEMPTS)):
+                raise RuntimeError(f"{_STAGING_ATTEMPTS} attempts to stage each row for {table} exactly once have failed")
+
+    def _try_append(self, rows: DataFrame, size: int, table: str) -> bool:
+        staging = f"staging_{uuid.uuid4().hex[:12]}"
+        try:
+            self._write(rows, staging)
+            is_exact = self._count(staging) == size
+            if is_exact:
+                self._move(rows, staging, table)
+            return is_exact
+        finally:
+            if self.has_table(staging):
+                self._execute(staging, f"DROP TABLE {self.table_prefix}{staging}")
 
     def _move(self, rows: DataFrame, staging: str, table: str) -> None:
         if not self.has_table(table):

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from footfall.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,20 +29,37 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/footfall-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """A new scratch folder for intermediate tables. Used in a `with` block, it is deleted at the end."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_path(spark, purpose)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        Files(self._spark, self._folder).remove(self._folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now and return them as a table.
+
+        This cuts the lineage in a way that survives the loss of executors. It also gives the planner the true size of
+        the result, so that it broadcasts the table only if it is small.
+        """
+        path = f"{self._folder}/{next(self._numbers)}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def keep_observed(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        """`keep`, along with the values of some aggregates taken while the rows are written."""
+        observation = Observation()
+        observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+        return self.keep(observed), observation.get
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` now and return them as a scratch table.
-
-    This cuts the lineage in a way that survives the loss of executors. It also gives the planner the true size of
-    the result, so that it broadcasts the table only if it is small.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_observed(rows: DataFrame, purpose: str, **metrics: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, along with the values of some aggregates taken while the rows are written."""
-    observation = Observation()
-    observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    return materialize(observed, purpose), observation.get
+    """`Scratch.keep` for a table that a returned result reads, which therefore stays."""
+    return Scratch(rows.sparkSession, purpose).keep(rows)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall import schemas
+from footfall.sources.files import Files
 
 ACTION_TABLE = "user_visit_action"
 USER_TABLE = "user_info"
@@ -43,9 +44,27 @@ class Tables:
         """Raw JSON messages from the site, one action each."""
         return self._read(FEED_TABLE, schemas.FEED)
 
-    def path(self, name: str) -> str:
+    def action_stream(self, **options: str | int) -> DataFrame:
+        """The click log as a stream of the files that arrive in it. `options` go to Spark's file source."""
+        return self._stream(ACTION_TABLE, schemas.ACTIONS, options)
+
+    def feed_stream(self, **options: str | int) -> DataFrame:
+        """The feed as a stream of the files that arrive in it. `options` go to Spark's file source."""
+        return self._stream(FEED_TABLE, schemas.FEED, options)
+
+    def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        table = self.spark.read.parquet(self.path(name)) if self.folder else self.spark.table(name)
+        table = self.spark.read.parquet(self._path(name)) if self.folder else self.spark.table(name)
         return schemas.conform(table, schema, name)
+
+    def _stream(self, name: str, schema: StructType, options: dict[str, str | int]) -> DataFrame:
+        reader = self.spark.readStream.options(**options)
+        if not self.folder:
+            return schemas.conform(reader.table(name), schema, name)
+        path = self._path(name)
+        if Files(self.spark, path).is_file(path):
+            # Spark streams from folders and patterns only, so a single file is named by a pattern.
+            path = f"{self.folder}/{{{name}}}.parquet"
+        return schemas.conform(reader.schema(schema).parquet(path), schema, name)
