@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("sources", "plans", "jobs", "analytics", "streaming")
+PACKAGES = ("sources", "plans", "jobs", "analytics", "streaming", "estimates", "graphs", "models")
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:

@@ -27,6 +27,19 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return joined.drop(*copies)
 
 
+def join_tiled(left: DataFrame, right: DataFrame, on: str, least: int = 1, rows_per_tile: int = 256) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Keys with under `least` left rows are left out.
+
+    Such a key is small as input and huge as output, so adaptive execution does not see it. Its left rows are dealt
+    into tiles of about `rows_per_tile`, and each tile meets the right rows in a task of its own.
+    """
+    sizes = left.groupBy(on).count().where(F.col("count") >= least)
+    tiles = sizes.select(on, F.ceil(F.col("count") / rows_per_tile).alias("_tiles"))
+    dealt = join_skewed(left, tiles, on).withColumn("_tile", F.pmod(F.xxhash64(*left.columns), "_tiles"))
+    copied = join_skewed(right, tiles, on).withColumn("_tile", F.explode(F.expr("sequence(0, _tiles - 1)")))
+    return dealt.drop("_tiles").join(copied.drop("_tiles").hint("merge"), [on, "_tile"]).drop("_tile")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

@@ -31,13 +31,17 @@ def linked(trail_stops: DataFrame) -> DataFrame:
     return in_order().with_neighbours(trail_stops, "at", "item")
 
 
-def moves(linked_stops: DataFrame, *columns: str) -> DataFrame:
+def moves(linked_stops: DataFrame, *columns: str, with_entries: bool = False) -> DataFrame:
     """The steps from a `source` item to a `target` item, each made `weight` times, with further `columns` of the stop.
 
-    Repeats give steps from an item to itself. The step off the end of a trail has a null target.
+    Repeats give steps from an item to itself. The step off the end of a trail has a null target, and `with_entries`
+    adds the step onto its start, which has a null source.
     """
-    steps = F.expr("stack(2, item, copies - 1, next.item, 1L) AS (target, weight)")
-    return linked_stops.select(*columns, F.col("item").alias("source"), steps).where("weight > 0")
+    steps = ["item, item, copies - 1", "item, next.item, 1L"]
+    if with_entries:
+        steps.append("NULL, item, if(previous IS NULL, 1L, 0L)")
+    stacked = f"stack({len(steps)}, {', '.join(steps)}) AS (source, target, weight)"
+    return linked_stops.selectExpr(*columns, stacked).where("weight > 0")
 
 
 def first_orders(timed: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ class Database:
         The rows are computed beforehand, so that the few connections do not throttle the query that yields them.
         """
         with Scratch(self.spark, "export") as scratch:
-            rows, computed = scratch.keep_observed(rows, size=F.count("*"))
+            rows, computed = scratch.keep_measured(rows, size=F.count("*"))
             if not any(self._try_append(rows, computed["size"], table) for _ in range(_STAGING_ATTEMPTS)):
                 raise RuntimeError(f"{_STAGING_ATTEMPTS} attempts to stage each row for {table} exactly once have failed")
 

@@ -7,7 +7,7 @@ import itertools
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.sources.files import Files
 
@@ -53,11 +53,16 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def keep_observed(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-        """`keep`, along with the values of some aggregates taken while the rows are written."""
-        observation = Observation()
-        observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-        return self.keep(observed), observation.get
+    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """`keep`, along with the values of some aggregates over the table."""
+        table = self.keep(rows)
+        return table, measure(table, **measures)
+
+
+def measure(rows: DataFrame, **measures: Column) -> dict:
+    """The values of some aggregates over all rows, by name."""
+    (figures,) = rows.agg(*(aggregate.alias(name) for name, aggregate in measures.items())).collect()
+    return figures.asDict()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

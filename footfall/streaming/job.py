@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.sources.scratch import Scratch
+from footfall.spark import settings_for_now
 
 # For jobs that publish as they go: a batch without data would only drop old state, which the next batch does anyway.
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -50,7 +50,8 @@ class StreamJob(ABC):
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _set_for_now(self.spark, self.settings):
+        # A query copies the session's settings when it starts.
+        with settings_for_now(self.spark, self.settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -62,16 +63,3 @@ class StreamJob(ABC):
         # Writing the batch out runs its stateful plan exactly once, however often `store` reads it.
         with Scratch(self.spark, "micro-batch") as scratch:
             self.store(scratch.keep(self.condense(batch)), f"batch-{number}")
-
-
-@contextmanager
-def _set_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back at once."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
