@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ class NormalizedLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.actions = DatedTable(spark, f"{path}/actions", TYPED_ACTIONS)
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", schemas.ACTIONS)
+        self.quarantine = DatedTable(spark, f"{path}/quarantine", schemas.ACTIONS)
 
     def load(self, raw: DataFrame, fail_on_bad_time: bool = False) -> None:
         """Replace the dates that `raw` holds, so a rerun leaves the same tables and other dates stay as they are."""
@@ -42,11 +43,7 @@ class NormalizedLog:
         partitions = [name for (name,) in raw.select(DatedTable.partition()).distinct().collect()]
         valid = sessions.timed_actions(raw, "fail" if fail_on_bad_time else "drop")
         self.actions.replace(_typed(valid), partitions=partitions)
-
-        unreadable = sessions.with_time(raw).where(F.col("at").isNull())
-        unreadable = unreadable.withColumn("action_time", F.col("action_time").cast("string")).drop("at")
-        other_dates = self.quarantine.read().where(~DatedTable.partition().isin(partitions))
-        self.quarantine.replace(other_dates.unionByName(unreadable))
+        self.quarantine.replace(sessions.with_time(raw).where("at IS NULL"), partitions=partitions)
 
 
 class FeedArchive:
@@ -91,36 +88,37 @@ class FeedArchive:
         return both.select("message_id", "status", *schemas.ACTIONS.names)
 
 
-def erase_users(log: DatedTable, erased: DataFrame) -> DataFrame:
+def erase_users(log: Sequence[DatedTable], erased: DataFrame) -> DataFrame:
     """Remove the actions of the `user_id` values in `erased`, and the anonymous actions of their sessions.
 
-    Only the partitions that hold such rows are rewritten, all in one step: were the signed-in rows removed first, a
-    restart could no longer tell which anonymous rows go with them. Returns the row counts per date.
+    The log may be spread over several tables, such as the valid and the quarantined rows. Only partitions that hold
+    such actions are rewritten. The users' sessions are noted first: once the signed-in rows are gone, a restart could
+    not tell which anonymous rows go with them. Returns the row counts per date.
     """
-    before, erased = log.read(), erased.select("user_id")
-    signed_in, anonymous = before.where("user_id IS NOT NULL"), before.where("user_id IS NULL")
-    own_rows = join_skewed(signed_in, erased, "user_id", "left_semi")
-
-    with Scratch(log.spark, "erased-sessions") as scratch:
-        traces = scratch.keep(own_rows.groupBy("date", "session_id").agg(F.count("*").alias("rows_removed")))
-        their_sessions = traces.select("session_id")
-        linked_rows = join_skewed(anonymous, their_sessions, "session_id", "left_semi")
-        planned = _summed_by_date(
-            before.selectExpr("date", "1 AS rows_before"),
-            traces.drop("session_id"),
-            linked_rows.selectExpr("date", "1 AS rows_removed"),
-        )
-        planned = materialize(planned, "erasure-counts")
-        affected = [name for (name,) in planned.where("rows_removed > 0").select(log.partition()).distinct().collect()]
+    spark, erased = log[0].spark, erased.select("user_id")
+    before = [table.read() for table in log]
+    noted = StoredTable(spark, f"{log[0].path}/_erasure", "session_id string")
+    own_rows = join_skewed(functools.reduce(DataFrame.union, (rows.select("user_id", "session_id") for rows in before)), erased, "user_id", "left_semi")
+    noted.replace(noted.read().union(own_rows.select("session_id")).distinct())
+
+    def choose(rows: DataFrame, how: str) -> DataFrame:
+        signed_in = join_skewed(rows.where("user_id IS NOT NULL"), erased, "user_id", how)
+        return signed_in.unionByName(join_skewed(rows.where("user_id IS NULL"), noted.read(), "session_id", how))
+
+    counts = []
+    for table, rows in zip(log, before):
+        removed = choose(rows, "left_semi").selectExpr("date", "1 AS rows_removed")
+        planned = materialize(_summed_by_date(rows.selectExpr("date", "1 AS rows_before"), removed), "erasure-counts")
+        affected = [name for (name,) in planned.where("rows_removed > 0").select(table.partition()).distinct().collect()]
         if affected:
-            kept = join_skewed(signed_in, erased, "user_id", "left_anti").unionByName(
-                join_skewed(anonymous, their_sessions, "session_id", "left_anti")
-            )
-            log.replace(kept.where(log.partition().isin(affected)), partitions=affected)
-
-    for folder in log.discard_superseded():
-        _log.warning("%s is no longer read but may hold erased rows; delete it to finish the erasure", folder)
-    return _summed_by_date(planned, log.read().selectExpr("date", "1 AS rows_after"))
+            table.replace(choose(rows.where(table.partition().isin(affected)), "left_anti"), partitions=affected)
+        counts += [planned, table.read().selectExpr("date", "1 AS rows_after")]
+
+    noted.replace(noted.read().limit(0))
+    for table in (*log, noted):
+        for folder in table.discard_superseded():
+            _log.warning("%s is no longer read but may hold erased data; delete it to finish the erasure", folder)
+    return _summed_by_date(*counts)
 
 
 def _summed_by_date(*counts: DataFrame) -> DataFrame:

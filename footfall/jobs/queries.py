@@ -135,4 +135,4 @@ def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     log = DatedTable(spark, scratch_path(spark, "log-copy"), schemas.ACTIONS)
     log.append(tables.actions(), label="copy")
-    return erase_users(log, deleted_users(tables.user_updates()))
+    return erase_users([log], deleted_users(tables.user_updates()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +33,17 @@ SIGNALS = {
 }
 _BINS_PER_DOUBLING = 8
 
+# What a move is expected to be like before other sessions have been seen on its page, and how many outweigh that.
+_CHANCE_OF_NEW_MOVE = 0.001
+_PRIOR_SESSIONS = 20
+
 
 def scores(actions: DataFrame) -> DataFrame:
-    """Score each session's pace, path and purchases; `score` is their sum and `main_signal` names the strongest sign.
+    """Score each session's pace, path and purchases; `score` combines them and `main_signal` names the strongest sign.
 
     A signal scores the negative decimal logarithm of the share of sessions that show it at least as strongly, so 3
-    means one in a thousand. An aspect takes its highest signal. No labels or thresholds are needed.
+    means one in a thousand. Scores combine by their Euclidean length, so that one extreme signal outweighs the many
+    mild ones of a long shopping trip. No labels or thresholds are needed.
     """
     signals = {name: sql for aspect in SIGNALS.values() for name, sql in aspect.items()}
     # Logarithmic bins keep every histogram to a few hundred rows, whatever the values are.
@@ -57,12 +64,16 @@ def scores(actions: DataFrame) -> DataFrame:
         .agg(F.struct(*(F.map_from_entries(F.collect_list(F.when(F.col("signal") == name, F.col("entry")))).alias(name) for name in signals)))
     )
     rated = binned.withColumn("rarities", rarities.scalar()).withColumns({name: F.expr(f"rarities.{name}[{name}]") for name in signals})
-    aspects = {f"{aspect}_score": F.greatest(*names) for aspect, names in SIGNALS.items()}
+    aspects = {f"{aspect}_score": _length(names) for aspect, names in SIGNALS.items()}
     return rated.withColumns(aspects).select(
-        "session_id", "user_id", *aspects, sum(map(F.col, aspects)).alias("score"), _strongest(list(signals)).alias("main_signal")
+        "session_id", "user_id", *aspects, _length(aspects).alias("score"), _strongest(list(signals)).alias("main_signal")
     )
 
 
+def _length(names: Iterable[str]) -> Column:
+    return F.sqrt(sum(F.col(name) ** 2 for name in names))
+
+
 def _strongest(names: list[str]) -> Column:
     return F.element_at(F.lit(names), F.array_position(F.array(*names), F.greatest(*names)).cast("int"))
 
@@ -79,7 +90,8 @@ def _figures(actions: DataFrame) -> DataFrame:
         "session-moves",
     )
     # A move is judged by the other sessions that make it, so a script cannot make its own route look common.
-    surprise = -F.log((F.col("count") - 0.5) / F.sum("count").over(Window.partitionBy("source")))
+    leaving = F.sum("count").over(Window.partitionBy("source"))
+    surprise = -F.log((F.col("count") - 1 + _PRIOR_SESSIONS * _CHANCE_OF_NEW_MOVE) / (leaving - 1 + _PRIOR_SESSIONS))
     surprises = made.groupBy("source", "target").count().select("source", "target", surprise.alias("surprise"))
     paths = (
         join_skewed(made, surprises, ["source", "target"])

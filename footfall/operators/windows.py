@@ -74,6 +74,5 @@ class SlicedWindow:
         return (
             sliced.withColumn("_inside", aggregate(value).over(so_far))
             .join(carried.drop("_own"), place, "left")
-            .withColumn(name, combine(F.col("_inside"), F.col("_before")))
-            .drop(_SLICE, "_inside", "_before")
+            .select(*rows.columns, combine(F.col("_inside"), F.col("_before")).alias(name), *([total] if total else []))
         )

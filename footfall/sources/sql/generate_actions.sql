@@ -1,0 +1,25 @@
+WITH made_up_sessions AS (
+    SELECT DISTINCT user_id, md5('0:' || user_id || ':' || session_no) AS session_id
+    FROM user_info, range(1, 11) AS numbers (session_no)
+    WHERE user_id IS NOT NULL
+),
+steps AS (
+    SELECT *, ('0x' || left(md5(session_id || ':hour'), 12))::BIGINT % 24 AS hour,
+           unnest(range(('0x' || left(md5(session_id || ':steps'), 12))::BIGINT % 21 + 1)) AS step
+    FROM made_up_sessions
+),
+draws AS (
+    SELECT *, [('0x' || left(md5(session_id || ':' || step || ':' || subject), 12))::BIGINT
+               FOR subject IN ['kind', 'page', 'second', 'keyword', 'category', 'product']] AS d
+    FROM steps
+)
+SELECT '2024-01-01' AS date, user_id, session_id, d[2] % 10 AS page_id,
+       (TIMESTAMP '2024-01-01' + to_seconds(hour * 3600 + d[3] % 3600))::VARCHAR AS action_time,
+       if(d[1] % 4 = 0, ['火锅', '蛋糕', '重庆辣子鸡', '重庆小面', '呷哺呷哺', '新辣道鱼火锅', '国贸大厦', '太古商场',
+                         '日本料理', '温泉'][d[4] % 10 + 1], NULL) AS search_keyword,
+       if(d[1] % 4 = 1, d[5] % 100, NULL) AS click_category_id, if(d[1] % 4 = 1, d[6] % 100, NULL) AS click_product_id,
+       if(d[1] % 4 = 2, d[5] % 100, NULL)::VARCHAR AS order_category_ids,
+       if(d[1] % 4 = 2, d[6] % 100, NULL)::VARCHAR AS order_product_ids,
+       if(d[1] % 4 = 3, d[5] % 100, NULL)::VARCHAR AS pay_category_ids,
+       if(d[1] % 4 = 3, d[6] % 100, NULL)::VARCHAR AS pay_product_ids
+FROM draws

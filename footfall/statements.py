@@ -9,13 +9,17 @@ from __future__ import annotations
 from importlib import resources
 
 
+def with_terms(query: str) -> str:
+    """A query as a self-contained statement over the input tables, with the shared terms defined before it."""
+    terms = (resources.files("footfall") / "terms.sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{query}\n)"
+
+
 def statements() -> dict[str, str]:
-    """By query name, a self-contained statement over the input tables."""
-    package = resources.files("footfall")
-    terms = (package / "terms.sql").read_text(encoding="utf-8")
-    folders = (folder for child in package.iterdir() if (folder := child / "sql").is_dir())
+    """The statement of each query that has one, by name."""
+    folders = (folder for child in resources.files("footfall").iterdir() if (folder := child / "sql").is_dir())
     return {
-        file.name.removesuffix(".sql"): f"{terms}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+        file.name.removesuffix(".sql"): with_terms(file.read_text(encoding="utf-8"))
         for folder in folders
         for file in folder.iterdir()
         if file.name.endswith(".sql")

@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from footfall.statements import with_terms
+
 TABLES = ("user_visit_action", "user_info", "user_info_update", "task", "action_feed")
 _SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean"}
 
@@ -47,3 +49,20 @@ def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -
         wanted_types = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
         assert result.dtypes == wanted_types, f"got {result.dtypes}, expected {wanted_types}"
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def ask(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a SQL query that may use the statements' shared terms, such as `sessions`."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_terms(query)).fetchall()
+
+
+def trails(data_dir: str, item: str, before_order: bool = False) -> list[tuple[list[int], bool]]:
+    """Each session's values of a column in order, optionally only up to its first order, and whether it has one."""
+    return ask(
+        data_dir,
+        f"""SELECT list({item} ORDER BY s, {item}), ordered_at IS NOT NULL
+            FROM (SELECT *, min(s) FILTER (is_order) OVER (PARTITION BY session_id) AS ordered_at FROM session_actions)
+            WHERE {item} IS NOT NULL AND (NOT {before_order} OR ordered_at IS NULL OR s < ordered_at)
+            GROUP BY session_id, ordered_at""",
+    )

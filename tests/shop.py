@@ -91,11 +91,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Tables with few distinct values, so that ties and edge cases abound.
 
     They hold nulls in every column, repeated rows, unreadable times, odd dates, and one endless guest session with a
-    third of all actions.
+    third of all actions and a flood of clicks.
     """
     dice = random.Random(seed)
     log_days = ("2024-01-04", "2024-01-11", "2024-01-18", "2024-01-19", "2024-01-20", "2024-01-26", "2024-02-01")
     log = _visits(dice, (*log_days, "2024-02-12", "2024-02-19", "2024-03-10", "1970-01-01"), sessions=140)
+    flood = (datetime(2024, 1, 18, 9, 29) + timedelta(seconds=dice.randrange(100)) for _ in range(200))
+    log += [_action(dice, "endless", GUEST, time) for time in flood]
     for row in log:
         row["date"] = dice.choice([str(row["time"])[:10]] * 30 + ["2024-01-31", "2024-01-2", "", None])
     log += dice.choices(log, k=80) + [log[0]] * 120
