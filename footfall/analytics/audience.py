@@ -38,7 +38,9 @@ def stats_cube(actions: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("user_id", *_CUBE_ATTRIBUTES)
         .agg(F.count("*").alias("listings"))
     )
-    several = profiles.groupBy("user_id").count().where("count > 1").select("user_id", F.col("user_id").alias("shared_id"))
+    several = (
+        profiles.groupBy("user_id").count().where("count > 1").select("user_id", F.col("user_id").alias("shared_id"))
+    )
     cells = (
         join_skewed(profiles, per_user.join(several, "user_id", "left"), "user_id")
         .groupBy(*_CUBE_ATTRIBUTES, "shared_id")
@@ -71,7 +73,9 @@ def profiles_at_session_start(actions: DataFrame, users: DataFrame, updates: Dat
 
     That is the latest update by then, or else each row of `users`. A user who was deleted at the time has none.
     """
-    starts = sessions.from_log(actions).where("user_id IS NOT NULL").selectExpr("session_id", "user_id", "start_at AS at")
+    starts = (
+        sessions.from_log(actions).where("user_id IS NOT NULL").selectExpr("session_id", "user_id", "start_at AS at")
+    )
     changes = updates.select(
         "user_id",
         F.ceil(clock.to_exact_seconds("changed_at")).cast("long").alias("at"),
@@ -143,7 +147,9 @@ def _active_periods(actions: DataFrame, period: Column) -> DataFrame:
 
 def retention(actions: DataFrame) -> DataFrame:
     """For each weekly cohort of new users, how many of them act in each later week."""
-    weeks = _active_periods(actions, clock.monday_of("at")).selectExpr("periods[0] AS cohort", "explode(periods) AS week")
+    weeks = _active_periods(actions, clock.monday_of("at")).selectExpr(
+        "periods[0] AS cohort", "explode(periods) AS week"
+    )
     return (
         weeks.groupBy(
             clock.day_text("cohort").alias("cohort_week"), F.expr("CAST((week - cohort) DIV 7 AS int) AS week_offset")

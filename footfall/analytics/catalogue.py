@@ -13,22 +13,45 @@ from footfall.operators.ranking import top_overall, top_per_group
 from footfall.plans import filters, sessions
 from footfall.plans.tasks import Task
 
+_CATEGORY_COUNTS = ("click_count", "order_count", "pay_count")
+
+
+def _category_counts(timed: DataFrame) -> DataFrame:
+    """Per session and category, how many actions click it, order it and pay for it."""
+    lists = F.array(F.array("click_category_id"), id_list("order_category_ids"), id_list("pay_category_ids"))
+    return (
+        timed.select("session_id", F.posexplode(lists).alias("kind", "categories"))
+        .withColumn("category_id", F.explode("categories"))
+        .where("category_id IS NOT NULL")
+        .groupBy("session_id", "category_id")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(_CATEGORY_COUNTS)))
+    )
+
 
 def top_categories(actions: DataFrame, users: DataFrame, task: Task, count: int = 10) -> DataFrame:
     """The categories that a task's sessions clicked most; orders and then payments break ties."""
-    mentions = {
-        "click_count": F.array_compact(F.array("click_category_id")),
-        "order_count": id_list("order_category_ids"),
-        "pay_count": id_list("pay_category_ids"),
-    }
+    timed = sessions.session_actions(filters.in_range(actions, task))
     counted = (
-        filters.selected_actions(actions, users, task)
-        .select(F.posexplode(F.array(*mentions.values())).alias("kind", "categories"))
-        .select("kind", F.explode("categories").alias("category_id"))
+        join_skewed(_category_counts(timed), filters.selected_sessions(timed, users, task), "session_id", "left_semi")
         .groupBy("category_id")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(mentions)))
+        .agg(*(F.sum(name).alias(name) for name in _CATEGORY_COUNTS))
+    )
+    return top_overall(counted, [*map(F.desc, _CATEGORY_COUNTS), "category_id"], count).select("rank", *counted.columns)
+
+
+def conversion(actions: DataFrame) -> DataFrame:
+    """Per category, the sessions that click it, those of them that also order it, and those that also pay for it."""
+    return (
+        _category_counts(sessions.session_actions(actions))
+        .where("click_count > 0")
+        .groupBy("category_id")
+        .agg(
+            F.count("*").alias("browsed"),
+            F.expr("count_if(order_count > 0) AS ordered"),
+            F.expr("count_if(order_count > 0 AND pay_count > 0) AS paid"),
+        )
+        .selectExpr("*", "ordered / browsed AS order_rate", "try_divide(paid, ordered) AS pay_rate")
     )
-    return top_overall(counted, [*map(F.desc, mentions), "category_id"], count).select("rank", *counted.columns)
 
 
 def top_sessions_per_category(actions: DataFrame, count: int = 10) -> DataFrame:
@@ -103,7 +126,11 @@ def affinity(actions: DataFrame, least_sessions: int = 3) -> DataFrame:
         .agg(F.collect_set("click_category_id").alias("items"), F.lit(1).alias("weight"))
     )
     # The null category counts the sessions with any category.
-    reach = browsed.select(F.explode(F.array_append("items", F.lit(None).cast("long"))).alias("item")).groupBy("item").count()
+    reach = (
+        browsed.select(F.explode(F.array_append("items", F.lit(None).cast("long"))).alias("item"))
+        .groupBy("item")
+        .count()
+    )
     all_sessions = reach.where("item IS NULL").select("count").scalar()
     return (
         pair_counts(browsed)

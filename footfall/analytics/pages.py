@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
-from footfall.operators.copies import expand_copies
+from footfall.operators.fanout import expand_copies
 from footfall.operators.joins import join_skewed
 from footfall.operators.ranking import top_overall, top_per_group
 from footfall.plans import sessions, task_sets, trails
@@ -68,7 +68,9 @@ def paths_to_order(actions: DataFrame, pages: int = 3, count: int = 50) -> DataF
         .agg(F.count("*").alias("sessions"))
     )
     share = F.col("sessions") / orders.agg(F.count("ordered_at")).scalar()
-    return top_overall(counted, [F.desc("sessions"), "path"], count).select("rank", "path", "sessions", share.alias("share"))
+    return top_overall(counted, [F.desc("sessions"), "path"], count).select(
+        "rank", "path", "sessions", share.alias("share")
+    )
 
 
 def flow_conversion(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
@@ -119,10 +121,10 @@ def _stops_by_task(actions: DataFrame, users: DataFrame, tasks: Sequence[Task])
         "task_id bigint, start_date string, end_date string",
     )
     selected = task_sets.candidates(actions, users, tasks).where("selected").select("task_id", "session_id").distinct()
-    views = sessions.session_actions(task_sets.in_any_range(actions, tasks).where("page_id IS NOT NULL"))
+    stops = trails.stops(sessions.session_actions(task_sets.in_any_range(actions, tasks)), "page_id", by=["date"])
     return (
-        join_skewed(views, selected.join(ranges, "task_id"), "session_id")
+        join_skewed(stops, selected.join(ranges, "task_id"), "session_id")
         .where("date >= start_date AND (end_date IS NULL OR date <= end_date)")
-        .groupBy("task_id", "session_id", "at", F.col("page_id").alias("item"))
-        .agg(F.count("*").alias("copies"))
+        .groupBy("task_id", "session_id", "at", "item")
+        .agg(F.sum("copies").alias("copies"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions import clock
 from footfall.functions.actions import id_list, is_click, is_order, is_payment, is_search
 from footfall.operators.joins import asof_join
+from footfall.operators.windows import SLICES_PER_SPAN
 from footfall.plans import sessions
 
 FUNNEL_STAGES = ("searched", "clicked", "ordered", "paid")
@@ -16,8 +17,8 @@ FUNNEL_STAGES = ("searched", "clicked", "ordered", "paid")
 def funnel(actions: DataFrame) -> DataFrame:
     """Per start day, the sessions that go from search to click to order to payment, in that order.
 
-    Each hour of a session is reduced to a small table that says, for every stage reached before it, which stage is
-    reached after it. These tables are then applied in order, so no task holds more than one hour's distinct seconds.
+    Each hour of a session is reduced to `outcomes`, which say for every stage reached before it which stage is reached
+    after it. Hours are chained into spans and spans into the session, so no row grows with the session's size.
     """
     kinds = F.array(is_search(), is_click(), is_order(), is_payment())
     stages = len(FUNNEL_STAGES)
@@ -28,34 +29,34 @@ def funnel(actions: DataFrame) -> DataFrame:
         .where("applies OR stage = 0")
         .withColumn("event", F.when(F.col("applies"), F.col("at") * stages + F.col("stage")))
     )
-
-    def advance(reached: Column, event: Column) -> Column:
-        return reached + (F.pmod(event, F.lit(stages)) == reached).cast("int")
-
-    outcomes = F.transform(F.sequence(F.lit(0), F.lit(stages)), lambda before: F.aggregate("events", before, advance))
     hours = (
         events.groupBy("session_id", clock.period("at", clock.HOUR))
-        .agg(F.min("at").alias("start_at"), F.sort_array(F.collect_set("event")).alias("events"))
-        .select("session_id", F.struct("start_at", outcomes.alias("outcomes")).alias("hour"))
-    )
-    progress = (
-        hours.groupBy("session_id")
-        .agg(F.sort_array(F.collect_list("hour")).alias("hours"))
-        .select(
-            clock.day_text(clock.day_of(F.col("hours")[0]["start_at"])).alias("day"),
-            F.aggregate("hours", F.lit(0), lambda reached, hour: F.get(hour["outcomes"], reached)).alias("reached"),
-        )
+        .agg(F.min("at").alias("start_at"), F.sort_array(F.collect_set("event")).alias("steps"))
+        .select("session_id", "start_at", _outcomes(f"reached + int(pmod(step, {stages}) = reached)"))
     )
+    whole = _chained(_chained(hours, clock.period("start_at", SLICES_PER_SPAN * clock.HOUR)))
     return (
-        progress.groupBy("day")
+        whole.groupBy(clock.day_text(clock.day_of("start_at")).alias("day"))
         .agg(
             F.count("*").alias("sessions"),
-            *(F.count_if(F.col("reached") > stage).alias(name) for stage, name in enumerate(FUNNEL_STAGES)),
+            *(F.count_if(F.col("outcomes")[0] > stage).alias(name) for stage, name in enumerate(FUNNEL_STAGES)),
         )
         .withColumn("conversion", F.try_divide("paid", "searched"))
     )
 
 
+def _outcomes(advance: str) -> Column:
+    """For each stage `reached` before the array `steps`, the one after them. `advance` is SQL for one `step`."""
+    after = f"aggregate(steps, before, (reached, step) -> {advance})"
+    return F.expr(f"transform(sequence(0, {len(FUNNEL_STAGES)}), before -> {after}) AS outcomes")
+
+
+def _chained(parts: DataFrame, *cuts: Column) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("start_at", "outcomes")))
+    merged = parts.groupBy("session_id", *cuts).agg(F.min("start_at").alias("start_at"), in_order.alias("steps"))
+    return merged.select("session_id", "start_at", _outcomes("step.outcomes[reached]"))
+
+
 def _listed_products(actions: DataFrame, id_column: str) -> DataFrame:
     timed = sessions.user_actions(actions.where(F.col(id_column).isNotNull()))
     return timed.select("user_id", F.explode(id_list(id_column)).alias("product_id"), "at").distinct()

@@ -9,7 +9,22 @@ from footfall import schemas
 from footfall.functions import clock
 from footfall.functions.actions import is_click, is_order, is_payment, is_search
 from footfall.operators.joins import join_skewed
-from footfall.plans import sessions
+from footfall.operators.windows import SlicedWindow
+from footfall.plans import filters, report, sessions
+from footfall.plans.tasks import Task
+
+AUDIT_COLUMNS = (
+    "actions",
+    "repeats",
+    "no_session",
+    "no_user",
+    "unknown_user",
+    "bad_time",
+    "other_day",
+    "no_kind",
+    "several_kinds",
+    "shared_session",
+)
 
 
 def audit(actions: DataFrame, users: DataFrame) -> DataFrame:
@@ -43,40 +58,66 @@ def audit(actions: DataFrame, users: DataFrame) -> DataFrame:
     is_shared = F.min("lowest").over(all_dates) < F.max("highest").over(all_dates)
     of_shared_sessions = by_session.withColumn("is_shared", is_shared).where("is_shared")
 
-    columns = (
-        "actions repeats no_session no_user unknown_user bad_time other_day no_kind several_kinds shared_session"
-    ).split()
     return (
         own_faults.unionByName(of_unknown_users, allowMissingColumns=True)
         .unionByName(of_shared_sessions, allowMissingColumns=True)
         .groupBy("date")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in columns))
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in AUDIT_COLUMNS))
     )
 
 
-def crawlers(actions: DataFrame, seconds: int = 60, least_actions: int = 30) -> DataFrame:
-    """The sessions that make `least_actions` or more within some stretch of `seconds`, and their busiest stretch."""
-    timed = sessions.session_actions(actions)
-    per_second = timed.groupBy("session_id", "at").agg(F.count("*").alias("actions"))
+def late_arrivals(actions: DataFrame) -> DataFrame:
+    """How many days after they happen actions arrive, and the share that has arrived by then.
+
+    This tells how many past dates a nightly run has to do again. Negative delays come from clocks that are ahead.
+    """
+    arrived = F.unix_date(clock.parse_date("date"))
+    delays = (
+        sessions.timed_actions(actions)
+        .groupBy("date", clock.day_of("at").alias("day"))
+        .count()
+        .groupBy((arrived - F.col("day")).alias("days_late"))
+        .agg(F.sum("count").alias("actions"))
+        .dropna()
+    )
+    by_delay = SlicedWindow([], ["days_late"], F.floor(F.col("days_late") / 365))
+    running = by_delay.with_running_sum(delays, "actions", "so_far", total="total")
+    return running.selectExpr("days_late", "actions", "so_far / total AS arrived_share")
 
+
+def bursts(actions: DataFrame, seconds: int = 60, least_actions: int = 30) -> DataFrame:
+    """The sessions that make `least_actions` or more within some stretch of `seconds`, which no person does.
+
+    `peak_actions` is the most in one stretch, and `peak_at` the start of the first such stretch.
+    """
+    per_second = sessions.session_actions(actions).groupBy("session_id", "at").agg(F.count("*").alias("actions"))
     # A session is cut into hours, and a second is also lent to the earlier hours whose stretches can reach it.
     hours = F.sequence(clock.period(F.col("at") - (seconds - 1), clock.HOUR), clock.period("at", clock.HOUR))
     stretch = Window.partitionBy("session_id", "hour").orderBy("at").rangeBetween(0, seconds - 1)
-    peaks = (
+    return (
         per_second.withColumn("hour", F.explode(hours))
         .withColumn("burst", F.sum("actions").over(stretch))
         .where((F.col("hour") == clock.period("at", clock.HOUR)) & (F.col("burst") >= least_actions))
         .groupBy("session_id")
         .agg(F.max("burst").alias("peak_actions"), F.max_by("at", F.struct("burst", -F.col("at"))).alias("peak_at"))
     )
-    return (
-        join_skewed(timed, peaks, "session_id")
-        .groupBy("session_id", "peak_actions", clock.time_text("peak_at").alias("peak_time"))
-        .agg(
-            F.min("user_id").alias("user_id"),
-            F.count("*").alias("step_length"),
-            F.count_distinct("click_product_id").alias("products"),
-            F.count_if(is_order()).alias("orders"),
-        )
-        .select("session_id", "user_id", "peak_actions", "peak_time", "step_length", "products", "orders")
+
+
+def crawlers(actions: DataFrame, seconds: int = 60, least_actions: int = 30) -> DataFrame:
+    """The sessions with `bursts`, each with its user and how much it did in all."""
+    by_product = sessions.rollup(
+        sessions.session_actions(actions), F.count_if(is_order()).alias("orders"), by=["click_product_id"]
     )
+    totals = sessions.combine(
+        join_skewed(by_product, bursts(actions, seconds, least_actions), "session_id"),
+        F.count("click_product_id").alias("products"),
+        F.sum("orders").alias("orders"),
+        by=["peak_actions", "peak_at"],
+    )
+    peak_time = clock.time_text("peak_at").alias("peak_time")
+    return totals.select("session_id", "user_id", "peak_actions", peak_time, "step_length", "products", "orders")
+
+
+def report_without_crawlers(actions: DataFrame, users: DataFrame, task: Task) -> DataFrame:
+    """A task's report row, leaving out the sessions that have `bursts` within its date range."""
+    return report.for_task(actions, users, task, leave_out=bursts(filters.in_range(actions, task)))

@@ -21,6 +21,16 @@ def crawler_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.crawlers(Tables(spark, data_dir).actions())
 
 
+def session_report_without_crawlers(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:
+    """A task's session report with the crawlers' sessions left out."""
+    return for_stored_task(Tables(spark, data_dir), task_id, quality.report_without_crawlers)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late actions arrive, which tells how far back a nightly run has to look."""
+    return quality.late_arrivals(Tables(spark, data_dir).actions())
+
+
 def session_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of session duration and action count, per day and overall."""
     return traffic.length_percentiles(Tables(spark, data_dir).actions())
@@ -85,6 +95,11 @@ def top_categories(spark: SparkSession, data_dir: str, task_id: int = 1) -> Data
     return for_stored_task(Tables(spark, data_dir), task_id, catalogue.top_categories)
 
 
+def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the sessions that browse each category go on to order it and pay for it."""
+    return catalogue.conversion(Tables(spark, data_dir).actions())
+
+
 def top_sessions_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sessions that clicked each category most."""
     return catalogue.top_sessions_per_category(Tables(spark, data_dir).actions())

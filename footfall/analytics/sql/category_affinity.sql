@@ -1,6 +1,7 @@
 WITH browsed AS (
     SELECT *, count(*) OVER (PARTITION BY category) AS reach
-    FROM (SELECT DISTINCT session_id, click_category_id AS category FROM session_actions WHERE click_category_id IS NOT NULL)
+    FROM (SELECT DISTINCT session_id, click_category_id AS category FROM session_actions
+        WHERE click_category_id IS NOT NULL)
 )
 SELECT a.category AS category_a, b.category AS category_b, count(*) AS sessions_both, a.reach AS sessions_a,
        b.reach AS sessions_b, count(*) * (SELECT count(DISTINCT session_id) FROM browsed) / (a.reach * b.reach) AS lift,

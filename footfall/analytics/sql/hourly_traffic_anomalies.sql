@@ -5,7 +5,8 @@ WITH hours AS (
     GROUP BY hour
 ),
 compared AS (
-    SELECT *, (median(n) OVER (PARTITION BY hour(hour) ORDER BY hour ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))::BIGINT AS baseline
+    SELECT *, (median(n) OVER (PARTITION BY hour(hour) ORDER BY hour ROWS BETWEEN 7 PRECEDING
+               AND 1 PRECEDING))::BIGINT AS baseline
     FROM hours
 )
 SELECT hour::VARCHAR AS hour_start, n AS sessions, baseline,

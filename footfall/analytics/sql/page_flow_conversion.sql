@@ -12,9 +12,11 @@ ahead AS (
     WHERE page_id IS NOT NULL AND len(flow) > 0
 ),
 counted AS (
-    SELECT task_id, position, flow[position] AS page_id, count(*) FILTER (pages[1:position] = flow[1:position]) AS path_count,
+    SELECT task_id, position, flow[position] AS page_id,
+           count(*) FILTER (pages[1:position] = flow[1:position]) AS path_count,
            CASE WHEN position > 1 THEN count(*) FILTER (pages[1:2] = flow[position - 1:position]) END AS hop_count
     FROM steps LEFT JOIN ahead USING (task_id)
     GROUP BY task_id, position, flow
 )
-SELECT *, path_count / nullif(lag(path_count) OVER (PARTITION BY task_id ORDER BY position), 0) AS conversion FROM counted
+SELECT *, path_count / nullif(lag(path_count) OVER (PARTITION BY task_id ORDER BY position), 0) AS conversion
+FROM counted

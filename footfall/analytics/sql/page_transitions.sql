@@ -1,6 +1,7 @@
 SELECT from_page, to_page, count(*) AS transitions, count(DISTINCT session_id) AS sessions,
        count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS probability
-FROM (SELECT session_id, page_id AS from_page, lead(page_id) OVER (PARTITION BY session_id ORDER BY s, page_id) AS to_page
+FROM (SELECT session_id, page_id AS from_page, lead(page_id)
+    OVER (PARTITION BY session_id ORDER BY s, page_id) AS to_page
       FROM session_actions
       WHERE page_id IS NOT NULL)
 WHERE to_page IS NOT NULL

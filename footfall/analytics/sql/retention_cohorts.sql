@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT DISTINCT user_id, date_trunc('week', t)::DATE AS week, date_trunc('week', min(t) OVER (PARTITION BY user_id))::DATE AS cohort
+    SELECT DISTINCT user_id, date_trunc('week', t)::DATE AS week,
+           date_trunc('week', min(t) OVER (PARTITION BY user_id))::DATE AS cohort
     FROM user_actions
 ),
 cohorts AS (

@@ -7,7 +7,8 @@ lead_up AS (
     QUALIFY page_id IS DISTINCT FROM lag(page_id) OVER (PARTITION BY session_id ORDER BY s, page_id)
 ),
 paths AS (
-    SELECT coalesce(array_to_string((list(page_id ORDER BY s, page_id) FILTER (page_id IS NOT NULL))[-3:], '>'), '') AS path
+    SELECT coalesce(array_to_string((list(page_id ORDER BY s, page_id) FILTER (page_id IS NOT NULL))[-3:], '>'),
+               '') AS path
     FROM first_orders LEFT JOIN lead_up USING (session_id)
     GROUP BY session_id
 )

@@ -7,5 +7,6 @@ WITH shares AS (
 SELECT this.monday::VARCHAR AS week, this.measure, this.n AS sessions, coalesce(prior.n, 0) AS previous_sessions,
        sum(abs(this.share - prior.share)) / 2 AS drift
 FROM shares AS this
-LEFT JOIN shares AS prior ON prior.monday = this.monday - 7 AND prior.measure = this.measure AND prior.bucket = this.bucket
+LEFT JOIN shares AS prior ON prior.monday = this.monday - 7 AND prior.measure = this.measure
+    AND prior.bucket = this.bucket
 GROUP BY ALL

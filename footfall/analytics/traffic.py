@@ -12,6 +12,7 @@ from footfall.functions import buckets, clock
 from footfall.operators.joins import join_skewed
 from footfall.operators.windows import SlicedWindow
 from footfall.plans import sessions, timeline
+from footfall.sources.scratch import materialize
 
 VISIT_GAP = 30 * clock.MINUTE
 
@@ -41,18 +42,22 @@ def length_percentiles(actions: DataFrame, percentiles: Sequence[int] = (50, 90,
 def inactivity_visits(actions: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """Each user's visits, where a pause of more than `gap` seconds starts a new one, whatever the session ids say.
 
-    No such pause fits inside a time slot that is `gap` wide, so visits are built from slots rather than actions. A user
-    has at most 48 of them a day, however busy the account is.
+    No such pause fits inside a time slot that is `gap` wide, so visits are built from slots rather than actions, and
+    whether a slot opens a visit depends only on the last action of the slot just before it.
     """
     slotted = sessions.user_actions(actions).withColumn("slot", clock.period("at", gap))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("start_at") - F.lag("end_at").over(in_order) <= gap
-    numbered_slots = (
-        slotted.groupBy("user_id", "slot")
-        .agg(F.min("at").alias("start_at"), F.max("at").alias("end_at"))
-        .withColumn("opens", F.when(continues, 0).otherwise(1))
-        .withColumn("visit_no", F.sum("opens").over(in_order))
+    slots = (
+        slotted.selectExpr("user_id", "stack(2, slot, at, NULL, slot + 1, NULL, at) AS (slot, own_at, earlier_at)")
+        .groupBy("user_id", "slot")
+        .agg(
+            F.min("own_at").alias("start_at"),
+            F.max("own_at").alias("end_at"),
+            F.when(F.min("own_at") - F.max("earlier_at") <= gap, 0).otherwise(1).alias("opens"),
+        )
+        .where("start_at IS NOT NULL")
     )
+    in_order = SlicedWindow(["user_id"], ["start_at"], clock.period("start_at", clock.WEEK))
+    numbered_slots = in_order.with_running_sum(materialize(slots, "slots"), "opens", "visit_no")
     by_session = slotted.groupBy("user_id", "slot", "session_id").agg(F.count("*").alias("actions"))
     return (
         join_skewed(by_session, numbered_slots, ["user_id", "slot"])
@@ -77,7 +82,9 @@ def peak_concurrency(actions: DataFrame) -> DataFrame:
         .withColumn("hour", clock.hour_start("start_at"))
         .selectExpr("stack(3, hour, 0, start_at, 1, end_at + 1, -1) AS (at, change)")
     )
-    per_second = changes.groupBy("at").agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("started"))
+    per_second = changes.groupBy("at").agg(
+        F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("started")
+    )
     return (
         SlicedWindow([], ["at"], clock.day_of("at"))
         .with_running_sum(per_second, "net", "open")
@@ -93,7 +100,9 @@ def peak_concurrency(actions: DataFrame) -> DataFrame:
 
 def weekly_drift(actions: DataFrame) -> DataFrame:
     """Per week and measure, the total variation distance between its bucket shares and those of the week before."""
-    counted = sessions.from_log(actions).groupBy(clock.monday_of("start_at").alias("monday")).agg(*buckets.bucket_counters())
+    counted = (
+        sessions.from_log(actions).groupBy(clock.monday_of("start_at").alias("monday")).agg(*buckets.bucket_counters())
+    )
     shares = counted.select("monday", "session_count", buckets.counter_rows()).withColumn(
         "share", F.col("sessions") / F.col("session_count")
     )

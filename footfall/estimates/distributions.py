@@ -53,5 +53,7 @@ def sampled_report(actions: DataFrame, fraction: float = 0.1, seed: int = 0) ->
     return (
         drawn.agg(*buckets.bucket_counters())
         .select(buckets.counter_rows(), "session_count")
-        .selectExpr("measure", "bucket", "session_count AS sampled_sessions", "try_divide(sessions, session_count) AS share")
+        .selectExpr(
+            "measure", "bucket", "session_count AS sampled_sessions", "try_divide(sessions, session_count) AS share"
+        )
     )

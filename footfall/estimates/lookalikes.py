@@ -19,8 +19,12 @@ def similar_users(actions: DataFrame, count: int = 5) -> DataFrame:
     return nearest(tastes, count).selectExpr("id AS user_id", "rank", "neighbour AS neighbour_id", "similarity")
 
 
-def replayed_sessions(actions: DataFrame, least_products: int = 10, least_overlap: Fraction = Fraction(3, 5)) -> DataFrame:
+def replayed_sessions(
+    actions: DataFrame, least_products: int = 10, least_overlap: Fraction = Fraction(3, 5)
+) -> DataFrame:
     """Pairs of sessions that click almost the same products, as a replayed script does and people do not."""
     clicks = sessions.session_actions(actions.where("click_product_id IS NOT NULL"))
-    pairs = similar_sets(clicks.selectExpr("session_id AS owner", "click_product_id AS item"), least_overlap, least_products)
+    pairs = similar_sets(
+        clicks.selectExpr("session_id AS owner", "click_product_id AS item"), least_overlap, least_products
+    )
     return pairs.selectExpr("a AS session_a", "b AS session_b", "shared AS shared_products", "jaccard")

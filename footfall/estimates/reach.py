@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.fanout import spread
 from footfall.plans.tasks import check_tasks
 from footfall.sources.scratch import materialize
 from footfall.sources.stored import MergedTable, newest_by
@@ -38,11 +39,15 @@ class DailySummaries:
     """One small stored summary per date, from which the reach of any date range follows without reading the log."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, "date string, actions bigint, users binary, sessions binary", newest_by("date"))
+        self._table = MergedTable(
+            spark, path, "date string, actions bigint, users binary, sessions binary", newest_by("date")
+        )
 
     def update(self, actions: DataFrame) -> None:
         """Replace the summaries of the dates that `actions` holds."""
-        self._table.merge(actions.where("date IS NOT NULL").groupBy("date").agg(F.count("*").alias("actions"), *_sketches()))
+        self._table.merge(
+            actions.where("date IS NOT NULL").groupBy("date").agg(F.count("*").alias("actions"), *_sketches())
+        )
 
     def for_tasks(self, tasks: DataFrame) -> DataFrame:
         """For each valid task's date range, its exact actions and estimates of its distinct users and sessions."""
@@ -72,20 +77,14 @@ def audience_overlap(actions: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.theta_sketch_agg("user_id", _THETA_BITS).alias("audience"))
     )
-    audiences = materialize(audiences, "audiences")
-    pairs = (
-        audiences.select(F.col("category").alias("category_a"), audiences.agg(F.collect_list("category")).scalar().alias("all"))
-        .selectExpr("category_a", "explode(filter(all, other -> other > category_a)) AS category_b")
-        .repartition(actions.sparkSession.sparkContext.defaultParallelism)
-    )
+    audiences = materialize(audiences.withColumn("size", F.theta_sketch_estimate("audience")), "audiences")
+    categories = audiences.agg(F.collect_list("category")).scalar()
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), "size_a", "size_b")
     return (
-        pairs.join(audiences.toDF("category_a", "a"), "category_a")
-        .join(audiences.toDF("category_b", "b"), "category_b")
-        .select(
-            "category_a",
-            "category_b",
-            F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_BITS)).alias("users_either"),
-            F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("users_both"),
-        )
-        .withColumn("users_both", F.least("users_both", "users_either"))
+        spread(audiences.toDF("category_a", "a", "size_a"))
+        .withColumn("category_b", F.explode(categories))
+        .where("category_a < category_b")
+        .join(audiences.toDF("category_b", "b", "size_b"), "category_b")
+        .withColumn("users_both", both)
+        .selectExpr("category_a", "category_b", "size_a + size_b - users_both AS users_either", "users_both")
     )

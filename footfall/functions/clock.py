@@ -18,6 +18,7 @@ WEEK = 7 * DAY
 
 # Devices write `yyyy-M-d H:m:s`, padded or not, and may add fractions or a zone, which are ignored.
 _TIME_AT_START = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(?![0-9])"
+_WHOLE_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _EPOCH = datetime(1970, 1, 1)
 _EPOCH_SQL = f"TIMESTAMP_NTZ '{_EPOCH}'"
 
@@ -31,6 +32,11 @@ def parse_time(text: Column | str) -> Column:
     return F.regexp_extract(text, _TIME_AT_START, 0).try_cast("timestamp_ntz")
 
 
+def parse_date(text: Column | str) -> Column:
+    """The date that a text names, or null unless it is exactly a real `yyyy-MM-dd`."""
+    return F.regexp_extract(text, _WHOLE_DATE, 0).try_cast("date")
+
+
 def to_seconds(timestamp: Column | str) -> Column:
     """A `timestamp_ntz` as whole seconds."""
     return (_column(timestamp) - F.expr(_EPOCH_SQL)).cast("long")

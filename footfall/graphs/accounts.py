@@ -15,7 +15,11 @@ def linked(actions: DataFrame) -> DataFrame:
     A session ties each of its users to its smallest one, which gives the same groups as tying all pairs would.
     """
     uses = actions.select("session_id", "user_id").dropna().distinct()
-    shared = uses.groupBy("session_id").agg(F.min("user_id").alias("first_user"), F.count("*").alias("users")).where("users > 1")
+    shared = (
+        uses.groupBy("session_id")
+        .agg(F.min("user_id").alias("first_user"), F.count("*").alias("users"))
+        .where("users > 1")
+    )
     ties = join_skewed(uses, shared, "session_id").selectExpr("user_id AS a", "first_user AS b")
     followers = connected_components(ties).toDF("user_id", "group_id")
 

@@ -16,7 +16,9 @@ from footfall.sources.scratch import materialize
 def page_depths(actions: DataFrame) -> DataFrame:
     """The fewest moves from the most common entry page to each page, and the smallest page that leads there so fast."""
     page_trails = trails.linked(trails.stops(sessions.session_actions(actions), "page_id"))
-    moves = trails.moves(page_trails, with_entries=True).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    moves = (
+        trails.moves(page_trails, with_entries=True).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    )
     moves = materialize(moves.where("target IS NOT NULL"), "page-moves")
     root = moves.where("source IS NULL").orderBy(F.desc("weight"), "target").limit(1).selectExpr("target AS node")
     depths = distances(moves.where("source <> target"), root)
@@ -54,10 +56,14 @@ def category_credit(actions: DataFrame, direct_states: int = DIRECT_STATES) -> D
     )
 
 
-def category_sequences(actions: DataFrame, support: Support = Support(least=5, one_in=500), longest: int = 4) -> DataFrame:
+def category_sequences(
+    actions: DataFrame, support: Support = Support(least=5, one_in=500), longest: int = 4
+) -> DataFrame:
     """The orders in which many sessions click two to `longest` different categories, whatever they do in between."""
     clicks = sessions.session_actions(actions.where("click_category_id IS NOT NULL"))
-    found = frequent_sequences(clicks.selectExpr("session_id AS group", "click_category_id AS item", "at"), support, longest)
+    found = frequent_sequences(
+        clicks.selectExpr("session_id AS group", "click_category_id AS item", "at"), support, longest
+    )
     return found.select(
         F.array_join(F.col("pattern").cast("array<string>"), ">").alias("pattern"),
         F.size("pattern").alias("length"),

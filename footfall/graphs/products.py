@@ -62,7 +62,9 @@ def browsed_together(actions: DataFrame) -> DataFrame:
     )
 
 
-def ordered_together(actions: DataFrame, support: Support = Support(least=5, one_in=2000), largest: int = 4) -> DataFrame:
+def ordered_together(
+    actions: DataFrame, support: Support = Support(least=5, one_in=2000), largest: int = 4
+) -> DataFrame:
     """The sets of two to `largest` products that are often in one order, with their lift over independent choice."""
     baskets = actions.where("order_product_ids IS NOT NULL").select(id_list("order_product_ids").alias("items"))
     found = frequent_sets(baskets, support, largest)

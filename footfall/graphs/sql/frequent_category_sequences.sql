@@ -1,5 +1,6 @@
 WITH clicks AS MATERIALIZED (
-    SELECT DISTINCT session_id, click_category_id AS category, s FROM session_actions WHERE click_category_id IS NOT NULL
+    SELECT DISTINCT session_id, click_category_id AS category, s FROM session_actions
+    WHERE click_category_id IS NOT NULL
 ),
 total AS (
     SELECT count(DISTINCT session_id) AS n, greatest(5, n / 500) AS threshold FROM clicks

@@ -16,7 +16,7 @@ from footfall.functions.actions import keyword
 from footfall.operators.joins import join_skewed
 from footfall.plans import sessions
 from footfall.sources import feed
-from footfall.sources.scratch import Scratch, materialize
+from footfall.sources.scratch import Scratch, materialize, measure
 from footfall.sources.stored import DatedTable, StoredTable
 
 TYPED_ACTIONS = StructType(
@@ -40,7 +40,7 @@ class NormalizedLog:
     def load(self, raw: DataFrame, fail_on_bad_time: bool = False) -> None:
         """Replace the dates that `raw` holds, so a rerun leaves the same tables and other dates stay as they are."""
         raw = schemas.conform(raw, schemas.ACTIONS, "action log")
-        partitions = [name for (name,) in raw.select(DatedTable.partition()).distinct().collect()]
+        partitions = DatedTable.partitions_of(raw)
         valid = sessions.timed_actions(raw, "fail" if fail_on_bad_time else "drop")
         self.actions.replace(_typed(valid), partitions=partitions)
         self.quarantine.replace(sessions.with_time(raw).where("at IS NULL"), partitions=partitions)
@@ -65,12 +65,10 @@ class FeedArchive:
 
         A redelivery repeats the id and the time of receipt, so only that part of the archive is searched for it.
         """
-        first_date, last_date, first_id, last_id = decoded.selectExpr(
-            "min(date)", "max(date)", "min(message_id)", "max(message_id)"
-        ).first()
+        span = measure(decoded, dates=F.collect_set("date"), first=F.min("message_id"), last=F.max("message_id"))
         known = (
-            self.messages()
-            .where(F.col("date").between(first_date, last_date) & F.col("message_id").between(first_id, last_id))
+            self.messages(span["dates"])
+            .where(F.col("message_id").between(span["first"], span["last"]))
             .select("message_id", F.lit(False).alias("is_new"))
         )
         return decoded.join(known, "message_id", "left").fillna({"is_new": True})
@@ -81,10 +79,15 @@ class FeedArchive:
         self.actions.append(_typed(new.where(feed.is_accepted())), label)
         self.quarantine.append(new.where(~feed.is_accepted()), label)
 
-    def messages(self) -> DataFrame:
-        """One row per stored message: its id, status and date and, if it was accepted, its action."""
-        accepted = self.actions.read().withColumn("status", F.lit(feed.ACCEPTED))
-        both = accepted.unionByName(self.quarantine.read(), allowMissingColumns=True)
+    def compact(self, before: str) -> None:
+        """Merge the small files that many loads have left in the dates before the given one."""
+        self.actions.compact(before)
+        self.quarantine.compact(before)
+
+    def messages(self, dates: Sequence[str] | None = None) -> DataFrame:
+        """One row per stored message, or only those of `dates`: its id, status, date and any accepted action."""
+        accepted = self.actions.read(dates).withColumn("status", F.lit(feed.ACCEPTED))
+        both = accepted.unionByName(self.quarantine.read(dates), allowMissingColumns=True)
         return both.select("message_id", "status", *schemas.ACTIONS.names)
 
 
@@ -95,24 +98,12 @@ def erase_users(log: Sequence[DatedTable], erased: DataFrame) -> DataFrame:
     such actions are rewritten. The users' sessions are noted first: once the signed-in rows are gone, a restart could
     not tell which anonymous rows go with them. Returns the row counts per date.
     """
-    spark, erased = log[0].spark, erased.select("user_id")
-    before = [table.read() for table in log]
-    noted = StoredTable(spark, f"{log[0].path}/_erasure", "session_id string")
-    own_rows = join_skewed(functools.reduce(DataFrame.union, (rows.select("user_id", "session_id") for rows in before)), erased, "user_id", "left_semi")
-    noted.replace(noted.read().union(own_rows.select("session_id")).distinct())
-
-    def choose(rows: DataFrame, how: str) -> DataFrame:
-        signed_in = join_skewed(rows.where("user_id IS NOT NULL"), erased, "user_id", how)
-        return signed_in.unionByName(join_skewed(rows.where("user_id IS NULL"), noted.read(), "session_id", how))
-
-    counts = []
-    for table, rows in zip(log, before):
-        removed = choose(rows, "left_semi").selectExpr("date", "1 AS rows_removed")
-        planned = materialize(_summed_by_date(rows.selectExpr("date", "1 AS rows_before"), removed), "erasure-counts")
-        affected = [name for (name,) in planned.where("rows_removed > 0").select(table.partition()).distinct().collect()]
-        if affected:
-            table.replace(choose(rows.where(table.partition().isin(affected)), "left_anti"), partitions=affected)
-        counts += [planned, table.read().selectExpr("date", "1 AS rows_after")]
+    erased = materialize(erased.select("user_id"), "erased-users")
+    uses = functools.reduce(DataFrame.union, (table.read().select("user_id", "session_id") for table in log)).distinct()
+    noted = StoredTable(log[0].spark, f"{log[0].path}/_erasure", "session_id string")
+    noted.replace(join_skewed(uses, erased, "user_id", "left_semi").select("session_id").union(noted.read()).distinct())
+
+    counts = [_erase_from(table, erased, noted.read()) for table in log]
 
     noted.replace(noted.read().limit(0))
     for table in (*log, noted):
@@ -121,6 +112,19 @@ def erase_users(log: Sequence[DatedTable], erased: DataFrame) -> DataFrame:
     return _summed_by_date(*counts)
 
 
+def _erase_from(table: DatedTable, users: DataFrame, their_sessions: DataFrame) -> DataFrame:
+    def matching(rows: DataFrame, how: str) -> DataFrame:
+        signed_in = join_skewed(rows.where("user_id IS NOT NULL"), users, "user_id", how)
+        return signed_in.unionByName(join_skewed(rows.where("user_id IS NULL"), their_sessions, "session_id", how))
+
+    before = table.read()
+    removed = matching(before, "left_semi").selectExpr("date", "1 AS rows_removed")
+    planned = materialize(_summed_by_date(before.selectExpr("date", "1 AS rows_before"), removed), "erasure-counts")
+    if affected := DatedTable.partitions_of(planned.where("rows_removed > 0")):
+        table.replace(matching(table.read(affected), "left_anti"), partitions=affected)
+    return _summed_by_date(planned, table.read().selectExpr("date", "1 AS rows_after"))
+
+
 def _summed_by_date(*counts: DataFrame) -> DataFrame:
     rows = functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), counts).fillna(0)
     return rows.groupBy("date").agg(*(F.sum(name).alias(name) for name in rows.columns if name != "date"))

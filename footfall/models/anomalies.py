@@ -54,22 +54,25 @@ def scores(actions: DataFrame) -> DataFrame:
     )
     binned = materialize(binned, "session-signals")
 
-    of_signal = Window.partitionBy("signal")
-    rarity = F.log10(F.sum("count").over(of_signal) / F.sum("count").over(of_signal.orderBy(F.desc("bin"))))
-    rarities = (
-        binned.unpivot([], list(signals), "signal", "bin")
-        .groupBy("signal", "bin")
-        .count()
-        .withColumn("entry", F.struct("bin", rarity))
-        .agg(F.struct(*(F.map_from_entries(F.collect_list(F.when(F.col("signal") == name, F.col("entry")))).alias(name) for name in signals)))
-    )
-    rated = binned.withColumn("rarities", rarities.scalar()).withColumns({name: F.expr(f"rarities.{name}[{name}]") for name in signals})
+    rated = binned.withColumn("rarities", _rarities(binned, list(signals)).scalar())
     aspects = {f"{aspect}_score": _length(names) for aspect, names in SIGNALS.items()}
-    return rated.withColumns(aspects).select(
-        "session_id", "user_id", *aspects, _length(aspects).alias("score"), _strongest(list(signals)).alias("main_signal")
+    return (
+        rated.withColumns({name: F.expr(f"rarities.{name}[{name}]") for name in signals})
+        .withColumns(aspects)
+        .withColumns({"score": _length(aspects), "main_signal": _strongest(list(signals))})
+        .select("session_id", "user_id", *aspects, "score", "main_signal")
     )
 
 
+def _rarities(binned: DataFrame, names: list[str]) -> DataFrame:
+    """One struct that holds, for each signal, a map from its bins to their scores."""
+    of_signal = Window.partitionBy("signal")
+    rarity = F.log10(F.sum("count").over(of_signal) / F.sum("count").over(of_signal.orderBy(F.desc("bin"))))
+    histograms = binned.unpivot([], names, "signal", "bin").groupBy("signal", "bin").count()
+    maps = (F.expr(f"map_from_entries(collect_list(if(signal = '{name}', entry, NULL))) AS {name}") for name in names)
+    return histograms.withColumn("entry", F.struct("bin", rarity)).agg(F.struct(*maps))
+
+
 def _length(names: Iterable[str]) -> Column:
     return F.sqrt(sum(F.col(name) ** 2 for name in names))
 
@@ -80,7 +83,9 @@ def _strongest(names: list[str]) -> Column:
 
 def _figures(actions: DataFrame) -> DataFrame:
     timed = sessions.session_actions(actions)
-    totals = sessions.rollup(timed, *kind_counts(), F.max(F.array_size(id_list("order_product_ids"))).alias("largest_basket"))
+    totals = sessions.rollup(
+        timed, *kind_counts(), F.max(F.array_size(id_list("order_product_ids"))).alias("largest_basket")
+    )
 
     page_trails = trails.linked(trails.stops(timed, "page_id")).withColumn("gap", F.expr("double(next.at - at)"))
     made = materialize(

@@ -33,7 +33,8 @@ def sessions_by_city_and_hour(
     )
     history, share = counts.where(is_history), F.sum("sessions") / (figures["total"] or 1)
 
-    weekday, time_of_day = F.pmod("day", F.lit(7)).alias("weekday"), F.pmod("hour", F.lit(clock.DAY)).alias("time_of_day")
+    weekday = F.pmod("day", F.lit(7)).alias("weekday")
+    time_of_day = F.pmod("hour", F.lit(clock.DAY)).alias("time_of_day")
     day_levels = (
         actions.sparkSession.range(first_day, forecast_day)
         .toDF("day")

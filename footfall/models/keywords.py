@@ -42,7 +42,9 @@ def predict_categories(actions: DataFrame, cut_off: str | date, click_within: in
         .agg(F.sum("strength").alias("strength"))
     )
     winners = top_per_group(votes, ["search_keyword"], [F.desc("strength"), "vote"], 1)
-    commonest = training.groupBy("label").agg(F.sum("examples").alias("total")).orderBy(F.desc("total"), "label").limit(1)
+    commonest = (
+        training.groupBy("label").agg(F.sum("examples").alias("total")).orderBy(F.desc("total"), "label").limit(1)
+    )
     known = training.select("search_keyword", F.lit(True).alias("seen")).distinct()
     return (
         asked.join(winners, "search_keyword", "left")
@@ -61,7 +63,11 @@ def _examples(actions: DataFrame, cut_off: int, click_within: int) -> DataFrame:
     timed = sessions.session_actions(actions)
     # A click in the very second of the search does not count, so the wait starts a second later.
     searches = timed.where(is_search()).groupBy("session_id", (F.col("at") + 1).alias("at"), "search_keyword").count()
-    clicks = timed.where("click_category_id IS NOT NULL").groupBy("session_id", "at").agg(F.min("click_category_id").alias("label"))
+    clicks = (
+        timed.where("click_category_id IS NOT NULL")
+        .groupBy("session_id", "at")
+        .agg(F.min("click_category_id").alias("label"))
+    )
     return (
         asof_join(searches, clicks, ["session_id"], forward=True, tolerance=click_within - 1)
         .where("match IS NOT NULL")

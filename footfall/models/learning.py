@@ -34,7 +34,9 @@ def with_chance(cases: DataFrame, training: DataFrame, features: list[Column], o
     numbers = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     examples = training.select(feature_vector(numbers).alias("features"), F.col(outcome).cast("double").alias("label"))
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
-    log_odds = sum(number * float(weight) for number, weight in zip(numbers, model.coefficients.toArray())) + model.intercept
+    # The last digits of a fit depend on the order of rows. Without them, the same examples give the same scores.
+    intercept, *weights = (round(float(weight), 9) for weight in (model.intercept, *model.coefficients.toArray()))
+    log_odds = intercept + sum(number * weight for number, weight in zip(numbers, weights))
     return cases.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
@@ -47,5 +49,7 @@ def with_outcome_lift(cases: DataFrame, category: str, base_rate: float, prior_c
     keyed = cases.withColumn("_value", F.coalesce(F.col(category).cast("string"), F.lit("")))
     folds = keyed.groupBy("_value", "fold").agg(F.count("label").alias("seen"), F.count_if("label").alias("positive"))
     seen, positive = (F.sum(name).over(Window.partitionBy("_value")) - F.col(name) for name in ("seen", "positive"))
-    lifts = folds.select("_value", "fold", ((positive - seen * base_rate) / (seen + prior_cases)).alias(f"{category}_lift"))
+    lifts = folds.select(
+        "_value", "fold", ((positive - seen * base_rate) / (seen + prior_cases)).alias(f"{category}_lift")
+    )
     return join_skewed(keyed, lifts, ["_value", "fold"]).drop("_value")

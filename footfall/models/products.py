@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import clock
 from footfall.graphs.products import both_ways, click_graph
+from footfall.operators.fanout import spread
 from footfall.operators.joins import join_skewed
 from footfall.operators.ranking import top_per_group
 from footfall.operators.windows import SlicedWindow
@@ -16,6 +17,10 @@ from footfall.plans import sessions
 from footfall.sources.scratch import Scratch
 
 _WHOLE_SHOP = "all"
+_SLICES_PER_DOUBLING = 16
+
+# How much a product's own vector counts in a step, where one click between two products counts 1.
+_OWN_WEIGHT = 0.7
 
 
 def recommend(actions: DataFrame, cut_off: str | date, count: int = 10, prior_clicks: int = 30) -> DataFrame:
@@ -28,41 +33,54 @@ def recommend(actions: DataFrame, cut_off: str | date, count: int = 10, prior_cl
     the top down to `count` places more than they have seen of it finds their best products exactly.
     """
     scratch = Scratch(actions.sparkSession, "recommendations")
-    clicks = sessions.user_actions(actions.where("click_product_id IS NOT NULL")).where(F.col("at") < clock.seconds_at(cut_off))
-    seen, figures = scratch.keep_measured(
-        clicks.groupBy("user_id", F.col("click_product_id").alias("product_id")).agg(F.min("click_category_id").alias("category")),
-        pairs=F.count("*"),
-    )
-    products = seen.groupBy("product_id").agg(
-        F.count("*").alias("fans"), F.coalesce(F.mode("category", deterministic=True).cast("string"), F.lit("none")).alias("category")
-    )
-    # A shelf is a category or the whole shop, with its products in order of popularity.
-    shelved = products.select(
-        "*", F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("shelf"), (-F.col("fans")).alias("behind"), F.lit(1).alias("one")
-    )
-    by_popularity = SlicedWindow(["shelf"], ["behind", "product_id"], -F.floor(16 * F.log2("fans")))
-    shelves = scratch.keep(by_popularity.with_running_sum(shelved, "one", "place").drop("behind", "one"))
+    seen, figures = scratch.keep_measured(_seen_before(actions, cut_off), pairs=F.count("*"))
+    shelves = scratch.keep(_shelves(seen))
+    tastes = scratch.keep(_tastes(seen, shelves))
 
-    tastes = scratch.keep(
-        join_skewed(seen.drop("category"), shelves, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("liked"))
+    depth = F.least(F.col("liked") + count, "places")
+    places = spread(tastes).withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
+    # A product may be reached on both of its shelves. The user's own taste shows only on that of its category.
+    own_taste = F.when(F.col("shelf") == _WHOLE_SHOP, 0).otherwise(F.col("liked") / F.col("shelf_fans"))
+    weight = F.col("fans") * (own_taste + prior_clicks / (figures["pairs"] or 1))
+    offers = join_skewed(places, shelves, ["shelf", "place"]).select("user_id", "product_id", weight.alias("weight"))
+    unseen = (
+        offers.groupBy("user_id", "product_id")
+        .agg(F.max("weight").alias("weight"))
+        .join(seen, ["user_id", "product_id"], "left_anti")
     )
-    shelf_sizes = shelves.groupBy("shelf").agg(F.sum("fans").alias("shelf_fans"), F.count("*").alias("places"))
-    places = (
-        join_skewed(tastes, shelf_sizes, "shelf")
-        .hint("rebalance")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.least(F.col("liked") + count, "places"))))
+    return (
+        top_per_group(unseen, ["user_id"], [F.desc("weight"), "product_id"], count)
+        .join(tastes.where(F.col("shelf") == _WHOLE_SHOP), "user_id")
+        .select("user_id", "rank", "product_id", (F.col("weight") / (F.col("liked") + prior_clicks)).alias("score"))
     )
-    candidates = join_skewed(places, shelves, ["shelf", "place"]).select("user_id", "product_id", "category", "fans")
-    unseen = join_skewed(candidates, seen, ["user_id", "product_id"], "left_anti").distinct()
 
-    own_taste = join_skewed(tastes, shelf_sizes, "shelf").selectExpr("user_id", "shelf AS category", "liked / shelf_fans AS taste")
-    rated = join_skewed(unseen, own_taste, ["user_id", "category"], "left").withColumn(
-        "weight", F.col("fans") * (F.coalesce("taste", F.lit(0)) + prior_clicks / (figures["pairs"] or 1))
+
+def _seen_before(actions: DataFrame, cut_off: str | date) -> DataFrame:
+    return (
+        sessions.user_actions(actions.where("click_product_id IS NOT NULL"))
+        .where(F.col("at") < clock.seconds_at(cut_off))
+        .groupBy("user_id", F.col("click_product_id").alias("product_id"))
+        .agg(F.min("click_category_id").alias("category"))
     )
-    best = top_per_group(rated, ["user_id"], [F.desc("weight"), "product_id"], count)
-    return best.join(tastes.where(F.col("shelf") == _WHOLE_SHOP), "user_id").select(
-        "user_id", "rank", "product_id", (F.col("weight") / (F.col("liked") + prior_clicks)).alias("score")
+
+
+def _shelves(seen: DataFrame) -> DataFrame:
+    """Every product on two shelves, its usual category and the whole shop, with its `place` by number of `fans`."""
+    category = F.coalesce(F.mode("category", deterministic=True).cast("string"), F.lit("none"))
+    shelved = (
+        seen.groupBy("product_id")
+        .agg(F.count("*").alias("fans"), F.array(category, F.lit(_WHOLE_SHOP)).alias("shelves"))
+        .selectExpr("product_id", "fans", "explode(shelves) AS shelf", "-fans AS behind", "1 AS one")
     )
+    by_popularity = SlicedWindow(["shelf"], ["behind", "product_id"], -F.floor(_SLICES_PER_DOUBLING * F.log2("fans")))
+    return by_popularity.with_running_sum(shelved, "one", "place").drop("behind", "one")
+
+
+def _tastes(seen: DataFrame, shelves: DataFrame) -> DataFrame:
+    """How many products of a shelf each user has `liked`, along with the size of that shelf."""
+    sizes = shelves.groupBy("shelf").agg(F.sum("fans").alias("shelf_fans"), F.count("*").alias("places"))
+    liked = join_skewed(seen, shelves, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("liked"))
+    return join_skewed(liked, sizes, "shelf")
 
 
 def embeddings(actions: DataFrame, dimensions: int = 32, steps: int = 4, seed: int = 0) -> DataFrame:
@@ -76,15 +94,16 @@ def embeddings(actions: DataFrame, dimensions: int = 32, steps: int = 4, seed: i
     axes = [f"x{axis}" for axis in range(dimensions)]
     graph = both_ways(click_graph(actions))
     products = graph.groupBy("source").agg(F.sum("weight").alias("degree"))
-    links = graph.where("weight > 0").unionByName(products.selectExpr("source", "source AS target", "0.7D AS weight"))
+    own_links = products.selectExpr("source", "source AS target", f"{_OWN_WEIGHT}D AS weight")
+    links = graph.where("weight > 0").unionByName(own_links)
 
-    vectors = products.selectExpr(
-        "source AS target", *(f"getbit(xxhash64({seed}, source), {bit}) - 0.5D AS {axis}" for bit, axis in enumerate(axes))
-    )
+    at_random = [f"getbit(xxhash64({seed}, source), {bit}) - 0.5D AS {axis}" for bit, axis in enumerate(axes)]
+    sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
     length = F.expr(f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-12)")
+    vectors = products.selectExpr("source AS target", *at_random)
     for _ in range(steps):
-        summed = join_skewed(links, vectors, "target").groupBy("source").agg(*(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes))
-        vectors = summed.withColumn("length", length).selectExpr("source AS target", *(f"{axis} / length AS {axis}" for axis in axes))
+        summed = join_skewed(links, vectors, "target").groupBy("source").agg(*sums).withColumn("length", length)
+        vectors = summed.selectExpr("source AS target", *(f"{axis} / length AS {axis}" for axis in axes))
     return products.join(vectors, F.col("source") == F.col("target")).select(
         F.col("source").alias("product_id"), "degree", F.array(*axes).cast("array<float>").alias("embedding")
     )

@@ -12,7 +12,7 @@ from footfall.functions import clock
 from footfall.functions.actions import KIND_COUNTS, is_order, kind_counts
 from footfall.functions.buckets import OLDEST_AGE
 from footfall.models.learning import FOLDS, feature_vector, fold_of, with_chance, with_outcome_lift
-from footfall.operators.copies import expand_copies
+from footfall.operators.fanout import expand_copies
 from footfall.operators.joins import join_skewed
 from footfall.operators.ranking import top_per_group
 from footfall.plans import sessions, trails
@@ -29,30 +29,18 @@ def order_propensity(actions: DataFrame, users: DataFrame, cut_off: str | date,
     the profile of the user signed in by then, and how training sessions with the same user, entry page or first
     category turned out.
     """
-    timed = sessions.session_actions(actions)
-    outcomes = sessions.rollup(timed, F.bool_or(is_order()).alias("ordered")).select("session_id", "start_at", "ordered")
-    openings = (
-        join_skewed(timed, outcomes, "session_id")
-        .where(F.col("at") <= F.col("start_at") + opening)
-        .groupBy("session_id", "start_at", "ordered")
-        .agg(
-            F.min("user_id").alias("user_id"),
-            F.count("*").alias("actions"),
-            *kind_counts(),
-            (F.max("at") - F.min("at")).alias("active_seconds"),
-            F.expr("min_by(page_id, (at, page_id)) FILTER (WHERE page_id IS NOT NULL) AS entry_page"),
-            F.expr("min_by(click_category_id, (at, click_category_id)) FILTER (WHERE click_category_id IS NOT NULL) AS first_category"),
-        )
-        .where("orders = 0")
-    )
     profiles = users.groupBy("user_id").agg(
-        F.expr(f"min(age) FILTER (WHERE age BETWEEN 1 AND {OLDEST_AGE}) AS age"), F.expr("bool_or(sex = 'female') AS is_female")
+        F.expr(f"min(age) FILTER (WHERE age BETWEEN 1 AND {OLDEST_AGE}) AS age"),
+        F.expr("bool_or(sex = 'female') AS is_female"),
     )
     is_training = F.col("start_at") < clock.seconds_at(cut_off)
     scratch = Scratch(actions.sparkSession, "propensity-cases")
     cases, figures = scratch.keep_measured(
-        join_skewed(openings, profiles, "user_id", "left").withColumns(
-            {"label": F.when(is_training, F.col("ordered")), "fold": F.when(is_training, fold_of("session_id")).otherwise(FOLDS)}
+        join_skewed(_openings(actions, opening), profiles, "user_id", "left").withColumns(
+            {
+                "label": F.when(is_training, F.col("ordered")),
+                "fold": F.when(is_training, fold_of("session_id")).otherwise(FOLDS),
+            }
         ),
         base_rate=F.avg(F.col("label").cast("int")),
     )
@@ -70,6 +58,30 @@ def order_propensity(actions: DataFrame, users: DataFrame, cut_off: str | date,
     return scored.select("session_id", "ordered", "score")
 
 
+def _openings(actions: DataFrame, seconds: int) -> DataFrame:
+    """What each session does in its first `seconds`, if that holds no order, and whether it has `ordered` later."""
+    timed, counts = sessions.session_actions(actions), ("actions", *KIND_COUNTS)
+    outcomes = sessions.rollup(timed, F.bool_or(is_order()).alias("ordered"))
+    per_second = timed.groupBy("session_id", "at").agg(
+        F.count("*").alias("actions"),
+        *kind_counts(),
+        *(F.min(name).alias(name) for name in ("user_id", "page_id", "click_category_id")),
+    )
+    return (
+        join_skewed(per_second, outcomes.select("session_id", "start_at", "ordered"), "session_id")
+        .where(F.col("at") <= F.col("start_at") + seconds)
+        .groupBy("session_id", "start_at", "ordered")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.min("user_id").alias("user_id"),
+            (F.max("at") - F.min("at")).alias("active_seconds"),
+            F.expr("min_by(page_id, at) FILTER (WHERE page_id IS NOT NULL) AS entry_page"),
+            F.expr("min_by(click_category_id, at) FILTER (WHERE click_category_id IS NOT NULL) AS first_category"),
+        )
+        .where("orders = 0")
+    )
+
+
 def segments(actions: DataFrame, count: int = 6, seed: int = 0) -> DataFrame:
     """Cluster sessions by k-means on their duration and their actions of each kind, log-scaled and standardised."""
     measures = ("visit_length", *KIND_COUNTS)
@@ -92,13 +104,17 @@ def next_pages(actions: DataFrame, cut_off: str | date) -> DataFrame:
     viewed page where none ever did.
     """
     timed = sessions.session_actions(actions)
-    starts = sessions.rollup(timed).select("session_id", (F.col("start_at") < clock.seconds_at(cut_off)).alias("is_training"))
+    starts = sessions.rollup(timed).select(
+        "session_id", (F.col("start_at") < clock.seconds_at(cut_off)).alias("is_training")
+    )
     stops = materialize(join_skewed(trails.stops(timed, "page_id"), starts, "session_id"), "page-stops")
 
     learnt = trails.moves(trails.linked(stops.where("is_training")))
     learnt = materialize(learnt.groupBy("source", "target").agg(F.sum("weight").alias("weight")), "page-moves")
     successors = top_per_group(learnt.where("target IS NOT NULL"), ["source"], [F.desc("weight"), "target"], 1)
-    most_viewed = learnt.groupBy("source").agg(F.sum("weight").alias("views")).orderBy(F.desc("views"), "source").limit(1)
+    most_viewed = (
+        learnt.groupBy("source").agg(F.sum("weight").alias("views")).orderBy(F.desc("views"), "source").limit(1)
+    )
 
     numbered = trails.in_order().with_running_sum(stops.where("NOT is_training"), "copies", "last_step")
     steps = expand_copies(trails.linked(numbered)).selectExpr(
@@ -107,5 +123,9 @@ def next_pages(actions: DataFrame, cut_off: str | date) -> DataFrame:
         "item AS page_id",
         "if(copy_no < copies, item, next.item) AS next_page",
     )
-    predicted = join_skewed(steps.where("next_page IS NOT NULL"), successors.selectExpr("source AS page_id", "target"), "page_id", "left")
-    return predicted.select(*steps.columns, F.coalesce("target", most_viewed.select("source").scalar()).alias("predicted_page"))
+    predicted = join_skewed(
+        steps.where("next_page IS NOT NULL"), successors.selectExpr("source AS page_id", "target"), "page_id", "left"
+    )
+    return predicted.select(
+        *steps.columns, F.coalesce("target", most_viewed.select("source").scalar()).alias("predicted_page")
+    )

@@ -55,7 +55,9 @@ def churn(actions: DataFrame, cut_off: str | date, history_days: int = 28, horiz
     )
     cases = materialize(cases.where("active_days > 0"), "churn-cases")
     is_current = F.col("asked_on") == today
-    scored = with_chance(cases.where(is_current), cases.where(~is_current), [F.log1p(name) for name in history], "churned")
+    scored = with_chance(
+        cases.where(is_current), cases.where(~is_current), [F.log1p(name) for name in history], "churned"
+    )
     return scored.select("user_id", "active_days", "churned", "score")
 
 
@@ -80,14 +82,21 @@ def estimate_ages(actions: DataFrame, users: DataFrame) -> DataFrame:
     tastes, teachers = Scratch(actions.sparkSession, "tastes").keep_measured(tastes, **teachers)
     if any(teachers.values()):
         counting = CountVectorizer(inputCol="mentions", outputCol="counts", vocabSize=_AGE_CATEGORIES)
-        tastes = Pipeline(stages=[counting, Normalizer(inputCol="counts", outputCol="features")]).fit(tastes).transform(tastes)
+        tastes = (
+            Pipeline(stages=[counting, Normalizer(inputCol="counts", outputCol="features")])
+            .fit(tastes)
+            .transform(tastes)
+        )
 
     def estimate(fold: int) -> DataFrame:
         own, count = tastes.where(F.col("fold") == fold), teachers[str(fold)]
         if not count:
             return own.withColumn("prediction", F.lit(_AGE_WITHOUT_EVIDENCE))
-        ridge = LinearRegression(labelCol="known_age", regParam=_AGE_PRIOR_USERS / count, standardization=False, solver="normal")
+        ridge = LinearRegression(
+            labelCol="known_age", regParam=_AGE_PRIOR_USERS / count, standardization=False, solver="normal"
+        )
         return ridge.fit(tastes.where((F.col("fold") != fold) & F.col("known_age").isNotNull())).transform(own)
 
     estimated = functools.reduce(DataFrame.unionByName, map(estimate, range(FOLDS)))
-    return estimated.selectExpr("user_id", "known_age", f"least(greatest(prediction, 1), {OLDEST_AGE}) AS estimated_age")
+    age = F.round(F.least(F.greatest("prediction", F.lit(1)), F.lit(OLDEST_AGE)), 2)
+    return estimated.select("user_id", "known_age", age.alias("estimated_age"))

@@ -16,7 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     never gathered.
     """
     with Scratch(links.sparkSession, "components") as scratch:
-        edges = scratch.keep(links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+        edges = scratch.keep(
+            links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
+        )
         while not _are_stars(edges):
             edges = scratch.keep(_small_star(_large_star(edges)))
         return materialize(edges.toDF("node", "component"), "components")
@@ -31,7 +33,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    return join_skewed(edges, smallest, "high").selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
+    return (
+        join_skewed(edges, smallest, "high")
+        .selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
+        .distinct()
+    )
 
 
 def _are_stars(edges: DataFrame) -> bool:

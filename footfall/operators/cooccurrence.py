@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import itertools
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.shipping import ship_package
+# The functions that run in tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ITEMS_PER_TILE = 256
 
@@ -30,7 +33,6 @@ def pair_counts(sets: DataFrame) -> DataFrame:
     The pairs of a set are never written out. Each task multiplies its batch's set-by-item matrix with itself and
     passes on only the totals, so a crawler's session that holds every category costs no more than any other.
     """
-    ship_package(sets.sparkSession)
     with_pairs = sets.where(F.size("items") > 1).select("items", F.col("weight").cast("double"))
     totals = with_pairs.mapInArrow(_multiply, "a bigint, b bigint, weight bigint")
     return totals.groupBy("a", "b").agg(F.sum("weight").alias("weight"))

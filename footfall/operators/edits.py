@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.fanout import spread
 from footfall.operators.joins import join_skewed
 from footfall.operators.ranking import top_per_group
 
@@ -49,24 +50,35 @@ def _with_patterns(texts: DataFrame) -> DataFrame:
     The `pattern` stands for the text on either side of the gap. What lies outside the gap's block enters it as a
     digest, which is taken once per block, so a long text is not copied for each of its characters.
     """
-    block = _GAPS_PER_BLOCK
-    return (
-        texts.withColumn("gap_width", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("last_gap", F.length("text") - F.col("gap_width"))
-        .where("last_gap >= 0")
-        .selectExpr(
-            "*",
-            f"""inline(transform(sequence(0, last_gap, {block}), start -> struct(
-                start AS block_start,
-                substr(text, start + 1, {block} + gap_width) AS near,
-                if(last_gap < {block}, '', sha2(left(text, start) || substr(text, start + {block} + gap_width + 1), 256)) AS far)))""",
+    width, offset = F.col("gap_width"), F.col("offset")
+    last_gap = F.length("text") - width
+
+    def block(start: Column) -> Column:
+        outside = _without("text", start, _GAPS_PER_BLOCK + width)
+        return F.struct(
+            start.alias("block_start"),
+            F.least(last_gap - start, F.lit(_GAPS_PER_BLOCK - 1)).alias("last_offset"),
+            F.substr("text", start + 1, _GAPS_PER_BLOCK + width).alias("near"),
+            F.when(outside == "", "").otherwise(F.sha2(outside, 256)).alias("far"),
         )
-        .withColumn("offset", F.explode(F.expr(f"sequence(0, least({block - 1}, last_gap - block_start))")))
-        .selectExpr(
+
+    return (
+        spread(texts)
+        .withColumn("gap_width", F.explode(F.lit([0, 1])))
+        .where(last_gap >= 0)
+        .select("*", F.inline(F.transform(F.sequence(F.lit(0), last_gap, F.lit(_GAPS_PER_BLOCK)), block)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "last_offset")))
+        .withColumn("gap", F.col("block_start") + offset)
+        .select(
             *texts.columns,
-            "block_start + offset AS gap",
+            "gap",
             "gap_width",
-            "substr(near, offset + 1, gap_width) AS filling",
-            "concat_ws(':', block_start + offset, far, left(near, offset) || substr(near, offset + gap_width + 1)) AS pattern",
+            F.substr("near", offset + 1, width).alias("filling"),
+            F.concat_ws(":", "gap", "far", _without("near", offset, width)).alias("pattern"),
         )
     )
+
+
+def _without(text: str, start: Column, length: Column) -> Column:
+    """A text with `length` characters cut out after the first `start`."""
+    return F.overlay(text, F.lit(""), start + 1, length)

@@ -1,4 +1,4 @@
-"""Turning counted rows back into single ones."""
+"""Steps whose output is far larger than their input."""
 
 from __future__ import annotations
 
@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 _COPIES_PER_CHUNK = 10_000
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, evenly or by `keys`, ahead of a step that multiplies them.
+
+    The number of partitions is spelt out because adaptive execution, which sees only the small input, would otherwise
+    merge them into a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def expand_copies(rows: DataFrame, copies: str = "copies", number: str = "copy_no") -> DataFrame:
     """Repeat each row as often as its column `copies` says, numbering the repeats from 1 in `number`.
 
     A row with very many copies is first cut into chunks that are dealt out over the cluster.
     """
     first = F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies), F.lit(_COPIES_PER_CHUNK)))
-    chunks = rows.withColumn("_first", first).hint("rebalance")
+    chunks = spread(rows.withColumn("_first", first))
     last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), F.col(copies))
     return chunks.withColumn(number, F.explode(F.sequence("_first", last))).drop("_first")

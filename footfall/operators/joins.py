@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
+from footfall.operators.fanout import spread
 from footfall.operators.windows import SlicedWindow
 
 
@@ -37,7 +38,8 @@ def join_tiled(left: DataFrame, right: DataFrame, on: str, least: int = 1, rows_
     tiles = sizes.select(on, F.ceil(F.col("count") / rows_per_tile).alias("_tiles"))
     dealt = join_skewed(left, tiles, on).withColumn("_tile", F.pmod(F.xxhash64(*left.columns), "_tiles"))
     copied = join_skewed(right, tiles, on).withColumn("_tile", F.explode(F.expr("sequence(0, _tiles - 1)")))
-    return dealt.drop("_tiles").join(copied.drop("_tiles").hint("merge"), [on, "_tile"]).drop("_tile")
+    dealt, copied = (spread(side.drop("_tiles"), on, "_tile") for side in (dealt, copied))
+    return dealt.join(copied, [on, "_tile"]).drop("_tile")
 
 
 def asof_join(

@@ -29,7 +29,8 @@ class Chain:
         scratch = Scratch(moves.sparkSession, "chain")
         counts, links = scratch.keep_measured(
             moves.groupBy("source", "target").agg(
-                F.sum("weight").alias("weight"), F.expr("sum(if(converts AND target IS NULL, weight, 0)) AS conversions")
+                F.sum("weight").alias("weight"),
+                F.expr("sum(if(converts AND target IS NULL, weight, 0)) AS conversions"),
             ),
             count=F.count("*"),
         )
@@ -79,7 +80,9 @@ class Chain:
         return known.select("state", F.try_divide(F.col("entering") * F.col("chance"), all_conversions).alias("effect"))
 
     def _solve_backwards(self, base: DataFrame) -> DataFrame:
-        return fixed_point(self._links.selectExpr("target AS source", "source AS target", "chance AS factor"), base, 1e-9)
+        return fixed_point(
+            self._links.selectExpr("target AS source", "source AS target", "chance AS factor"), base, 1e-9
+        )
 
     def _solve_directly(self) -> DataFrame:
         states, links = self.states.toArrow().sort_by("state"), self._links.toArrow()

@@ -14,30 +14,26 @@ from footfall.sources.scratch import Scratch, materialize
 _HASHES_PER_BAND = 4
 
 
-def similar_sets(members: DataFrame, least_jaccard: Fraction, least_size: int = 1, miss_rate: float = 0.01) -> DataFrame:
+def similar_sets(
+    members: DataFrame, least_jaccard: Fraction, least_size: int = 1, miss_rate: float = 0.01
+) -> DataFrame:
     """For rows of `owner` and `item`: the owners `a` < `b` whose item sets have at least the given Jaccard similarity.
 
     `shared` and `jaccard` are exact, so no wrong pair is reported. A pair right at the threshold is missed with chance
     `miss_rate`, and closer pairs far more rarely. Sets are never gathered into one row, so they may be any size, and
     equal sets are searched for as one.
     """
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-min(float(least_jaccard), 0.99) ** _HASHES_PER_BAND))
+    band_agrees = min(float(least_jaccard), 0.99) ** _HASHES_PER_BAND
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-band_agrees))
     with Scratch(members.sparkSession, "similar-sets") as scratch:
         members = members.select("owner", "item").distinct()
         owners = scratch.keep(_fingerprints(members).where(F.col("size") >= least_size))
         sets = owners.groupBy("set", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
-        items = scratch.keep(join_skewed(members, sets, "owner").select("set", "size", "item").hint("rebalance"))
+        items = scratch.keep(join_skewed(members, sets, "owner").select("set", "size", "item"))
 
-        buckets = scratch.keep(_buckets(items, bands))
-        candidates = join_tiled(buckets.toDF("left", "left_size", "bucket"), buckets.toDF("right", "right_size", "bucket"), "bucket", least=2)
-        overlaps = _overlaps(candidates.where("left < right").drop("bucket"), items, least_jaccard)
+        overlaps = _overlaps(_candidates(scratch.keep(_buckets(items, bands))), items, least_jaccard)
         copies = sets.where("owners > 1").selectExpr("set AS left", "set AS right", "size AS shared", "1D AS jaccard")
-        matches = scratch.keep(overlaps.unionByName(copies))
-
-        left_owners = join_skewed(owners.selectExpr("owner AS one", "set AS left"), matches, "left")
-        pairs = join_tiled(left_owners, owners.selectExpr("owner AS other", "set AS right"), "right")
-        pairs = pairs.where("left <> right OR one < other")
-        return materialize(pairs.selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "shared", "jaccard"), "similar-sets")
+        return materialize(_owner_pairs(scratch.keep(overlaps.unionByName(copies)), owners), "similar-sets")
 
 
 def _fingerprints(members: DataFrame) -> DataFrame:
@@ -47,12 +43,15 @@ def _fingerprints(members: DataFrame) -> DataFrame:
 
 
 def _buckets(items: DataFrame, bands: int) -> DataFrame:
-    keys = (
-        f"xxhash64({', '.join(f'min(xxhash64({band * _HASHES_PER_BAND + row}, item))' for row in range(_HASHES_PER_BAND))})"
-        for band in range(bands)
-    )
-    signed = items.groupBy("set", "size").agg(F.expr(f"array({', '.join(keys)}) AS bands"))
-    return signed.select("set", "size", F.explode("bands").alias("bucket"))
+    """For each set and band, a `bucket` that two sets share if all of that band's minimum hashes agree."""
+    minima = (F.min(F.xxhash64("band", F.lit(number), "item")) for number in range(_HASHES_PER_BAND))
+    banded = items.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    return banded.groupBy("set", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+
+
+def _candidates(buckets: DataFrame) -> DataFrame:
+    left, right = (buckets.toDF(side, f"{side}_size", "bucket") for side in ("left", "right"))
+    return join_tiled(left, right, "bucket", least=2).where("left < right").drop("bucket")
 
 
 def _overlaps(candidates: DataFrame, items: DataFrame, least: Fraction) -> DataFrame:
@@ -68,3 +67,12 @@ def _overlaps(candidates: DataFrame, items: DataFrame, least: Fraction) -> DataF
         .where(f"shared * {least.denominator} >= (both_sizes - shared) * {least.numerator}")
         .selectExpr("left", "right", "shared", "shared / (both_sizes - shared) AS jaccard")
     )
+
+
+def _owner_pairs(matches: DataFrame, owners: DataFrame) -> DataFrame:
+    left_owners = join_skewed(owners.selectExpr("owner AS one", "set AS left"), matches, "left")
+    return (
+        join_tiled(left_owners, owners.selectExpr("owner AS other", "set AS right"), "right")
+        .where("left <> right OR one < other")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "shared", "jaccard")
+    )

@@ -4,20 +4,28 @@ from __future__ import annotations
 
 import functools
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import unit_hash
 from footfall.operators.ranking import top_per_group
-from footfall.operators.shipping import ship_package
 from footfall.sources.scratch import Scratch
 
+# The functions that run in tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# How many of its strongest dimensions place a vector, and the most by which an ordering scales a dimension.
 _KEY_LENGTH = 6
-_BLOCKS_PER_TASK = 500
+_GREATEST_TILT = 3.0
+
+_FEWEST_BLOCKS_PER_TASK = 8
+_MOST_BLOCKS_PER_TASK = 500
 
 
 def nearest(entries: DataFrame, count: int, orderings: int = 8, block: int = 512) -> DataFrame:
@@ -31,7 +39,6 @@ def nearest(entries: DataFrame, count: int, orderings: int = 8, block: int = 512
     than any others. With no more than `block` vectors the search is exact.
     """
     spark = entries.sparkSession
-    ship_package(spark)
     entry = F.struct("dimension", F.col("value").cast("double").alias("value"))
     vectors, figures = Scratch(spark, "vectors").keep_measured(
         entries.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries")), count=F.count("*")
@@ -39,12 +46,15 @@ def nearest(entries: DataFrame, count: int, orderings: int = 8, block: int = 512
     if figures["count"] <= block:
         orderings = 1
     blocks = figures["count"] * orderings / block
-    tasks = max(math.ceil(blocks / _BLOCKS_PER_TASK), min(math.ceil(blocks / 8), spark.sparkContext.defaultParallelism), 1)
+    to_fill_cluster = min(math.ceil(blocks / _FEWEST_BLOCKS_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(blocks / _MOST_BLOCKS_PER_TASK), to_fill_cluster, 1)
 
-    def strength(item):
-        # The first ordering takes the values as they are. The others scale each dimension by up to a factor of 3 or so.
+    def strength(item: Column) -> Column:
+        # The first ordering takes the values as they are.
         tilt = F.when(F.col("ordering") > 0, unit_hash(0, "ordering", item["dimension"])).otherwise(0)
-        return F.struct((-item["value"] * F.exp(1.2 * tilt)).alias("weakness"), item["dimension"].alias("dimension"))
+        return F.struct(
+            (-item["value"] * F.pow(_GREATEST_TILT, tilt)).alias("weakness"), item["dimension"].alias("dimension")
+        )
 
     lined_up = (
         vectors.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
@@ -53,7 +63,9 @@ def nearest(entries: DataFrame, count: int, orderings: int = 8, block: int = 512
         .sortWithinPartitions("ordering", "key", "id")
         .select("id", "entries")
     )
-    found = lined_up.mapInArrow(functools.partial(_search, count=count, block=block), "id bigint, neighbour bigint, similarity double")
+    found = lined_up.mapInArrow(
+        functools.partial(_search, count=count, block=block), "id bigint, neighbour bigint, similarity double"
+    )
     merged = found.repartition("id").groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
     return top_per_group(merged, ["id"], [F.desc("similarity"), "neighbour"], count)
 
@@ -86,4 +98,6 @@ def _closest(stretch: pa.RecordBatch, count: int) -> pa.RecordBatch:
         best = cosines.argmax(axis=1)
         neighbours[rank], similarities[rank] = ids[best], np.minimum(cosines[rows, best], 1.0)
         cosines[rows, best] = -np.inf
-    return pa.record_batch({"id": np.tile(ids, found), "neighbour": neighbours.ravel(), "similarity": similarities.ravel()})
+    return pa.record_batch(
+        {"id": np.tile(ids, found), "neighbour": neighbours.ravel(), "similarity": similarities.ravel()}
+    )

@@ -33,77 +33,93 @@ def frequent_sets(baskets: DataFrame, support: Support, largest: int) -> DataFra
 
     Each has its sorted `pattern`, the number of baskets that hold it as `support`, and that number's `share`.
     """
+    filled = baskets.where("size(items) > 0")
+    distinct = filled.groupBy(F.sort_array("items").alias("items")).agg(F.count("*").alias("weight"))
     with Scratch(baskets.sparkSession, "frequent-sets") as scratch:
-        distinct = baskets.where("size(items) > 0").groupBy(F.sort_array("items").alias("items")).agg(F.count("*").alias("weight"))
-        distinct, figures = scratch.keep_measured(distinct.withColumn("basket", F.sha2(F.col("items").cast("string"), 256)), total=F.sum("weight"))
+        distinct, figures = scratch.keep_measured(distinct, total=F.sum("weight"))
         threshold = support.among(figures["total"] or 0)
 
-        members = distinct.select("basket", "weight", F.explode("items").alias("item")).withColumn("pattern", F.array("item"))
-        levels = [scratch.keep(_frequent(members, threshold))]
+        members = _started(distinct.withColumn("basket", F.sha2(F.col("items").cast("string"), 256)))
+        singles = scratch.keep(_frequent(members, threshold))
         trimmed = scratch.keep(
-            join_skewed(members, levels[0], "pattern", "left_semi")
+            join_skewed(members, singles, "pattern", "left_semi")
             .groupBy("basket", "weight")
             .agg(F.collect_list("item").alias("items"))
             .where("size(items) > 1")
             .drop("basket")
         )
         pairs = scratch.keep(pair_counts(trimmed).where(F.col("weight") >= threshold))
-        levels.append(pairs.selectExpr("array(a, b) AS pattern", "weight AS support"))
-
-        partners = _partners(pairs)
-        matches = trimmed.select("weight", "items", F.explode("items").alias("item")).withColumn("pattern", F.array("item"))
-        for size in range(2, largest + 1):
-            matches = (
-                join_skewed(matches, partners, "item")
-                .select("weight", "pattern", F.array_intersect("items", "partners").alias("items"))
-                .withColumn("item", F.explode("items"))
-                .withColumn("pattern", F.array_append("pattern", F.col("item")))
-            )
-            if size > 2:
-                levels.append(scratch.keep(_frequent(matches, threshold)))
-                matches = join_skewed(matches, levels[-1], "pattern", "left_semi")
+
+        levels = [singles, pairs.selectExpr("array(a, b) AS pattern", "weight AS support")]
+        matches = _grow_sets(_started(trimmed), pairs)
+        while len(levels) < largest:
+            matches = _grow_sets(matches, pairs)
+            levels.append(scratch.keep(_frequent(matches, threshold)))
+            matches = join_skewed(matches, levels[-1], "pattern", "left_semi")
         return _result(levels[:largest], figures["total"])
 
 
+def _started(baskets: DataFrame) -> DataFrame:
+    return baskets.withColumn("item", F.explode("items")).withColumn("pattern", F.array("item"))
+
+
+def _grow_sets(matches: DataFrame, pairs: DataFrame) -> DataFrame:
+    return (
+        join_skewed(matches, _partners(pairs), "item")
+        .select("weight", "pattern", F.array_intersect("items", "partners").alias("items"))
+        .withColumn("item", F.explode("items"))
+        .withColumn("pattern", F.array_append("pattern", F.col("item")))
+    )
+
+
 def frequent_sequences(events: DataFrame, support: Support, longest: int) -> DataFrame:
     """The frequent sequences of two to `longest` different items in rows of `group`, `item` and time `at`.
 
     A group holds a sequence if it has the items at strictly rising times, whatever lies between. Each sequence has its
     `pattern`, the number of groups that hold it as `support`, and that number's `share`.
 
-    A match remembers when it is complete at the earliest and which items still occur after that. The next occurrence
-    is found by an as-of join, so a group's events are never gathered: its row has one entry per distinct item.
+    A match remembers `at` what time it is complete at the earliest, and as `rest` the first and last time of each item
+    that could still follow. A group's events are never gathered: its row has one entry per distinct item.
     """
     with Scratch(events.sparkSession, "frequent-sequences") as scratch:
-        events = scratch.keep(events.select("group", "item", "at").distinct())
-        spans = events.groupBy("group", "item").agg(F.min("at").alias("at"), F.max("at").alias("last"))
-        groups, figures = scratch.keep_measured(
-            spans.groupBy("group").agg(F.collect_list(F.struct("item", "at", "last")).alias("rest"), F.lit(1).alias("weight")),
-            total=F.count("*"),
-        )
+        spans = events.groupBy("group", "item").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        groups = spans.groupBy("group").agg(F.collect_list(F.struct("item", "first", "last")).alias("rest"))
+        groups, figures = scratch.keep_measured(groups.withColumn("weight", F.lit(1)), total=F.count("*"))
         threshold = support.among(figures["total"])
         together = pair_counts(groups.selectExpr("rest.item AS items", "weight")).where(F.col("weight") >= threshold)
-        partners = scratch.keep(_partners(together.selectExpr("stack(2, a, b, b, a) AS (a, b)")))
+        pairs = scratch.keep(together.selectExpr("stack(2, a, b, b, a) AS (a, b)"))
 
-        matches = groups.select("*", F.inline("rest")).withColumn("pattern", F.array("item")).drop("last")
         levels = []
+        matches = groups.select("*", F.inline("rest")).withColumns({"pattern": F.array("item"), "at": F.col("first")})
         while True:
-            extended = (
-                join_skewed(matches, partners, "item")
-                .withColumn("rest", F.expr("filter(rest, other -> other.last > at AND array_contains(partners, other.item))"))
-                .withColumn("item", F.explode("rest.item"))
-                .withColumn("pattern", F.array_append("pattern", F.col("item")))
-                .drop("partners")
-            )
-            frequent, found = scratch.keep_measured(_frequent(extended, threshold), count=F.count("*"))
-            levels.append(frequent)
-            if not found["count"] or len(levels) + 1 >= longest:
+            matches = _grow_sequences(matches, pairs)
+            levels.append(scratch.keep(_frequent(matches, threshold)))
+            if len(levels) + 1 >= longest or levels[-1].isEmpty():
                 return _result(levels, figures["total"])
-            if len(levels) == 1:
-                partners = _partners(frequent.selectExpr("pattern[0] AS a", "pattern[1] AS b"))
-            growing = join_skewed(extended.where("size(rest) > 1"), frequent, "pattern", "left_semi")
-            completed = asof_join(growing.withColumn("at", F.col("at") + 1), events, ["group", "item"], forward=True)
-            matches = scratch.keep(completed.withColumn("at", F.col("match.at")).drop("match"))
+            pairs = levels[0].selectExpr("pattern[0] AS a", "pattern[1] AS b")
+            growing = join_skewed(matches.where("size(rest) > 1"), levels[-1], "pattern", "left_semi")
+            matches = scratch.keep(_completed(scratch.keep(growing), events, scratch))
+
+
+def _grow_sequences(matches: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Extend each match by every item that can follow. `at` stays the time of the item before."""
+    rest = "filter(rest, other -> other.last > at AND array_contains(partners, other.item)) AS rest"
+    return (
+        join_skewed(matches, _partners(pairs), "item")
+        .selectExpr("group", "weight", "pattern", "at", rest)
+        .select("*", F.inline("rest"))
+        .withColumn("pattern", F.array_append("pattern", F.col("item")))
+    )
+
+
+def _completed(matches: DataFrame, events: DataFrame, scratch: Scratch) -> DataFrame:
+    """Move `at` on to the next time of the newest item. Only one that occurred before has to be looked up."""
+    key = ["group", "item"]
+    fresh = matches.where("first > at").withColumn("at", F.col("first"))
+    recurring = matches.where("first <= at").withColumn("at", F.col("at") + 1)
+    times = scratch.keep(join_skewed(events.select(*key, "at").distinct(), recurring, key, "left_semi"))
+    found = asof_join(recurring, times, key, forward=True)
+    return fresh.unionByName(found.withColumn("at", F.col("match.at")).drop("match"))
 
 
 def _frequent(matches: DataFrame, threshold: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 The links are partitioned once and stay where they are; only one value per node is shuffled in each step. Several steps
 run as one plan, after which the values are written to scratch space, so a lost executor costs at most those steps.
+Links are distinct pairs, so even the busiest node has no more of them than there are nodes.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ def _pinned(links: DataFrame) -> Iterator[DataFrame]:
 
 
 def _along(links: DataFrame, values: DataFrame) -> DataFrame:
-    return links.join(values.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
+    """Carry each node's row along its links; `node` is then where it arrives."""
+    leaving = values.withColumnRenamed("node", "source").hint("shuffle_hash")
+    return links.join(leaving, "source").withColumnRenamed("target", "node")
 
 
 def fixed_point(links: DataFrame, base: DataFrame, tolerance: float = 1e-6) -> DataFrame:
@@ -41,22 +44,23 @@ def fixed_point(links: DataFrame, base: DataFrame, tolerance: float = 1e-6) -> D
     The steps stop once a whole plan of them changes no value by more than the share `tolerance`.
     """
     key = [name for name in base.columns if name != "value"]
-    with Scratch(links.sparkSession, "fixed-point") as scratch:
-        # A node hands its base value to itself along a link of its own, which saves a join in every step.
-        own_links = base.selectExpr("node AS source", "node AS target", "0D AS factor", "1D AS own").distinct()
-        with _pinned(links.withColumn("own", F.lit(0.0)).unionByName(own_links)) as pinned:
-            passed_on = scratch.keep(pinned.groupBy(F.col("source").alias("node")).agg(F.sum("factor").alias("passed_on")))
-            values = base.withColumn("base", F.col("value"))
-            while True:
-                before = values.select(*key, F.col("value").alias("before"))
-                for _ in range(_STEPS_PER_PLAN):
-                    arriving = _along(pinned, values).withColumnRenamed("target", "node").groupBy(key)
-                    values = arriving.agg(F.expr("sum(factor * value + own * base) AS value"), F.expr("sum(own * base) AS base"))
-                values = scratch.keep(values)
-                change, shortfall = _progress(values.join(before, key, "left").join(passed_on, "node", "left").fillna(0.0))
-                if change <= tolerance:
-                    return materialize(values.drop("base"), "fixed-point")
-                values = values.withColumn("value", F.col("value") * shortfall)
+    # A node hands its base value to itself along a link of its own, which saves a join in every step.
+    own_links = base.selectExpr("node AS source", "node AS target", "0D AS factor", "1D AS own").distinct()
+    all_links = links.withColumn("own", F.lit(0.0)).unionByName(own_links)
+    step = (F.expr("sum(factor * value + own * base) AS value"), F.expr("sum(own * base) AS base"))
+
+    with Scratch(links.sparkSession, "fixed-point") as scratch, _pinned(all_links) as pinned:
+        passed_on = scratch.keep(pinned.groupBy(F.col("source").alias("node")).agg(F.sum("factor").alias("passed_on")))
+        values = base.withColumn("base", F.col("value"))
+        while True:
+            before = values.select(*key, F.col("value").alias("before"))
+            for _ in range(_STEPS_PER_PLAN):
+                values = _along(pinned, values).groupBy(key).agg(*step)
+            values = scratch.keep(values)
+            change, shortfall = _progress(values.join(before, key, "left").join(passed_on, "node", "left").fillna(0.0))
+            if change <= tolerance:
+                return materialize(values.drop("base"), "fixed-point")
+            values = values.withColumn("value", F.col("value") * shortfall)
 
 
 def _progress(compared: DataFrame) -> tuple[float, float]:
@@ -81,8 +85,7 @@ def distances(links: DataFrame, roots: DataFrame) -> DataFrame:
         depths, steps, deepest = roots.withColumn("depth", F.lit(0)), 0, 0
         while deepest == steps:
             for _ in range(_STEPS_PER_PLAN):
-                reached = _along(pinned, depths).groupBy(F.col("target").alias("node"))
-                depths = reached.agg(F.min(F.col("depth") + F.col("length")).alias("depth"))
+                depths = _along(pinned, depths).groupBy("node").agg(F.expr("min(depth + length) AS depth"))
             depths, figures = scratch.keep_measured(depths, deepest=F.max("depth"))
             steps, deepest = steps + _STEPS_PER_PLAN, figures["deepest"]
         return materialize(depths, "distances")

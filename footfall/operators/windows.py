@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICE = "_slice"
+SLICES_PER_SPAN = 256
+
+_SPAN, _SLICE = "_span", "_slice"
+
+
+class _Running(NamedTuple):
+    """An aggregate, and the same operation on two values that may be null."""
+
+    aggregate: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+_SUM = _Running(F.sum, lambda one, other: F.coalesce(one + other, one, other))
+_MAX = _Running(F.max, F.greatest)
 
 
 @dataclass(frozen=True)
@@ -16,10 +31,11 @@ class SlicedWindow:
     """The equal of `Window.partitionBy(keys).orderBy(order)` for keys of any size.
 
     A plain window sorts each key in a single task, and a guest account or a session that never ends can hold a third
-    of the log. Here a key is cut into slices, for instance by the hour, that are worked on in parallel. Only one or
-    two rows per slice meet in one task to stitch the slices together, so the results are exact.
+    of the log. Here a key is cut into slices, for instance by the hour, that are worked on in parallel. One or two rows
+    per slice then stitch the slices together into spans, and likewise the spans into the whole. The results are exact,
+    and no task gets much of a key even if wrong clocks scatter it over centuries.
 
-    `slice_by` must not fall along `order`, `order` must be unique within a key, and keys must not be null.
+    `slice_by` is a whole number that does not fall along `order`, which is unique within a key. Keys are not null.
     """
 
     keys: Sequence[str]
@@ -28,51 +44,44 @@ class SlicedWindow:
 
     def with_neighbours(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the structs `previous` and `next` with the `columns` of the adjacent rows; null at a key's two ends."""
-        inside = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        across = Window.partitionBy(*self.keys).orderBy(*self.order)
-        near = rows.withColumns({_SLICE: self.slice_by, "_row": F.struct(*columns)}).withColumns(
-            {"previous": F.lag("_row").over(inside), "next": F.lead("_row").over(inside)}
-        )
-        ends_slice = F.col("previous").isNull() | F.col("next").isNull()
-        stitched = near.where(ends_slice).withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag("_row").over(across)),
-                "next": F.coalesce("next", F.lead("_row").over(across)),
-            }
-        )
-        return near.where(~ends_slice).unionByName(stitched).drop(_SLICE, "_row")
+        row, lacks_one = F.struct(*columns), F.isnull("previous") | F.isnull("next")
+        complete, ends = [], self._sliced(rows).withColumns({"previous": F.lit(None), "next": F.lit(None)})
+        for cuts in ([_SPAN, _SLICE], [_SPAN], []):
+            part = Window.partitionBy(*self.keys, *cuts).orderBy(*self.order)
+            found = {"previous": F.lag(row).over(part), "next": F.lead(row).over(part)}
+            ends = ends.withColumns({name: F.coalesce(name, neighbour) for name, neighbour in found.items()})
+            if cuts:
+                complete.append(ends.where(~lacks_one))
+                ends = ends.where(lacks_one)
+        return functools.reduce(DataFrame.unionByName, complete, ends).drop(_SPAN, _SLICE)
 
     def with_running_sum(self, rows: DataFrame, value: str, name: str, total: str | None = None) -> DataFrame:
         """Add `name`, the sum of `value` up to and including each row, and optionally `total`, the key's whole sum."""
-        return self._running(rows, value, name, total, F.sum, lambda inside, before: F.coalesce(inside + before, inside))
+        return self._running(rows, value, name, _SUM, total)
 
     def with_running_max(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add `name`, the greatest non-null `value` up to and including each row."""
-        return self._running(rows, value, name, None, F.max, F.greatest)
-
-    def _running(
-        self,
-        rows: DataFrame,
-        value: str,
-        name: str,
-        total: str | None,
-        aggregate: Callable[[str], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        place = [*self.keys, _SLICE]
-        sliced = rows.withColumn(_SLICE, self.slice_by)
-        so_far = Window.partitionBy(*place).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-        whole_key = Window.partitionBy(*self.keys)
-        earlier = whole_key.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
-        slices = sliced.groupBy(*place).agg(aggregate(value).alias("_own"))
-        carried = slices.withColumn("_before", aggregate("_own").over(earlier))
-        if total:
-            carried = carried.withColumn(total, aggregate("_own").over(whole_key))
-        else:
-            carried = carried.where(F.col("_before").isNotNull())
-        return (
-            sliced.withColumn("_inside", aggregate(value).over(so_far))
-            .join(carried.drop("_own"), place, "left")
-            .select(*rows.columns, combine(F.col("_inside"), F.col("_before")).alias(name), *([total] if total else []))
-        )
+        return self._running(rows, value, name, _MAX)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SLICE, self.slice_by).withColumn(_SPAN, F.floor(F.col(_SLICE) / SLICES_PER_SPAN))
+
+    def _running(self, rows: DataFrame, value: str, name: str, how: _Running, total: str | None = None) -> DataFrame:
+        def with_preceding(level: DataFrame, cuts: list[str], order: Sequence[str]) -> DataFrame:
+            """Add `_before`, the aggregate of `_own` over all earlier rows of the key."""
+            place = [*self.keys, *cuts]
+            part = Window.partitionBy(*place)
+            inside = how.aggregate("_own").over(part.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+            if not cuts:
+                return level.withColumns({"_before": inside, "_total": how.aggregate("_own").over(part)})
+            parts = with_preceding(level.groupBy(*place).agg(how.aggregate("_own").alias("_own")), cuts[:-1], cuts[-1:])
+            carried = parts.select(*place, F.col("_before").alias("_carried"), "_total")
+            return (
+                level.withColumn("_before", inside)
+                .join(carried if total else carried.where("_carried IS NOT NULL"), place, "left")
+                .withColumn("_before", how.combine(F.col("_before"), F.col("_carried")))
+            )
+
+        known = with_preceding(self._sliced(rows).withColumn("_own", F.col(value)), [_SPAN, _SLICE], self.order)
+        so_far = how.combine(F.col("_before"), F.col("_own")).alias(name)
+        return known.select(*rows.columns, so_far, *([F.col("_total").alias(total)] if total else []))

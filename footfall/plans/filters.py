@@ -99,11 +99,6 @@ def filter_sessions(
     return sessions.with_profiles(behaving, matching_users(users, task, only))
 
 
-def selected_actions(actions: DataFrame, users: DataFrame, task: Task) -> DataFrame:
-    """The timed actions of the sessions that the task selects, each with its session's `start_at`.
-
-    A session is taken once, however many of its user's profile rows match.
-    """
-    timed = sessions.session_actions(in_range(actions, task))
-    selected = join_skewed(matching_sessions(timed, task), matching_users(users, task), "user_id", "left_semi")
-    return join_skewed(timed, selected.select("session_id", "start_at"), "session_id")
+def selected_sessions(timed: DataFrame, users: DataFrame, task: Task) -> DataFrame:
+    """The sessions of `timed` that pass all of the task's filters, each once however many profile rows match."""
+    return join_skewed(matching_sessions(timed, task), matching_users(users, task), "user_id", "left_semi")

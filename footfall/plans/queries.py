@@ -52,7 +52,8 @@ def session_step_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_session_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions with their user's age, profession, city and sex."""
     tables = Tables(spark, data_dir)
-    return sessions.with_profiles(sessions.from_log(tables.actions()), tables.users()).select(sessions.profile_columns())
+    pairs = sessions.with_profiles(sessions.from_log(tables.actions()), tables.users())
+    return pairs.select(sessions.profile_columns())
 
 
 def filter_date_range(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:

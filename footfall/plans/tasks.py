@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from footfall.functions import clock
 from footfall.functions.json import json_object
 from footfall.functions.once import once
 
@@ -86,38 +87,25 @@ def check_tasks(tasks: DataFrame) -> DataFrame:
     an array is a fault, because ignoring it would silently turn a filter off.
     """
     fields = ", ".join(f"{key}: array<string>" for key in PARAMETERS)
-    texts = tasks.select("task_id", once(json_object("task_param", fields, single_quotes=True)).alias("json")).selectExpr(
-        "task_id",
-        "json.is_object",
-        "json.is_typed",
-        *(f"nullif(get(json.value.{key}, 0), '') AS {name}" for key, name in PARAMETERS.items()),
-    )
+    parsed = tasks.select("task_id", once(json_object("task_param", fields, single_quotes=True)).alias("json"))
+    first_elements = (f"nullif(get(json.value.{key}, 0), '') AS {name}" for key, name in PARAMETERS.items())
+    texts = parsed.selectExpr("task_id", "json.is_object", "json.is_typed", *first_elements)
+    values = {name: _integer(name) if name in _AGES else F.col(name) for name in PARAMETERS.values()}
     fault = (
         F.when(~F.col("is_object"), "task_param is not a JSON object")
         .when(~F.col("is_typed"), "a parameter is not an array")
-        .when(F.col("start_date").isNull(), "startDate is missing")
-        .when(_is_no_date("start_date"), "startDate is not a real yyyy-MM-dd")
-        .when(_is_no_date("end_date"), "endDate is not a real yyyy-MM-dd")
-        .when(_is_no_integer("start_age"), "startAge is not a 32-bit integer")
-        .when(_is_no_integer("end_age"), "endAge is not a 32-bit integer")
-    )
-    typed = (f"try_cast({name} AS int)" if name in _AGES else name for name in PARAMETERS.values())
-    return texts.withColumn("fault", fault).selectExpr(
-        "task_id", "fault", *(f"if(fault IS NULL, {value}, NULL) AS {name}" for value, name in zip(typed, PARAMETERS.values()))
+        .when(F.isnull("start_date"), "startDate is missing")
+        .when(clock.parse_date("start_date").isNull(), "startDate is not a real yyyy-MM-dd")
+        .when(F.isnotnull("end_date") & clock.parse_date("end_date").isNull(), "endDate is not a real yyyy-MM-dd")
+        .when(F.isnotnull("start_age") & values["start_age"].isNull(), "startAge is not a 32-bit integer")
+        .when(F.isnotnull("end_age") & values["end_age"].isNull(), "endAge is not a 32-bit integer")
     )
+    if_valid = (F.when(F.isnull("fault"), value).alias(name) for name, value in values.items())
+    return texts.withColumn("fault", fault).select("task_id", "fault", *if_valid)
 
 
-def _is_no(name: str, pattern: str, kind: str) -> Column:
-    text = F.col(name)
-    return text.isNotNull() & ~(text.rlike(rf"^{pattern}\z") & text.try_cast(kind).isNotNull())
-
-
-def _is_no_date(name: str) -> Column:
-    return _is_no(name, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "date")
-
-
-def _is_no_integer(name: str) -> Column:
-    return _is_no(name, "[+-]?[0-9]+", "int")
+def _integer(text: str) -> Column:
+    return F.regexp_extract(text, r"^[+-]?[0-9]+\z", 0).try_cast("int")
 
 
 def parse_params(tasks: DataFrame) -> DataFrame:

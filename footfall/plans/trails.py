@@ -6,6 +6,8 @@ A trail is ordered by time and, within one second, by the item. Equal rows are h
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ from footfall.operators.joins import join_skewed
 from footfall.operators.windows import SlicedWindow
 
 
-def stops(timed: DataFrame, item: str) -> DataFrame:
-    """One row of `session_id`, `at`, `item` and `copies` per distinct non-null value of the column `item`."""
+def stops(timed: DataFrame, item: str, by: Sequence[str] = ()) -> DataFrame:
+    """The rows in which the column `item` is filled, counted in `copies` per `session_id`, `at`, `item` and `by`."""
     present = timed.where(F.col(item).isNotNull())
-    return present.groupBy("session_id", "at", F.col(item).alias("item")).agg(F.count("*").alias("copies"))
+    return present.groupBy("session_id", "at", F.col(item).alias("item"), *by).agg(F.count("*").alias("copies"))
 
 
 def in_order(*keys: str) -> SlicedWindow:

@@ -76,7 +76,9 @@ class Database:
         with Scratch(self.spark, "export") as scratch:
             rows, computed = scratch.keep_measured(rows, size=F.count("*"))
             if not any(self._try_append(rows, computed["size"], table) for _ in range(_STAGING_ATTEMPTS)):
-                raise RuntimeError(f"{_STAGING_ATTEMPTS} attempts to stage each row for {table} exactly once have failed")
+                raise RuntimeError(
+                    f"{_STAGING_ATTEMPTS} attempts to stage each row for {table} exactly once have failed"
+                )
 
     def _try_append(self, rows: DataFrame, size: int, table: str) -> bool:
         staging = f"staging_{uuid.uuid4().hex[:12]}"

@@ -42,11 +42,14 @@ class StoredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._files = Files(spark, path)
-        self._written_here: list[str] = []
+        self._markers = f"{path}/_versions"
+        self._known_versions: list[_Version] = []
+        self._written_here: set[str] = set()
+        self._listed_parts: dict[str, dict[str, str]] = {}
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change what the returned frame reads."""
-        return self._scan().select(*self.schema.names)
+        return self._scan(self._live_folders()).select(*self.schema.names)
 
     def has(self, label: str) -> bool:
         return any(version.label == label for version in self._versions())
@@ -70,17 +73,23 @@ class StoredTable:
                 self._files.remove(folder)
         return self.superseded()
 
+    def _compact(self, rows: DataFrame) -> None:
+        # What this replaces is discarded only next time, so that queries under way can finish.
+        self.discard_superseded()
+        self.replace(rows)
+
     def _commit(self, rows: DataFrame, mode: str, label: str, empty_parts: Iterable[str] = ()) -> None:
         versions = self._versions()
         if label and any(version.label == label for version in versions):
             return
         name = f"{len(versions):010d}-{uuid.uuid4().hex[:12]}"
         folder = self._folder(name)
-        self._written_here.append(folder)
+        self._written_here.add(folder)
         self._write(rows.to(self.schema), folder)
         for part in empty_parts:
             self._files.make_folder(f"{folder}/{part}")
-        self._files.touch(f"{self.path}/_versions/{name},{mode},{quote(label, safe='')}")
+        self._files.touch(f"{self._markers}/{name},{mode},{quote(label, safe='')}")
+        self._known_versions.append(_Version(name, mode, label))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -93,21 +102,30 @@ class StoredTable:
         return {"": folder}
 
     def _versions(self) -> list[_Version]:
-        markers = (marker.split(",") for marker in self._files.names(f"{self.path}/_versions"))
-        return [_Version(name, mode, unquote(label)) for name, mode, label in markers]
+        if self._files.count(self._markers) != len(self._known_versions):
+            markers = (marker.split(",") for marker in self._files.names(self._markers))
+            self._known_versions = [_Version(name, mode, unquote(label)) for name, mode, label in markers]
+        return self._known_versions
 
-    def _live_folders(self) -> list[str]:
+    def _live_parts(self) -> dict[str, list[str]]:
+        """For each part, its folders: the last that replaced it, and those appended since."""
         live: dict[str, list[str]] = {}
         for version in self._versions():
-            for part, folder in self._parts(self._folder(version.name)).items():
-                live[part] = [folder] if version.mode == _REPLACE else [*live.get(part, []), folder]
-        return [folder for folders in live.values() for folder in folders]
+            if version.name not in self._listed_parts:
+                self._listed_parts[version.name] = self._parts(self._folder(version.name))
+            for part, folder in self._listed_parts[version.name].items():
+                if version.mode == _REPLACE:
+                    live.pop(part, None)
+                live.setdefault(part, []).append(folder)
+        return live
 
-    def _scan(self, *text_columns: str) -> DataFrame:
+    def _live_folders(self) -> list[str]:
+        return [folder for folders in self._live_parts().values() for folder in folders]
+
+    def _scan(self, folders: list[str], *text_columns: str) -> DataFrame:
         schema = StructType(list(self.schema))
         for name in ("version", *text_columns):
             schema.add(name, "string")
-        folders = self._live_folders()
         if not folders:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
@@ -119,30 +137,44 @@ class DatedTable(StoredTable):
     Null and oddly written dates share one partition and are read back exactly as they were written.
     """
 
-    def read(self) -> DataFrame:
-        stored = self._scan("odd_date")
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table, or the named `partitions` of it, which spares listing the files of the others."""
+        live = self._live_parts()
+        parts = live if partitions is None else map(self._part, partitions)
+        stored = self._scan([folder for part in parts for folder in live.get(part, [])], "odd_date")
         regular = stored.where(F.col("date").isNotNull())
         odd = stored.where(F.col("date").isNull()).withColumn("date", F.col("odd_date"))
         return regular.unionByName(odd).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, label: str = "", partitions: Iterable[str] = ()) -> None:
         """Replace the partitions that `rows` fall in, and also those in `partitions`, even if they get no rows."""
-        self._commit(rows, _REPLACE, label, [f"date={self._checked(partition)}" for partition in partitions])
+        self._commit(rows, _REPLACE, label, [self._part(partition) for partition in partitions])
+
+    def compact(self, before: str) -> None:
+        """Rewrite the dates before the given one that several appends have left in small pieces."""
+        pieced = (part.removeprefix("date=") for part, folders in self._live_parts().items() if len(folders) > 1)
+        if dates := [date for date in pieced if date < before]:
+            self._compact(self.read(dates))
+
+    @classmethod
+    def partitions_of(cls, rows: DataFrame) -> list[str]:
+        """The names of the partitions that rows fall in: their dates, and one name for all odd ones."""
+        name = F.when(cls._has_regular_date(), F.col("date")).otherwise(_OTHER_DATES)
+        return [partition for (partition,) in rows.select(name).distinct().collect()]
 
     @staticmethod
-    def partition() -> Column:
-        """The name of the partition that a row belongs to."""
-        return F.when(F.col("date").rlike(rf"^{_REGULAR_DATE}\z"), F.col("date")).otherwise(_OTHER_DATES)
+    def _has_regular_date() -> Column:
+        return F.col("date").rlike(rf"^{_REGULAR_DATE}\z")
 
     @staticmethod
-    def _checked(partition: str) -> str:
+    def _part(partition: str) -> str:
         if partition != _OTHER_DATES and not re.fullmatch(_REGULAR_DATE, partition):
             raise ValueError(f"{partition!r} is not the name of a partition")
-        return partition
+        return f"date={partition}"
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        is_odd = self.partition() == _OTHER_DATES
-        laid_out = rows.withColumns({"date": F.when(~is_odd, F.col("date")), "odd_date": F.when(is_odd, F.col("date"))})
+        is_regular, date = self._has_regular_date(), F.col("date")
+        laid_out = rows.withColumns({"date": F.when(is_regular, date), "odd_date": F.when(~is_regular, date)})
         # Rebalancing gives a small date one file and splits a huge one over many tasks.
         laid_out.hint("rebalance", "date").write.partitionBy("date").parquet(folder)
 
@@ -167,17 +199,15 @@ class MergedTable(StoredTable):
 
     def read_where(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows of the keys that `narrow` keeps; it is applied before folding, so other keys cost no shuffle."""
-        stored = narrow(self._scan())
-        return (self._fold(stored) if len(self._live_folders()) > 1 else stored).select(*self.schema.names)
+        folders = self._live_folders()
+        stored = narrow(self._scan(folders))
+        return (self._fold(stored) if len(folders) > 1 else stored).select(*self.schema.names)
 
     def merge(self, changes: DataFrame, label: str = "") -> None:
         """Merge in `changes`, which hold at most one row per key."""
         self.append(changes, label)
         if len(self._live_folders()) > self._compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        self.replace(self.read())
+            self._compact(self.read())
 
 
 def newest_by(*key: str) -> Fold:

@@ -23,7 +23,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sets and sketches per key are small, so hashing pays off well beyond the default of 128 keys.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Recording a call site for every column expression doubles the time it takes to build a plan.
+    # Stream state for sessions has no bound, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a call site for every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

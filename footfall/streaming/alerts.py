@@ -56,13 +56,19 @@ class UnpaidOrders(StreamJob):
         orders, payments = events.where("is_order"), events.where("NOT is_order")
         moment = ["user_id", "product_id", "at"]
         settled = asof_join(
-            orders.select(moment).distinct(), payments.select(moment).distinct(), moment[:2], forward=True, tolerance=self._wait
+            orders.select(moment).distinct(),
+            payments.select(moment).distinct(),
+            moment[:2],
+            forward=True,
+            tolerance=self._wait,
         ).where("match IS NOT NULL")
         unpaid = join_skewed(orders, settled, moment, "left_anti")
 
         is_overdue = F.col("at") + self._wait < complete_before
         self.overdue.append(unpaid.where(is_overdue), label)
-        self._carried.replace(unpaid.where(~is_overdue).unionByName(payments.where(F.col("at") >= complete_before)), label)
+        self._carried.replace(
+            unpaid.where(~is_overdue).unionByName(payments.where(F.col("at") >= complete_before)), label
+        )
         self._carried.discard_superseded()
 
     def still_waiting(self) -> DataFrame:
@@ -70,7 +76,7 @@ class UnpaidOrders(StreamJob):
         return self._carried.read().where("is_order").drop("is_order")
 
     def read(self) -> DataFrame:
-        """All unpaid products, waiting ones included. Call it while the stream is stopped, so both parts are in step."""
+        """All unpaid products, waiting ones included. The two parts are in step while the stream is stopped."""
         entries = self.overdue.read().unionByName(self.still_waiting())
         return entries.select("message_id", "product_id", "user_id", clock.time_text("at").alias("order_time"))
 
@@ -97,7 +103,9 @@ class ClickFloods(StreamJob):
     def condense(self, batch: DataFrame) -> DataFrame:
         seconds = batch.groupBy("user_id", "at").agg(F.count("*").alias("clicks"))
         return self._fold(
-            seconds.withColumns({"day": clock.day_text(clock.day_of("at")), "earliest": F.array(F.struct("at", "clicks"))})
+            seconds.withColumns(
+                {"day": clock.day_text(clock.day_of("at")), "earliest": F.array(F.struct("at", "clicks"))}
+            )
         )
 
     def store(self, changes: DataFrame, label: str) -> None:

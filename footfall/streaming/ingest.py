@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions import clock
 from footfall.jobs.action_table import FeedArchive
 from footfall.sources import feed
-from footfall.sources.stored import MergedTable, summed_by
+from footfall.sources.stored import DatedTable, MergedTable, summed_by
 from footfall.streaming.job import StreamJob
 from footfall.streaming.live import CLOCK_TOLERANCE
 
@@ -17,6 +17,7 @@ class FeedIngest(StreamJob):
     """Stores each feed message once, and counts messages and redeliveries per hour of receipt and outcome.
 
     Redeliveries are recognised by the archive rather than by stream state, so they may come any time later.
+    Once the feed has moved on from a date, that date's small files are merged.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -43,6 +44,7 @@ class FeedIngest(StreamJob):
         # The counts go first: once the archive has the messages, a replay would take them for redeliveries.
         self._counts.merge(counts, label)
         self.archive.store(marked, label)
+        self.archive.compact(before=min(DatedTable.partitions_of(changes), default=""))
 
     def read(self) -> DataFrame:
         return self._counts.read()

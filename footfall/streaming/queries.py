@@ -1,7 +1,8 @@
 """The streaming jobs run to the end of a folder of tables.
 
 Each starts its job in new scratch space, lets it catch up with the table, and returns the job's result. The click log
-is taken in micro-batches of a bounded size. A stored feed is taken in one, as its files need not be in order of receipt.
+is taken in micro-batches of a bounded size. A stored feed is taken in one, as its files need not be in order of
+receipt.
 """
 
 from __future__ import annotations

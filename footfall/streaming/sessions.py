@@ -36,8 +36,12 @@ class LiveSessions(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         timed = sessions.session_actions(stream)
-        interests = F.create_map(F.lit("keyword"), keyword(), F.lit("category"), F.col("click_category_id").cast("string"))
-        first_mentions = timed.select("session_id", F.explode(interests).alias("kind", "value")).dropna().dropDuplicates()
+        interests = F.create_map(
+            F.lit("keyword"), keyword(), F.lit("category"), F.col("click_category_id").cast("string")
+        )
+        first_mentions = (
+            timed.select("session_id", F.explode(interests).alias("kind", "value")).dropna().dropDuplicates()
+        )
         return (
             timed.select("session_id", "user_id", "at")
             .unionByName(first_mentions, allowMissingColumns=True)
@@ -74,7 +78,9 @@ class LiveReport(StreamJob):
     def __init__(self, spark: SparkSession, path: str, task: Task, users: DataFrame):
         super().__init__(spark, path)
         self._task = task
-        self._profile_counts = filters.matching_users(users, task).groupBy("user_id").agg(F.count("*").alias("profiles"))
+        self._profile_counts = (
+            filters.matching_users(users, task).groupBy("user_id").agg(F.count("*").alias("profiles"))
+        )
         self._counts = MergedTable(spark, f"{path}/counts", self._COUNTS, summed_by("measure", "bucket"))
         schema = "session_id string, visit_length bigint, step_length bigint, weight bigint"
         self._counted = MergedTable(spark, f"{path}/counted", schema, newest_by("session_id"))
@@ -94,7 +100,9 @@ class LiveReport(StreamJob):
         self._counted.merge(now, label)
 
     def read(self) -> DataFrame:
-        zeros = literal_table(self.spark, [(bucket.measure, bucket.label, 0) for bucket in buckets.BUCKETS], self._COUNTS)
+        zeros = literal_table(
+            self.spark, [(bucket.measure, bucket.label, 0) for bucket in buckets.BUCKETS], self._COUNTS
+        )
         return summed_by("measure", "bucket")(zeros.unionByName(self._counts.read()))
 
 
@@ -138,6 +146,6 @@ class LiveVisits(StreamJob):
         return state.select("user_id", "min", "max", "count", "sum").toDF(*self.ended.schema.names)
 
     def read(self) -> DataFrame:
-        """All visits, open ones included. Call it while the stream is stopped, so that the two parts are in step."""
+        """All visits, open ones included. The two parts are in step while the stream is stopped."""
         visits = self.ended.read().unionByName(self.still_open())
         return visits.select("user_id", sessions.start_time(), sessions.end_time(), "actions", "orders")

@@ -1,10 +1,12 @@
 WITH tokens AS (
-    SELECT message_id, user_id, t, s, 'order' AS kind, unnest(string_split(order_product_ids, ',')) AS token FROM live_actions
+    SELECT message_id, user_id, t, s, 'order' AS kind, unnest(string_split(order_product_ids, ',')) AS token
+    FROM live_actions
     UNION ALL
     SELECT message_id, user_id, t, s, 'pay', unnest(string_split(pay_product_ids, ',')) FROM live_actions
 ),
 events AS (
-    SELECT DISTINCT message_id, user_id, t, s, kind, try_cast(regexp_extract(token, '^ *(\d{1,18}) *$', 1) AS BIGINT) AS product_id
+    SELECT DISTINCT message_id, user_id, t, s, kind,
+           try_cast(regexp_extract(token, '^ *(\d{1,18}) *$', 1) AS BIGINT) AS product_id
     FROM tokens
     WHERE user_id IS NOT NULL AND product_id IS NOT NULL
 )

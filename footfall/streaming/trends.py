@@ -67,11 +67,17 @@ class TopKeywords(StreamJob):
         )
 
     def store(self, changes: DataFrame, label: str) -> None:
-        listed = self._lists.read_where(lambda stored: stored.join(changes.select("hour_start").distinct(), "hour_start"))
+        listed = self._lists.read_where(
+            lambda stored: stored.join(changes.select("hour_start").distinct(), "hour_start")
+        )
         contenders = (
-            changes.unionByName(listed.drop("rank")).groupBy("hour_start", "keyword").agg(F.max("searches").alias("searches"))
+            changes.unionByName(listed.drop("rank"))
+            .groupBy("hour_start", "keyword")
+            .agg(F.max("searches").alias("searches"))
+        )
+        self._lists.merge(
+            top_per_group(contenders, ["hour_start"], [F.desc("searches"), "keyword"], self._count), label
         )
-        self._lists.merge(top_per_group(contenders, ["hour_start"], [F.desc("searches"), "keyword"], self._count), label)
 
     def read(self) -> DataFrame:
         return self._lists.read()
@@ -80,7 +86,7 @@ class TopKeywords(StreamJob):
 class CityTraffic(StreamJob):
     """Daily totals per city over an action stream, however late an action comes. Unknown users have a null city.
 
-    A batch is counted per user and day before it meets the profiles, so the guest account enters the join as a few rows.
+    A batch is counted per user and day before it meets the profiles, so a busy account is only a few rows by then.
     """
 
     _TOTALS = ("actions", *KIND_COUNTS)
@@ -95,7 +101,9 @@ class CityTraffic(StreamJob):
         return sessions.timed_actions(stream).drop("date", "session_id", "page_id", "action_time")
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("user_id", clock.day_of("at").alias("day")).agg(F.count("*").alias("actions"), *kind_counts())
+        return batch.groupBy("user_id", clock.day_of("at").alias("day")).agg(
+            F.count("*").alias("actions"), *kind_counts()
+        )
 
     def store(self, changes: DataFrame, label: str) -> None:
         located = join_skewed(changes, self._homes, "user_id", "left")

@@ -116,11 +116,17 @@ def _visits(dice: random.Random, days: tuple[str, ...], sessions: int) -> list[d
     for number in range(sessions):
         is_guest = number % 3 == 0
         session, user = ("endless", GUEST) if is_guest else (f"s{number}" if number > 1 else "", dice.randrange(14))
-        time = datetime.fromisoformat(dice.choice(days)) + timedelta(hours=dice.choice((0, 2, 10)), seconds=-dice.randrange(90))
+        time = (
+            datetime.fromisoformat(dice.choice(days)) + timedelta(
+                hours=dice.choice((0, 2, 10)), seconds=-dice.randrange(90)
+            )
+        )
         pauses = dice.choice((_PAUSES, _PAUSES[:7], _PAUSES[:13]))
         for _ in range(dice.choice((1, 1, 2, 3, 5, 8, 12, 35))):
             time += timedelta(seconds=dice.choice(pauses))
-            rows.append(_action(dice, dice.choice([session] * 30 + [None]), dice.choice([user] * 30 + [None, None, 13]), time))
+            rows.append(
+                _action(dice, dice.choice([session] * 30 + [None]), dice.choice([user] * 30 + [None, None, 13]), time)
+            )
     return rows
 
 
@@ -173,7 +179,9 @@ def _updates(dice: random.Random, times: list[datetime]) -> list[dict]:
 def _feed(dice: random.Random) -> list[dict]:
     messages = []
     for number, row in enumerate(_visits(dice, ("2024-02-26", "2024-02-27"), sessions=60)):
-        delay = timedelta(seconds=dice.choice((1, 2, 5, 40, 599, 600, -600, 9000)), microseconds=dice.choice((0, 0, 1, -1)))
+        delay = timedelta(
+            seconds=dice.choice((1, 2, 5, 40, 599, 600, -600, 9000)), microseconds=dice.choice((0, 0, 1, -1))
+        )
         received, payload = row.pop("time") + delay, json.dumps(row)
         faulty = (
             None,
@@ -183,7 +191,10 @@ def _feed(dice: random.Random) -> list[dict]:
             f"{payload} x",
             f"[{payload}]",
             f"{payload},{payload}",
-            *(json.dumps({**row, **fault}) for fault in ({"user_id": "7"}, {"page_id": 2.5}, {"page_id": 2**63}, {"session_id": 7})),
+            *(
+                json.dumps({**row, **fault})
+                for fault in ({"user_id": "7"}, {"page_id": 2.5}, {"page_id": 2**63}, {"session_id": 7})
+            ),
         )
         payload = dice.choice([payload] * 8 + [json.dumps({"client": {"build": 1}, **row}), dice.choice(faulty)])
         messages.append({"message_id": number, "received_at": received, "payload": payload})

@@ -51,7 +51,8 @@ def test_a_summary_is_replaced_when_its_date_is_summarised_again(spark, tmp_path
 
 
 def test_audience_overlap(spark, data_dir):
-    lists = "SELECT click_category_id, list(user_id) FROM user_visit_action WHERE click_category_id + user_id IS NOT NULL GROUP BY 1"
+    lists = """SELECT click_category_id, list(user_id) FROM user_visit_action
+               WHERE click_category_id + user_id IS NOT NULL GROUP BY 1"""
     audiences = {category: set(users) for category, users in ask(data_dir, lists)}
     found = queries.approx_audience_overlap(spark, data_dir).collect()
     assert sorted(row[:2] for row in found) == list(itertools.combinations(sorted(audiences), 2))
@@ -62,7 +63,9 @@ def test_audience_overlap(spark, data_dir):
 
 
 def test_sketches_hold_up_far_beyond_their_size(spark):
-    clicks = spark.range(600_000).selectExpr("id % 2 AS click_category_id", "id DIV 2 + id % 2 * 200000 AS user_id", "string(id) AS session_id")
+    clicks = spark.range(600_000).selectExpr(
+        "id % 2 AS click_category_id", "id DIV 2 + id % 2 * 200000 AS user_id", "string(id) AS session_id"
+    )
     ((_, _, either, both),) = reach.audience_overlap(clicks).collect()
     assert either == pytest.approx(500_000, rel=0.06) and both == pytest.approx(100_000, abs=30_000)
     assert_close(reach.by_category(clicks).collect(), [(category, 300_000, 300_000, 300_000) for category in (0, 1)])
@@ -87,7 +90,9 @@ def assert_heavy_hitters(found, counts: dict[str, int]) -> None:
 
 
 def test_frequent_keywords(spark, data_dir):
-    counts = ask(data_dir, "SELECT search_keyword, count(*) FROM user_visit_action WHERE search_keyword <> '' GROUP BY 1")
+    counts = ask(
+        data_dir, "SELECT search_keyword, count(*) FROM user_visit_action WHERE search_keyword <> '' GROUP BY 1"
+    )
     assert_heavy_hitters(queries.approx_frequent_keywords(spark, data_dir).collect(), dict(counts))
 
 
@@ -129,7 +134,8 @@ def test_similar_users(spark, data_dir):
 def test_replayed_sessions(spark, data_dir):
     exact = """WITH members AS (
                    SELECT *, count(*) OVER (PARTITION BY session_id) AS size
-                   FROM (SELECT DISTINCT session_id, click_product_id FROM session_actions WHERE click_product_id IS NOT NULL)
+                   FROM (SELECT DISTINCT session_id, click_product_id FROM session_actions
+                         WHERE click_product_id IS NOT NULL)
                    QUALIFY size >= 10)
                SELECT a.session_id, b.session_id, count(*), count(*) / (a.size + b.size - count(*))
                FROM members AS a JOIN members AS b USING (click_product_id)

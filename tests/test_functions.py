@@ -14,7 +14,9 @@ from footfall.sources.literals import literal_table
 
 
 def evaluate(spark, expression, texts, column="text") -> dict:
-    return dict(literal_table(spark, [(text,) for text in texts], f"{column} string").select(column, expression).collect())
+    return dict(
+        literal_table(spark, [(text,) for text in texts], f"{column} string").select(column, expression).collect()
+    )
 
 
 def test_times_are_read_leniently_but_must_exist(spark):
@@ -69,7 +71,22 @@ def test_folding_evens_out_case_and_white_space_only(spark):
 def test_a_json_object_must_be_the_whole_text(spark):
     good = ('{"n": 1}', ' {"n": null, "other": [1]}\n', "{}")
     mistyped = ('{"n": "1"}', '{"n": 1.0}', '{"n": 9223372036854775808}', '{"n": true}')
-    broken = (None, "", "null", "1", "[]", '[{"n": 1}]', '{"n": 1', "{'n': 1}", '{"x": NaN}', "{} x", "{}{}", "{},{}", "{}]}", "{},{}]}")
+    broken = (
+        None,
+        "",
+        "null",
+        "1",
+        "[]",
+        '[{"n": 1}]',
+        '{"n": 1',
+        "{'n': 1}",
+        '{"x": NaN}',
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]}",
+        "{},{}]}",
+    )
     parsed = json_object("text", "n: bigint")
     verdicts = evaluate(spark, F.array(parsed["is_object"], parsed["is_typed"]), (*good, *mistyped, *broken))
     assert verdicts == {
@@ -81,7 +98,9 @@ def test_a_json_object_must_be_the_whole_text(spark):
 
 def test_ratios_take_the_exact_binary_value_half_up(spark):
     fractions = spark.range(401).selectExpr("id AS whole", "explode(sequence(0, id)) AS part")
-    ratios = {(part, whole): ratio for whole, part, ratio in fractions.select("*", report_ratio("part", "whole")).collect()}
+    ratios = {
+        (part, whole): ratio for whole, part, ratio in fractions.select("*", report_ratio("part", "whole")).collect()
+    }
     assert (ratios[29, 200], ratios[3, 40], ratios[1, 8], ratios.pop((0, 0))) == (0.14, 0.07, 0.13, None)
     for (part, whole), ratio in ratios.items():
         assert ratio == float(Decimal(part / whole).quantize(Decimal("0.01"), ROUND_HALF_UP))
@@ -103,8 +122,15 @@ def test_both_edges_of_every_bucket(spark):
         },
         "step_length": {"1_3": [1, 3], "4_6": [4, 6], "7_9": [7, 9], "10_30": [10, 30], "30_60": [31, 60], "60": [61]},
     }
-    rows = [(measure, label, value, value) for measure in edges for label in edges[measure] for value in edges[measure][label]]
+    rows = [
+        (measure, label, value, value)
+        for measure in edges
+        for label in edges[measure]
+        for value in edges[measure][label]
+    ]
     sessions = literal_table(spark, rows, "about string, expected string, visit_length bigint, step_length bigint")
     counted = sessions.groupBy(sessions.columns).agg(*buckets.bucket_counters()).select("*", buckets.counter_rows())
-    placed = counted.where("measure = about AND sessions = 1").select("measure", "bucket", "visit_length", "step_length")
+    placed = counted.where("measure = about AND sessions = 1").select(
+        "measure", "bucket", "visit_length", "step_length"
+    )
     assert sorted(placed.collect()) == sorted(rows)

@@ -29,7 +29,9 @@ def product_links(data_dir: str) -> tuple[list[int], Counter]:
 
 def order_chances(paths: list[tuple[list[int], bool]], removed: int | None = None) -> dict:
     """The chance of an order from each state, by taking 2^40 steps."""
-    steps = [step for path, ordered in paths for step in itertools.pairwise(["start", *path, "order" if ordered else "exit"])]
+    steps = [
+        step for path, ordered in paths for step in itertools.pairwise(["start", *path, "order" if ordered else "exit"])
+    ]
     index = {state: n for n, state in enumerate({"order", "exit", *(source for source, _ in steps)})}
     matrix = np.zeros((len(index), len(index)))
     for source, target in [*steps, ("order", "order"), ("exit", "exit")]:
@@ -89,7 +91,9 @@ def test_product_communities_beat_the_categories_and_are_repeatable(spark, small
 
     found = queries.product_communities(spark, small_dir).collect()
     community = {row.product_id: row.community_id for row in found}
-    categories = "SELECT click_product_id, coalesce(mode(click_category_id), -click_product_id) FROM session_actions GROUP BY 1"
+    categories = (
+        "SELECT click_product_id, coalesce(mode(click_category_id), -click_product_id) FROM session_actions GROUP BY 1"
+    )
     assert_same_rows([row[:2] for row in found], [(product, degrees[product]) for product in products])
     assert all(name <= product and community[name] == name for product, name in community.items())
     assert all(community[product] == product for product in products if not degrees[product])
@@ -121,7 +125,9 @@ def test_page_depth(spark, data_dir):
     level = [min(entries, key=lambda page: (-entries[page], page))]
     reached = {level[0]: (0, None)}
     while level:
-        found = {target: (reached[page][0] + 1, page) for page in sorted(level, reverse=True) for target in successors[page]}
+        found = {
+            target: (reached[page][0] + 1, page) for page in sorted(level, reverse=True) for target in successors[page]
+        }
         level = found.keys() - reached.keys()
         reached = found | reached
     expected = [(page, *reached.get(page, (None, None))) for page in set().union(*paths)]

@@ -144,7 +144,9 @@ def test_days_merge_in_any_order_once_each_and_across_restarts(spark, tables, tm
     assert run_until_crash(merge, commits=0)
     assert_same_rows(SessionTable(spark, str(tmp_path)).read().collect(), complete)
     merge()
-    assert_matches_statement(SessionTable(spark, str(tmp_path)).read(), STATEMENTS["merge_session_table"], tables.folder)
+    assert_matches_statement(
+        SessionTable(spark, str(tmp_path)).read(), STATEMENTS["merge_session_table"], tables.folder
+    )
 
 
 def test_profile_changes_may_come_late_and_twice(spark, tables, tmp_path):

@@ -50,7 +50,9 @@ def test_order_propensity(spark, data_dir, has_signal):
 def test_order_propensity_ignores_what_follows_the_opening(spark, small_dir):
     tables = Tables(spark, small_dir)
     before = sessions.order_propensity(tables.actions(), tables.users(), "2024-02-12").collect()
-    later = shop.frame(spark, [action(row.session_id, "2030-01-01 0:00:00", user=-1, order_product_ids="1") for row in before])
+    later = shop.frame(
+        spark, [action(row.session_id, "2030-01-01 0:00:00", user=-1, order_product_ids="1") for row in before]
+    )
     after = sessions.order_propensity(tables.actions().union(later), tables.users(), "2024-02-12").collect()
     assert_same_rows(after, [(row.session_id, True, row.score) for row in before])
 
@@ -70,7 +72,8 @@ def test_churn(spark, data_dir, has_signal):
 
 
 def test_ages(spark, data_dir, has_signal):
-    known = """SELECT user_id, min(age) FILTER (age BETWEEN 1 AND 119) FROM user_visit_action LEFT JOIN user_info USING (user_id)
+    known = """SELECT user_id, min(age) FILTER (age BETWEEN 1 AND 119)
+               FROM user_visit_action LEFT JOIN user_info USING (user_id)
                WHERE click_category_id + user_id IS NOT NULL GROUP BY user_id"""
     found = queries.estimate_user_age(spark, data_dir).collect()
     assert_same_rows([row[:2] for row in found], ask(data_dir, known))
@@ -89,7 +92,8 @@ def test_a_users_own_age_does_not_enter_their_estimate(spark, small_dir):
 
 def test_segments(spark, data_dir, has_signal):
     measures = """SELECT session_id, max(s) - min(s), count(*) FILTER (is_search), count(*) FILTER (is_click),
-                         count(*) FILTER (is_order), count(*) FILTER (is_payment) FROM session_actions GROUP BY session_id"""
+                         count(*) FILTER (is_order), count(*) FILTER (is_payment)
+                  FROM session_actions GROUP BY session_id"""
     found = queries.session_segments(spark, data_dir).collect()
     assert_same_rows([row[:6] for row in found], ask(data_dir, measures))
     points, labels = np.log1p([row[1:6] for row in found]), np.array([row.segment for row in found])
@@ -107,7 +111,8 @@ def test_a_few_equal_sessions_share_one_segment(spark):
 def test_next_pages(spark, data_dir):
     steps = ask(
         data_dir,
-        f"""SELECT session_id, row_number() OVER trail, page_id, lead(page_id) OVER trail AS next_page, first_t < {CUT_OFF}
+        f"""SELECT session_id, row_number() OVER trail, page_id, lead(page_id) OVER trail AS next_page,
+                   first_t < {CUT_OFF}
             FROM session_actions JOIN sessions USING (session_id) WHERE page_id IS NOT NULL
             WINDOW trail AS (PARTITION BY session_id ORDER BY s, page_id) QUALIFY next_page IS NOT NULL""",
     )
@@ -129,11 +134,14 @@ def test_keyword_categories(spark, data_dir, has_signal):
                                WHERE c.session_id = a.session_id AND c.s BETWEEN a.s + 1 AND a.s + 60) AS label
                        FROM session_actions AS a WHERE is_search)
                    SELECT search_keyword, label, count(*),
-                          search_keyword IN (SELECT search_keyword FROM examples WHERE is_training AND label IS NOT NULL)
+                          search_keyword IN (SELECT search_keyword FROM examples
+                                             WHERE is_training AND label IS NOT NULL)
                    FROM examples WHERE NOT is_training AND label IS NOT NULL GROUP BY 1, 2"""
 
     def accuracy(rows) -> float:
-        return sum(row.examples for row in rows if row.label == row.predicted_category) / sum(row.examples for row in rows)
+        return (
+            sum(row.examples for row in rows if row.label == row.predicted_category) / sum(row.examples for row in rows)
+        )
 
     found = queries.keyword_category_model(spark, data_dir).collect()
     assert_same_rows([row[:4] for row in found], ask(data_dir, examples))
@@ -142,7 +150,9 @@ def test_keyword_categories(spark, data_dir, has_signal):
 
 
 def test_forecast(spark, data_dir, has_signal):
-    hourly = "SELECT city, date_trunc('hour', first_t), count(*) FROM session_profiles WHERE city IS NOT NULL GROUP BY 1, 2"
+    hourly = (
+        "SELECT city, date_trunc('hour', first_t), count(*) FROM session_profiles WHERE city IS NOT NULL GROUP BY 1, 2"
+    )
     counts = Counter({(city, hour): count for city, hour, count in ask(data_dir, hourly)})
     start = datetime(2024, 2, 19)
     cities = {city for city, hour in counts if datetime(2024, 1, 1) <= hour < start}
@@ -156,7 +166,9 @@ def test_forecast(spark, data_dir, has_signal):
 
 
 def test_recommendations(spark, data_dir, has_signal):
-    clicks = f"SELECT DISTINCT user_id, click_product_id, t < {CUT_OFF} FROM user_actions WHERE click_product_id IS NOT NULL"
+    clicks = (
+        f"SELECT DISTINCT user_id, click_product_id, t < {CUT_OFF} FROM user_actions WHERE click_product_id IS NOT NULL"
+    )
     seen, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, product, is_training in ask(data_dir, clicks):
         (seen if is_training else later)[user].add(product)
@@ -192,7 +204,9 @@ def test_planted_abuse_scores_highest(spark, medium_dir):
     dice, start = random.Random(2), datetime(2024, 1, 10, 12)
     planted = [action("scraper", start + timedelta(seconds=2 * n), page_id=dice.randrange(3000)) for n in range(400)]
     planted += [action("slow script", start + timedelta(seconds=90 * n), page_id=2000 + n % 3) for n in range(25)]
-    planted += [action("card tester", start + timedelta(seconds=5 * n), page_id=4, pay_product_ids="1") for n in range(12)]
+    planted += [
+        action("card tester", start + timedelta(seconds=5 * n), page_id=4, pay_product_ids="1") for n in range(12)
+    ]
     found = anomalies.scores(Tables(spark, medium_dir).actions().union(shop.frame(spark, planted))).collect()
     highest = sorted(found, key=lambda row: -row.score)[: len(found) // 100]
     assert {"scraper", "slow script", "card tester"} <= {row.session_id for row in highest}

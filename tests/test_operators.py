@@ -16,7 +16,7 @@ from footfall.functions import clock
 from footfall.operators.communities import communities
 from footfall.operators.components import connected_components
 from footfall.operators.cooccurrence import pair_counts
-from footfall.operators.copies import expand_copies
+from footfall.operators.fanout import expand_copies
 from footfall.operators.edits import best_within_one_edit
 from footfall.operators.joins import asof_join, join_skewed, join_tiled
 from footfall.operators.minhash import similar_sets
@@ -35,13 +35,21 @@ def dice():
 
 
 def timeline_rows(dice, count: int) -> list[tuple[int, int, int]]:
-    moments = {(dice.choice((0, dice.randrange(30))), dice.randrange(-40, 40) * 1800 + dice.randrange(-1, 2)) for _ in range(count)}
+    moments = {
+        (
+            dice.choice((0, dice.randrange(30))),
+            dice.randrange(-40, 40) * dice.choice((1800, 1800, 10**6)) + dice.randrange(-1, 2),
+        )
+        for _ in range(count)
+    }
     return [(key, at, dice.randrange(-5, 50)) for key, at in moments]
 
 
 def test_a_sliced_window_equals_a_plain_one(spark, dice):
     rows = literal_table(spark, timeline_rows(dice, 900), "key int, at bigint, value bigint")
-    sliced, plain = SlicedWindow(["key"], ["at"], clock.period("at", clock.HOUR)), Window.partitionBy("key").orderBy("at")
+    sliced, plain = SlicedWindow(
+        ["key"], ["at"], clock.period("at", clock.HOUR)
+    ), Window.partitionBy("key").orderBy("at")
     value = F.struct("value")
     assert_same_rows(
         sliced.with_neighbours(rows, "value").collect(),
@@ -51,7 +59,9 @@ def test_a_sliced_window_equals_a_plain_one(spark, dice):
         sliced.with_running_sum(rows, "value", "so_far", total="total").collect(),
         rows.select("*", F.sum("value").over(plain), F.sum("value").over(Window.partitionBy("key"))).collect(),
     )
-    assert_same_rows(sliced.with_running_max(rows, "value", "best").collect(), rows.select("*", F.max("value").over(plain)).collect())
+    assert_same_rows(
+        sliced.with_running_max(rows, "value", "best").collect(), rows.select("*", F.max("value").over(plain)).collect()
+    )
 
 
 @pytest.mark.parametrize("tolerance", [None, 0, 1, 1800, 7201])
@@ -61,16 +71,23 @@ def test_asof_join(spark, dice, forward, tolerance):
 
     def expected(key: int, at: int) -> int | None:
         gaps = (((other - at) if forward else (at - other), value) for owner, other, value in right if owner == key)
-        return min(((gap, value) for gap, value in gaps if 0 <= gap <= (10**9 if tolerance is None else tolerance)), default=(0, None))[1]
+        return min(
+            ((gap, value) for gap, value in gaps if 0 <= gap <= (10**9 if tolerance is None else tolerance)),
+            default=(0, None),
+        )[1]
 
     left_rows, right_rows = (literal_table(spark, rows, "key int, at bigint, value bigint") for rows in (left, right))
     joined = asof_join(left_rows, right_rows, ["key"], forward=forward, tolerance=tolerance)
-    assert_same_rows(joined.select("key", "at", "match.value").collect(), [(key, at, expected(key, at)) for key, at, _ in left])
+    assert_same_rows(
+        joined.select("key", "at", "match.value").collect(), [(key, at, expected(key, at)) for key, at, _ in left]
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, how):
-    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("nullif(if(id % 3 = 0, 0, id % 5000), 7) AS key", "md5(string(id)) AS load")
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "nullif(if(id % 3 = 0, 0, id % 5000), 7) AS key", "md5(string(id)) AS load"
+    )
     lookup = rows.where("key % 2 = 0").groupBy("key").count()
     as_on_a_cluster = {
         "spark.sql.shuffle.partitions": "32",
@@ -81,7 +98,9 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, how):
     }
     with settings_for_now(spark, as_on_a_cluster):
         result = join_skewed(rows, lookup, "key", how).groupBy("key").agg(F.max("load"), F.count("*"))
-        assert_same_rows(result.collect(), rows.join(lookup, "key", how).groupBy("key").agg(F.max("load"), F.count("*")).collect())
+        assert_same_rows(
+            result.collect(), rows.join(lookup, "key", how).groupBy("key").agg(F.max("load"), F.count("*")).collect()
+        )
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
@@ -93,12 +112,16 @@ def test_a_tiled_join_equals_a_plain_one(spark):
 
 def test_copies_are_numbered_across_chunks(spark):
     expanded = expand_copies(literal_table(spark, [(1,), (10_000,), (25_001,)], "copies bigint"))
-    figures = expanded.groupBy("copies").agg(F.count("*"), F.count_distinct("copy_no"), F.min("copy_no"), F.max("copy_no"))
+    figures = expanded.groupBy("copies").agg(
+        F.count("*"), F.count_distinct("copy_no"), F.min("copy_no"), F.max("copy_no")
+    )
     assert_same_rows(figures.collect(), [(n, n, n, 1, n) for n in (1, 10_000, 25_001)])
 
 
 def test_pair_counts_over_several_tiles(spark, dice):
-    sets = [(dice.sample(range(-50, 650), dice.choice((0, 1, 2, 5, 40))), dice.choice((1, 3, 10**12))) for _ in range(150)]
+    sets = [
+        (dice.sample(range(-50, 650), dice.choice((0, 1, 2, 5, 40))), dice.choice((1, 3, 10**12))) for _ in range(150)
+    ]
     expected = Counter()
     for items, weight in sets:
         expected.update(dict.fromkeys(itertools.combinations(sorted(items), 2), weight))
@@ -107,16 +130,31 @@ def test_pair_counts_over_several_tiles(spark, dice):
 
 
 def test_frequent_sets(spark, dice):
-    baskets = [dice.sample(range(14), dice.randrange(8)) for _ in range(300)] + [list(range(100, 112))] * 150 + [list(range(200))]
+    baskets = (
+        [
+            dice.sample(range(14), dice.randrange(8)) for _ in range(300)
+        ] + [list(range(100, 112))] * 150 + [list(range(200))]
+    )
     supports = Counter(
-        pattern for items in baskets[:-1] for size in range(1, 5) for pattern in itertools.combinations(sorted(items), size)
+        pattern
+        for items in baskets[:-1]
+        for size in range(1, 5)
+        for pattern in itertools.combinations(sorted(items), size)
+    )
+    found = frequent_sets(
+        literal_table(spark, [(items,) for items in baskets], "items array<bigint>"), Support(6, 2000), 4
+    )
+    assert (
+        {tuple(row.pattern): row.support for row in found.collect()}
+        == {p: n + 1 for p, n in supports.items() if n + 1 >= 6}
     )
-    found = frequent_sets(literal_table(spark, [(items,) for items in baskets], "items array<bigint>"), Support(6, 2000), 4)
-    assert {tuple(row.pattern): row.support for row in found.collect()} == {p: n + 1 for p, n in supports.items() if n + 1 >= 6}
 
 
 def test_frequent_sequences(spark, dice):
-    events = [(dice.choice((0, *range(40))) if n % 3 else 0, dice.randrange(6), dice.randrange(9) * 30_000) for n in range(700)]
+    events = [
+        (dice.choice((0, *range(40))) if n % 3 else 0, dice.randrange(6), dice.randrange(9) * 30_000)
+        for n in range(700)
+    ]
 
     def holds(group: int, pattern: tuple) -> bool:
         reached = -1
@@ -160,7 +198,12 @@ def test_best_match_within_one_edit_at_any_length(spark, dice):
 
 def test_components_of_long_chains_and_a_hub(spark, dice):
     shuffled = dice.sample(range(1000, 1100), 100)
-    links = [*itertools.pairwise(range(100)), *itertools.pairwise(shuffled), *((5000, n) for n in range(2000, 2200)), (7000, 7000)]
+    links = [
+        *itertools.pairwise(range(100)),
+        *itertools.pairwise(shuffled),
+        *((5000, n) for n in range(2000, 2200)),
+        (7000, 7000),
+    ]
     found = connected_components(literal_table(spark, links, "a bigint, b bigint"))
     groups = (range(100), range(1000, 1100), [*range(2000, 2200), 5000])
     assert_same_rows(found.collect(), [(node, group[0]) for group in groups for node in group[1:]])
@@ -168,22 +211,37 @@ def test_components_of_long_chains_and_a_hub(spark, dice):
 
 def test_distances_have_no_upper_limit(spark):
     links = literal_table(spark, [*itertools.pairwise(range(26)), (25, 3), (99, 0)], "source bigint, target bigint")
-    assert_same_rows(distances(links, literal_table(spark, [(0,)], "node bigint")).collect(), [(n, n) for n in range(26)])
+    assert_same_rows(
+        distances(links, literal_table(spark, [(0,)], "node bigint")).collect(), [(n, n) for n in range(26)]
+    )
 
 
 def test_communities_of_a_ring_of_cliques(spark):
     cliques = [range(start, start + 6) for start in range(0, 48, 6)]
-    pairs = [pair for clique in cliques for pair in itertools.combinations(clique, 2)] + [(n, (n + 7) % 48) for n in range(0, 48, 6)]
-    links = literal_table(spark, [(*ends, 1) for pair in pairs for ends in (pair, pair[::-1])], "source bigint, target bigint, weight bigint")
+    pairs = (
+        [pair for clique in cliques for pair in itertools.combinations(clique, 2)] + [
+            (n, (n + 7) % 48) for n in range(0, 48, 6)
+        ]
+    )
+    links = literal_table(
+        spark,
+        [(*ends, 1) for pair in pairs for ends in (pair, pair[::-1])],
+        "source bigint, target bigint, weight bigint",
+    )
     found = communities(links).groupBy("community").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert sorted(row.nodes for row in found.collect()) == [list(clique) for clique in cliques]
 
 
 def test_similar_sets_with_a_crowd_of_copies(spark, dice):
     scripts = [set(dice.sample(range(300), 20)) for _ in range(8)]
-    sets = {n: set(dice.sample(sorted(dice.choice(scripts)), dice.randrange(9, 21))) | {dice.randrange(300)} for n in range(120)}
+    sets = {
+        n: set(dice.sample(sorted(dice.choice(scripts)), dice.randrange(9, 21))) | {dice.randrange(300)}
+        for n in range(120)
+    }
     sets.update(dict.fromkeys(range(120, 180), scripts[0]))
-    members = literal_table(spark, [(owner, item) for owner in sets for item in sets[owner]] * 2, "owner int, item bigint")
+    members = literal_table(
+        spark, [(owner, item) for owner in sets for item in sets[owner]] * 2, "owner int, item bigint"
+    )
     found = similar_sets(members, Fraction(3, 5), least_size=11).collect()
     true_pairs = {
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
@@ -206,7 +264,10 @@ def test_nearest_neighbours_with_a_crowd_of_equal_vectors(spark, size, least_goo
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T - 9 * np.eye(size)
     best = -np.sort(-cosines, axis=1)
-    assert sorted((row.id, row.rank) for row in found) == [(n, rank + 1) for n in range(size) for rank in range(min(5, size - 1))]
+    assert (
+        sorted((row.id, row.rank) for row in found)
+        == [(n, rank + 1) for n in range(size) for rank in range(min(5, size - 1))]
+    )
     assert len({(row.id, row.neighbour) for row in found}) == len(found)
     assert all(row.similarity == pytest.approx(cosines[row.id, row.neighbour]) for row in found)
     assert sum(row.similarity >= best[row.id, row.rank - 1] - 0.05 for row in found) >= least_good_share * len(found)

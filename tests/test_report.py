@@ -143,7 +143,9 @@ def test_the_sample_takes_each_hour_in_proportion_and_repeats_with_its_seed(spar
     log = Tables(spark, awkward_dir).actions()
     drawn = drilldown.sample_by_hour(log, one_in=3).collect()
     hours = ask(awkward_dir, "SELECT strftime(first_t, '%Y-%m-%d_%H'), count(*) FROM sessions GROUP BY 1")
-    assert_same_rows([row[:3] for row in drawn], [(hour, n + 1, size) for hour, size in hours for n in range(-(-size // 3))])
+    assert_same_rows(
+        [row[:3] for row in drawn], [(hour, n + 1, size) for hour, size in hours for n in range(-(-size // 3))]
+    )
     details = {row[3:] for row in drawn}
     assert len(details) == len(drawn)
     assert details <= set(ask(awkward_dir, "SELECT session_id, start_time, visit_length, step_length FROM sessions"))

@@ -28,10 +28,15 @@ DATED = "date string, n bigint"
 def test_tables_are_read_from_the_catalog_by_column_name(spark, small_dir):
     stored = Tables(spark, small_dir)
     rearranged = stored.actions().withColumns({"date": F.to_date("date"), "extra": F.lit(1)})
-    rearranged.select([F.col(name).alias(name.upper()) for name in reversed(rearranged.columns)]).createOrReplaceTempView("user_visit_action")
+    rearranged.select(
+        [F.col(name).alias(name.upper()) for name in reversed(rearranged.columns)]
+    ).createOrReplaceTempView("user_visit_action")
     stored.users().createOrReplaceTempView("user_info")
     catalog, task = Tables(spark), Task(1, "2024-01-03", "2024-01-25")
-    assert report.for_task(catalog.actions(), catalog.users(), task).first() == report.for_task(stored.actions(), stored.users(), task).first()
+    assert (
+        report.for_task(catalog.actions(), catalog.users(), task).first()
+        == report.for_task(stored.actions(), stored.users(), task).first()
+    )
 
 
 def test_a_missing_or_mistyped_column_is_named(spark, small_dir):
@@ -142,4 +147,7 @@ def test_made_up_actions_fit_the_schema_and_do_not_depend_on_partitioning(spark)
     assert max(kinds) < 1.02 * min(kinds)
     lengths = sessions.from_log(log).selectExpr("min(step_length)", "max(step_length)", "max(visit_length) < 3600")
     assert lengths.first() == (1, 21, True)
-    assert report.for_task(log, synthetic.profiles(accounts), Task(1, "2024-02-29", "2024-02-29")).first().session_count == 1000
+    assert (
+        report.for_task(log, synthetic.profiles(accounts), Task(1, "2024-02-29", "2024-02-29")).first().session_count
+        == 1000
+    )

@@ -77,7 +77,10 @@ def test_redeliveries_are_recognised_however_late_they_come(spark, awkward_dir,
         inbox.deliver(delivery)
         counts = job.catch_up(inbox.stream).groupBy().sum().first()
     assert counts[0] == len(messages["message_id"].unique()) and sum(counts) == len(messages) + 50
-    assert_same_rows(job.archive.actions.read().select("message_id").collect(), ask(awkward_dir, "SELECT message_id FROM feed_actions"))
+    assert_same_rows(
+        job.archive.actions.read().select("message_id").collect(),
+        ask(awkward_dir, "SELECT message_id FROM feed_actions"),
+    )
 
 
 def live_messages(*actions: tuple[int, int, int, dict]):
