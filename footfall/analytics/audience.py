@@ -28,7 +28,8 @@ def stats_cube(actions: DataFrame, users: DataFrame) -> DataFrame:
     sums = ("sessions", "order_sessions", "visit_length", "step_length")
     per_user = (
         sessions.from_log(actions, F.max(is_order().cast("int")).alias("order_sessions"))
-        .withColumn("sessions", F.lit(1))
+        # Wrong clocks make sessions last decades, enough to overflow a sum of whole seconds over a large log.
+        .withColumns({"sessions": F.lit(1), "visit_length": F.col("visit_length").cast("double")})
         .groupBy("user_id")
         .agg(*(F.sum(name).alias(name) for name in sums))
     )

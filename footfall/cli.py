@@ -121,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run, *positionals: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, log=None)
         for positional in positionals:
             added.add_argument(positional, type=int if positional == "task_id" else str)
         return added
@@ -132,13 +132,16 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", metavar="FOLDER", help="write Parquet to this new folder")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    command("report", _report, "task_id").add_argument("--on-bad-time", choices=("drop", "fail"), default="drop")
-    command("report-all", _report_all)
-    command("export", _export, "task_id", "table")
+    report = command("report", _report, "task_id")
+    report.add_argument("--on-bad-time", choices=("drop", "fail"), default="drop")
+    report_all = command("report-all", _report_all)
+    export = command("export", _export, "task_id", "table")
     daily = command("daily-report", _daily_report, "path")
     daily.add_argument("first", nargs="?")
     daily.add_argument("last", nargs="?")
     daily.add_argument("--backfill-name", default="", help="resume the stopped backfill of this name")
+    for reader in (report, report_all, export, daily):
+        reader.add_argument("--log", metavar="PATH", help="read the log that `normalize` has stored there")
 
     command("normalize", _normalize, "path").add_argument("--fail-on-bad-time", action="store_true")
     command("erase", _erase, "path")
@@ -162,8 +165,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf), hive=options.hive)
+    log = NormalizedLog(spark, options.log).actions.read() if options.log else None
     try:
-        options.run(Tables(spark, options.data), options)
+        options.run(Tables(spark, options.data, log), options)
     except (TaskError, SchemaError) as error:
         print(f"footfall: {error}", file=sys.stderr)
         return 1

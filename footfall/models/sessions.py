@@ -82,19 +82,25 @@ def _openings(actions: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def segments(actions: DataFrame, count: int = 6, seed: int = 0) -> DataFrame:
-    """Cluster sessions by k-means on their duration and their actions of each kind, log-scaled and standardised."""
-    measures = ("visit_length", *KIND_COUNTS)
-    described, spreads = Scratch(actions.sparkSession, "session-points").keep_measured(
+def segments(actions: DataFrame, count: int = 6, starts: int = 3) -> DataFrame:
+    """Cluster sessions by k-means on their duration and their actions of each kind, log-scaled and standardised.
+
+    Equal sessions enter the fit as one weighted point, which makes it cheap to keep the best of several `starts`.
+    """
+    measures, scratch = ("visit_length", *KIND_COUNTS), Scratch(actions.sparkSession, "session-points")
+    described, spreads = scratch.keep_measured(
         sessions.from_log(actions, *kind_counts()).select("session_id", *measures),
         **{name: F.stddev_pop(F.log1p(name)) for name in measures},
     )
     varying = [F.log1p(name) / spread for name, spread in spreads.items() if spread]
     if not varying:
         return described.withColumn("segment", F.lit(0))
-    points = described.withColumn("features", feature_vector(varying))
-    model = KMeans(k=count, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    point = feature_vector(varying).alias("features")
+    points = scratch.keep(described.groupBy(*measures).count()).select(point, "count")
+    k_means = KMeans(k=count, maxIter=50, tol=0.02, weightCol="count", predictionCol="segment")
+    fits = (k_means.fit(points, {k_means.seed: seed}) for seed in range(starts))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return best.transform(described.select("*", point)).drop("features")
 
 
 def next_pages(actions: DataFrame, cut_off: str | date) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import functools
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -18,11 +17,15 @@ from footfall.models.learning import FOLDS, fold_of, with_chance
 from footfall.plans import sessions
 from footfall.sources.scratch import Scratch, materialize
 
+# The days in which an active day's weight as a sign of loyalty falls to 1/e.
 _FADING_DAYS = 7
 
+# The estimate when no other user's age is known.
 _AGE_WITHOUT_EVIDENCE = 35.0
+# The age model has one weight for each of the most clicked categories, up to this many.
 _AGE_CATEGORIES = 1024
-_AGE_PRIOR_USERS = 20
+# The ridge penalty is this divided by the number of known ages, so it fades as evidence grows.
+_AGE_PENALTY = 20
 
 
 def churn(actions: DataFrame, cut_off: str | date, history_days: int = 28, horizon_days: int = 14) -> DataFrame:
@@ -82,18 +85,14 @@ def estimate_ages(actions: DataFrame, users: DataFrame) -> DataFrame:
     tastes, teachers = Scratch(actions.sparkSession, "tastes").keep_measured(tastes, **teachers)
     if any(teachers.values()):
         counting = CountVectorizer(inputCol="mentions", outputCol="counts", vocabSize=_AGE_CATEGORIES)
-        tastes = (
-            Pipeline(stages=[counting, Normalizer(inputCol="counts", outputCol="features")])
-            .fit(tastes)
-            .transform(tastes)
-        )
+        tastes = Normalizer(inputCol="counts", outputCol="features").transform(counting.fit(tastes).transform(tastes))
 
     def estimate(fold: int) -> DataFrame:
         own, count = tastes.where(F.col("fold") == fold), teachers[str(fold)]
         if not count:
             return own.withColumn("prediction", F.lit(_AGE_WITHOUT_EVIDENCE))
         ridge = LinearRegression(
-            labelCol="known_age", regParam=_AGE_PRIOR_USERS / count, standardization=False, solver="normal"
+            labelCol="known_age", regParam=_AGE_PENALTY / count, standardization=False, solver="normal"
         )
         return ridge.fit(tastes.where((F.col("fold") != fold) & F.col("known_age").isNotNull())).transform(own)
 

@@ -34,7 +34,7 @@ def communities(links: DataFrame, least_gain: float = 0.05, seed: int = 0) -> Da
             for _ in range(_SWEEPS_PER_LEVEL):
                 nodes = scratch.keep(_sweep(links, nodes, total, next(seeds)))
             merged = nodes.selectExpr("node AS community", "community AS merged")
-            links = scratch.keep(_contract(links, nodes))
+            links = scratch.keep(_between_communities(links, nodes))
             before = modularity
             nodes, modularity = _singletons(links, total, scratch)
             if modularity > before:
@@ -74,7 +74,7 @@ def _sweep(links: DataFrame, nodes: DataFrame, total: float, seed: int) -> DataF
     )
 
 
-def _contract(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _between_communities(links: DataFrame, nodes: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         links = join_skewed(links, nodes.selectExpr(f"node AS {end}", "community"), end)
         links = links.withColumn(end, F.col("community")).drop("community")

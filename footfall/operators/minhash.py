@@ -8,10 +8,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.fanout import spread
 from footfall.operators.joins import join_skewed, join_tiled
 from footfall.sources.scratch import Scratch, materialize
 
-_HASHES_PER_BAND = 4
+_FEWEST_HASHES_PER_BAND = 4
+# The similarity that unrelated sets are taken to have by chance, through popular items.
+_CHANCE_SIMILARITY = 0.05
 
 
 def similar_sets(
@@ -23,15 +26,15 @@ def similar_sets(
     `miss_rate`, and closer pairs far more rarely. Sets are never gathered into one row, so they may be any size, and
     equal sets are searched for as one.
     """
-    band_agrees = min(float(least_jaccard), 0.99) ** _HASHES_PER_BAND
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-band_agrees))
     with Scratch(members.sparkSession, "similar-sets") as scratch:
         members = members.select("owner", "item").distinct()
-        owners = scratch.keep(_fingerprints(members).where(F.col("size") >= least_size))
+        large_enough = _fingerprints(members).where(F.col("size") >= least_size)
+        owners, figures = scratch.keep_measured(large_enough, count=F.count("*"))
         sets = owners.groupBy("set", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
         items = scratch.keep(join_skewed(members, sets, "owner").select("set", "size", "item"))
 
-        overlaps = _overlaps(_candidates(scratch.keep(_buckets(items, bands))), items, least_jaccard)
+        buckets = scratch.keep(_buckets(items, *_banding(figures["count"], least_jaccard, miss_rate)))
+        overlaps = _overlaps(_candidates(buckets), items, least_jaccard)
         copies = sets.where("owners > 1").selectExpr("set AS left", "set AS right", "size AS shared", "1D AS jaccard")
         return materialize(_owner_pairs(scratch.keep(overlaps.unionByName(copies)), owners), "similar-sets")
 
@@ -42,10 +45,21 @@ def _fingerprints(members: DataFrame) -> DataFrame:
     return members.groupBy("owner").agg(F.concat_ws(":", *map(F.hex, halves)).alias("set"), F.count("*").alias("size"))
 
 
-def _buckets(items: DataFrame, bands: int) -> DataFrame:
+def _banding(sets: int, least_jaccard: Fraction, miss_rate: float) -> tuple[int, int]:
+    """The number of bands and of hashes in each.
+
+    Bands lengthen with the number of sets, so that a set meets about one other per band by chance, however many there
+    are. There are then as many bands as it takes to keep to the miss rate.
+    """
+    hashes = max(_FEWEST_HASHES_PER_BAND, math.ceil(math.log(sets + 1, 1 / _CHANCE_SIMILARITY)))
+    band_agrees = min(float(least_jaccard), 0.99) ** hashes
+    return math.ceil(math.log(miss_rate) / math.log1p(-band_agrees)), hashes
+
+
+def _buckets(items: DataFrame, bands: int, hashes: int) -> DataFrame:
     """For each set and band, a `bucket` that two sets share if all of that band's minimum hashes agree."""
-    minima = (F.min(F.xxhash64("band", F.lit(number), "item")) for number in range(_HASHES_PER_BAND))
-    banded = items.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    minima = (F.min(F.xxhash64("band", F.lit(number), "item")) for number in range(hashes))
+    banded = spread(items, "set").withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     return banded.groupBy("set", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
 
 

@@ -22,13 +22,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How many of its strongest dimensions place a vector, and the most by which an ordering scales a dimension.
 _KEY_LENGTH = 6
-_GREATEST_TILT = 3.0
+_GREATEST_TILT = 8.0
 
 _FEWEST_BLOCKS_PER_TASK = 8
 _MOST_BLOCKS_PER_TASK = 500
 
 
-def nearest(entries: DataFrame, count: int, orderings: int = 8, block: int = 512) -> DataFrame:
+def nearest(entries: DataFrame, count: int, orderings: int = 8, block: int = 256) -> DataFrame:
     """For vectors given as rows of bigint `id`, `dimension` and positive `value`: each one's `count` closest others.
 
     The result has `id`, `rank`, `neighbour` and the true cosine as `similarity`.

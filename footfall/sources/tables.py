@@ -19,13 +19,19 @@ FEED_TABLE = "action_feed"
 
 @dataclass(frozen=True)
 class Tables:
-    """The shop's tables: `<folder>/<name>.parquet`, or without a folder the views and tables of the catalog."""
+    """The shop's tables: `<folder>/<name>.parquet`, or without a folder the views and tables of the catalog.
+
+    `log` stands in for the click log in batch jobs, for instance to read a normalised copy of it.
+    """
 
     spark: SparkSession
     folder: str | None = None
+    log: DataFrame | None = None
 
     def actions(self) -> DataFrame:
         """The click log: one row per search, click, order or payment."""
+        if self.log is not None:
+            return schemas.conform(self.log, schemas.ACTIONS, ACTION_TABLE)
         return self._read(ACTION_TABLE, schemas.ACTIONS)
 
     def users(self) -> DataFrame:

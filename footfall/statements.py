@@ -1,11 +1,13 @@
 """Plain SQL statements of what the exact queries return.
 
-Each package keeps them in its `sql` folder, one file per query. They are written for DuckDB in the most direct way,
-with no regard for scale, and serve as documentation and as an independent check of the Spark plans.
+Each package keeps them in its `sql` folder, one file per query and under its name. They are written for DuckDB in the
+most direct way, with no regard for scale, and serve as documentation and as an independent check of the Spark plans.
+The statements beside the estimates and models give the exact figures and the cases that those are measured against.
 """
 
 from __future__ import annotations
 
+import functools
 from importlib import resources
 
 
@@ -15,8 +17,13 @@ def with_terms(query: str) -> str:
     return f"{terms}SELECT * FROM (\n{query}\n)"
 
 
+def statement(name: str) -> str:
+    return statements()[name]
+
+
+@functools.cache
 def statements() -> dict[str, str]:
-    """The statement of each query that has one, by name."""
+    """All statements by name."""
     folders = (folder for child in resources.files("footfall").iterdir() if (folder := child / "sql").is_dir())
     return {
         file.name.removesuffix(".sql"): with_terms(file.read_text(encoding="utf-8"))

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from footfall.statements import with_terms
+from footfall.statements import statement, with_terms
 
 TABLES = ("user_visit_action", "user_info", "user_info_update", "task", "action_feed")
 _SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean"}
@@ -42,10 +42,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], toleran
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_statement(result: DataFrame, sql: str, data_dir: str) -> None:
     """Column names, types and rows are those of the statement."""
     with connect(data_dir) as connection:
-        expected = connection.sql(statement)
+        expected = connection.sql(sql)
         wanted_types = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
         assert result.dtypes == wanted_types, f"got {result.dtypes}, expected {wanted_types}"
         assert_same_rows(result.collect(), expected.fetchall())
@@ -57,6 +57,12 @@ def ask(data_dir: str, query: str) -> list[tuple]:
         return connection.sql(with_terms(query)).fetchall()
 
 
+def stated(data_dir: str, name: str) -> list[tuple]:
+    """The rows of one of the library's SQL statements."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement(name)).fetchall()
+
+
 def trails(data_dir: str, item: str, before_order: bool = False) -> list[tuple[list[int], bool]]:
     """Each session's values of a column in order, optionally only up to its first order, and whether it has one."""
     return ask(

@@ -48,7 +48,7 @@ def test_tasks_run_against_the_configured_database(footfall, database, capsys):
     "commands",
     [
         ["daily-report {} 2024-01-18"],
-        ["normalize {}", "erase {}"],
+        ["normalize {}", "erase {}", "daily-report {0}/daily 2024-01-18 --log {0}"],
         ["ingest {}"],
         ["merge-sessions {} 2024-02-26"],
         ["upsert-users {}"],

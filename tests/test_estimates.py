@@ -13,7 +13,7 @@ from footfall import schemas
 from footfall.estimates import distributions, queries, reach
 from footfall.functions.buckets import BUCKETS
 from tests import shop
-from tests.compare import ask
+from tests.compare import ask, stated
 
 
 @pytest.fixture(params=["awkward_dir", "medium_dir"])
@@ -30,16 +30,11 @@ def assert_close(found, expected) -> None:
 
 
 def test_category_reach(spark, data_dir):
-    exact = """SELECT click_category_id, count(*), count(DISTINCT user_id), count(DISTINCT session_id)
-               FROM user_visit_action WHERE click_category_id IS NOT NULL GROUP BY 1"""
-    assert_close(queries.approx_category_reach(spark, data_dir).collect(), ask(data_dir, exact))
+    assert_close(queries.approx_category_reach(spark, data_dir).collect(), stated(data_dir, "exact_category_reach"))
 
 
 def test_task_reach(spark, data_dir):
-    exact = """SELECT task_id, count(date), count(DISTINCT user_id), count(DISTINCT session_id)
-               FROM valid_tasks LEFT JOIN user_visit_action ON date >= start_date AND date <= coalesce(end_date, date)
-               GROUP BY 1"""
-    assert_close(queries.approx_task_reach(spark, data_dir).collect(), ask(data_dir, exact))
+    assert_close(queries.approx_task_reach(spark, data_dir).collect(), stated(data_dir, "exact_task_reach"))
 
 
 def test_a_summary_is_replaced_when_its_date_is_summarised_again(spark, tmp_path):
@@ -51,9 +46,7 @@ def test_a_summary_is_replaced_when_its_date_is_summarised_again(spark, tmp_path
 
 
 def test_audience_overlap(spark, data_dir):
-    lists = """SELECT click_category_id, list(user_id) FROM user_visit_action
-               WHERE click_category_id + user_id IS NOT NULL GROUP BY 1"""
-    audiences = {category: set(users) for category, users in ask(data_dir, lists)}
+    audiences = {category: set(users) for category, users in stated(data_dir, "category_audiences")}
     found = queries.approx_audience_overlap(spark, data_dir).collect()
     assert sorted(row[:2] for row in found) == list(itertools.combinations(sorted(audiences), 2))
     for a, b, either, both in found:
@@ -72,9 +65,10 @@ def test_sketches_hold_up_far_beyond_their_size(spark):
 
 
 def test_session_quantiles(spark, data_dir):
-    lists = """SELECT city, list(visit_length ORDER BY visit_length), list(step_length ORDER BY step_length)
-               FROM session_profiles WHERE city IS NOT NULL GROUP BY city"""
-    values = {city: {"visit_length": visits, "step_length": steps} for city, visits, steps in ask(data_dir, lists)}
+    values = {
+        city: {"visit_length": visits, "step_length": steps}
+        for city, visits, steps in stated(data_dir, "sorted_lengths_by_city")
+    }
     found = queries.approx_session_quantiles(spark, data_dir).collect()
     assert len({row[:3] for row in found}) == len(found) == 6 * len(values)
     for city, measure, percentile, size, estimate in found:
@@ -90,9 +84,7 @@ def assert_heavy_hitters(found, counts: dict[str, int]) -> None:
 
 
 def test_frequent_keywords(spark, data_dir):
-    counts = ask(
-        data_dir, "SELECT search_keyword, count(*) FROM user_visit_action WHERE search_keyword <> '' GROUP BY 1"
-    )
+    counts = stated(data_dir, "exact_keyword_counts")
     assert_heavy_hitters(queries.approx_frequent_keywords(spark, data_dir).collect(), dict(counts))
 
 
@@ -117,8 +109,8 @@ def test_sampled_report(spark, medium_dir):
 
 
 def test_similar_users(spark, data_dir):
-    clicks = "SELECT user_id, click_category_id FROM user_visit_action WHERE click_category_id + user_id IS NOT NULL"
-    (users, rows), (categories, columns) = (np.unique(ids, return_inverse=True) for ids in zip(*ask(data_dir, clicks)))
+    clicks = stated(data_dir, "category_clicks")
+    (users, rows), (categories, columns) = (np.unique(ids, return_inverse=True) for ids in zip(*clicks))
     vectors = np.zeros((len(users), len(categories)))
     np.add.at(vectors, (rows, columns), 1)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -132,15 +124,7 @@ def test_similar_users(spark, data_dir):
 
 
 def test_replayed_sessions(spark, data_dir):
-    exact = """WITH members AS (
-                   SELECT *, count(*) OVER (PARTITION BY session_id) AS size
-                   FROM (SELECT DISTINCT session_id, click_product_id FROM session_actions
-                         WHERE click_product_id IS NOT NULL)
-                   QUALIFY size >= 10)
-               SELECT a.session_id, b.session_id, count(*), count(*) / (a.size + b.size - count(*))
-               FROM members AS a JOIN members AS b USING (click_product_id)
-               WHERE a.session_id < b.session_id
-               GROUP BY a.session_id, b.session_id, a.size, b.size
-               HAVING 5 * count(*) >= 3 * (a.size + b.size - count(*))"""
-    found, true_pairs = queries.approx_replayed_sessions(spark, data_dir).collect(), set(ask(data_dir, exact))
+    found, true_pairs = queries.approx_replayed_sessions(spark, data_dir).collect(), set(
+        stated(data_dir, "exact_replayed_sessions")
+    )
     assert set(found) <= true_pairs and len(set(found)) == len(found) >= 0.9 * len(true_pairs) > 0

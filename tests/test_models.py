@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from footfall.models import anomalies, products, queries, sessions, users
 from footfall.sources.tables import Tables
 from tests import shop
-from tests.compare import ask, assert_same_rows
+from tests.compare import ask, assert_same_rows, stated
 from tests.shop import action
 
-CUT_OFF = "TIMESTAMP '2024-02-12'"
-
 
 @pytest.fixture(params=["awkward_dir", "medium_dir"])
 def data_dir(request):
@@ -39,10 +37,8 @@ def area_under_curve(outcomes, scores) -> float:
 
 
 def test_order_propensity(spark, data_dir, has_signal):
-    cases = f"""SELECT session_id, bool_or(is_order) FROM session_actions GROUP BY session_id
-                HAVING min(t) >= {CUT_OFF} AND coalesce(min(s) FILTER (is_order) > min(s) + 30, true)"""
     found = queries.order_propensity(spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in found], ask(data_dir, cases))
+    assert_same_rows([row[:2] for row in found], stated(data_dir, "propensity_cases"))
     assert all(0 <= row.score <= 1 for row in found)
     assert not has_signal or area_under_curve([row.ordered for row in found], [row.score for row in found]) >= 0.62
 
@@ -58,11 +54,8 @@ def test_order_propensity_ignores_what_follows_the_opening(spark, small_dir):
 
 
 def test_churn(spark, data_dir, has_signal):
-    cases = f"""SELECT user_id, count(DISTINCT t::DATE) FILTER (t >= '2024-01-15' AND t < {CUT_OFF}) AS days,
-                       NOT bool_or(t >= {CUT_OFF} AND t < '2024-02-26')
-                FROM user_actions GROUP BY user_id HAVING days > 0"""
     found = queries.churn_prediction(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in found], ask(data_dir, cases))
+    assert_same_rows([row[:3] for row in found], stated(data_dir, "churn_cases"))
     assert all(0 <= row.score <= 1 for row in found)
     assert not has_signal or area_under_curve([row.churned for row in found], [row.score for row in found]) >= 0.72
 
@@ -72,11 +65,8 @@ def test_churn(spark, data_dir, has_signal):
 
 
 def test_ages(spark, data_dir, has_signal):
-    known = """SELECT user_id, min(age) FILTER (age BETWEEN 1 AND 119)
-               FROM user_visit_action LEFT JOIN user_info USING (user_id)
-               WHERE click_category_id + user_id IS NOT NULL GROUP BY user_id"""
     found = queries.estimate_user_age(spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in found], ask(data_dir, known))
+    assert_same_rows([row[:2] for row in found], stated(data_dir, "known_ages"))
     assert all(1 <= row.estimated_age <= 119 for row in found)
     ages, estimates = np.array([row[1:] for row in found if row.known_age]).T
     assert not has_signal or np.mean((ages - estimates) ** 2) <= 0.8 * ages.var()
@@ -91,11 +81,8 @@ def test_a_users_own_age_does_not_enter_their_estimate(spark, small_dir):
 
 
 def test_segments(spark, data_dir, has_signal):
-    measures = """SELECT session_id, max(s) - min(s), count(*) FILTER (is_search), count(*) FILTER (is_click),
-                         count(*) FILTER (is_order), count(*) FILTER (is_payment)
-                  FROM session_actions GROUP BY session_id"""
     found = queries.session_segments(spark, data_dir).collect()
-    assert_same_rows([row[:6] for row in found], ask(data_dir, measures))
+    assert_same_rows([row[:6] for row in found], stated(data_dir, "session_measures"))
     points, labels = np.log1p([row[1:6] for row in found]), np.array([row.segment for row in found])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     distances = np.array([((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in range(6)])
@@ -109,13 +96,7 @@ def test_a_few_equal_sessions_share_one_segment(spark):
 
 
 def test_next_pages(spark, data_dir):
-    steps = ask(
-        data_dir,
-        f"""SELECT session_id, row_number() OVER trail, page_id, lead(page_id) OVER trail AS next_page,
-                   first_t < {CUT_OFF}
-            FROM session_actions JOIN sessions USING (session_id) WHERE page_id IS NOT NULL
-            WINDOW trail AS (PARTITION BY session_id ORDER BY s, page_id) QUALIFY next_page IS NOT NULL""",
-    )
+    steps = stated(data_dir, "page_steps")
     successors = defaultdict(Counter)
     for _, _, page, following, is_training in steps:
         if is_training:
@@ -128,32 +109,19 @@ def test_next_pages(spark, data_dir):
 
 
 def test_keyword_categories(spark, data_dir, has_signal):
-    examples = f"""WITH examples AS (
-                       SELECT search_keyword, t < {CUT_OFF} AS is_training,
-                              (SELECT arg_min(click_category_id, (s, click_category_id)) FROM session_actions AS c
-                               WHERE c.session_id = a.session_id AND c.s BETWEEN a.s + 1 AND a.s + 60) AS label
-                       FROM session_actions AS a WHERE is_search)
-                   SELECT search_keyword, label, count(*),
-                          search_keyword IN (SELECT search_keyword FROM examples
-                                             WHERE is_training AND label IS NOT NULL)
-                   FROM examples WHERE NOT is_training AND label IS NOT NULL GROUP BY 1, 2"""
-
     def accuracy(rows) -> float:
         return (
             sum(row.examples for row in rows if row.label == row.predicted_category) / sum(row.examples for row in rows)
         )
 
     found = queries.keyword_category_model(spark, data_dir).collect()
-    assert_same_rows([row[:4] for row in found], ask(data_dir, examples))
+    assert_same_rows([row[:4] for row in found], stated(data_dir, "held_out_searches"))
     assert all(row.predicted_category is not None for row in found)
     assert not has_signal or (accuracy(found) >= 0.7 and accuracy([row for row in found if not row.seen]) >= 0.6)
 
 
 def test_forecast(spark, data_dir, has_signal):
-    hourly = (
-        "SELECT city, date_trunc('hour', first_t), count(*) FROM session_profiles WHERE city IS NOT NULL GROUP BY 1, 2"
-    )
-    counts = Counter({(city, hour): count for city, hour, count in ask(data_dir, hourly)})
+    counts = Counter({(city, hour): count for city, hour, count in stated(data_dir, "sessions_by_city_and_hour")})
     start = datetime(2024, 2, 19)
     cities = {city for city, hour in counts if datetime(2024, 1, 1) <= hour < start}
     cells = [(city, start + timedelta(hours=hour)) for city in cities for hour in range(168)]
@@ -166,11 +134,8 @@ def test_forecast(spark, data_dir, has_signal):
 
 
 def test_recommendations(spark, data_dir, has_signal):
-    clicks = (
-        f"SELECT DISTINCT user_id, click_product_id, t < {CUT_OFF} FROM user_actions WHERE click_product_id IS NOT NULL"
-    )
     seen, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
-    for user, product, is_training in ask(data_dir, clicks):
+    for user, product, is_training in stated(data_dir, "clicked_products"):
         (seen if is_training else later)[user].add(product)
     for row in sorted(queries.product_recommendations(spark, data_dir).collect()):
         offered[row.user_id].append(row)

@@ -13,7 +13,7 @@ STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
+@pytest.mark.parametrize("name", sorted(STATEMENTS.keys() & QUERIES.keys()))
 def test_query_matches_its_statement(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_statement(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
