@@ -7,7 +7,10 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.errors import AnalysisException
 
 from footfall import catalog
 from footfall.jobs import reports
@@ -18,7 +21,7 @@ from footfall.plans.tasks import TaskError, load_task
 from footfall.schemas import SchemaError
 from footfall.sources.jdbc import Database
 from footfall.sources.tables import Tables
-from footfall.spark import build_session
+from footfall.spark import SettingError, build_session
 from footfall.streaming import alerts, ingest, sessions, trends
 
 _FEED_STREAMS = {
@@ -64,6 +67,7 @@ def _daily_report(tables: Tables, options: argparse.Namespace) -> None:
     """Store the report of a date, yesterday by default, or of a range of dates."""
     target = reports.daily_report_table(tables.spark, options.path)
     reports.run_daily_report(tables, target, options.first, options.last, backfill_name=options.backfill_name)
+    target.read().orderBy("date", ascending=False).select("date", "session_count").show()
 
 
 def _normalize(tables: Tables, options: argparse.Namespace) -> None:
@@ -111,6 +115,13 @@ def _stream(tables: Tables, options: argparse.Namespace) -> None:
         job.catch_up(stream).show(truncate=40)
 
 
+def _day(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a real yyyy-MM-dd") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description="Session analytics for a web shop's click log.")
     parser.add_argument("--data", metavar="FOLDER", help="read <FOLDER>/<table>.parquet rather than the catalog")
@@ -119,11 +130,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(name: str, run, *positionals: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run, log=None)
         for positional in positionals:
-            added.add_argument(positional, type=int if positional == "task_id" else str)
+            added.add_argument(positional, type={"task_id": int, "day": _day}.get(positional, str))
         return added
 
     query = command("query", _query)
@@ -137,8 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     report_all = command("report-all", _report_all)
     export = command("export", _export, "task_id", "table")
     daily = command("daily-report", _daily_report, "path")
-    daily.add_argument("first", nargs="?")
-    daily.add_argument("last", nargs="?")
+    daily.add_argument("first", nargs="?", type=_day)
+    daily.add_argument("last", nargs="?", type=_day)
     daily.add_argument("--backfill-name", default="", help="resume the stopped backfill of this name")
     for reader in (report, report_all, export, daily):
         reader.add_argument("--log", metavar="PATH", help="read the log that `normalize` has stored there")
@@ -158,7 +169,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "query":
+        accepted = list(inspect.signature(catalog.queries()[options.name]).parameters)[2:]
+        if not isinstance(options.arguments, dict) or options.arguments.keys() - accepted:
+            parser.error(f"--arguments for {options.name} must be a JSON object with keys among {accepted}")
     if options.command == "list":
         for name, query in catalog.queries().items():
             print(f"{name:32}{inspect.getdoc(query)}")
@@ -168,7 +184,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log = NormalizedLog(spark, options.log).actions.read() if options.log else None
     try:
         options.run(Tables(spark, options.data, log), options)
-    except (TaskError, SchemaError) as error:
+    except (AnalysisException, SchemaError, SettingError, TaskError) as error:
         print(f"footfall: {error}", file=sys.stderr)
         return 1
     return 0

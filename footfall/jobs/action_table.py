@@ -106,9 +106,8 @@ def erase_users(log: Sequence[DatedTable], erased: DataFrame) -> DataFrame:
     counts = [_erase_from(table, erased, noted.read()) for table in log]
 
     noted.replace(noted.read().limit(0))
-    for table in (*log, noted):
-        for folder in table.discard_superseded():
-            _log.warning("%s is no longer read but may hold erased data; delete it to finish the erasure", folder)
+    if left := [folder for table in (*log, noted) for folder in table.discard_superseded()]:
+        _log.warning("to finish the erasure, delete these folders, which are no longer read:\n%s", "\n".join(left))
     return _summed_by_date(*counts)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.sources.scratch import Scratch
+from footfall.spark import SettingError, is_single_process
 
 SETTING_PREFIX = "spark.footfall.jdbc."
 _STAGING_ATTEMPTS = 3
@@ -41,7 +41,7 @@ class Database:
             if name.startswith(SETTING_PREFIX)
         }
         if "url" not in options:
-            raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
+            raise SettingError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
         return cls(spark, options.pop("url"), options)
 
     @classmethod
@@ -52,8 +52,7 @@ class Database:
         Derby that ships with Spark, which no other process can see.
         """
         prefix = f"trial_{uuid.uuid4().hex[:8]}_"
-        single_process = re.fullmatch(r"local(\[.*])?", spark.sparkContext.master)
-        if spark.conf.get(f"{SETTING_PREFIX}url", None) or not single_process:
+        if spark.conf.get(f"{SETTING_PREFIX}url", None) or not is_single_process(spark):
             return replace(cls.configured(spark), table_prefix=prefix)
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, "jdbc:derby:memory:footfall;create=true", table_prefix=prefix)

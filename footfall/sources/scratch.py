@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.sources.files import Files
+from footfall.spark import SettingError, is_single_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,8 +24,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        if not is_single_process(spark):
+            raise SettingError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = _local_root()
     return f"{root.rstrip('/')}/footfall-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 

@@ -62,16 +62,23 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer reads: replaced data, and what unfinished writes left behind."""
-        versions = [f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith("version=")]
-        live = set(self._live_folders())
-        return [folder for version in versions for folder in self._parts(version).values() if folder not in live]
+        live, unread = set(self._live_folders()), []
+        for name in self._files.names(self.path):
+            if name.startswith("version="):
+                version = f"{self.path}/{name}"
+                parts = set(self._parts(version).values())
+                unread += sorted(parts - live) if parts & live else [version]
+        return unread
 
     def discard_superseded(self) -> list[str]:
         """Delete the superseded folders that this object wrote, and return those of other runs, which it leaves."""
+        own, left = tuple(self._written_here), []
         for folder in self.superseded():
-            if folder.startswith(tuple(self._written_here)):
+            if folder.startswith(own):
                 self._files.remove(folder)
-        return self.superseded()
+            else:
+                left.append(folder)
+        return left
 
     def _compact(self, rows: DataFrame) -> None:
         # What this replaces is discarded only next time, so that queries under way can finish.

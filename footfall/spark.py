@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -33,6 +34,10 @@ SETTINGS = {
 }
 
 
+class SettingError(RuntimeError):
+    """The session lacks a setting that a job needs."""
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None, hive: bool = False
 ) -> SparkSession:
@@ -42,7 +47,15 @@ def build_session(
         builder = builder.master(master)
     if hive:
         builder = builder.enableHiveSupport()
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_single_process(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, where tasks share one process and one disk."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
 @contextmanager

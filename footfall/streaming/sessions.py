@@ -142,6 +142,8 @@ class LiveVisits(StreamJob):
         """The visits that have not ended yet, from the stream's state."""
         if not self.ended.has("batch-0"):
             return self.ended.read()
+        # Reading state needs Spark's state coordinator, which starts only when the session's streams are first used.
+        _ = self.spark.streams
         state = self.spark.read.format("statestore").load(self.checkpoint).select("value.*")
         return state.select("user_id", "min", "max", "count", "sum").toDF(*self.ended.schema.names)
 

@@ -38,6 +38,18 @@ def test_a_query_takes_arguments_and_writes_its_result(spark, footfall, tmp_path
     assert [row.task_id for row in spark.read.parquet(str(tmp_path / "out")).collect()] == [4]
 
 
+@pytest.mark.parametrize(
+    "arguments", [("daily-report", "out", "2024-1-5"), ("query", "page_depth", "--arguments", '{"x": 1}')]
+)
+def test_a_mistyped_argument_is_refused(footfall, arguments):
+    with pytest.raises(SystemExit, match="2"):
+        footfall(*arguments)
+
+
+def test_a_missing_setting_is_named(footfall, capsys):
+    assert footfall("report", 1) == 1 and "spark.footfall.jdbc.url" in capsys.readouterr().err
+
+
 def test_tasks_run_against_the_configured_database(footfall, database, capsys):
     assert (footfall("report", 2), footfall("report", 99), footfall("export", 3, "picked")) == (0, 1, 0)
     assert "task 99 does not exist" in capsys.readouterr().err

@@ -65,6 +65,14 @@ def test_only_folders_written_by_the_same_run_are_discarded(spark, tmp_path):
     assert Path(earlier_run).exists() and not Path(this_run).exists() and table.read().count() == 3
 
 
+def test_what_a_killed_write_left_behind_counts_as_superseded(spark, tmp_path):
+    unfinished = tmp_path / "version=0000000000-killed"
+    (unfinished / "_temporary" / "date=2024-01-01").mkdir(parents=True)
+    table = DatedTable(spark, str(tmp_path), DATED)
+    table.append(literal_table(spark, [("2024-01-01", 1)], DATED))
+    assert table.superseded() == [str(unfinished)]
+
+
 def test_a_dated_table_keeps_odd_dates_and_replaces_single_partitions(spark, tmp_path):
     odd = [(None, 3), ("", 4), ("2024-1-2", 5), ("../a=b " * 60, 6), ("2024-01-01\n", 7)]
     table = DatedTable(spark, str(tmp_path), DATED)
