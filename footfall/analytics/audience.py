@@ -33,12 +33,7 @@ def stats_cube(actions: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
-    profiles = (
-        users.where("user_id IS NOT NULL")
-        .withColumn("age_band", buckets.age_band())
-        .groupBy("user_id", *_CUBE_ATTRIBUTES)
-        .agg(F.count("*").alias("listings"))
-    )
+    profiles = sessions.distinct_profiles(users.withColumn("age_band", buckets.age_band()), *_CUBE_ATTRIBUTES)
     several = (
         profiles.groupBy("user_id").count().where("count > 1").select("user_id", F.col("user_id").alias("shared_id"))
     )

@@ -74,7 +74,7 @@ def top_sessions_per_category(actions: DataFrame, count: int = 10) -> DataFrame:
 def top_products_by_city(actions: DataFrame, users: DataFrame, count: int = 3) -> DataFrame:
     """The most clicked products of each city. A click counts once per profile row of its user."""
     clicks = actions.groupBy("user_id", F.col("click_product_id").alias("product_id")).count().dropna()
-    homes = users.groupBy("user_id", "city").agg(F.count("*").alias("listings")).dropna()
+    homes = sessions.distinct_profiles(users, "city").dropna()
     by_city = (
         join_skewed(clicks, homes, "user_id")
         .groupBy("city", "product_id")

@@ -65,9 +65,9 @@ def bucket_counters(weight: str = "1") -> list[Column]:
     ]
 
 
-def summed_counters() -> list[Column]:
-    """Aggregates that add up rows of `bucket_counters`."""
-    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNTERS]
+def summed_counters(weight: str) -> list[Column]:
+    """Aggregates that add up rows of `bucket_counters`, each as often as the column `weight` says."""
+    return [F.expr(f"coalesce(sum({name} * {weight}), 0) AS {name}") for name in COUNTERS]
 
 
 def counter_rows() -> Column:

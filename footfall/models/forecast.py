@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
+from footfall.operators.joins import join_skewed
 from footfall.plans import sessions
 from footfall.sources.scratch import Scratch
 
@@ -21,10 +22,10 @@ def sessions_by_city_and_hour(
     shop's median total for that day of the week, which sales and outages do not move, times the hour's share of a day.
     """
     first_day, forecast_day = clock.day_at(history_start), clock.day_at(week_start)
-    located = sessions.with_profiles(sessions.from_log(actions), users.where("city IS NOT NULL"))
+    located = join_skewed(sessions.from_log(actions), sessions.distinct_profiles(users, "city").dropna(), "user_id")
     counts = (
         located.groupBy("city", clock.hour_start("start_at").alias("hour"))
-        .agg(F.count("*").alias("sessions"))
+        .agg(F.sum("listings").alias("sessions"))
         .withColumn("day", clock.day_of("hour"))
     )
     is_history = F.col("day").between(first_day, forecast_day - 1)

@@ -123,15 +123,15 @@ def next_pages(actions: DataFrame, cut_off: str | date) -> DataFrame:
     )
 
     numbered = trails.in_order().with_running_sum(stops.where("NOT is_training"), "copies", "last_step")
-    steps = expand_copies(trails.linked(numbered)).selectExpr(
+    predictions = successors.selectExpr("source AS item", "target")
+    predicted = join_skewed(trails.linked(numbered), predictions, "item", "left").withColumn(
+        "predicted_page", F.coalesce("target", most_viewed.select("source").scalar())
+    )
+    steps = expand_copies(predicted).selectExpr(
         "session_id",
         "last_step - copies + copy_no AS step_no",
         "item AS page_id",
         "if(copy_no < copies, item, next.item) AS next_page",
+        "predicted_page",
     )
-    predicted = join_skewed(
-        steps.where("next_page IS NOT NULL"), successors.selectExpr("source AS page_id", "target"), "page_id", "left"
-    )
-    return predicted.select(
-        *steps.columns, F.coalesce("target", most_viewed.select("source").scalar()).alias("predicted_page")
-    )
+    return steps.where("next_page IS NOT NULL")

@@ -80,9 +80,8 @@ class Chain:
         return known.select("state", F.try_divide(F.col("entering") * F.col("chance"), all_conversions).alias("effect"))
 
     def _solve_backwards(self, base: DataFrame) -> DataFrame:
-        return fixed_point(
-            self._links.selectExpr("target AS source", "source AS target", "chance AS factor"), base, 1e-9
-        )
+        reversed_links = self._links.selectExpr("target AS source", "source AS target", "chance AS factor")
+        return fixed_point(reversed_links, base, tolerance=1e-9)
 
     def _solve_directly(self) -> DataFrame:
         states, links = self.states.toArrow().sort_by("state"), self._links.toArrow()

@@ -101,4 +101,5 @@ def filter_sessions(
 
 def selected_sessions(timed: DataFrame, users: DataFrame, task: Task) -> DataFrame:
     """The sessions of `timed` that pass all of the task's filters, each once however many profile rows match."""
-    return join_skewed(matching_sessions(timed, task), matching_users(users, task), "user_id", "left_semi")
+    accepted_users = sessions.distinct_profiles(matching_users(users, task))
+    return join_skewed(matching_sessions(timed, task), accepted_users, "user_id", "left_semi")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from footfall.sources.tables import Tables
 def for_stored_task(tables: Tables, task_id: int, plan: Callable[[DataFrame, DataFrame, Task], DataFrame]) -> DataFrame:
     """Apply `plan(actions, users, task)` for a stored task. An unknown or invalid task gives no rows."""
     task = tasks.find_task(tables.tasks(), task_id)
-    result = plan(tables.actions(), tables.users(), task or Task(task_id, start_date=""))
-    return result if task else result.limit(0)
+    if task is None:
+        without_dates = Task(task_id, start_date=str(date.max), end_date=str(date.min))
+        return plan(tables.actions(), tables.users(), without_dates).limit(0)
+    return plan(tables.actions(), tables.users(), task)
 
 
 def parse_task_params(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,6 +121,14 @@ def describe(actions: DataFrame) -> DataFrame:
     )
 
 
+def distinct_profiles(users: DataFrame, *attributes: Column | str) -> DataFrame:
+    """Each user's distinct values of some attributes, with the number of their rows that have them in `listings`.
+
+    Counts weigh by `listings` instead of joining the rows themselves, so a row repeated without end multiplies nothing.
+    """
+    return users.where("user_id IS NOT NULL").groupBy("user_id", *attributes).agg(F.count("*").alias("listings"))
+
+
 def with_profiles(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Pair sessions with the profiles of their user: unknown users drop out, and one listed twice repeats them."""
     return join_skewed(sessions, users.select("user_id", *USER_ATTRIBUTES), "user_id")

@@ -18,6 +18,8 @@ SETTINGS = {
     # With isolation, every stream gets a class loader of its own and compiles all its code again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, and the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -78,9 +78,7 @@ class LiveReport(StreamJob):
     def __init__(self, spark: SparkSession, path: str, task: Task, users: DataFrame):
         super().__init__(spark, path)
         self._task = task
-        self._profile_counts = (
-            filters.matching_users(users, task).groupBy("user_id").agg(F.count("*").alias("profiles"))
-        )
+        self._accepted_users = sessions.distinct_profiles(filters.matching_users(users, task))
         self._counts = MergedTable(spark, f"{path}/counts", self._COUNTS, summed_by("measure", "bucket"))
         schema = "session_id string, visit_length bigint, step_length bigint, weight bigint"
         self._counted = MergedTable(spark, f"{path}/counted", schema, newest_by("session_id"))
@@ -90,8 +88,8 @@ class LiveReport(StreamJob):
         return sessions.rollup(timed, filters.behaviour_flag(self._task))
 
     def store(self, changes: DataFrame, label: str) -> None:
-        now = join_skewed(changes, self._profile_counts, "user_id", "left").selectExpr(
-            "session_id", "visit_length", "step_length", "if(behaves, coalesce(profiles, 0), 0) AS weight"
+        now = join_skewed(changes, self._accepted_users, "user_id", "left").selectExpr(
+            "session_id", "visit_length", "step_length", "if(behaves, coalesce(listings, 0), 0) AS weight"
         )
         before = self._counted.read_where(lambda stored: stored.join(changes, "session_id", "left_semi"))
         movements = now.unionByName(before.withColumn("weight", -F.col("weight")))

@@ -93,7 +93,7 @@ class CityTraffic(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, users: DataFrame):
         super().__init__(spark, path)
-        self._homes = users.select("user_id", "city")
+        self._homes = sessions.distinct_profiles(users, "city")
         schema = ", ".join(["day string", "city string", *(f"{name} bigint" for name in self._TOTALS)])
         self._totals = MergedTable(spark, f"{path}/totals", schema, summed_by("day", "city"))
 
@@ -107,7 +107,8 @@ class CityTraffic(StreamJob):
 
     def store(self, changes: DataFrame, label: str) -> None:
         located = join_skewed(changes, self._homes, "user_id", "left")
-        added = located.select(clock.day_text("day").alias("day"), "city", *self._TOTALS)
+        weighted = (F.expr(f"{name} * coalesce(listings, 1) AS {name}") for name in self._TOTALS)
+        added = located.select(clock.day_text("day").alias("day"), "city", *weighted)
         self._totals.merge(summed_by("day", "city")(added), label)
 
     def read(self) -> DataFrame:

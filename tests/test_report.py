@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.plans import drilldown, filters, report, sessions, tasks, timeline
@@ -70,6 +71,14 @@ def test_a_user_listed_twice_counts_twice(actions, users):
     assert report.for_task(actions, users.union(users), Task(7, "2024-01-01")).first().session_count == 8
 
 
+def test_a_busy_user_listed_very_often_is_counted_without_pairing_the_rows(spark, actions, users):
+    many_sessions = actions.limit(1).withColumn("session_id", F.expr("explode(sequence(1, 200000))"))
+    many_listings = users.withColumn("copy", F.expr("explode(sequence(1, 500000))"))
+    task = Task(7, "2024-01-01")
+    assert report.for_task(many_sessions, many_listings, task).first().session_count == 10**11
+    assert report.for_tasks(many_sessions, many_listings, [task]).first().session_count == 10**11
+
+
 @pytest.mark.parametrize(
     ("parameters", "selected"),
     [
