@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -14,6 +15,8 @@ from footfall.spark import settings_for_now
 # For jobs that publish as they go: a batch without data would only drop old state, which the next batch does anyway.
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables lie together under `path`. Started again there, it resumes.
@@ -50,8 +53,8 @@ class StreamJob(ABC):
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        # A query copies the session's settings when it starts.
-        with settings_for_now(self.spark, self.settings):
+        # A query copies the session's settings when it starts, so jobs start one at a time.
+        with _STARTING, settings_for_now(self.spark, self.settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

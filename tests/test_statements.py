@@ -1,7 +1,9 @@
-"""Every exact query returns what its plain SQL statement says."""
+"""Every exact query returns what its plain SQL statement says, and every query copes with empty tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall.catalog import queries
@@ -11,19 +13,44 @@ from tests.compare import assert_matches_statement
 QUERIES = queries()
 STATEMENTS = statements()
 
-
-@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
-@pytest.mark.parametrize("name", sorted(STATEMENTS.keys() & QUERIES.keys()))
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_statement(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+CASES = [
+    (name, tables)
+    for tables in ("awkward_dir", "small_dir", "empty_dir")
+    for name in QUERIES
+    if name in STATEMENTS or tables == "empty_dir"
+]
+ROWS_WITHOUT_DATA = {"approx_session_report": 16, "approx_task_reach": 15}
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def check(spark, name: str, data_dir: str) -> None:
+    result = QUERIES[name](spark, data_dir)
     if name in STATEMENTS:
-        assert_matches_statement(result, STATEMENTS[name], empty_dir)
+        assert_matches_statement(result, STATEMENTS[name], data_dir)
     else:
-        rows_without_data = {"approx_session_report": 16, "approx_task_reach": 15}
-        assert len(result.collect()) == rows_without_data.get(name, 0)
+        assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, started side by side, since one small query leaves most cores idle.
+
+    The jobs take turns, because they create tables in one database.
+    """
+
+    def activate() -> None:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    side_by_side, in_turn = (ThreadPoolExecutor(threads, initializer=activate) for threads in (4, 1))
+    started = {}
+    for name, tables in selected:
+        pool = in_turn if QUERIES[name].__module__ == "footfall.jobs.queries" else side_by_side
+        started[name, tables] = pool.submit(check, spark, name, request.getfixturevalue(tables))
+    yield started
+    for pool in (side_by_side, in_turn):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_gives_the_stated_result(checks, case):
+    checks[case].result()
