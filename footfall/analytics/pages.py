@@ -14,6 +14,7 @@ from footfall.operators.ranking import top_overall, top_per_group
 from footfall.plans import sessions, task_sets, trails
 from footfall.plans.tasks import Task
 from footfall.sources.literals import literal_table
+from footfall.sources.scratch import materialize
 
 
 def page_trails(actions: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def flow_conversion(actions: DataFrame, users: DataFrame, tasks: Sequence[Task])
         [(task.task_id, position, page) for task in flows for position, page in enumerate(task.page_flow, start=1)],
         "task_id bigint, position int, item bigint",
     )
-    numbered = trails.in_order("task_id").with_running_sum(_stops_by_task(actions, users, flows), "copies", "last_step")
+    stops = materialize(_stops_by_task(actions, users, flows), "flow-stops")
+    numbered = trails.in_order("task_id").with_running_sum(stops, "copies", "last_step")
     matches = (
         expand_copies(numbered.join(positions, ["task_id", "item"]))
         .groupBy("task_id", "session_id", F.expr("last_step - copies + copy_no - position"))
@@ -123,7 +125,8 @@ def _stops_by_task(actions: DataFrame, users: DataFrame, tasks: Sequence[Task])
     selected = task_sets.candidates(actions, users, tasks).where("selected").select("task_id", "session_id").distinct()
     stops = trails.stops(sessions.session_actions(task_sets.in_any_range(actions, tasks)), "page_id", by=["date"])
     return (
-        join_skewed(stops, selected.join(ranges, "task_id"), "session_id")
+        join_skewed(stops, materialize(selected, "flow-sessions"), "session_id")
+        .join(ranges, "task_id")
         .where("date >= start_date AND (end_date IS NULL OR date <= end_date)")
         .groupBy("task_id", "session_id", "at", "item")
         .agg(F.sum("copies").alias("copies"))
