@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import line_dedup, mixing, token_shards, warc
+from footfall.llm import forest, line_dedup, mixing, pieces, token_shards, warc
+from footfall.llm.class_model import ClassModel
 from footfall.llm.hash_index import HashIndex
+from footfall.llm.language import LanguageModel
+from footfall.llm.near_dedup import NearDuplicates
 from footfall.sources.scratch import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 
 
@@ -17,6 +21,11 @@ def _table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataF
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is held out. It is null for a null id, and such a document is not learnt from either."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards, and read back each one's position, length and checksum."""
     folder = scratch_path(spark, "tokens")
@@ -25,6 +34,26 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a class bigram model that learnt from nine tenths of them."""
+    docs, held_out = _table(spark, data_dir), _in_fold(0, 10)
+    scores = ClassModel.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model that had two thirds of them to learn from."""
+    docs, held_out = _table(spark, data_dir), _in_fold(1, 3)
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs.select("doc_id", "text"))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    encoded = pieces.encode(_table(spark, data_dir).select("doc_id", "text"), PIECE_MODEL)
+    return encoded.select("doc_id", "n_tokens", "round_trip", "ids")
+
+
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, and a digest of what is left."""
     cleaned = line_dedup.drop_common_lines(_table(spark, data_dir))
@@ -39,6 +68,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.mark(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of exact and near copies."""
+    return NearDuplicates().mark(_table(spark, data_dir)).select("doc_id", "class_id", "class_size", "kept")
+
+
 def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and read back each one's record."""
     folder = scratch_path(spark, "archive")
@@ -50,3 +84,10 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which a source's share follows the square root of its size."""
     return mixing.mix_sources(_table(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings nearest by inner product to each one whose id is divisible by 20."""
+    vectors, folder = _table(spark, data_dir, "embeddings"), scratch_path(spark, "forest")
+    forest.build_index(vectors, folder)
+    return forest.search(vectors.where("vec_id % 20 = 0"), folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,17 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return unpack(packed, *packed.columns[1:])
 
 
+def keeping_columns(
+    docs: DataFrame, operator: Callable[[DataFrame], DataFrame], reads: Sequence[str], updates: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that `operator` makes of the columns it `reads`, with exactly the columns of `docs`.
+
+    Those named in `updates` take the operator's values, and none of its other results can replace one.
+    """
+    result = operator(docs.select(F.struct("*").alias("row"), *reads))
+    return unpack(result, *(name for name in updates if name in docs.columns))
+
+
 def whole_text(column: str = "text") -> Column:
     """A text as the operators see it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
