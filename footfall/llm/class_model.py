@@ -3,8 +3,8 @@
 P(word | word before) = P(class of word | class of word before) * P(word | its class).
 
 Tokens are the runs between ASCII white space, with A-Z lower-cased, and one end token per text. Every word keeps its
-own exact count, in a table that grows with the corpus. In the clustering, a common word is a unit by itself, while the
-others move in groups that share an ending. So every word has a class, even one that was never seen.
+own exact count, in a table that grows with the corpus. In the clustering, the commonest words are units by themselves,
+while the others move in groups that share an ending. So every word has a class, even one that was never seen.
 """
 
 from __future__ import annotations
@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 from footfall.llm import workers
 from footfall.llm.rows import whole_text
 from footfall.llm.segments import strings
-from footfall.llm.word_classes import END, UNIT, Clustering, cluster
+from footfall.llm.storage import PROMPT_CLEANUP
+from footfall.llm.word_classes import UNIT, Clustering, cluster
 from footfall.operators.joins import join_skewed
 from footfall.sources.scratch import Scratch, materialize
+from footfall.spark import settings_for_now
 
 # What is added to every count.
 SMOOTHING = 0.1
 ENDING_LENGTH = 3
 ENDING_GROUPS = 2048
-# A common word is sent to every executor, so it must be short. It must also occur often enough to show its class.
+# The counts of common words are sent to every executor, and those of all other words are joined.
+MAX_COMMON_WORDS = 300_000
 MAX_COMMON_BYTES = 64
 MIN_COMMON_COUNT = 5
 
@@ -40,25 +43,28 @@ _END_TOKEN = ""
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end token and the common words, by falling count. Their positions are their units."""
+    """The end token and the common words, by falling count. The first `singles` of them are units by themselves."""
 
     words: pa.Array
     counts: np.ndarray
+    singles: int
 
     @property
     def units(self) -> int:
-        return len(self.words) + ENDING_GROUPS
+        return self.singles + ENDING_GROUPS
 
-    def units_of(self, words: pa.Array) -> np.ndarray:
-        units = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy().copy()
-        units[units < 0] = len(self.words) + _ending_groups(words.filter(units < 0))
-        return units
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's position among the common words, or -1, and its unit."""
+        places = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
+        units, grouped = places.copy(), (places < 0) | (places >= self.singles)
+        units[grouped] = self.singles + _ending_groups(words.filter(grouped))
+        return places, units
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text as a binary of units."""
         bounds, tokens, words = _tokenize(texts)
         offsets = pa.py_buffer((bounds * UNIT.itemsize).astype(np.int32))
-        content = pa.py_buffer(self.units_of(words).astype(UNIT)[tokens])
+        content = pa.py_buffer(self.look_up(words)[1].astype(UNIT)[tokens])
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, content])
 
 
@@ -72,23 +78,24 @@ class ClassModel:
     class_words: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, classes: int = 32, common_words: int = 60_000, tolerance: float = 2e-3) -> ClassModel:
+    def fit(cls, docs: DataFrame, classes: int = 32, single_words: int = 16_000, tolerance: float = 5e-3) -> ClassModel:
         """Learn from every `text` of `docs`, repeats included. A null text is empty, which is one end token.
 
-        At most `common_words` words are units by themselves. Clustering ends when a round changes the perplexity by
+        At most `single_words` words are units by themselves. Clustering ends when a round changes the perplexity by
         about `tolerance` of itself or less.
         """
-        if not (2 <= classes <= 1024 and 0 <= common_words < np.iinfo(UNIT).max - ENDING_GROUPS):
-            raise ValueError("there must be 2 to 1024 classes, and so few common words that a unit fits in 16 bits")
+        if not (2 <= classes <= 1024 and 0 <= single_words < np.iinfo(UNIT).max - ENDING_GROUPS):
+            raise ValueError("there must be 2 to 1024 classes, and so few single words that a unit fits in 16 bits")
         spark = docs.sparkSession
         workers.ship_library(spark)
         texts = docs.select(whole_text().alias("text"))
         counts = texts.mapInArrow(_count_words, "word string, count long")
         vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
 
-        lexicon = _lexicon(vocabulary, common_words)
-        encoder = workers.WorkerModel(spark, Lexicon, lexicon.words, lexicon.counts)
-        with Scratch(spark, "word-classes") as scratch:
+        lexicon = _lexicon(vocabulary, single_words)
+        first = np.arange(lexicon.singles)
+        encoder = workers.WorkerModel(spark, Lexicon, lexicon.words.take(first), lexicon.counts[first], len(first))
+        with Scratch(spark, "word-classes") as scratch, settings_for_now(spark, PROMPT_CLEANUP):
             corpus = scratch.keep(texts.select(encoder.apply(Lexicon.encode, F.col("text"), "binary").alias("units")))
             clustering = cluster(corpus, lexicon.units, classes, tolerance)
         class_words = np.bincount(clustering.classes, _unit_words(vocabulary, lexicon), classes)
@@ -156,13 +163,14 @@ def _ending_groups(words: pa.Array) -> np.ndarray:
     return groups[endings.indices.to_numpy()]
 
 
-def _lexicon(vocabulary: DataFrame, common_words: int) -> Lexicon:
+def _lexicon(vocabulary: DataFrame, single_words: int) -> Lexicon:
     is_end = F.col("word") == _END_TOKEN
     fit = is_end | ((F.col("count") >= MIN_COMMON_COUNT) & (F.octet_length("word") <= MAX_COMMON_BYTES))
-    top = vocabulary.where(fit).orderBy(is_end.desc(), F.desc("count"), "word").limit(common_words + 1).toArrow()
+    top = vocabulary.where(fit).orderBy(is_end.desc(), F.desc("count"), "word").limit(MAX_COMMON_WORDS).toArrow()
     if not len(top):
-        return Lexicon(pa.array([_END_TOKEN]), np.zeros(1, np.int64))
-    return Lexicon(top["word"].combine_chunks().cast(pa.string()), top["count"].to_numpy())
+        return Lexicon(pa.array([_END_TOKEN]), np.zeros(1, np.int64), 1)
+    words = top["word"].combine_chunks().cast(pa.string())
+    return Lexicon(words, top["count"].to_numpy(), min(len(words), single_words + 1))
 
 
 def _unit_words(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
@@ -170,8 +178,8 @@ def _unit_words(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
     group = F.crc32(F.right("word", F.lit(ENDING_LENGTH)).cast("binary")) % ENDING_GROUPS
     grouped = vocabulary.groupBy(group.alias("group")).count().toArrow()
     everything = np.bincount(grouped["group"].to_numpy(), grouped["count"].to_numpy(), ENDING_GROUPS)
-    seen = lexicon.counts > 0
-    return np.concatenate([seen, everything - np.bincount(_ending_groups(lexicon.words), seen, ENDING_GROUPS)])
+    singles, seen = lexicon.words[: lexicon.singles], lexicon.counts[: lexicon.singles] > 0
+    return np.concatenate([seen, everything - np.bincount(_ending_groups(singles), seen, ENDING_GROUPS)])
 
 
 @dataclass(frozen=True)
@@ -184,9 +192,9 @@ class _Scorer:
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         bounds, tokens, words = _tokenize(texts)
-        units = self.lexicon.units_of(words)
-        common = units < len(self.lexicon.words)
-        counts = np.where(common, self.lexicon.counts[np.where(common, units, END)], 0)
+        places, units = self.lexicon.look_up(words)
+        common = places >= 0
+        counts = np.where(common, self.lexicon.counts[places], 0)
         classes = self.classes[units][tokens]
         rare = np.flatnonzero(~common[tokens])
         rare_bounds = pa.array(np.searchsorted(rare, bounds), pa.int32())

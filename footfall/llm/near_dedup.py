@@ -26,14 +26,13 @@ from footfall.llm import hashing, workers
 from footfall.llm.rows import digest, pack, unpack, whole_text
 from footfall.llm.segments import strings
 from footfall.llm.shingles import Shingles, similarity_bounds
+from footfall.llm.storage import PROMPT_CLEANUP
 from footfall.operators.components import connected_components
 from footfall.operators.fanout import spread
 from footfall.operators.joins import join_skewed
 from footfall.sources.scratch import Scratch, materialize
 from footfall.spark import settings_for_now
 
-# Every step ends in a table, so its shuffle files can go at once instead of at some later garbage collection.
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ROUNDING = 1e-9
 _BOUND_ROUNDING = 1e-3
 
@@ -73,7 +72,7 @@ class NearDuplicates:
         """For the `digest` of each distinct text: its class, and whether it `leads` that."""
         spark = docs.sparkSession
         workers.ship_library(spark)
-        with Scratch(spark, "near-duplicates") as scratch, settings_for_now(spark, _PROMPT_CLEANUP):
+        with Scratch(spark, "near-duplicates") as scratch, settings_for_now(spark, PROMPT_CLEANUP):
             nodes = scratch.keep(self._nodes(docs))
             members = scratch.keep(_shared_buckets(scratch, nodes))
             candidates = scratch.keep(nodes.select("digest", "node").join(members, "node", "left_semi"))

@@ -69,6 +69,7 @@ class Segmenter:
         self._longest = max(map(len, scores))
         self._prefixes = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
         self._weight = self._merge_weight if merge_ranks else self._unigram_weight
+        self._merges = _Computed(self._find_merges)
         self._endings = _Computed(self._find_endings)
         self._weights = _Computed(lambda piece: _Computed(functools.partial(self._find_weight, piece=piece)))
         self._remembered = 0
@@ -122,13 +123,33 @@ class Segmenter:
         return self._scores.get(piece, self._unknown)
 
     def _merge_weight(self, before: str, piece: str) -> float:
-        parts = list(before + piece)
-        while ranks := [self._scores.get(left + right, -math.inf) for left, right in itertools.pairwise(parts)]:
-            at = ranks.index(max(ranks))
-            if ranks[at] == -math.inf:
-                break
+        """Replay the two pieces' merges side by side, best first, and see whether one across them would come sooner."""
+        if self._merges[piece][-1][0] != piece:
+            return -math.inf
+        if not before:
+            return 0.0
+        earlier, later = iter(self._merges[before]), iter(self._merges[piece])
+        (_, left, left_rank), (right, _, right_rank) = next(earlier), next(later)
+        while (across := self._scores.get(left + right, -math.inf)) <= left_rank or across < right_rank:
+            if left_rank == right_rank == -math.inf:
+                return 0.0
+            if left_rank >= right_rank:
+                _, left, left_rank = next(earlier)
+            else:
+                right, _, right_rank = next(later)
+        return -math.inf
+
+    def _find_merges(self, piece: str) -> list[tuple[str, str, float]]:
+        """The first part, the last part and the next merge's rank at each stage of merging a piece's characters."""
+        parts, stages = list(piece), []
+        while True:
+            ranks = [self._scores.get(left + right, -math.inf) for left, right in itertools.pairwise(parts)]
+            rank = max(ranks, default=-math.inf)
+            stages.append((parts[0], parts[-1], rank))
+            if rank == -math.inf:
+                return stages
+            at = ranks.index(rank)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return 0.0 if parts == ([before, piece] if before else [piece]) else -math.inf
 
 
 class _Computed(dict):
@@ -182,8 +203,10 @@ class _Codec:
 
         scores = {piece: vocabulary.get_score(number) for piece, number in self._ids.items()}
         self._segmenter = Segmenter(scores, merge_ranks=all(score.is_integer() for score in scores.values()))
-        within_words = len(cut(pa.array(list(scores)))[1]) == len(scores)
-        self._search = SegmentMemo(self._search_each).joined if within_words else self._search_each
+        self._search = self._search_each
+        for at_stops in (False, True):
+            if len(cut(pa.array(list(scores)), at_stops)[1]) == len(scores):
+                self._search = functools.partial(SegmentMemo(self._search_each).joined, at_stops=at_stops)
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         ids = self._search(pa.array(map(self._normalize, strings(texts)), pa.string()))

@@ -14,11 +14,11 @@ MEMO_BYTES = 64 << 20
 _WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
 
-def cut(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+def cut(texts: pa.Array, at_stops: bool = False) -> tuple[np.ndarray, pa.Array]:
     """Cut texts before each space or line feed that ends a word, without copying or losing a byte.
 
     Returns `bounds` and `segments`; text i is made of `segments[bounds[i]:bounds[i + 1]]`. A run of white space is
-    never cut, and goes with the word after it.
+    never cut, and goes with the word after it. `at_stops` also cuts off a comma or full stop after one of a to z.
     """
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
@@ -30,6 +30,8 @@ def cut(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     opens[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     later = np.flatnonzero(opens[2:])
     opens[later[_WIDE_SPACE[data[later]]] + 2] = False
+    if at_stops:
+        opens[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (data[:-1] - ord("a") < 26)
     opens[starts] = True
     edges = np.flatnonzero(opens)
     segments = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
@@ -66,8 +68,8 @@ class SegmentMemo:
             self._keys, self._values = pa.concat_arrays([self._keys, new_keys]), values
         return values.take(places).take(encoded.indices)
 
-    def joined(self, texts: pa.Array) -> pa.ListArray:
+    def joined(self, texts: pa.Array, at_stops: bool = False) -> pa.ListArray:
         """For values that are lists: those of each text's segments, end to end."""
-        bounds, segments = cut(texts)
+        bounds, segments = cut(texts, at_stops)
         lists = self.values(segments)
         return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

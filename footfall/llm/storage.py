@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 from footfall.sources.files import Files
 
+# For steps that each end in a table: their shuffle files can go at once instead of at some later garbage collection.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def new_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder for an operator's output. One that already holds something is refused, never overwritten."""

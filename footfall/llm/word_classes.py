@@ -84,7 +84,7 @@ def best_classes(neighbours: np.ndarray, current: np.ndarray, transitions: np.nd
 
     base = _xlogx(without)
     entering, leaving = _xlogx(without + before[:, :, None]) - base, _xlogx(without + after[:, None, :]) - base
-    within, totals = without.diagonal(0, 1, 2), without.sum(axis=2)
+    within, totals = without.diagonal(0, 1, 2), without.sum(axis=2) + before
     gains = entering.sum(axis=1) + leaving.sum(axis=2) - entering.diagonal(0, 1, 2) - leaving.diagonal(0, 1, 2)
     gains += _xlogx(within + before + after + repeats) - _xlogx(within) - 2 * (_xlogx(totals + count) - _xlogx(totals))
     gains[:, END] = -np.inf
