@@ -1,10 +1,9 @@
-"""Table scans and load-test data as ready-made queries over a folder of tables."""
+"""Table scans as ready-made queries over a folder of tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources import synthetic
 from footfall.sources.tables import Tables
 
 
@@ -16,13 +15,3 @@ def scan_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table, checked against its declared columns."""
     return Tables(spark, data_dir).users()
-
-
-def generate_users(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A stand-in for the user table with the same accounts and no personal data."""
-    return synthetic.profiles(Tables(spark, data_dir).users(), seed)
-
-
-def generate_actions(spark: SparkSession, data_dir: str, day: str = "2024-01-01", seed: int = 0) -> DataFrame:
-    """A made-up day for load tests, on which every account of the user table has ten sessions."""
-    return synthetic.actions(Tables(spark, data_dir).users(), day, seed=seed)
