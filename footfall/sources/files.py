@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,10 @@ class Files:
         """The number of `names`, which is far quicker to learn."""
         return len(self._list(folder))
 
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The bytes of each file in a folder."""
+        return {status.getPath().getName(): status.getLen() for status in self._list(folder)}
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -30,6 +36,23 @@ class Files:
         """Create an empty file, failing if it exists."""
         self._system.create(self._path(path), False).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, failing if it exists."""
+        with closing(self._system.create(self._path(path), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as file:
+            return file.readAllBytes().decode()
+
+    def move(self, source: str, target: str) -> None:
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def remove_at_exit(self, path: str) -> None:
+        """`remove` a folder when the application ends."""
+        self._system.deleteOnExit(self._path(path))
+
     def remove(self, path: str) -> None:
         """Delete a folder. Callers pass only folders that they have made themselves."""
         self._system.delete(self._path(path), True)

@@ -14,6 +14,8 @@ from footfall.spark import SettingError, is_single_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[str, str] = {}
+
 
 @functools.cache
 def _local_root() -> str:
@@ -21,13 +23,22 @@ def _local_root() -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in the folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    """A new path in the folder named by `spark.checkpoint.dir`. Only a local session may leave that unset.
+
+    It lies in a folder that this run makes for itself there, and which is deleted when the application ends.
+    """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_single_process(spark):
             raise SettingError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = _local_root()
-    return f"{root.rstrip('/')}/footfall-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    if root not in _own_folders:
+        folder = f"{root.rstrip('/')}/footfall-{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
+        files = Files(spark, folder)
+        files.make_folder(folder)
+        files.remove_at_exit(folder)
+        _own_folders[root] = folder
+    return f"{_own_folders[root]}/{purpose}-{uuid.uuid4().hex}"
 
 
 class Scratch:
