@@ -55,8 +55,8 @@ def engagement(actions: DataFrame, longest_dwell: int = 30 * clock.MINUTE) -> Da
 def paths_to_order(actions: DataFrame, pages: int = 3, count: int = 50) -> DataFrame:
     """The most common sequences of the last `pages` pages before a session's first order, ignoring reloads."""
     timed = sessions.session_actions(actions)
-    orders = trails.first_orders(timed)
-    lead_up = trails.linked(trails.stops_before_order(timed, "page_id").where("ordered"))
+    orders = materialize(trails.first_orders(timed), "first-orders")
+    lead_up = trails.linked(join_skewed(trails.stops(timed, "page_id"), orders, "session_id").where("at < ordered_at"))
     departures = lead_up.where("NOT item <=> next.item")
     paths = (
         top_per_group(departures, ["session_id"], [F.desc("at"), F.desc("item")], pages)
@@ -79,7 +79,8 @@ def flow_conversion(actions: DataFrame, users: DataFrame, tasks: Sequence[Task])
 
     `path_count` counts the runs of page views that match the flow from its start, and `hop_count` those that match
     this position and the one before. Every view of a flow page votes for the step at which a match would have to begin,
-    and the votes for one beginning tell which positions match there. All tasks share one pass.
+    and the votes for one beginning tell which positions match there. A session is put in order once for all the
+    tasks that see the same part of it, and only its views of flow pages are then repeated for each task.
     """
     flows = [task for task in tasks if task.page_flow]
     positions = literal_table(
@@ -87,11 +88,11 @@ def flow_conversion(actions: DataFrame, users: DataFrame, tasks: Sequence[Task])
         [(task.task_id, position, page) for task in flows for position, page in enumerate(task.page_flow, start=1)],
         "task_id bigint, position int, item bigint",
     )
-    stops = materialize(_stops_by_task(actions, users, flows), "flow-stops")
-    numbered = trails.in_order("task_id").with_running_sum(stops, "copies", "last_step")
+    numbered = trails.in_order("part").with_running_sum(selected_stops(actions, users, flows), "copies", "last_step")
+    votes = numbered.join(positions, "item").where("array_contains(tasks, task_id)")
     matches = (
-        expand_copies(numbered.join(positions, ["task_id", "item"]))
-        .groupBy("task_id", "session_id", F.expr("last_step - copies + copy_no - position"))
+        expand_copies(votes.select("task_id", "part", "position", "last_step", "copies"))
+        .groupBy("task_id", "part", F.expr("last_step - copies + copy_no - position"))
         .agg(F.sort_array(F.collect_list("position")).alias("matched"))
         .select("task_id", "matched", F.posexplode("matched").alias("index", "position"))
         .groupBy("task_id", "position")
@@ -115,19 +116,19 @@ def flow_conversion(actions: DataFrame, users: DataFrame, tasks: Sequence[Task])
     )
 
 
-def _stops_by_task(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """The page stops of the sessions that each task selects, cut to its date range."""
-    ranges = literal_table(
-        actions.sparkSession,
-        [(task.task_id, task.start_date, task.end_date) for task in tasks],
-        "task_id bigint, start_date string, end_date string",
+def selected_stops(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """The page stops of each `part` of a session that date ranges cut out, with the `tasks` that select that part."""
+    parts = (
+        task_sets.candidates(actions, users, tasks)
+        .where("selected")
+        .groupBy("session_id", "first_date", "last_date")
+        .agg(F.collect_set("task_id").alias("tasks"))
+        .withColumn("part", F.monotonically_increasing_id())
     )
-    selected = task_sets.candidates(actions, users, tasks).where("selected").select("task_id", "session_id").distinct()
     stops = trails.stops(sessions.session_actions(task_sets.in_any_range(actions, tasks)), "page_id", by=["date"])
     return (
-        join_skewed(stops, materialize(selected, "flow-sessions"), "session_id")
-        .join(ranges, "task_id")
-        .where("date >= start_date AND (end_date IS NULL OR date <= end_date)")
-        .groupBy("task_id", "session_id", "at", "item")
+        join_skewed(stops, materialize(parts, "flow-sessions"), "session_id")
+        .where("date BETWEEN first_date AND last_date")
+        .groupBy("part", "tasks", "at", "item")
         .agg(F.sum("copies").alias("copies"))
     )

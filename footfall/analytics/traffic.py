@@ -12,7 +12,6 @@ from footfall.functions import buckets, clock
 from footfall.operators.joins import join_skewed
 from footfall.operators.windows import SlicedWindow
 from footfall.plans import sessions, timeline
-from footfall.sources.scratch import materialize
 
 VISIT_GAP = 30 * clock.MINUTE
 
@@ -57,7 +56,7 @@ def inactivity_visits(actions: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
         .where("start_at IS NOT NULL")
     )
     in_order = SlicedWindow(["user_id"], ["start_at"], clock.period("start_at", clock.WEEK))
-    numbered_slots = in_order.with_running_sum(materialize(slots, "slots"), "opens", "visit_no")
+    numbered_slots = in_order.with_running_sum(slots, "opens", "visit_no")
     by_session = slotted.groupBy("user_id", "slot", "session_id").agg(F.count("*").alias("actions"))
     return (
         join_skewed(by_session, numbered_slots, ["user_id", "slot"])

@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.sources.scratch import materialize
+
 SLICES_PER_SPAN = 256
 
 _SPAN, _SLICE = "_span", "_slice"
@@ -35,6 +37,8 @@ class SlicedWindow:
     per slice then stitch the slices together into spans, and likewise the spans into the whole. The results are exact,
     and no task gets much of a key even if wrong clocks scatter it over centuries.
 
+    The input is computed once, when a method is called: the slices go to scratch space, from where they are stitched.
+
     `slice_by` is a whole number that does not fall along `order`, which is unique within a key. Keys are not null.
     """
 
@@ -50,6 +54,8 @@ class SlicedWindow:
             part = Window.partitionBy(*self.keys, *cuts).orderBy(*self.order)
             found = {"previous": F.lag(row).over(part), "next": F.lead(row).over(part)}
             ends = ends.withColumns({name: F.coalesce(name, neighbour) for name, neighbour in found.items()})
+            if _SLICE in cuts:
+                ends = materialize(ends, "slices")
             if cuts:
                 complete.append(ends.where(~lacks_one))
                 ends = ends.where(lacks_one)
@@ -67,21 +73,29 @@ class SlicedWindow:
         return rows.withColumn(_SLICE, self.slice_by).withColumn(_SPAN, F.floor(F.col(_SLICE) / SLICES_PER_SPAN))
 
     def _running(self, rows: DataFrame, value: str, name: str, how: _Running, total: str | None = None) -> DataFrame:
-        def with_preceding(level: DataFrame, cuts: list[str], order: Sequence[str]) -> DataFrame:
-            """Add `_before`, the aggregate of `_own` over all earlier rows of the key."""
-            place = [*self.keys, *cuts]
-            part = Window.partitionBy(*place)
-            inside = how.aggregate("_own").over(part.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-            if not cuts:
-                return level.withColumns({"_before": inside, "_total": how.aggregate("_own").over(part)})
-            parts = with_preceding(level.groupBy(*place).agg(how.aggregate("_own").alias("_own")), cuts[:-1], cuts[-1:])
-            carried = parts.select(*place, F.col("_before").alias("_carried"), "_total")
-            return (
-                level.withColumn("_before", inside)
-                .join(carried if total else carried.where("_carried IS NOT NULL"), place, "left")
-                .withColumn("_before", how.combine(F.col("_before"), F.col("_carried")))
-            )
-
-        known = with_preceding(self._sliced(rows).withColumn("_own", F.col(value)), [_SPAN, _SLICE], self.order)
+        def up_to(last_row: int, cuts: list[str], order: Sequence[str]) -> WindowSpec:
+            part = Window.partitionBy(*self.keys, *cuts)
+            return part.orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+
+        span, place = [*self.keys, _SPAN], [*self.keys, _SPAN, _SLICE]
+        within = {
+            "_own": how.aggregate(value).over(up_to(0, [_SPAN, _SLICE], self.order)),
+            "_is_last": F.lead(_SLICE).over(Window.partitionBy(*place).orderBy(*self.order)).isNull(),
+        }
+        local = materialize(self._sliced(rows).withColumns(within), "slices")
+
+        slices = local.where("_is_last").select(*place, "_own")
+        spans = slices.groupBy(*span).agg(how.aggregate("_own").alias("_own"))
+        spans = spans.select(
+            *span,
+            how.aggregate("_own").over(up_to(-1, [], [_SPAN])).alias("_earlier_spans"),
+            how.aggregate("_own").over(Window.partitionBy(*self.keys)).alias("_total"),
+        )
+        carried = (
+            slices.withColumn("_earlier_slices", how.aggregate("_own").over(up_to(-1, [_SPAN], [_SLICE])))
+            .join(spans, span)
+            .select(*place, how.combine(F.col("_earlier_spans"), F.col("_earlier_slices")).alias("_before"), "_total")
+        )
+        known = local.join(carried if total else carried.where("_before IS NOT NULL"), place, "left")
         so_far = how.combine(F.col("_before"), F.col("_own")).alias(name)
         return known.select(*rows.columns, so_far, *([F.col("_total").alias(total)] if total else []))

@@ -23,9 +23,9 @@ def stops(timed: DataFrame, item: str, by: Sequence[str] = ()) -> DataFrame:
     return present.groupBy("session_id", "at", F.col(item).alias("item"), *by).agg(F.count("*").alias("copies"))
 
 
-def in_order(*keys: str) -> SlicedWindow:
-    """The order of the stops of a session, or of its part named by `keys`."""
-    return SlicedWindow([*keys, "session_id"], ["at", "item"], clock.period("at", clock.HOUR))
+def in_order(trail: str = "session_id") -> SlicedWindow:
+    """The order of the stops of a session, or of whatever else the column `trail` tells apart."""
+    return SlicedWindow([trail], ["at", "item"], clock.period("at", clock.HOUR))
 
 
 def linked(trail_stops: DataFrame) -> DataFrame:
