@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_skewed
-from footfall.operators.markov import DIRECT_STATES, Chain
+from footfall.operators.markov import STATES_PER_BLOCK, solve_chain
 from footfall.operators.patterns import Support, frequent_sequences
 from footfall.operators.propagation import distances
 from footfall.plans import sessions, trails
@@ -31,22 +31,25 @@ def page_depths(actions: DataFrame) -> DataFrame:
     )
 
 
-def _chain_to_order(stops: DataFrame, direct_states: int) -> Chain:
-    moves = trails.moves(trails.linked(stops), "ordered", with_entries=True)
-    return Chain(moves.withColumnRenamed("ordered", "converts"), direct_states)
+def _routes_to_order(actions: DataFrame, item: str) -> DataFrame:
+    return trails.linked(trails.stops_before_order(sessions.session_actions(actions), item))
 
 
-def page_values(actions: DataFrame, direct_states: int = DIRECT_STATES) -> DataFrame:
+def _chain(stops: DataFrame, states_per_block: int) -> DataFrame:
+    moves = trails.moves(stops, "ordered", with_entries=True)
+    return solve_chain(moves.withColumnRenamed("ordered", "converts"), states_per_block)
+
+
+def page_values(actions: DataFrame, states_per_block: int = STATES_PER_BLOCK) -> DataFrame:
     """For each page, the chance that browsing on from it ends in an order rather than in leaving."""
-    chain = _chain_to_order(trails.stops_before_order(sessions.session_actions(actions), "page_id"), direct_states)
-    valued = chain.states.join(chain.conversion_chances(), "state")
-    return valued.selectExpr("state AS page_id", "visits", "chance AS order_probability")
+    chain = _chain(_routes_to_order(actions, "page_id"), states_per_block)
+    return chain.selectExpr("state AS page_id", "visits", "chance AS order_probability")
 
 
-def category_credit(actions: DataFrame, direct_states: int = DIRECT_STATES) -> DataFrame:
+def category_credit(actions: DataFrame, states_per_block: int = STATES_PER_BLOCK) -> DataFrame:
     """Credit for orders per category, by the share of orders that would be lost if entering it ended the journey."""
-    stops = trails.stops_before_order(sessions.session_actions(actions), "click_category_id")
-    effects = materialize(_chain_to_order(stops, direct_states).removal_effects(), "removal-effects")
+    stops = _routes_to_order(actions, "click_category_id")
+    effects = _chain(stops, states_per_block).select("state", "effect")
     return (
         stops.groupBy(F.col("item").alias("state"))
         .agg(F.count_distinct("session_id").alias("sessions"))

@@ -2,100 +2,160 @@
 
 from __future__ import annotations
 
+import functools
+import math
+import sys
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.fanout import spread
 from footfall.operators.joins import join_skewed
-from footfall.operators.propagation import fixed_point
-from footfall.sources.scratch import Scratch
+from footfall.sources.scratch import Scratch, materialize
 
-DIRECT_STATES = 4096
-_DIRECT_LINKS = 4_000_000
+# The functions that run in tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+STATES_PER_BLOCK = 1024
 
-class Chain:
-    """A chain fitted to `moves`: rows of `source`, `target`, `weight` and `converts`.
+# The places of a journey's two ends in block 0. Real states come after them in every block.
+_START, _CONVERSION = 0, 1
+# Tile (i, j) holds the chances from block i to block j, in one row for each `place` in block i that has any.
+_TILES = "i long, j long, place long, chances binary"
 
-    A null source starts a journey. A null target ends one, with a conversion if `converts` is true.
 
-    Spark reduces the journeys to one count per pair of states, a model whose size depends on the site and not on its
-    traffic. If that is measured at no more than `direct_states` states, its equations are solved directly, which is
-    exact however long journeys loop. A larger one is iterated on the cluster.
-    """
+def solve_chain(moves: DataFrame, states_per_block: int = STATES_PER_BLOCK) -> DataFrame:
+    """Fit a chain to `moves`, rows of `source`, `target`, `weight` and `converts`, and describe each `state`.
 
-    def __init__(self, moves: DataFrame, direct_states: int = DIRECT_STATES):
-        scratch = Scratch(moves.sparkSession, "chain")
-        counts, links = scratch.keep_measured(
+    A null source starts a journey. A null target ends one, with a conversion if `converts` is true. The result has each
+    state's `visits`, its `chance` of ever converting, and as `effect` the share of conversions that would be lost if
+    entering it ended the journey. Both are exactly 0 if no route leads from it to a conversion; without any conversion
+    the effect is null.
+
+    All follow from the expected arrivals at each state from each other, however long journeys loop. Those are found by
+    block Gauss-Jordan elimination: each round lets the walker pass through one more block of states, with a task for
+    each tile of the matrix. Tiles that hold no route are never made.
+    """
+    with Scratch(moves.sparkSession, "chain") as scratch:
+        counts, figures = scratch.keep_measured(
             moves.groupBy("source", "target").agg(
-                F.sum("weight").alias("weight"),
-                F.expr("sum(if(converts AND target IS NULL, weight, 0)) AS conversions"),
+                F.sum("weight").alias("weight"), F.expr("sum(if(converts, weight, 0)) AS converting")
             ),
-            count=F.count("*"),
+            states=F.count_distinct("source"),
+            conversions=F.expr("sum(if(target IS NULL, converting, 0))"),
         )
-        # Staying in a state changes no outcome, so the chances are taken over the moves that leave it.
-        self.states, states = scratch.keep_measured(
-            counts.groupBy(F.coalesce("source", "target").alias("state")).agg(
-                F.expr("sum(if(source IS NULL, 0, weight)) AS visits"),
-                F.expr("sum(if(source IS NULL, weight, 0)) AS entries"),
-                F.expr("sum(if(source IS NULL OR source = target, 0, weight)) AS departures"),
-                F.sum("conversions").alias("conversions"),
-            ),
-            count=F.count("*"),
-        )
-        departures = self.states.selectExpr("state AS source", "departures")
-        self._links = join_skewed(counts.where("source <> target"), departures, "source").selectExpr(
-            "source", "target", "weight / departures AS chance"
+        blocks = max(1, math.ceil(figures["states"] / states_per_block))
+        states, places = scratch.keep_measured(_states(counts, blocks), last=F.max("place"))
+        width = (places["last"] or _CONVERSION) + 1
+
+        tiles = _per_tile(_links(counts, states), _fill, width, _TILES)
+        for pivot in range(blocks):
+            tiles = _pass_through(scratch.keep(tiles), pivot, blocks, width)
+        found = _per_tile(
+            tiles.where("i = 0 OR j = 0 OR i = j"),
+            _read_off,
+            width,
+            "block long, place long, chance double, arrivals double, returns double",
         )
-        self._is_small = states["count"] <= direct_states and links["count"] <= _DIRECT_LINKS
-
-    def conversion_chances(self) -> DataFrame:
-        """For each `state`, the `chance` of ever converting from there; exactly 0 if no route leads to a conversion."""
-        if self._is_small:
-            solved = self._solve_directly().drop("entering")
-        else:
-            converting = self.states.selectExpr("state AS node", "conversions / departures AS value")
-            solved = self._solve_backwards(converting).selectExpr("node AS state", "value AS chance")
-        return self.states.select("state").join(solved, "state", "left").fillna(0.0)
-
-    def removal_effects(self) -> DataFrame:
-        """For each `state`, the share of conversions lost if entering it ended the journey; null if none converts.
-
-        That `effect` is the chance of ever entering the state times the chance of converting from it. The former is the
-        expected number of arrivals from the start, divided by the number expected of a walker who starts in it.
-        """
-        if self._is_small:
-            solved = self._solve_directly()
-        else:
-            arrivals = self._solve_backwards(self.states.selectExpr("state AS node", "1D AS value", "state AS goal"))
-            solved = (
-                arrivals.join(self.states.selectExpr("state AS node", "entries"), "node")
-                .groupBy(F.col("goal").alias("state"))
-                .agg(F.expr("sum(entries * value) / sum(if(node = goal, value, 0)) AS entering"))
-                .join(self.conversion_chances(), "state")
-            )
-        known = self.states.join(solved, "state", "left").fillna(0.0)
-        all_conversions = self.states.agg(F.sum("conversions")).scalar()
-        return known.select("state", F.try_divide(F.col("entering") * F.col("chance"), all_conversions).alias("effect"))
-
-    def _solve_backwards(self, base: DataFrame) -> DataFrame:
-        reversed_links = self._links.selectExpr("target AS source", "source AS target", "chance AS factor")
-        return fixed_point(reversed_links, base, tolerance=1e-9)
-
-    def _solve_directly(self) -> DataFrame:
-        states, links = self.states.toArrow().sort_by("state"), self._links.toArrow()
-        ids = states["state"].to_numpy()
-        sources, targets = (np.searchsorted(ids, links[end].to_numpy()) for end in ("source", "target"))
-        chances = np.zeros((len(ids), len(ids)))
-        chances[sources, targets] = links["chance"].to_numpy()
-        arrivals = _expected_arrivals(chances)
-        solved = {
-            "state": ids,
-            "chance": arrivals @ (states["conversions"].to_numpy() / states["departures"].to_numpy()),
-            "entering": states["entries"].to_numpy() @ arrivals / np.diag(arrivals),
+        found = found.groupBy("block", "place").agg(*(F.sum(name).alias(name) for name in found.columns[2:]))
+
+        # The journeys that ever enter a state are its arrivals over those expected of a walker who has just arrived.
+        lost = F.col("arrivals") / (1 + F.col("returns")) * F.col("chance")
+        effect = F.try_divide(lost, F.lit(figures["conversions"] or 0)).alias("effect")
+        solved = states.join(found, ["block", "place"], "left").fillna(0.0)
+        return materialize(solved.select("state", "visits", "chance", effect), "chain")
+
+
+def _states(counts: DataFrame, blocks: int) -> DataFrame:
+    """Staying in a state changes no outcome, so chances are taken over its `departures`."""
+    return (
+        counts.where("source IS NOT NULL")
+        .groupBy(F.col("source").alias("state"))
+        .agg(F.sum("weight").alias("visits"), F.expr("sum(if(source = target, 0, weight)) AS departures"))
+        .withColumn("block", F.pmod(F.xxhash64("state"), F.lit(blocks)))
+        .withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy("state")) + _CONVERSION)
+    )
+
+
+def _links(counts: DataFrame, states: DataFrame) -> DataFrame:
+    """The matrix's entries. Those from the start are numbers of journeys rather than chances."""
+    sources = states.selectExpr("state AS source", "block AS i", "place", "departures")
+    targets = states.selectExpr("state AS target", "block AS j", "place AS target_place")
+    placed = join_skewed(counts.where("NOT source <=> target"), sources, "source", "left")
+    return join_skewed(placed, targets, "target", "left").selectExpr(
+        "coalesce(i, 0) AS i",
+        "coalesce(j, 0) AS j",
+        f"coalesce(place, {_START}) AS place",
+        f"coalesce(target_place, {_CONVERSION}) AS target_place",
+        "if(target IS NULL, converting, weight) / coalesce(departures, 1) AS chance",
+    )
+
+
+def _pass_through(tiles: DataFrame, pivot: int, blocks: int, width: int) -> DataFrame:
+    """Add to every tile the routes that lead into the `pivot` block, about within it for any time, and onward."""
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def in_roles(**parts: DataFrame) -> DataFrame:
+        tagged = (part.withColumn("role", F.lit(role)) for role, part in parts.items())
+        return functools.reduce(DataFrame.unionByName, tagged)
+
+    leaving, entering = tiles.where(F.col("i") == pivot), tiles.where(F.col("j") == pivot).withColumn("j", every_block)
+    onward = _per_tile(in_roles(leaving=leaving, within=entering.where(F.col("i") == pivot)), _onward, width, _TILES)
+    parts = in_roles(own=tiles, entering=entering, onward=onward.withColumn("i", every_block))
+    return _per_tile(parts, _with_detours, width, _TILES)
+
+
+def _per_tile(rows: DataFrame, function, width: int, schema: str) -> DataFrame:
+    def apply(key: tuple, table: pa.Table) -> pa.Table:
+        return function(key[0].as_py(), key[1].as_py(), table, width)
+
+    return spread(rows, "i", "j").groupBy("i", "j").applyInArrow(apply, schema)
+
+
+def _fill(i: int, j: int, links: pa.Table, width: int) -> pa.Table:
+    matrix = np.zeros((width, width))
+    matrix[links["place"].to_numpy(), links["target_place"].to_numpy()] = links["chance"].to_numpy()
+    return _tile(i, j, matrix)
+
+
+def _onward(i: int, j: int, rows: pa.Table, width: int) -> pa.Table:
+    return _tile(i, j, _expected_arrivals(_matrix(rows, width, "within")) @ _matrix(rows, width, "leaving"))
+
+
+def _with_detours(i: int, j: int, rows: pa.Table, width: int) -> pa.Table:
+    own, entering, onward = (_matrix(rows, width, role) for role in ("own", "entering", "onward"))
+    return _tile(i, j, own + entering @ onward)
+
+
+def _read_off(i: int, j: int, rows: pa.Table, width: int) -> pa.Table:
+    """What a finished tile tells of the states of block i and then of block j; zeros where it tells nothing."""
+    matrix, nothing = _matrix(rows, width), np.zeros(width)
+    return pa.table(
+        {
+            "block": np.repeat([i, j], width),
+            "place": np.tile(np.arange(width), 2),
+            "chance": np.append(matrix[:, _CONVERSION] * (j == 0), nothing),
+            "arrivals": np.append(nothing, matrix[_START] * (i == 0)),
+            "returns": np.append(matrix.diagonal() * (i == j), nothing),
         }
-        return self.states.sparkSession.createDataFrame(pa.table(solved))
+    )
+
+
+def _matrix(rows: pa.Table, width: int, role: str | None = None) -> np.ndarray:
+    if role:
+        rows = rows.filter(rows["role"].to_numpy() == role)
+    matrix = np.zeros((width, width))
+    matrix[rows["place"].to_numpy()] = np.frombuffer(b"".join(rows["chances"].to_numpy())).reshape(-1, width)
+    return matrix
+
+
+def _tile(i: int, j: int, matrix: np.ndarray) -> pa.Table:
+    places = np.flatnonzero(matrix.any(axis=1))
+    chances = pa.array([matrix[place].tobytes() for place in places], pa.binary())
+    return pa.table({"i": np.full_like(places, i), "j": np.full_like(places, j), "place": places, "chances": chances})
 
 
 def _expected_arrivals(chances: np.ndarray) -> np.ndarray:

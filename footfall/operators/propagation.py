@@ -39,11 +39,10 @@ def _along(links: DataFrame, values: DataFrame) -> DataFrame:
 def fixed_point(links: DataFrame, base: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Solve `value(target) = base(target) + sum(factor * value(source))` over the `links`.
 
-    `base` has `node` and `value`; any further columns tell separate systems over the same links apart. Factors and
-    base values are not negative, and the sums must converge. Nodes that no base value reaches get no row.
-    The steps stop once a whole plan of them changes no value by more than the share `tolerance`.
+    `base` has `node` and `value`. Factors and base values are not negative, and the sums must converge. Nodes that no
+    base value reaches get no row. The steps stop once a whole plan of them changes no value by more than the share
+    `tolerance`.
     """
-    key = [name for name in base.columns if name != "value"]
     # A node hands its base value to itself along a link of its own, which saves a join in every step.
     own_links = base.selectExpr("node AS source", "node AS target", "0D AS factor", "1D AS own").distinct()
     all_links = links.withColumn("own", F.lit(0.0)).unionByName(own_links)
@@ -53,11 +52,12 @@ def fixed_point(links: DataFrame, base: DataFrame, tolerance: float = 1e-6) -> D
         passed_on = scratch.keep(pinned.groupBy(F.col("source").alias("node")).agg(F.sum("factor").alias("passed_on")))
         values = base.withColumn("base", F.col("value"))
         while True:
-            before = values.select(*key, F.col("value").alias("before"))
+            before = values.select("node", F.col("value").alias("before"))
             for _ in range(_STEPS_PER_PLAN):
-                values = _along(pinned, values).groupBy(key).agg(*step)
+                values = _along(pinned, values).groupBy("node").agg(*step)
             values = scratch.keep(values)
-            change, shortfall = _progress(values.join(before, key, "left").join(passed_on, "node", "left").fillna(0.0))
+            compared = values.join(before, "node", "left").join(passed_on, "node", "left")
+            change, shortfall = _progress(compared.fillna(0.0))
             if change <= tolerance:
                 return materialize(values.drop("base"), "fixed-point")
             values = values.withColumn("value", F.col("value") * shortfall)

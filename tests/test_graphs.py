@@ -144,7 +144,7 @@ def test_category_order_attribution(spark, data_dir):
     assert_same_rows(queries.category_order_attribution(spark, data_dir).collect(), expected_credit(data_dir))
 
 
-def test_chains_too_large_to_solve_directly_give_the_same_answers(spark, tmp_path):
+def test_chains_cut_into_many_blocks_give_the_same_answers(spark, tmp_path):
     routes = {"a": [1, 2, 1, 3], "b": [2, 2, 3], "c": [4, 5], "d": [1], "e": [3, 4], "f": [2], "g": [1]}
     rows = [
         action(session, f"2024-01-01 10:00:{step}", page_id=stop, click_category_id=stop)
@@ -154,8 +154,8 @@ def test_chains_too_large_to_solve_directly_give_the_same_answers(spark, tmp_pat
     rows += [action(session, "2024-01-01 11:00:00", order_product_ids="1") for session in "ad"]
     data_dir = shop.write_tables(tmp_path, user_visit_action=rows)
     log = Tables(spark, data_dir).actions()
-    assert_same_rows(journeys.page_values(log, direct_states=0).collect(), expected_page_values(data_dir))
-    assert_same_rows(journeys.category_credit(log, direct_states=0).collect(), expected_credit(data_dir))
+    assert_same_rows(journeys.page_values(log, states_per_block=2).collect(), expected_page_values(data_dir))
+    assert_same_rows(journeys.category_credit(log, states_per_block=2).collect(), expected_credit(data_dir))
 
 
 def test_without_any_order_there_is_no_credit(spark):
