@@ -22,8 +22,8 @@ _FADING_DAYS = 7
 
 # The estimate when no other user's age is known.
 _AGE_WITHOUT_EVIDENCE = 35.0
-# The age model has one weight for each of the most clicked categories, up to this many.
-_AGE_CATEGORIES = 1024
+# The age model's number of weights. Every category has one, which it shares with those of the same remainder.
+_AGE_WEIGHTS = 1021
 # The ridge penalty is this divided by the number of known ages, so it fades as evidence grows.
 _AGE_PENALTY = 20
 
@@ -69,11 +69,12 @@ def estimate_ages(actions: DataFrame, users: DataFrame) -> DataFrame:
 
     Each fold of users is estimated by a model fitted to the other folds, so no one's own age enters their estimate.
     """
+    weight = F.pmod("click_category_id", F.lit(_AGE_WEIGHTS)).alias("weight")
     # A category is named once more each time its clicks double, which keeps a crawler from outweighing everyone.
-    mentions = F.array_repeat(F.col("click_category_id").cast("string"), F.log2("count").cast("int") + 1)
+    mentions = F.array_repeat(F.col("weight").cast("string"), F.log2("count").cast("int") + 1)
     ages = users.where(F.col("age").between(1, OLDEST_AGE)).groupBy("user_id").agg(F.min("age").alias("known_age"))
     tastes = (
-        actions.groupBy("user_id", "click_category_id")
+        actions.groupBy("user_id", weight)
         .count()
         .dropna()
         .groupBy("user_id")
@@ -84,7 +85,7 @@ def estimate_ages(actions: DataFrame, users: DataFrame) -> DataFrame:
     teachers = {str(fold): F.count(F.when(F.col("fold") != fold, F.col("known_age"))) for fold in range(FOLDS)}
     tastes, teachers = Scratch(actions.sparkSession, "tastes").keep_measured(tastes, **teachers)
     if any(teachers.values()):
-        counting = CountVectorizer(inputCol="mentions", outputCol="counts", vocabSize=_AGE_CATEGORIES)
+        counting = CountVectorizer(inputCol="mentions", outputCol="counts")
         tastes = Normalizer(inputCol="counts", outputCol="features").transform(counting.fit(tastes).transform(tastes))
 
     def estimate(fold: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,67 +11,65 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import unit_hash
 from footfall.operators.joins import join_skewed
 from footfall.sources.scratch import Scratch, materialize
+from footfall.spark import SHARED_CODE, settings_for_now
 
-_SWEEPS_PER_LEVEL = 3
 # Were all nodes to move at once, neighbours would swap places for ever.
 _SHARE_THAT_MOVES = 0.75
 
 
-def communities(links: DataFrame, least_gain: float = 0.05, seed: int = 0) -> DataFrame:
+def communities(links: DataFrame, tolerance: float = 0.002, seed: int = 0) -> DataFrame:
     """Give each `node` a `community`, so as to maximise modularity. The same graph and seed give the same result.
 
     `links` holds `source`, `target` and a whole-numbered `weight`, every link in both directions. Nodes move to the
-    neighbouring community that gains most; each community then becomes one node of the next level. This ends when a
-    level improves the modularity by less than the share `least_gain`.
+    neighbouring community that gains most; each community then becomes one node of the next level. Both the sweeps of a
+    level and the levels go on until one adds no more than `tolerance` to the modularity.
     """
-    with Scratch(links.sparkSession, "communities") as scratch:
+    with Scratch(links.sparkSession, "communities") as scratch, settings_for_now(links.sparkSession, SHARED_CODE):
         links, figures = scratch.keep_measured(links, total=F.sum("weight"))
-        total = float(figures["total"] or 1)
-        nodes, modularity = _singletons(links, total, scratch)
-        membership = nodes.select("node", "community")
-        seeds = itertools.count(seed)
-
-        while figures["total"]:
-            for _ in range(_SWEEPS_PER_LEVEL):
-                nodes = scratch.keep(_sweep(links, nodes, total, next(seeds)))
-            merged = nodes.selectExpr("node AS community", "community AS merged")
+        total, seeds = float(figures["total"] or 1), itertools.count(seed)
+        nodes, gain = _settle(links, total, tolerance, seeds, scratch)
+        membership = nodes
+        while gain > tolerance:
             links = scratch.keep(_between_communities(links, nodes))
-            before = modularity
-            nodes, modularity = _singletons(links, total, scratch)
-            if modularity > before:
-                membership = join_skewed(membership, merged, "community").selectExpr("node", "merged AS community")
-            if modularity - before <= least_gain * abs(modularity):
-                break
+            nodes, gain = _settle(links, total, tolerance, seeds, scratch)
+            merged = nodes.toDF("community", "merged")
+            membership = join_skewed(membership, merged, "community").selectExpr("node", "merged AS community")
         return materialize(membership, "communities")
 
 
-def _singletons(links: DataFrame, total: float, scratch: Scratch) -> tuple[DataFrame, float]:
-    """Every node in a community of its own, and the modularity of that."""
-    nodes = links.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("degree"), F.expr("sum(if(source = target, weight, 0)) AS inside")
-    )
-    modularity = F.sum(F.col("inside") / total - F.pow(F.col("degree") / total, 2))
-    nodes, figures = scratch.keep_measured(nodes.withColumn("community", F.col("node")), modularity=modularity)
-    return nodes, round(figures["modularity"] or 0.0, 9)
+def _settle(
+    links: DataFrame, total: float, tolerance: float, seeds: Iterator[int], scratch: Scratch
+) -> tuple[DataFrame, float]:
+    """The best communities that sweeps find from every node being alone, and the modularity that they gain."""
+    nodes = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    nodes, tried = scratch.keep(nodes.withColumn("community", F.col("node"))), []
+    while len(tried) < 2 or tried[-1][0] - tried[-2][0] > tolerance:
+        swept, figures = scratch.keep_measured(_sweep(links, nodes, total, next(seeds)), standing=F.sum("standing"))
+        tried.append((round((figures["standing"] or 0.0) / total, 9), nodes))
+        nodes = swept.drop("standing")
+    modularity, best = max(tried, key=lambda attempt: attempt[0])
+    return best.select("node", "community"), modularity - tried[0][0]
 
 
 def _sweep(links: DataFrame, nodes: DataFrame, total: float, seed: int) -> DataFrame:
-    neighbours = join_skewed(links.where("source <> target"), nodes.selectExpr("node AS target", "community"), "target")
+    """Move the nodes once. `standing` is a node's part in the modularity before the move, times the `total` weight."""
+    neighbours = join_skewed(links, nodes.selectExpr("node AS target", "community"), "target")
     pulls = (
-        neighbours.selectExpr("source AS node", "community AS option", "weight")
-        .unionByName(nodes.selectExpr("node", "community AS option", "0L AS weight"))
+        neighbours.selectExpr("source AS node", "community AS option", "weight", "source = target AS is_loop")
+        .unionByName(nodes.selectExpr("node", "community AS option", "0L AS weight", "true AS is_loop"))
         .groupBy("node", "option")
-        .agg(F.sum("weight").alias("pull"))
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(if(is_loop, 0, weight)) AS pull"))
     )
     volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
     stays = F.col("option") == F.col("community")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("pull") - F.col("degree") * (others / total)
+    standing = F.when(stays, F.col("weight") - F.col("degree") * (F.col("volume") / total))
     return (
         join_skewed(join_skewed(pulls, volumes, "option"), nodes, "node")
         .where(stays | (unit_hash(seed, "node") < _SHARE_THAT_MOVES))
         .groupBy("node", "degree")
-        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))
+        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"), F.max(standing).alias("standing"))
     )
 
 

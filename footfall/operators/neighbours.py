@@ -20,8 +20,7 @@ from footfall.sources.scratch import Scratch
 # The functions that run in tasks travel with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How many of its strongest dimensions place a vector, and the most by which an ordering scales a dimension.
-_KEY_LENGTH = 6
+# The most by which an ordering scales a dimension.
 _GREATEST_TILT = 8.0
 
 _FEWEST_BLOCKS_PER_TASK = 8
@@ -33,7 +32,7 @@ def nearest(entries: DataFrame, count: int, orderings: int = 8, block: int = 256
 
     The result has `id`, `rank`, `neighbour` and the true cosine as `similarity`.
 
-    The vectors are sorted by their strongest dimensions, which puts similar ones close together, and each is compared
+    The vectors are sorted by their dimensions, strongest first, which brings similar ones together. Each is compared
     with those in its own and the adjoining blocks by one matrix product. That is repeated for several `orderings`, in
     which the dimensions are weighted differently. Blocks have a fixed size, so a crowd of equal vectors costs no more
     than any others. With no more than `block` vectors the search is exact.
@@ -43,8 +42,6 @@ def nearest(entries: DataFrame, count: int, orderings: int = 8, block: int = 256
     vectors, figures = Scratch(spark, "vectors").keep_measured(
         entries.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries")), count=F.count("*")
     )
-    if figures["count"] <= block:
-        orderings = 1
     blocks = figures["count"] * orderings / block
     to_fill_cluster = min(math.ceil(blocks / _FEWEST_BLOCKS_PER_TASK), spark.sparkContext.defaultParallelism)
     tasks = max(math.ceil(blocks / _MOST_BLOCKS_PER_TASK), to_fill_cluster, 1)
@@ -58,7 +55,7 @@ def nearest(entries: DataFrame, count: int, orderings: int = 8, block: int = 256
 
     lined_up = (
         vectors.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
-        .withColumn("key", F.slice(F.sort_array(F.transform("entries", strength))["dimension"], 1, _KEY_LENGTH))
+        .withColumn("key", F.sort_array(F.transform("entries", strength))["dimension"])
         .repartitionByRange(tasks, "ordering", "key", "id")
         .sortWithinPartitions("ordering", "key", "id")
         .select("id", "entries")

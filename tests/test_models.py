@@ -80,6 +80,15 @@ def test_a_users_own_age_does_not_enter_their_estimate(spark, small_dir):
     assert_same_rows(changed.collect(), [(user, 110, estimate)])
 
 
+def test_the_rarest_of_many_categories_still_tell_an_age(spark):
+    # Every third user is young and every other one old, and only the two least clicked categories show which.
+    accounts = spark.range(90).selectExpr("id AS user_id", "if(id % 3 = 0, 20, 70) AS age")
+    common = spark.range(1100 * 100).selectExpr("1000 + id DIV 1100 AS user_id", "id % 1100 AS click_category_id")
+    clicks = common.union(accounts.selectExpr("user_id", "5000 + age"))
+    found = users.estimate_ages(clicks, accounts).where("known_age IS NOT NULL").collect()
+    assert len(found) == 90 and all(abs(row.estimated_age - row.known_age) < 10 for row in found)
+
+
 def test_segments(spark, data_dir, has_signal):
     found = queries.session_segments(spark, data_dir).collect()
     assert_same_rows([row[:6] for row in found], stated(data_dir, "session_measures"))
