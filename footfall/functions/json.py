@@ -11,20 +11,20 @@ def json_object(text: str, fields: str, single_quotes: bool = False) -> Column:
 
     `is_object` says that the text is exactly one JSON object; `is_typed` that, besides, every one of the fields is
     missing, null or of its type. `from_json` alone stops after the first value and ignores what follows. So the text
-    is read as the first element of an array whose second element is a marker, and the marker has to turn up.
+    is read as the first entry of a map, and the key of the second, which no text can foresee, has to come next.
     """
-    marker = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"items":['), F.col(text), F.lit(',{"_marker":'), marker.cast("string"), F.lit("}]}"))
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"entries":{"value":'), F.col(text), F.lit(',"'), marker, F.lit('":null}}'))
     options = {
         "columnNameOfCorruptRecord": "_corrupt",
         "allowSingleQuotes": str(single_quotes).lower(),
         "allowNonNumericNumbers": "false",
     }
-    parsed = F.from_json(wrapped, f"items array<struct<{fields}, _marker: bigint>>, _corrupt string", options)
+    parsed = F.from_json(wrapped, f"entries map<string, struct<{fields}>>, _corrupt string", options)
 
     def verdict(document: Column) -> Column:
-        value = F.get(document["items"], 0)
-        is_object = value.isNotNull() & F.get(document["items"], 1)["_marker"].eqNullSafe(marker)
+        value = F.get(F.map_values(document["entries"]), 0)
+        is_object = value.isNotNull() & F.get(F.map_keys(document["entries"]), 1).eqNullSafe(marker)
         return F.struct(
             is_object.alias("is_object"),
             (is_object & document["_corrupt"].isNull()).alias("is_typed"),

@@ -69,7 +69,7 @@ def test_folding_evens_out_case_and_white_space_only(spark):
 
 
 def test_a_json_object_must_be_the_whole_text(spark):
-    good = ('{"n": 1}', ' {"n": null, "other": [1]}\n', "{}")
+    good = ('{"n": 1}', ' {"n": null, "other": [1]}\n', "{}", '{"_marker": "x", "_corrupt": 1, "value": []}')
     mistyped = ('{"n": "1"}', '{"n": 1.0}', '{"n": 9223372036854775808}', '{"n": true}')
     broken = (
         None,
@@ -86,6 +86,10 @@ def test_a_json_object_must_be_the_whole_text(spark):
         "{},{}",
         "{}]}",
         "{},{}]}",
+        "{}}}",
+        '{},"x":{}',
+        '{},"value":{}',
+        '1,"x":{}',
     )
     parsed = json_object("text", "n: bigint")
     verdicts = evaluate(spark, F.array(parsed["is_object"], parsed["is_typed"]), (*good, *mistyped, *broken))
