@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from footfall import schemas
 from footfall.functions import clock
 from footfall.functions.actions import keyword
+from footfall.operators.fanout import count_copies
 from footfall.operators.joins import join_skewed
 from footfall.plans import sessions
 from footfall.sources import feed
@@ -23,27 +23,43 @@ TYPED_ACTIONS = StructType(
     [StructField(field.name, TimestampNTZType()) if field.name == "action_time" else field for field in schemas.ACTIONS]
 )
 
-_log = logging.getLogger(__name__)
+
+class UnfinishedErasure(RuntimeError):
+    """Erased rows are no longer read, but may still lie in `folders` that another run wrote."""
+
+    def __init__(self, folders: Sequence[str], counts: DataFrame):
+        super().__init__("the erasure is finished only once these folders are deleted:\n" + "\n".join(folders))
+        self.folders = folders
+        self.counts = counts
 
 
 def _typed(timed: DataFrame) -> DataFrame:
-    return timed.withColumns({"action_time": clock.to_timestamp("at"), "search_keyword": keyword()})
+    cleaned = F.when(F.isnull("at"), F.col("search_keyword")).otherwise(keyword())
+    return timed.withColumns({"action_time": clock.to_timestamp("at"), "search_keyword": cleaned})
 
 
 class NormalizedLog:
-    """The raw log with typed times in `actions`, and the rows whose time cannot be read in `quarantine`."""
+    """The raw log by date, and within each date the rows with a readable time apart from the others."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.actions = DatedTable(spark, f"{path}/actions", TYPED_ACTIONS)
-        self.quarantine = DatedTable(spark, f"{path}/quarantine", schemas.ACTIONS)
+        schema = StructType(list(TYPED_ACTIONS)).add("unread_time", "string").add("quarantined", "boolean")
+        self.table = DatedTable(spark, path, schema, also_by=["quarantined"])
 
     def load(self, raw: DataFrame, fail_on_bad_time: bool = False) -> None:
-        """Replace the dates that `raw` holds, so a rerun leaves the same tables and other dates stay as they are."""
+        """Replace the dates that `raw` holds, in one pass. Other dates stay, and a rerun changes nothing."""
         raw = schemas.conform(raw, schemas.ACTIONS, "action log")
-        partitions = DatedTable.partitions_of(raw)
-        valid = sessions.timed_actions(raw, "fail" if fail_on_bad_time else "drop")
-        self.actions.replace(_typed(valid), partitions=partitions)
-        self.quarantine.replace(sessions.with_time(raw).where("at IS NULL"), partitions=partitions)
+        timed = sessions.timed_actions(raw, "fail") if fail_on_bad_time else sessions.with_time(raw)
+        unread_time = F.when(F.isnull("at"), F.col("action_time").cast("string"))
+        self.table.replace(_typed(timed.withColumns({"quarantined": F.isnull("at"), "unread_time": unread_time})))
+
+    def actions(self) -> DataFrame:
+        """The actions with their times typed."""
+        return self.table.read().where("NOT quarantined").select(*TYPED_ACTIONS.names)
+
+    def quarantine(self) -> DataFrame:
+        """The rows whose time cannot be read, with that time as it came."""
+        set_aside = self.table.read().where("quarantined").withColumn("action_time", F.col("unread_time"))
+        return set_aside.select(*schemas.ACTIONS.names)
 
 
 class FeedArchive:
@@ -51,9 +67,9 @@ class FeedArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         message_id = schemas.FEED["message_id"]
-        self.actions = DatedTable(spark, f"{path}/actions", StructType([message_id, *TYPED_ACTIONS]))
+        self.actions = DatedTable(spark, f"{path}/actions", StructType([message_id, *TYPED_ACTIONS]), is_distinct=True)
         rejected = StructType(list(schemas.FEED)).add("status", "string").add("date", "string")
-        self.quarantine = DatedTable(spark, f"{path}/quarantine", rejected)
+        self.quarantine = DatedTable(spark, f"{path}/quarantine", rejected, is_distinct=True)
 
     def load(self, messages: DataFrame) -> None:
         """Add the messages that are not stored yet. A message is known by its id, so any rerun is harmless."""
@@ -81,8 +97,8 @@ class FeedArchive:
 
     def compact(self, before: str) -> None:
         """Merge the small files that many loads have left in the dates before the given one."""
-        self.actions.compact(before)
-        self.quarantine.compact(before)
+        for table in (self.actions, self.quarantine):
+            table.compact([date for date, pieces in table.pieces().items() if pieces > 1 and date < before])
 
     def messages(self, dates: Sequence[str] | None = None) -> DataFrame:
         """One row per stored message, or only those of `dates`: its id, status, date and any accepted action."""
@@ -91,36 +107,42 @@ class FeedArchive:
         return both.select("message_id", "status", *schemas.ACTIONS.names)
 
 
-def erase_users(log: Sequence[DatedTable], erased: DataFrame) -> DataFrame:
+def erase_users(log: DatedTable, erased: DataFrame) -> DataFrame:
     """Remove the actions of the `user_id` values in `erased`, and the anonymous actions of their sessions.
 
-    The log may be spread over several tables, such as the valid and the quarantined rows. Only partitions that hold
-    such actions are rewritten. The users' sessions are noted first: once the signed-in rows are gone, a restart could
-    not tell which anonymous rows go with them. Returns the row counts per date.
+    Only partitions that hold such actions are rewritten. The users' sessions are noted first: once the signed-in rows
+    are gone, a restart could not tell which anonymous rows go with them. Returns the row counts per date.
+
+    The library deletes only files that the same run wrote. If the log holds replaced files of other runs, this raises
+    `UnfinishedErasure`, and does so on every run until whoever looks after the log has deleted them.
     """
     erased = materialize(erased.select("user_id"), "erased-users")
-    uses = functools.reduce(DataFrame.union, (table.read().select("user_id", "session_id") for table in log)).distinct()
-    noted = StoredTable(log[0].spark, f"{log[0].path}/_erasure", "session_id string")
+    uses = log.read().select("user_id", "session_id").distinct()
+    noted = StoredTable(log.spark, f"{log.path}/_erasure", "session_id string")
     noted.replace(join_skewed(uses, erased, "user_id", "left_semi").select("session_id").union(noted.read()).distinct())
 
-    counts = [_erase_from(table, erased, noted.read()) for table in log]
+    counts = _erase_from(log, erased, noted.read())
 
     noted.replace(noted.read().limit(0))
-    if left := [folder for table in (*log, noted) for folder in table.discard_superseded()]:
-        _log.warning("to finish the erasure, delete these folders, which are no longer read:\n%s", "\n".join(left))
-    return _summed_by_date(*counts)
+    noted.discard_superseded()
+    log.discard_superseded()
+    if left := log.superseded():
+        raise UnfinishedErasure(left, counts)
+    return counts
 
 
 def _erase_from(table: DatedTable, users: DataFrame, their_sessions: DataFrame) -> DataFrame:
-    def matching(rows: DataFrame, how: str) -> DataFrame:
-        signed_in = join_skewed(rows.where("user_id IS NOT NULL"), users, "user_id", how)
-        return signed_in.unionByName(join_skewed(rows.where("user_id IS NULL"), their_sessions, "session_id", how))
-
-    before = table.read()
-    removed = matching(before, "left_semi").selectExpr("date", "1 AS rows_removed")
-    planned = materialize(_summed_by_date(before.selectExpr("date", "1 AS rows_before"), removed), "erasure-counts")
+    def judged(rows: DataFrame) -> DataFrame:
+        """The distinct rows with their `copies` and whether they `go`."""
+        counted = join_skewed(count_copies(rows), users.distinct().withColumn("own", F.lit(True)), "user_id", "left")
+        counted = join_skewed(counted, their_sessions.withColumn("shared", F.lit(True)), "session_id", "left")
+        return counted.withColumn("go", F.expr("if(user_id IS NULL, shared, own) IS NOT NULL"))
+
+    before = judged(table.read().select("date", "user_id", "session_id"))
+    planned = _summed_by_date(before.selectExpr("date", "copies AS rows_before", "if(go, copies, 0) AS rows_removed"))
+    planned = materialize(planned, "erasure-counts")
     if affected := DatedTable.partitions_of(planned.where("rows_removed > 0")):
-        table.replace(matching(table.read(affected), "left_anti"), partitions=affected)
+        table.replace(judged(table.read(affected)).where("NOT go"), partitions=affected)
     return _summed_by_date(planned, table.read().selectExpr("date", "1 AS rows_after"))
 
 

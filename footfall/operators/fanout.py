@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_COPIES_PER_CHUNK = 10_000
+COPIES_PER_CHUNK = 1000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -17,12 +17,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of `copies`.
+
+    Copies compress to almost nothing, so adaptive execution, which goes by bytes, would leave them all to one task.
+    """
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def expand_copies(rows: DataFrame, copies: str = "copies", number: str = "copy_no") -> DataFrame:
     """Repeat each row as often as its column `copies` says, numbering the repeats from 1 in `number`.
 
     A row with very many copies is first cut into chunks that are dealt out over the cluster.
     """
-    first = F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies), F.lit(_COPIES_PER_CHUNK)))
+    first = F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies), F.lit(COPIES_PER_CHUNK)))
     chunks = spread(rows.withColumn("_first", first))
-    last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), F.col(copies))
+    last = F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), F.col(copies))
     return chunks.withColumn(number, F.explode(F.sequence("_first", last))).drop("_first")

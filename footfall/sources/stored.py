@@ -4,34 +4,86 @@ Every write goes to a new `version=...` folder and counts only once a marker fil
 sees all of a write or none of it. A write may carry a label, such as a day or a micro-batch number, and is skipped if
 that label has been written before. Nothing is overwritten or renamed, which makes this safe on object stores.
 A table has one writer at a time.
+
+Markers are kept in pages, each of which starts from a summary of those before it, so only the last is ever listed.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Iterable
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.operators.fanout import COPIES_PER_CHUNK, count_copies, expand_copies
 from footfall.sources.files import Files
 from footfall.sources.literals import literal_table
 
 Fold = Callable[[DataFrame], DataFrame]
 
+MARKERS_PER_PAGE = 64
+# How the labels of micro-batches begin. Only the latest batch is ever replayed, so a summary forgets the others.
+BATCH_LABEL = "batch-"
+OTHER_DATES = "__HIVE_DEFAULT_PARTITION__"
+
 _APPEND, _REPLACE = "append", "replace"
 _REGULAR_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_OTHER_DATES = "__HIVE_DEFAULT_PARTITION__"
 
 
-class _Version(NamedTuple):
-    name: str
-    mode: str
-    label: str
+class _Log:
+    """The markers of a table, and what they add up to: each part's `live` folders and the `labels` written."""
+
+    def __init__(self, files: Files, path: str, parts: Callable[[str], list[str]]):
+        self._files, self._path, self._parts = files, path, parts
+        self._page = self._markers_read = self._versions = 0
+        self.live: dict[str, list[str]] = {}
+        self.labels: list[str] = []
+
+    def refreshed(self) -> _Log:
+        page = self._page
+        while self._files.count(self._page_folder(page + 1)):
+            page += 1
+        if page != self._page:
+            first_version = self._files.names(self._page_folder(page))[0].split(",")[0]
+            self.live, self.labels = json.loads(self._files.read_text(self._summary(first_version)))
+            self._page, self._markers_read = page, 0
+        if self._files.count(self._page_folder(page)) != self._markers_read:
+            for marker in self._files.names(self._page_folder(page))[self._markers_read :]:
+                self._apply(marker)
+        return self
+
+    def new_version(self) -> str:
+        return f"{self._versions:010d}-{uuid.uuid4().hex[:12]}"
+
+    def record(self, version: str, mode: str, label: str) -> None:
+        page = self._page + (self._markers_read >= MARKERS_PER_PAGE)
+        if page != self._page:
+            lasting = [each for each in self.labels[:-1] if not each.startswith(BATCH_LABEL)]
+            self._files.write_text(self._summary(version), json.dumps([self.live, lasting + self.labels[-1:]]))
+        marker = f"{version},{mode},{quote(label, safe='')}"
+        self._files.touch(f"{self._page_folder(page)}/{marker}")
+        if page == self._page:
+            self._apply(marker)
+
+    def _apply(self, marker: str) -> None:
+        version, mode, label = marker.split(",")
+        for part in self._parts(f"{self._path}/version={version}"):
+            self.live[part] = [version] if mode == _REPLACE else [*self.live.get(part, []), version]
+        if label:
+            self.labels.append(unquote(label))
+        self._markers_read += 1
+        self._versions = int(version.split("-")[0]) + 1
+
+    def _page_folder(self, page: int) -> str:
+        return f"{self._path}/_versions{f'.{page}' if page else ''}"
+
+    def _summary(self, next_version: str) -> str:
+        return f"{self._path}/_summaries/{next_version}.json"
 
 
 class StoredTable:
@@ -42,17 +94,15 @@ class StoredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._files = Files(spark, path)
-        self._markers = f"{path}/_versions"
-        self._known_versions: list[_Version] = []
+        self._log = _Log(self._files, path, self._parts)
         self._written_here: set[str] = set()
-        self._listed_parts: dict[str, dict[str, str]] = {}
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change what the returned frame reads."""
         return self._scan(self._live_folders()).select(*self.schema.names)
 
     def has(self, label: str) -> bool:
-        return any(version.label == label for version in self._versions())
+        return label in self._log.refreshed().labels
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         self._commit(rows, _APPEND, label)
@@ -66,65 +116,44 @@ class StoredTable:
         for name in self._files.names(self.path):
             if name.startswith("version="):
                 version = f"{self.path}/{name}"
-                parts = set(self._parts(version).values())
-                unread += sorted(parts - live) if parts & live else [version]
+                parts = {f"{version}/{part}".rstrip("/") for part in self._parts(version)}
+                if parts & live:
+                    unread += sorted(parts - live)
+                elif set(self._files.names(version)) - {"_SUCCESS"}:
+                    unread.append(version)
         return unread
 
-    def discard_superseded(self) -> list[str]:
-        """Delete the superseded folders that this object wrote, and return those of other runs, which it leaves."""
-        own, left = tuple(self._written_here), []
-        for folder in self.superseded():
-            if folder.startswith(own):
-                self._files.remove(folder)
-            else:
-                left.append(folder)
-        return left
-
-    def _compact(self, rows: DataFrame) -> None:
-        # What this replaces is discarded only next time, so that queries under way can finish.
-        self.discard_superseded()
-        self.replace(rows)
+    def discard_superseded(self) -> None:
+        """Delete the superseded folders that this object wrote. Those of other runs are left."""
+        for folder in self._written_here.difference(self._live_folders()):
+            self._files.remove(folder)
+            self._written_here.remove(folder)
 
     def _commit(self, rows: DataFrame, mode: str, label: str, empty_parts: Iterable[str] = ()) -> None:
-        versions = self._versions()
-        if label and any(version.label == label for version in versions):
+        if self.has(label):
             return
-        name = f"{len(versions):010d}-{uuid.uuid4().hex[:12]}"
-        folder = self._folder(name)
-        self._written_here.add(folder)
-        self._write(rows.to(self.schema), folder)
+        version = self._log.new_version()
+        self._write(rows, self._folder(version))
         for part in empty_parts:
-            self._files.make_folder(f"{folder}/{part}")
-        self._files.touch(f"{self._markers}/{name},{mode},{quote(label, safe='')}")
-        self._known_versions.append(_Version(name, mode, label))
+            self._files.make_folder(self._folder(version, part))
+        self._log.record(version, mode, label)
+        written = (part for part, versions in self._log.refreshed().live.items() if versions[-1] == version)
+        self._written_here.update(self._folder(version, part) for part in written)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
-
-    def _folder(self, version_name: str) -> str:
-        return f"{self.path}/version={version_name}"
+        rows.to(self.schema).write.parquet(folder)
 
-    def _parts(self, folder: str) -> dict[str, str]:
-        """The units of a version that can be replaced one by one, by name."""
-        return {"": folder}
+    def _folder(self, version: str, part: str = "") -> str:
+        return f"{self.path}/version={version}/{part}".rstrip("/")
 
-    def _versions(self) -> list[_Version]:
-        if self._files.count(self._markers) != len(self._known_versions):
-            markers = (marker.split(",") for marker in self._files.names(self._markers))
-            self._known_versions = [_Version(name, mode, unquote(label)) for name, mode, label in markers]
-        return self._known_versions
+    def _parts(self, folder: str) -> list[str]:
+        """The subfolders of a version that can be replaced one by one; the empty name stands for all of it."""
+        return [""]
 
     def _live_parts(self) -> dict[str, list[str]]:
         """For each part, its folders: the last that replaced it, and those appended since."""
-        live: dict[str, list[str]] = {}
-        for version in self._versions():
-            if version.name not in self._listed_parts:
-                self._listed_parts[version.name] = self._parts(self._folder(version.name))
-            for part, folder in self._listed_parts[version.name].items():
-                if version.mode == _REPLACE:
-                    live.pop(part, None)
-                live.setdefault(part, []).append(folder)
-        return live
+        live = self._log.refreshed().live
+        return {part: [self._folder(version, part) for version in versions] for part, versions in live.items()}
 
     def _live_folders(self) -> list[str]:
         return [folder for folders in self._live_parts().values() for folder in folders]
@@ -141,9 +170,25 @@ class StoredTable:
 class DatedTable(StoredTable):
     """A table partitioned by its text column `date`, so that a date filter reads only the folders it needs.
 
-    Null and oddly written dates share one partition and are read back exactly as they were written.
+    Null and oddly written dates share one partition and are read back exactly as they were written. Within a date,
+    rows may be kept apart further by the columns `also_by`.
+
+    Rows to be written may come with their number of `copies`. Otherwise they are counted first, unless the table
+    `is_distinct`, so that many tasks share the writing of a row that is repeated without end.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        also_by: Sequence[str] = (),
+        is_distinct: bool = False,
+    ):
+        super().__init__(spark, path, schema)
+        self._also_by = also_by
+        self._is_distinct = is_distinct
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or the named `partitions` of it, which spares listing the files of the others."""
         live = self._live_parts()
@@ -157,16 +202,21 @@ class DatedTable(StoredTable):
         """Replace the partitions that `rows` fall in, and also those in `partitions`, even if they get no rows."""
         self._commit(rows, _REPLACE, label, [self._part(partition) for partition in partitions])
 
-    def compact(self, before: str) -> None:
-        """Rewrite the dates before the given one that several appends have left in small pieces."""
-        pieced = (part.removeprefix("date=") for part, folders in self._live_parts().items() if len(folders) > 1)
-        if dates := [date for date in pieced if date < before]:
-            self._compact(self.read(dates))
+    def pieces(self) -> dict[str, int]:
+        """The table's partitions, each with the number of writes that it is made of."""
+        return {part.removeprefix("date="): len(folders) for part, folders in self._live_parts().items()}
+
+    def compact(self, partitions: Sequence[str]) -> None:
+        """Rewrite some partitions in one piece each."""
+        if partitions:
+            # What this replaces is discarded only next time, so that queries under way can finish.
+            self.discard_superseded()
+            self.replace(self.read(partitions), partitions=partitions)
 
     @classmethod
     def partitions_of(cls, rows: DataFrame) -> list[str]:
         """The names of the partitions that rows fall in: their dates, and one name for all odd ones."""
-        name = F.when(cls._has_regular_date(), F.col("date")).otherwise(_OTHER_DATES)
+        name = F.when(cls._has_regular_date(), F.col("date")).otherwise(OTHER_DATES)
         return [partition for (partition,) in rows.select(name).distinct().collect()]
 
     @staticmethod
@@ -175,18 +225,26 @@ class DatedTable(StoredTable):
 
     @staticmethod
     def _part(partition: str) -> str:
-        if partition != _OTHER_DATES and not re.fullmatch(_REGULAR_DATE, partition):
+        if partition != OTHER_DATES and not re.fullmatch(_REGULAR_DATE, partition):
             raise ValueError(f"{partition!r} is not the name of a partition")
         return f"date={partition}"
 
     def _write(self, rows: DataFrame, folder: str) -> None:
+        # Rebalancing gives a small date one file and splits a huge one over many tasks.
+        if self._is_distinct:
+            rows = rows.to(self.schema).hint("rebalance", "date")
+        else:
+            counted = rows if "copies" in rows.columns else count_copies(rows.to(self.schema))
+            is_flood = F.col("copies") > COPIES_PER_CHUNK
+            ordinary = counted.where(~is_flood).hint("rebalance", "date")
+            ordinary = ordinary.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
+            rows = ordinary.unionByName(expand_copies(counted.where(is_flood))).to(self.schema)
         is_regular, date = self._has_regular_date(), F.col("date")
         laid_out = rows.withColumns({"date": F.when(is_regular, date), "odd_date": F.when(~is_regular, date)})
-        # Rebalancing gives a small date one file and splits a huge one over many tasks.
-        laid_out.hint("rebalance", "date").write.partitionBy("date").parquet(folder)
+        laid_out.write.partitionBy("date", *self._also_by).parquet(folder)
 
-    def _parts(self, folder: str) -> dict[str, str]:
-        return {name: f"{folder}/{name}" for name in self._files.names(folder) if name.startswith("date=")}
+    def _parts(self, folder: str) -> list[str]:
+        return [name for name in self._files.names(folder) if name.startswith("date=")]
 
 
 class MergedTable(StoredTable):
@@ -214,15 +272,34 @@ class MergedTable(StoredTable):
         """Merge in `changes`, which hold at most one row per key."""
         self.append(changes, label)
         if len(self._live_folders()) > self._compact_after:
-            self._compact(self.read())
+            self.discard_superseded()
+            self.replace(self.read())
+
+
+class DatedMergedTable(DatedTable):
+    """A `MergedTable` for keys that grow with the traffic: a merge reads and rewrites only dates that it touches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, fold: Fold, compact_after: int = 16):
+        super().__init__(spark, path, schema, is_distinct=True)
+        self._fold = fold
+        self._compact_after = compact_after
+
+    def read(self, partitions: Iterable[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The folded rows of the table or of some `partitions`, and optionally only those that match some `keys`."""
+        stored = super().read(partitions)
+        return self._fold(stored if keys is None else stored.join(keys, keys.columns, "left_semi"))
+
+    def merge(self, changes: DataFrame, label: str = "") -> None:
+        self.append(changes, label)
+        self.compact([date for date, pieces in self.pieces().items() if pieces > self._compact_after])
 
 
-def newest_by(*key: str) -> Fold:
-    """A fold in which the row written last wins."""
+def newest_by(*key: str, age: str = "version") -> Fold:
+    """A fold in which the row written last wins, as told by the column `age`, which grows with every write."""
 
     def fold(stored: DataFrame) -> DataFrame:
         values = [name for name in stored.columns if name not in (*key, "version")]
-        return stored.groupBy(*key).agg(F.max_by(F.struct(*values), "version").alias("row")).select(*key, "row.*")
+        return stored.groupBy(*key).agg(F.max_by(F.struct(*values), age).alias("row")).select(*key, "row.*")
 
     return fold
 
