@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
@@ -22,7 +22,7 @@ class Database:
     """Tables behind a JDBC URL.
 
     `options` are passed to Spark's JDBC source (user, password and so on). `table_prefix` is put before every table
-    name. A write opens at most `connections` connections and sends `batch_size` rows at a time.
+    name. A read or write opens at most `connections` connections and moves `batch_size` rows at a time.
     """
 
     spark: SparkSession
@@ -57,14 +57,49 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, "jdbc:derby:memory:footfall;create=true", table_prefix=prefix)
 
-    def read(self, table: str) -> DataFrame:
-        """A table, with filters and column choices pushed down to the database."""
-        return self.spark.read.format("jdbc").options(**self._options(table)).load()
+    def read(self, table: str, split_by: Sequence[str] = ()) -> DataFrame:
+        """A table, with filters and column choices pushed down to the database.
+
+        A table that grows with the log needs `split_by`: whole-numbered columns whose values deal its rows out over all
+        connections. Several may be named, so that a hot value of one does no harm.
+        """
+        options = self._options(table) | {"fetchsize": str(self.batch_size)}
+        if not split_by:
+            return self.spark.read.format("jdbc").options(**options).load()
+        parts = self.connections
+        remainders = " + ".join(f"ABS(MOD(COALESCE({name}, 0), {parts}))" for name in self._quoted(table, split_by))
+        predicates = [f"MOD({remainders}, {parts}) = {part}" for part in range(parts)]
+        return self.spark.read.jdbc(self.url, options["dbtable"], predicates=predicates, properties=options)
 
     def has_table(self, table: str) -> bool:
         with self._connection(table) as (connection, options):
             return self._jdbc_package().JdbcUtils.tableExists(connection, options)
 
+    def insert(self, rows: DataFrame, table: str) -> None:
+        """Add a few rows, such as reports, in one transaction. Only a table that is missing needs the right to create.
+
+        The rows are collected and sent over one connection; `append` is for those whose number grows with the log.
+        """
+        records = rows.collect()
+        self._create_if_missing(rows, table)
+        targets, blanks = ", ".join(self._quoted(table, rows.columns)), ", ".join("?" * len(rows.columns))
+        utils, dialect = self._jdbc_package().JdbcUtils, self._dialect()
+        types = [utils.getJdbcType(each.dataType(), dialect).jdbcNullType() for each in rows._jdf.schema().fields()]
+        with self._connection(table) as (connection, _):
+            connection.setAutoCommit(False)
+            try:
+                sql = f"INSERT INTO {self.table_prefix}{table} ({targets}) VALUES ({blanks})"
+                statement = connection.prepareStatement(sql)
+                for record in records:
+                    for number, (value, kind) in enumerate(zip(record, types), start=1):
+                        statement.setObject(number, value, kind)
+                    statement.addBatch()
+                statement.executeBatch()
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Add all of `rows` to a table or, on any error, none. The table is created if it is missing.
 
@@ -92,14 +127,23 @@ class Database:
                 self._execute(staging, f"DROP TABLE {self.table_prefix}{staging}")
 
     def _move(self, rows: DataFrame, staging: str, table: str) -> None:
-        if not self.has_table(table):
-            self._write(rows.limit(0), table)
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        spelling = {name.lower(): name for name in self.read(table).columns}
-        targets = ", ".join(dialect.quoteIdentifier(spelling.get(name.lower(), name)) for name in rows.columns)
+        self._create_if_missing(rows, table)
+        targets = ", ".join(self._quoted(table, rows.columns))
         prefix = self.table_prefix
         self._execute(table, f"INSERT INTO {prefix}{table} ({targets}) SELECT * FROM {prefix}{staging}")
 
+    def _create_if_missing(self, rows: DataFrame, table: str) -> None:
+        if not self.has_table(table):
+            self._write(rows.limit(0), table)
+
+    def _quoted(self, table: str, names: Sequence[str]) -> list[str]:
+        """Column names as the table spells them, ready for a statement."""
+        spelling, dialect = {name.lower(): name for name in self.read(table).columns}, self._dialect()
+        return [dialect.quoteIdentifier(spelling.get(name.lower(), name)) for name in names]
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
     def _write(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.format("jdbc").options(**self._options(table))
         writer.options(batchsize=self.batch_size, numPartitions=self.connections).mode("append").save()
@@ -125,7 +169,7 @@ class Database:
         """A connection opened the way Spark's JDBC source opens its own, so the same jars and logins apply."""
         jvm = self.spark._jvm
         options = self._jdbc_package().JdbcOptionsInWrite(jvm.PythonUtils.toScalaMap(self._options(table)))
-        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        connection = self._dialect().createConnectionFactory(options).apply(-1)
         try:
             yield connection, options
         finally:

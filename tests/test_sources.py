@@ -1,4 +1,4 @@
-"""Input tables, stored tables, the relational database and made-up data."""
+"""Input tables, stored tables and the relational database."""
 
 from __future__ import annotations
 
@@ -10,14 +10,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.functions.actions import kind_counts
-from footfall.plans import filters, report, sessions
+from footfall.plans import filters, report
 from footfall.plans.tasks import Task
-from footfall.sources import synthetic
+from footfall.sources import stored
 from footfall.sources.jdbc import Database
 from footfall.sources.literals import literal_table
 from footfall.sources.scratch import Scratch, scratch_path
-from footfall.sources.stored import DatedTable, MergedTable, StoredTable, newest_by, summed_by
+from footfall.sources.stored import DatedMergedTable, DatedTable, MergedTable, StoredTable, newest_by, summed_by
 from footfall.sources.tables import Tables
 from tests.compare import assert_same_rows
 from tests.crashes import run_until_crash
@@ -26,16 +25,16 @@ DATED = "date string, n bigint"
 
 
 def test_tables_are_read_from_the_catalog_by_column_name(spark, small_dir):
-    stored = Tables(spark, small_dir)
-    rearranged = stored.actions().withColumns({"date": F.to_date("date"), "extra": F.lit(1)})
+    files = Tables(spark, small_dir)
+    rearranged = files.actions().withColumns({"date": F.to_date("date"), "extra": F.lit(1)})
     rearranged.select(
         [F.col(name).alias(name.upper()) for name in reversed(rearranged.columns)]
     ).createOrReplaceTempView("user_visit_action")
-    stored.users().createOrReplaceTempView("user_info")
+    files.users().createOrReplaceTempView("user_info")
     catalog, task = Tables(spark), Task(1, "2024-01-03", "2024-01-25")
     assert (
         report.for_task(catalog.actions(), catalog.users(), task).first()
-        == report.for_task(stored.actions(), stored.users(), task).first()
+        == report.for_task(files.actions(), files.users(), task).first()
     )
 
 
@@ -61,7 +60,8 @@ def test_only_folders_written_by_the_same_run_are_discarded(spark, tmp_path):
     table.replace(spark.range(2))
     table.replace(spark.range(3))
     earlier_run, this_run = table.superseded()
-    assert table.discard_superseded() == [earlier_run]
+    table.discard_superseded()
+    assert table.superseded() == [earlier_run]
     assert Path(earlier_run).exists() and not Path(this_run).exists() and table.read().count() == 3
 
 
@@ -98,6 +98,34 @@ def test_merges_survive_compaction(spark, tmp_path, fold, expected):
     assert_same_rows(table.read().collect(), [(None, expected), *((f"only {n}", n) for n in (1, 2, 3, 4))])
 
 
+def test_a_merge_by_date_reads_and_rewrites_only_the_dates_that_it_touches(spark, tmp_path):
+    table = DatedMergedTable(spark, str(tmp_path), DATED, summed_by("date"), compact_after=2)
+    table.merge(literal_table(spark, [("2024-01-01", 1), ("2024-01-02", 1)], DATED))
+    (untouched,) = tmp_path.glob("*/date=2024-01-01/*.parquet")
+    # Made-up damage: a merge fails if it opens this file.
+    untouched.write_bytes(b"not Parquet")
+    for _ in range(4):
+        table.merge(literal_table(spark, [("2024-01-02", 1)], DATED))
+    assert table.read(["2024-01-02"]).collect() == [("2024-01-02", 5)]
+    assert table.pieces() == {"2024-01-01": 1, "2024-01-02": 1} and untouched.exists()
+
+
+def test_old_markers_are_folded_into_a_summary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MARKERS_PER_PAGE", 2)
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    for number, label in enumerate(["first", "batch-0", "batch-1", "batch-2"]):
+        table.append(spark.range(number, number + 1), label)
+    assert run_until_crash(lambda: table.append(spark.range(9), "batch-3"), commits=0)
+    StoredTable(spark, str(tmp_path), "id bigint").append(spark.range(4, 5), "batch-3")
+    # Made-up damage: reading the first page of markers would fail.
+    (tmp_path / "_versions" / "no marker").touch()
+
+    reopened = StoredTable(spark, str(tmp_path), "id bigint")
+    for label in ("first", "batch-3"):
+        reopened.append(spark.range(9), label)
+    assert sorted(reopened.read().collect()) == sorted(table.read().collect()) == spark.range(5).collect()
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder_and_is_tidied_up(spark):
     with Scratch(spark, "test") as scratch:
         file = Path(scratch.keep(spark.range(3)).inputFiles()[0].removeprefix("file:"))
@@ -143,19 +171,20 @@ def test_a_rejected_row_fails_the_write_and_adds_nothing(spark):
     assert database.read("codes").count() == 1
 
 
-def test_made_up_actions_fit_the_schema_and_do_not_depend_on_partitioning(spark):
-    accounts = spark.range(100).toDF("user_id")
-    log = synthetic.actions(accounts, "2024-02-29")
-    assert log.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.ACTIONS]
-    assert_same_rows(synthetic.actions(accounts.union(accounts).repartition(3), "2024-02-29").collect(), log.collect())
-    assert log.intersect(synthetic.actions(accounts, "2024-02-29", seed=1)).isEmpty()
-
-    assert sum(log.agg(*kind_counts()).first()) == log.count()
-    kinds = synthetic.actions(spark.range(3000).toDF("user_id")).agg(*kind_counts()).first()
-    assert max(kinds) < 1.02 * min(kinds)
-    lengths = sessions.from_log(log).selectExpr("min(step_length)", "max(step_length)", "max(visit_length) < 3600")
-    assert lengths.first() == (1, 21, True)
-    assert (
-        report.for_task(log, synthetic.profiles(accounts), Task(1, "2024-02-29", "2024-02-29")).first().session_count
-        == 1000
-    )
+def test_a_split_read_spreads_a_hot_value_over_all_connections(spark):
+    database = Database.for_trial(spark)
+    rows = spark.range(-500, 500).selectExpr("if(id % 3 = 0, NULL, 7) AS account", "id")
+    database.append(rows, "visits")
+    back = database.read("visits", split_by=["ACCOUNT", "id"])
+    assert_same_rows(back.collect(), rows.collect())
+    assert back.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 150
+
+
+def test_an_insert_needs_no_other_table_and_takes_effect_wholly_or_not_at_all(spark):
+    database, schema = Database.for_trial(spark), "id bigint, ratio double"
+    database._execute("results", f"CREATE TABLE {database.table_prefix}results (id BIGINT PRIMARY KEY, ratio DOUBLE)")
+    with mock.patch.multiple(Database, _write=None, _execute=None):
+        database.insert(literal_table(spark, [(1, None), (2**40, 0.25)], schema), "results")
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            database.insert(literal_table(spark, [(3, 0.5), (1, 0.5)], schema), "results")
+    assert_same_rows(database.read("results").collect(), [(1, None), (2**40, 0.25)])
