@@ -9,7 +9,7 @@ from footfall.functions import clock
 from footfall.functions.actions import id_list, is_click
 from footfall.operators.joins import asof_join, join_skewed
 from footfall.plans import sessions
-from footfall.sources.stored import MergedTable, StoredTable, newest_by
+from footfall.sources.stored import DatedMergedTable, MergedTable, StoredTable, newest_by
 from footfall.streaming.job import NO_EMPTY_BATCHES, StreamJob
 from footfall.streaming.live import CLOCK_TOLERANCE, live_actions
 
@@ -87,14 +87,14 @@ class ClickFloods(StreamJob):
     A late click can move that time earlier, so each user and day keeps its `limit` earliest seconds, and no more.
     """
 
-    _KEY = ["user_id", "day"]
+    _KEY = ["user_id", "date"]
 
     def __init__(self, spark: SparkSession, path: str, limit: int = 100):
         super().__init__(spark, path)
         self._limit = limit
-        tallies = "user_id bigint, day string, clicks bigint, earliest array<struct<at: bigint, clicks: bigint>>"
-        self._tallies = MergedTable(spark, f"{path}/tallies", tallies, self._fold)
-        alerts = "user_id bigint, day string, alert_time string, clicks bigint"
+        tallies = "user_id bigint, date string, clicks bigint, earliest array<struct<at: bigint, clicks: bigint>>"
+        self._tallies = DatedMergedTable(spark, f"{path}/tallies", tallies, self._fold)
+        alerts = "user_id bigint, date string, alert_time string, clicks bigint"
         self._alerts = MergedTable(spark, f"{path}/alerts", alerts, newest_by(*self._KEY))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -104,19 +104,19 @@ class ClickFloods(StreamJob):
         seconds = batch.groupBy("user_id", "at").agg(F.count("*").alias("clicks"))
         return self._fold(
             seconds.withColumns(
-                {"day": clock.day_text(clock.day_of("at")), "earliest": F.array(F.struct("at", "clicks"))}
+                {"date": clock.day_text(clock.day_of("at")), "earliest": F.array(F.struct("at", "clicks"))}
             )
         )
 
     def store(self, changes: DataFrame, label: str) -> None:
         self._tallies.merge(changes, label)
-        tallies = self._tallies.read_where(lambda stored: stored.join(changes, self._KEY, "left_semi"))
+        tallies = self._tallies.read(self._tallies.partitions_of(changes), changes.select(self._KEY))
         times = F.expr(f"flatten(transform(earliest, s -> array_repeat(s.at, int(least(s.clicks, {self._limit})))))")
         floods = tallies.where(F.col("clicks") >= self._limit)
         self._alerts.merge(floods.withColumn("alert_time", clock.time_text(F.get(times, self._limit - 1))), label)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().withColumnRenamed("date", "day")
 
     def _fold(self, tallies: DataFrame) -> DataFrame:
         earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, self._limit)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -9,20 +10,37 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.sources.literals import literal_table
 from footfall.sources.scratch import Scratch
+from footfall.sources.stored import BATCH_LABEL, StoredTable
 from footfall.spark import settings_for_now
 
 # For jobs that publish as they go: a batch without data would only drop old state, which the next batch does anyway.
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+_BATCH_BYTES_PER_CORE = 256 << 20
+_SECONDS_BETWEEN_LOOKS = 5
 _STARTING = threading.Lock()
 
+_log = logging.getLogger(__name__)
+
+
+class LateInputError(RuntimeError):
+    """Input came so far out of order that a job had already closed the times it belongs to."""
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a micro-batch takes at most, so that state is dropped and progress kept along a backlog."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables lie together under `path`. Started again there, it resumes.
 
     After a stop Spark replays the unfinished micro-batch under its old number. Every write is labelled with that
     number, so a table that already has the batch skips it.
+
+    Rows that arrive behind a job's watermark cannot be counted any more. Their number is logged and kept in `too_late`.
     """
 
     output_mode = "append"
@@ -31,6 +49,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.checkpoint = f"{path}/checkpoint"
+        self.too_late = StoredTable(spark, f"{path}/too_late", "batch bigint, rows bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally, with state."""
@@ -57,12 +76,27 @@ class StreamJob(ABC):
         with _STARTING, settings_for_now(self.spark, self.settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def watch(self, query: StreamingQuery) -> int:
+        """Wait until a started query ends, and return the number of rows that came too late for it."""
+        late, ended = {}, False
+        while not ended:
+            ended = query.awaitTermination(_SECONDS_BETWEEN_LOOKS)
+            for progress in query.recentProgress:
+                batch, rows = progress.batchId, sum(each.numRowsDroppedByWatermark for each in progress.stateOperators)
+                if rows and batch not in late:
+                    late[batch] = rows
+                    _log.warning("%s rows of batch %s came too late to be counted", rows, batch)
+                    entry = literal_table(self.spark, [(batch, rows)], self.too_late.schema)
+                    self.too_late.append(entry, f"{BATCH_LABEL}{batch}")
+        return sum(late.values())
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process what has arrived, stop, and return the result so far."""
-        self.start(stream, availableNow=True).awaitTermination()
+        """Process what has arrived, stop, and return the result so far. Raises if some of it came too late."""
+        if late := self.watch(self.start(stream, availableNow=True)):
+            raise LateInputError(f"{late} rows came too late to be counted; replay the feed in order to include them")
         return self.read()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         # Writing the batch out runs its stateful plan exactly once, however often `store` reads it.
         with Scratch(self.spark, "micro-batch") as scratch:
-            self.store(scratch.keep(self.condense(batch)), f"batch-{number}")
+            self.store(scratch.keep(self.condense(batch)), f"{BATCH_LABEL}{number}")

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall import schemas
 from footfall.functions import clock
 from footfall.sources import feed
+from footfall.sources.files import Files
+from footfall.sources.scratch import scratch_path
+from footfall.streaming.job import StreamJob, batch_bytes
 
 CLOCK_TOLERANCE = 10 * clock.MINUTE
 
@@ -25,3 +29,26 @@ def live_actions(messages: DataFrame) -> DataFrame:
         .withWatermark("event_time", f"{2 * CLOCK_TOLERANCE + 1} seconds")
         .dropDuplicates(["message_id", "event_time"])
     )
+
+
+def replay(job: StreamJob, messages: DataFrame, delivery_bytes: int | None = None) -> DataFrame:
+    """Run a new job over a stored feed whose files are in no particular order, and return its result.
+
+    The feed is sorted by time of receipt, and its files are handed to the stream in deliveries of a bounded size.
+    """
+    spark = job.spark
+    folder, delivery_bytes = scratch_path(spark, "replay"), delivery_bytes or batch_bytes(spark)
+    files = Files(spark, folder)
+    messages.repartitionByRange("received_at").write.parquet(f"{folder}/sorted")
+    files.make_folder(f"{folder}/inbox")
+    stream = spark.readStream.schema(schemas.FEED).parquet(f"{folder}/inbox")
+
+    parts = {name: size for name, size in files.sizes(f"{folder}/sorted").items() if name.startswith("part-")}
+    waiting = 0
+    for name in sorted(parts, key=lambda name: int(name.split("-")[1])):
+        if waiting and waiting + parts[name] > delivery_bytes:
+            job.catch_up(stream)
+            waiting = 0
+        files.move(f"{folder}/sorted/{name}", f"{folder}/inbox/{name}")
+        waiting += parts[name]
+    return job.catch_up(stream)

@@ -1,8 +1,7 @@
 """The streaming jobs run to the end of a folder of tables.
 
-Each starts its job in new scratch space, lets it catch up with the table, and returns the job's result. The click log
-is taken in micro-batches of a bounded size. A stored feed is taken in one, as its files need not be in order of
-receipt.
+Each starts its job in new scratch space, lets it catch up with the table, and returns the job's result. All take their
+input in micro-batches of a bounded size. Those that need the feed in order of receipt have it sorted first.
 """
 
 from __future__ import annotations
@@ -15,20 +14,20 @@ from footfall.sources.scratch import scratch_path
 from footfall.sources.tables import Tables
 from footfall.streaming.alerts import ClickFloods, UnpaidOrders
 from footfall.streaming.ingest import FeedIngest
+from footfall.streaming.job import batch_bytes
+from footfall.streaming.live import replay
 from footfall.streaming.sessions import LiveReport, LiveSessions, LiveVisits
 from footfall.streaming.trends import CategoryTrend, CityTraffic, TopKeywords
 
-_BATCH_BYTES_PER_CORE = 1 << 30
-
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return Tables(spark, data_dir).action_stream(maxBytesPerTrigger=batch_bytes)
+    return Tables(spark, data_dir).action_stream(maxBytesPerTrigger=batch_bytes(spark))
 
 
 def stream_action_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed exactly once and count on-time, late, ahead and rejected messages per hour."""
-    return FeedIngest(spark, scratch_path(spark, "feed-ingest")).catch_up(Tables(spark, data_dir).feed_stream())
+    stream = Tables(spark, data_dir).feed_stream(maxBytesPerTrigger=batch_bytes(spark))
+    return FeedIngest(spark, scratch_path(spark, "feed-ingest")).catch_up(stream)
 
 
 def stream_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,17 +46,17 @@ def stream_session_report(spark: SparkSession, data_dir: str, task_id: int = 1)
 
 def stream_inactivity_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's live actions grouped into visits that end after thirty quiet minutes."""
-    return LiveVisits(spark, scratch_path(spark, "live-visits")).catch_up(Tables(spark, data_dir).feed_stream())
+    return replay(LiveVisits(spark, scratch_path(spark, "live-visits")), Tables(spark, data_dir).feed())
 
 
 def stream_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per category over the last hour, every ten minutes."""
-    return CategoryTrend(spark, scratch_path(spark, "category-trend")).catch_up(Tables(spark, data_dir).feed_stream())
+    return replay(CategoryTrend(spark, scratch_path(spark, "category-trend")), Tables(spark, data_dir).feed())
 
 
 def stream_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's five most searched keywords."""
-    return TopKeywords(spark, scratch_path(spark, "top-keywords")).catch_up(Tables(spark, data_dir).feed_stream())
+    return replay(TopKeywords(spark, scratch_path(spark, "top-keywords")), Tables(spark, data_dir).feed())
 
 
 def stream_city_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def stream_city_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered products left unpaid for thirty minutes."""
-    return UnpaidOrders(spark, scratch_path(spark, "unpaid-orders")).catch_up(Tables(spark, data_dir).feed_stream())
+    return replay(UnpaidOrders(spark, scratch_path(spark, "unpaid-orders")), Tables(spark, data_dir).feed())
 
 
 def stream_click_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.analytics.traffic import VISIT_GAP
@@ -12,9 +12,20 @@ from footfall.operators.joins import join_skewed
 from footfall.plans import filters, sessions
 from footfall.plans.tasks import Task
 from footfall.sources.literals import literal_table
-from footfall.sources.stored import MergedTable, StoredTable, newest_by, summed_by
-from footfall.streaming.job import StreamJob
-from footfall.streaming.live import live_actions
+from footfall.sources.scratch import measure
+from footfall.sources.stored import OTHER_DATES, DatedMergedTable, MergedTable, StoredTable, newest_by, summed_by
+from footfall.streaming.job import NO_EMPTY_BATCHES, StreamJob
+from footfall.streaming.live import CLOCK_TOLERANCE, live_actions
+
+
+def _arrival_dates() -> list[Column]:
+    """Measures for the first `date` on which a session's actions arrived, under which it is stored, and the last."""
+    arrival = F.col("date").try_cast("date")
+    return [F.min(arrival).cast("string").alias("date"), F.max(arrival).cast("string").alias("last_date")]
+
+
+def _session_table(spark: SparkSession, path: str, columns: str) -> DatedMergedTable:
+    return DatedMergedTable(spark, path, f"{columns}, date string", newest_by("session_id", age="step_length"))
 
 
 class LiveSessions(StreamJob):
@@ -32,7 +43,7 @@ class LiveSessions(StreamJob):
             "session_id string, user_id bigint, start_time string, end_time string, visit_length bigint, "
             "step_length bigint, keywords bigint, categories bigint"
         )
-        self._sessions = MergedTable(spark, f"{path}/sessions", schema, newest_by("session_id"))
+        self._sessions = _session_table(spark, f"{path}/sessions", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         timed = sessions.session_actions(stream)
@@ -43,7 +54,7 @@ class LiveSessions(StreamJob):
             timed.select("session_id", F.explode(interests).alias("kind", "value")).dropna().dropDuplicates()
         )
         return (
-            timed.select("session_id", "user_id", "at")
+            timed.select("session_id", "user_id", "at", "date")
             .unionByName(first_mentions, allowMissingColumns=True)
             .groupBy("session_id")
             .agg(
@@ -54,6 +65,7 @@ class LiveSessions(StreamJob):
                 F.count("at").alias("step_length"),
                 F.count_if(F.col("kind") == "keyword").alias("keywords"),
                 F.count_if(F.col("kind") == "category").alias("categories"),
+                *_arrival_dates(),
             )
         )
 
@@ -61,7 +73,7 @@ class LiveSessions(StreamJob):
         self._sessions.merge(changes, label)
 
     def read(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().drop("date")
 
 
 class LiveReport(StreamJob):
@@ -81,18 +93,17 @@ class LiveReport(StreamJob):
         self._accepted_users = sessions.distinct_profiles(filters.matching_users(users, task))
         self._counts = MergedTable(spark, f"{path}/counts", self._COUNTS, summed_by("measure", "bucket"))
         schema = "session_id string, visit_length bigint, step_length bigint, weight bigint"
-        self._counted = MergedTable(spark, f"{path}/counted", schema, newest_by("session_id"))
+        self._counted = _session_table(spark, f"{path}/counted", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         timed = sessions.session_actions(filters.in_range(stream, self._task))
-        return sessions.rollup(timed, filters.behaviour_flag(self._task))
+        return sessions.rollup(timed, filters.behaviour_flag(self._task), *_arrival_dates())
 
     def store(self, changes: DataFrame, label: str) -> None:
         now = join_skewed(changes, self._accepted_users, "user_id", "left").selectExpr(
-            "session_id", "visit_length", "step_length", "if(behaves, coalesce(listings, 0), 0) AS weight"
+            "session_id", "visit_length", "step_length", "if(behaves, coalesce(listings, 0), 0) AS weight", "date"
         )
-        before = self._counted.read_where(lambda stored: stored.join(changes, "session_id", "left_semi"))
-        movements = now.unionByName(before.withColumn("weight", -F.col("weight")))
+        movements = now.unionByName(self._as_last_counted(changes).withColumn("weight", -F.col("weight")))
         # The counts go first: they need the sessions as they were before this batch.
         self._counts.merge(movements.agg(*buckets.bucket_counters("weight")).select(buckets.counter_rows()), label)
         self._counted.merge(now, label)
@@ -103,49 +114,73 @@ class LiveReport(StreamJob):
         )
         return summed_by("measure", "bucket")(zeros.unionByName(self._counts.read()))
 
+    def _as_last_counted(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the changed sessions, read from the dates on which those sessions began.
+
+        Only a session that is not there, because an action has just moved its beginning back, is looked for under the
+        later dates that it spans.
+        """
+        keys, homes = changes.select("session_id"), {OTHER_DATES, *self._counted.partitions_of(changes)}
+        if others := self._counted.pieces().keys() - homes:
+            missing = changes.join(self._counted.read(homes, keys), ["session_id", "date"], "left_anti")
+            spans = measure(missing.where("date < last_date"), spans=F.collect_set(F.struct("date", "last_date")))
+            homes |= {date for date in others if any(first < date <= last for first, last in spans["spans"])}
+        return self._counted.read(homes, keys)
+
 
 class LiveVisits(StreamJob):
-    """Groups each user's live actions into visits, and stores a visit once no later action can still extend it."""
+    """Groups each user's live actions into visits, and stores a visit once no later action can still extend it.
+
+    No pause that ends a visit fits inside a time slot as wide as the `gap`, so a batch is first reduced to slots, and a
+    busy account is only a few rows by then. The visits still open are carried from batch to batch.
+    """
 
-    # Each task merges its own actions into visits before the shuffle, so a busy account sends a few rows per task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    settings = NO_EMPTY_BATCHES
 
-    _FIGURES = "start_at bigint, end_at bigint, actions bigint, orders bigint"
+    _VISIT = "user_id bigint, start_at bigint, end_at bigint, actions bigint, orders bigint"
 
     def __init__(self, spark: SparkSession, path: str, gap: int = VISIT_GAP):
         super().__init__(spark, path)
         self._gap = gap
-        self.ended = StoredTable(spark, f"{path}/visits", f"user_id bigint, {self._FIGURES}")
+        self.ended = StoredTable(spark, f"{path}/visits", self._VISIT)
+        self.still_open = StoredTable(spark, f"{path}/open", self._VISIT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Half a second is added because a pause of exactly the gap continues the visit.
-        visit = F.session_window("event_time", f"{self._gap} seconds 500 milliseconds")
-        return (
-            live_actions(stream)
-            .where("user_id IS NOT NULL")
-            .groupBy("user_id", visit)
-            .agg(
-                F.min("at").alias("start_at"),
-                F.max("at").alias("end_at"),
-                F.count("*").alias("actions"),
-                F.sum(is_order().cast("int")).alias("orders"),
-            )
-            .drop("session_window")
+        return live_actions(stream)
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("user_id", clock.period("at", self._gap).alias("slot")).agg(
+            F.min("at").alias("start_at"),
+            F.max("at").alias("end_at"),
+            F.count("*").alias("actions"),
+            F.count_if(is_order()).alias("orders"),
+            clock.to_seconds(F.max("received_at")).alias("received"),
         )
 
     def store(self, changes: DataFrame, label: str) -> None:
-        self.ended.append(changes, label)
-
-    def still_open(self) -> DataFrame:
-        """The visits that have not ended yet, from the stream's state."""
-        if not self.ended.has("batch-0"):
-            return self.ended.read()
-        # Reading state needs Spark's state coordinator, which starts only when the session's streams are first used.
-        _ = self.spark.streams
-        state = self.spark.read.format("statestore").load(self.checkpoint).select("value.*")
-        return state.select("user_id", "min", "max", "count", "sum").toDF(*self.ended.schema.names)
+        (latest_receipt,) = changes.agg(F.max("received")).first()
+        if latest_receipt is None:
+            return
+        pieces = self.still_open.read().unionByName(changes.where("user_id IS NOT NULL").drop("slot", "received"))
+        in_order = Window.partitionBy("user_id").orderBy("start_at")
+        pause = F.col("start_at") - F.max("end_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        visits = (
+            pieces.withColumn("opens", pause > self._gap)
+            .withColumn("visit", F.count_if("opens").over(in_order))
+            .groupBy("user_id", "visit")
+            .agg(
+                F.min("start_at").alias("start_at"),
+                F.max("end_at").alias("end_at"),
+                F.sum("actions").alias("actions"),
+                F.sum("orders").alias("orders"),
+            )
+        )
+        has_ended = F.col("end_at") + self._gap < latest_receipt - CLOCK_TOLERANCE
+        self.ended.append(visits.where(has_ended), label)
+        self.still_open.replace(visits.where(~has_ended), label)
+        self.still_open.discard_superseded()
 
     def read(self) -> DataFrame:
         """All visits, open ones included. The two parts are in step while the stream is stopped."""
-        visits = self.ended.read().unionByName(self.still_open())
+        visits = self.ended.read().unionByName(self.still_open.read())
         return visits.select("user_id", sessions.start_time(), sessions.end_time(), "actions", "orders")

@@ -10,11 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall import schemas
-from footfall.plans.tasks import load_task
+from footfall.plans.tasks import Task, load_task
 from footfall.sources.tables import ACTION_TABLE, FEED_TABLE, Tables
+from footfall.spark import settings_for_now
 from footfall.statements import statements
 from footfall.streaming.alerts import ClickFloods, UnpaidOrders
 from footfall.streaming.ingest import FeedIngest
+from footfall.streaming.job import LateInputError
+from footfall.streaming.live import replay
 from footfall.streaming.sessions import LiveReport, LiveSessions, LiveVisits
 from footfall.streaming.trends import CategoryTrend, CityTraffic, TopKeywords
 from tests import shop
@@ -83,6 +86,42 @@ def test_redeliveries_are_recognised_however_late_they_come(spark, awkward_dir,
     )
 
 
+def test_a_feed_in_no_order_is_replayed_in_bounded_batches(spark, awkward_dir, tmp_path):
+    job = CategoryTrend(spark, str(tmp_path))
+    three_files = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings_for_now(spark, three_files):
+        result = replay(job, Tables(spark, awkward_dir).feed().repartition(5), delivery_bytes=1)
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 3
+    assert_matches_statement(result, STATEMENTS["stream_category_trend"], awkward_dir)
+
+
+def test_a_feed_file_that_lands_too_late_is_reported(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, FEED_TABLE), CategoryTrend(spark, str(tmp_path / "job"))
+    for number in (1, 2):
+        inbox.deliver(live_messages((number, 10_000 + number, 0, {"click_category_id": 1})))
+        job.catch_up(inbox.stream)
+    inbox.deliver(live_messages((3, 0, 0, {"click_category_id": 1}), (4, 5, 0, {"click_category_id": 1})))
+    with pytest.raises(LateInputError, match="2 rows"):
+        job.catch_up(inbox.stream)
+    assert job.too_late.read().collect() == [(2, 2)]
+
+
+def test_a_batch_of_the_live_report_reads_only_the_dates_of_its_sessions(spark, tmp_path):
+    inbox, users = Inbox(spark, tmp_path, ACTION_TABLE), shop.frame(spark, [{"user_id": 1}], schemas.USERS)
+    job = LiveReport(spark, str(tmp_path / "job"), Task(1, "2024-01-01"), users)
+
+    def deliver(*visits: tuple[str, int]) -> dict:
+        rows = [shop.action(session, f"2024-01-0{day} 10:00:00") for session, day in visits]
+        inbox.deliver(shop.arrow_table(rows, schemas.ACTIONS))
+        return dict(job.catch_up(inbox.stream).where("sessions > 0").select("bucket", "sessions").collect())
+
+    assert deliver(("over", 1), ("moves back", 5), ("goes on", 7)) == {"0s": 3, "1_3": 3}
+    (unwanted,) = tmp_path.glob("job/counted/*/date=2024-01-01/*.parquet")
+    # Made-up damage: the batch fails if it opens this file.
+    unwanted.write_bytes(b"not Parquet")
+    assert deliver(("moves back", 3), ("goes on", 8)) == {"0s": 1, "30m": 2, "1_3": 3}
+
+
 def live_messages(*actions: tuple[int, int, int, dict]):
     """Messages of one user, from their id, their action's seconds after noon, their delay and further fields."""
     rows = []
