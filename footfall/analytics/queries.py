@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.analytics import audience, catalogue, pages, purchases, quality, search, traffic
+from footfall.analytics import audience, catalogue, pages, profiles, purchases, quality, search, segments, traffic
 from footfall.plans.queries import for_stored_task
 from footfall.plans.tasks import load_tasks
 from footfall.sources.tables import Tables
@@ -182,3 +182,20 @@ def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mistyped keywords with the popular keyword that was probably meant."""
     return search.spelling_suggestions(Tables(spark, data_dir).actions())
+
+
+def search_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-ahead suggestions: for every beginning of a keyword, the five that the most users searched for."""
+    return search.completions(Tables(spark, data_dir).actions())
+
+
+def discover_buying_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred combinations of task filters whose sessions order most above the site's rate."""
+    tables = Tables(spark, data_dir)
+    return segments.buying_segments(tables.actions(), tables.users())
+
+
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user and period in which a profile was valid."""
+    tables = Tables(spark, data_dir)
+    return profiles.history(tables.users(), tables.user_updates())

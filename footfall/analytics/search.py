@@ -9,6 +9,7 @@ from footfall.functions import clock
 from footfall.functions.actions import folded_keyword, is_click, is_search
 from footfall.functions.once import once
 from footfall.operators.edits import best_within_one_edit
+from footfall.operators.fanout import spread
 from footfall.operators.joins import asof_join
 from footfall.operators.ranking import top_per_group
 from footfall.plans import sessions, trails
@@ -82,3 +83,19 @@ def spelling_suggestions(actions: DataFrame, times_as_often: int = 5, shortest:
         "match AS suggestion",
         "match_weight AS suggestion_searches",
     )
+
+
+def completions(actions: DataFrame, count: int = 5, fewest_users: int = 3) -> DataFrame:
+    """For whatever has been `typed` so far, the `count` keywords beginning with it that the most users searched for.
+
+    A keyword needs `fewest_users`, which keeps one person's searches from being shown to others.
+    """
+    searches = folded_searches(actions.where("user_id IS NOT NULL"))
+    counted = searches.groupBy("keyword").agg(F.count_distinct("user_id").alias("users"))
+    beginnings = (
+        spread(counted.where(F.col("users") >= fewest_users), "keyword")
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("keyword"))))
+        .select(F.left("keyword", "length").alias("typed"), "keyword", "users")
+    )
+    best = top_per_group(beginnings, ["typed"], [F.desc("users"), "keyword"], count)
+    return best.select("typed", "rank", "keyword", "users")

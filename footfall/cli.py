@@ -13,8 +13,8 @@ from datetime import date
 from pyspark.errors import AnalysisException
 
 from footfall import catalog
-from footfall.jobs import reports
-from footfall.jobs.action_table import FeedArchive, NormalizedLog, erase_users
+from footfall.jobs import product_table, release, reports, restatement
+from footfall.jobs.action_table import FeedArchive, NormalizedLog, UnfinishedErasure, erase_users
 from footfall.jobs.session_table import SessionTable
 from footfall.jobs.user_table import UserTable, deleted_users
 from footfall.plans.tasks import TaskError, load_task
@@ -23,6 +23,7 @@ from footfall.sources.jdbc import Database
 from footfall.sources.tables import Tables
 from footfall.spark import SettingError, build_session
 from footfall.streaming import alerts, ingest, sessions, trends
+from footfall.streaming.job import LateInputError, batch_bytes
 
 _FEED_STREAMS = {
     "ingest": ingest.FeedIngest,
@@ -77,8 +78,12 @@ def _normalize(tables: Tables, options: argparse.Namespace) -> None:
 
 def _erase(tables: Tables, options: argparse.Namespace) -> None:
     """Remove the actions of deleted accounts from a log that `normalize` has stored."""
-    log = NormalizedLog(tables.spark, options.path)
-    erase_users([log.actions, log.quarantine], deleted_users(tables.user_updates())).orderBy("date").show(1000)
+    try:
+        counts = erase_users(NormalizedLog(tables.spark, options.path).table, deleted_users(tables.user_updates()))
+    except UnfinishedErasure as unfinished:
+        unfinished.counts.orderBy("date").show(1000)
+        raise
+    counts.orderBy("date").show(1000)
 
 
 def _ingest(tables: Tables, options: argparse.Namespace) -> None:
@@ -100,6 +105,22 @@ def _upsert_users(tables: Tables, options: argparse.Namespace) -> None:
     table.apply(tables.user_updates())
 
 
+def _products(tables: Tables, options: argparse.Namespace) -> None:
+    """Store a product table derived from the log."""
+    product_table.product_table(tables.spark, options.path).replace(product_table.derive_products(tables.actions()))
+
+
+def _release(tables: Tables, options: argparse.Namespace) -> None:
+    """Store the sessions without ids and with rare user attributes hidden."""
+    release.publish(tables.actions(), tables.users(), release.release_table(tables.spark, options.path))
+
+
+def _restate(tables: Tables, options: argparse.Namespace) -> None:
+    """Record all tasks' reports in a ledger, and correct them for the feed and the profile changes."""
+    ledger = restatement.ReportLedger(tables.spark, options.path)
+    restatement.restate_with_arrivals(ledger, tables).orderBy("task_id").show(1000)
+
+
 def _stream(tables: Tables, options: argparse.Namespace) -> None:
     """Run or resume a streaming job: until it has caught up, or with --every for good."""
     arguments = []
@@ -108,9 +129,10 @@ def _stream(tables: Tables, options: argparse.Namespace) -> None:
     if options.job in ("report", "city-traffic"):
         arguments.append(tables.users())
     job = {**_FEED_STREAMS, **_LOG_STREAMS}[options.job](tables.spark, options.path, *arguments)
-    stream = tables.feed_stream() if options.job in _FEED_STREAMS else tables.action_stream()
+    source = tables.feed_stream if options.job in _FEED_STREAMS else tables.action_stream
+    stream = source(maxBytesPerTrigger=options.batch_bytes or batch_bytes(tables.spark))
     if options.every:
-        job.start(stream, processingTime=options.every).awaitTermination()
+        job.watch(job.start(stream, processingTime=options.every))
     else:
         job.catch_up(stream).show(truncate=40)
 
@@ -159,12 +181,16 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "path")
     command("merge-sessions", _merge_sessions, "path", "day")
     command("upsert-users", _upsert_users, "path")
+    command("products", _products, "path")
+    command("release", _release, "path")
+    command("restate", _restate, "path")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=[*_FEED_STREAMS, *_LOG_STREAMS])
     stream.add_argument("path")
     stream.add_argument("--task-id", type=int, default=1, help="the task of the job `report`")
     stream.add_argument("--every", metavar="INTERVAL", help='the time between micro-batches, such as "1 minute"')
+    stream.add_argument("--batch-bytes", type=int, help="the most input in a micro-batch; 256 MB a core by default")
     return parser
 
 
@@ -181,10 +207,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf), hive=options.hive)
-    log = NormalizedLog(spark, options.log).actions.read() if options.log else None
+    log = NormalizedLog(spark, options.log).actions() if options.log else None
     try:
         options.run(Tables(spark, options.data, log), options)
-    except (AnalysisException, SchemaError, SettingError, TaskError) as error:
+    except (AnalysisException, LateInputError, SchemaError, SettingError, TaskError, UnfinishedErasure) as error:
         print(f"footfall: {error}", file=sys.stderr)
         return 1
     return 0

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.jobs import reports
+from footfall.jobs import product_table, release, reports, restatement
 from footfall.jobs.action_table import FeedArchive, NormalizedLog, erase_users
 from footfall.jobs.session_table import SessionTable
 from footfall.jobs.user_table import UserTable, deleted_users
@@ -61,7 +61,7 @@ def export_filtered_sessions(spark: SparkSession, data_dir: str, task_id: int =
         reports.export_sessions(tables, database, task_id, "filtered_sessions")
     except TaskError:
         return for_stored_task(tables, task_id, drilldown.matching_session_details)
-    return database.read("filtered_sessions")
+    return reports.exported_sessions(database, "filtered_sessions")
 
 
 def jdbc_task_lookup(spark: SparkSession, data_dir: str, task_id: int = 1) -> DataFrame:
@@ -72,7 +72,7 @@ def jdbc_task_lookup(spark: SparkSession, data_dir: str, task_id: int = 1) -> Da
 def jdbc_stat_sink(spark: SparkSession, data_dir: str, task_id: int = 2) -> DataFrame:
     """Append a task's report row to the relational result table and return that table."""
     database = Database.for_trial(spark)
-    database.append(for_stored_task(Tables(spark, data_dir), task_id, report.for_task), reports.RESULT_TABLE)
+    database.insert(for_stored_task(Tables(spark, data_dir), task_id, report.for_task), reports.RESULT_TABLE)
     return reports.stored_results(database)
 
 
@@ -81,7 +81,7 @@ def jdbc_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, database = Tables(spark, data_dir), Database.for_trial(spark)
     pairs = sessions.with_profiles(sessions.from_log(tables.actions()), tables.users())
     database.append(pairs.select(sessions.profile_columns()), "sessions")
-    return database.read("sessions")
+    return reports.exported_sessions(database, "sessions")
 
 
 def daily_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw log as a typed table by date, setting unreadable rows aside, and return that table."""
     log = NormalizedLog(spark, scratch_path(spark, "normalized-log"))
     log.load(Tables(spark, data_dir).actions())
-    return _with_time_as_text(log.actions.read())
+    return _with_time_as_text(log.actions())
 
 
 def ingest_action_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,4 +135,24 @@ def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     log = DatedTable(spark, scratch_path(spark, "log-copy"), schemas.ACTIONS)
     log.append(tables.actions(), label="copy")
-    return erase_users([log], deleted_users(tables.user_updates()))
+    return erase_users(log, deleted_users(tables.user_updates()))
+
+
+def derive_product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each product's category and how often it is clicked, ordered and paid for, and return that table."""
+    target = product_table.product_table(spark, scratch_path(spark, "products"))
+    target.replace(product_table.derive_products(Tables(spark, data_dir).actions()))
+    return target.read()
+
+
+def release_deidentified_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish sessions without ids, hiding user attributes until ten users share what is shown, and return them."""
+    tables, target = Tables(spark, data_dir), release.release_table(spark, scratch_path(spark, "release"))
+    release.publish(tables.actions(), tables.users(), target)
+    return target.read()
+
+
+def restate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record every task's report, correct those that the feed and the profile changes alter, and say what moved."""
+    ledger = restatement.ReportLedger(spark, scratch_path(spark, "report-ledger"))
+    return restatement.restate_with_arrivals(ledger, Tables(spark, data_dir))

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
+from footfall.analytics.profiles import first_profiles, is_delete
 from footfall.operators.ranking import top_per_group
 from footfall.schemas import PROFILE_COLUMNS
 from footfall.sources.stored import MergedTable, StoredTable
 
 
-def _is_delete() -> Column:
-    return F.col("change_type").eqNullSafe("delete")
-
-
 def latest_changes(updates: DataFrame) -> DataFrame:
     """The change that decides for each user: the last to take effect and, of those, the last to arrive."""
     return top_per_group(updates, ["user_id"], [F.desc("changed_at"), F.desc("update_id")], 1).drop("rank")
@@ -22,7 +19,13 @@ def latest_changes(updates: DataFrame) -> DataFrame:
 
 def deleted_users(updates: DataFrame) -> DataFrame:
     """The users whose latest change is a delete."""
-    return latest_changes(updates).where(_is_delete()).select("user_id")
+    return latest_changes(updates).where(is_delete()).select("user_id")
+
+
+def current_profiles(users: DataFrame, updates: DataFrame) -> DataFrame:
+    """What a `UserTable` holds after all `updates`, without storing one."""
+    changes = updates.unionByName(first_profiles(users), allowMissingColumns=True)
+    return latest_changes(changes).where(~is_delete()).select(*schemas.USERS.names)
 
 
 class UserTable:
@@ -37,8 +40,7 @@ class UserTable:
 
         Their further rows, and rows with no id, go to `set_aside`.
         """
-        order = [F.asc_nulls_last(name) for name in PROFILE_COLUMNS]
-        chosen = top_per_group(users.where(F.col("user_id").isNotNull()), ["user_id"], order, 1).drop("rank")
+        chosen = first_profiles(users)
         self.set_aside.append(users.exceptAll(chosen), label="initial")
         self._table.merge(chosen, label="initial")
 
@@ -48,4 +50,4 @@ class UserTable:
 
     def read(self) -> DataFrame:
         """The current profiles, each with the id of the update that it comes from, if any."""
-        return self._table.read().where(~_is_delete()).select("user_id", *PROFILE_COLUMNS, "update_id")
+        return self._table.read().where(~is_delete()).select("user_id", *PROFILE_COLUMNS, "update_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import uuid
 
 import pytest
@@ -60,13 +61,22 @@ def test_tasks_run_against_the_configured_database(footfall, database, capsys):
     "commands",
     [
         ["daily-report {} 2024-01-18"],
-        ["normalize {}", "erase {}", "daily-report {0}/daily 2024-01-18 --log {0}"],
+        ["normalize {}", "daily-report {0}/daily 2024-01-18 --log {0}"],
         ["ingest {}"],
         ["merge-sessions {} 2024-02-26"],
         ["upsert-users {}"],
+        ["products {}"],
         ["stream report {} --task-id 2"],
     ],
 )
 def test_jobs_write_under_the_given_path(footfall, tmp_path, commands):
     assert all(footfall(*command.format(tmp_path).split()) == 0 for command in commands)
     assert list(tmp_path.rglob("*.parquet"))
+
+
+def test_an_erasure_fails_until_the_folders_that_it_names_are_deleted(footfall, tmp_path, capsys):
+    assert (footfall("normalize", tmp_path), footfall("erase", tmp_path)) == (0, 1)
+    for folder in capsys.readouterr().err.splitlines():
+        if folder.startswith(str(tmp_path)):
+            shutil.rmtree(folder)
+    assert footfall("erase", tmp_path) == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, timedelta
 from unittest import mock
 
@@ -9,17 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.jobs import queries, reports
-from footfall.jobs.action_table import FeedArchive, NormalizedLog, erase_users
+from footfall.jobs import queries, release, reports, restatement
+from footfall.jobs.action_table import FeedArchive, NormalizedLog, UnfinishedErasure, erase_users
 from footfall.jobs.session_table import SessionTable
 from footfall.jobs.user_table import UserTable
 from footfall.plans.tasks import TaskError
 from footfall.sources.jdbc import Database
 from footfall.sources.stored import DatedTable
 from footfall.sources.tables import Tables
-from footfall.statements import statements
+from footfall.statements import statements, with_terms
 from tests import shop
-from tests.compare import assert_matches_statement, assert_same_rows
+from tests.compare import ask, assert_matches_statement, assert_same_rows, connect, stated
 from tests.crashes import Crash, run_until_crash
 from tests.shop import action
 
@@ -109,16 +110,16 @@ def test_normalising_loses_no_row_and_can_be_repeated(spark, tables, tmp_path):
     log = NormalizedLog(spark, str(tmp_path / "once"))
     assert run_until_crash(lambda: log.load(tables.actions()), commits=1)
     log.load(tables.actions())
-    assert_matches_statement(as_text(log.actions.read()), STATEMENTS["normalize_actions"], tables.folder)
-    assert log.actions.read().count() + log.quarantine.read().count() == tables.actions().count()
-    assert log.quarantine.read().exceptAll(tables.actions()).isEmpty()
+    assert_matches_statement(as_text(log.actions()), STATEMENTS["normalize_actions"], tables.folder)
+    assert log.actions().count() + log.quarantine().count() == tables.actions().count()
+    assert log.quarantine().exceptAll(tables.actions()).isEmpty()
 
     again = NormalizedLog(spark, str(tmp_path / "twice"))
     with pytest.raises(Exception, match="unreadable action_time"):
         again.load(tables.actions(), fail_on_bad_time=True)
-    assert again.actions.read().isEmpty()
-    again.load(log.actions.read(), fail_on_bad_time=True)
-    assert_same_rows(again.actions.read().collect(), log.actions.read().collect())
+    assert again.actions().isEmpty()
+    again.load(log.actions(), fail_on_bad_time=True)
+    assert_same_rows(again.actions().collect(), log.actions().collect())
 
 
 def test_loading_messages_again_adds_nothing(spark, tables, tmp_path):
@@ -177,19 +178,65 @@ KEPT_ROWS = [
 @pytest.mark.parametrize("commits", [1, 2, 3])
 def test_an_erasure_that_is_stopped_ends_with_the_same_log(spark, tmp_path, commits):
     def erase():
-        log = NormalizedLog(spark, str(tmp_path))
-        erase_users([log.actions, log.quarantine], spark.range(7, 8).toDF("user_id"))
-        return as_text(log.actions.read()).union(log.quarantine.read())
+        erase_users(NormalizedLog(spark, str(tmp_path)).table, spark.range(7, 8).toDF("user_id"))
 
     NormalizedLog(spark, str(tmp_path)).load(shop.frame(spark, ERASED_ROWS + KEPT_ROWS))
     assert run_until_crash(erase, commits)
-    assert_same_rows(erase().collect(), shop.frame(spark, KEPT_ROWS).collect())
+    with pytest.raises(UnfinishedErasure) as unfinished:
+        erase()
+    for folder in unfinished.value.folders:
+        shutil.rmtree(folder)
+
+    log = NormalizedLog(spark, str(tmp_path))
+    assert_same_rows(as_text(log.actions()).union(log.quarantine()).collect(), shop.frame(spark, KEPT_ROWS).collect())
+    assert spark.read.parquet(*map(str, tmp_path.glob("version=*/**/*.parquet"))).count() == len(KEPT_ROWS)
 
 
 def test_an_erasure_leaves_no_erased_row_on_disk_and_other_dates_untouched(spark, tmp_path):
     log = DatedTable(spark, str(tmp_path), schemas.ACTIONS)
     log.append(shop.frame(spark, ERASED_ROWS + KEPT_ROWS))
     untouched = list(tmp_path.glob("*/date=2024-01-04/*.parquet"))
-    erase_users([log], spark.range(7, 8).toDF("user_id"))
+    erase_users(log, spark.range(7, 8).toDF("user_id"))
     assert list(tmp_path.glob("*/date=2024-01-04/*.parquet")) == untouched
     assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count() == len(KEPT_ROWS)
+
+
+def test_a_release_with_too_small_a_group_is_not_published(spark, tables, tmp_path):
+    target = release.release_table(spark, str(tmp_path))
+
+    def hide_nothing(crowds, *_):
+        return crowds.select("profile", release._shown(0).alias("shown"))
+
+    with mock.patch.object(release, "_generalize", hide_nothing), pytest.raises(release.DisclosureError):
+        release.publish(tables.actions(), tables.users(), target)
+    assert not list(tmp_path.iterdir())
+
+
+def test_reports_are_corrected_once_and_the_difference_is_accounted_for(spark, tables, tmp_path):
+    later_dir = shop.write_tables(tmp_path)
+    arrived = ", ".join("t::VARCHAR" if name == "action_time" else name for name in schemas.ACTIONS.names)
+    later = {
+        "user_visit_action": with_terms(f"FROM user_visit_action UNION ALL SELECT {arrived} FROM feed_actions"),
+        "user_info": STATEMENTS["upsert_user_info"],
+        "task": "FROM task",
+    }
+    with connect(tables.folder) as connection:
+        for name, sql in later.items():
+            connection.sql(sql).write_parquet(f"{later_dir}/{name}.parquet")
+    placed = """SELECT task_id, session_id, list_sort(list(DISTINCT bucket)) FROM task_matches JOIN buckets
+                ON if(measure = 'visit_length', visit_length, step_length) BETWEEN low AND high GROUP BY ALL"""
+    selections = [ask(folder, placed) for folder in (tables.folder, later_dir)]
+    old, new = (set(stated(folder, "session_report_all_tasks")) for folder in (tables.folder, later_dir))
+    expected = []
+    for row in old:
+        before, after = ({session: place for task, session, place in each if task == row[0]} for each in selections)
+        both = before.keys() & after.keys()
+        moves = len(after) - len(both), len(before) - len(both), sum(before[key] != after[key] for key in both)
+        expected.append((row[0], len(before), len(after), *moves, row not in new))
+
+    ledger = restatement.ReportLedger(spark, str(tmp_path / "ledger"))
+    assert run_until_crash(lambda: restatement.restate_with_arrivals(ledger, tables), commits=2)
+    ledger = restatement.ReportLedger(spark, str(tmp_path / "ledger"))
+    assert_same_rows(restatement.restate_with_arrivals(ledger, tables).collect(), expected)
+    assert_same_rows(ledger.history().collect(), [*((*row, 0) for row in old), *((*row, 1) for row in new - old)])
+    assert new - old and new & old

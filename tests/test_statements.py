@@ -19,7 +19,7 @@ CASES = [
     for name in QUERIES
     if name in STATEMENTS or tables == "empty_dir"
 ]
-ROWS_WITHOUT_DATA = {"approx_session_report": 16, "approx_task_reach": 15}
+ROWS_WITHOUT_DATA = {"approx_session_report": 16, "approx_task_reach": 15, "restate_reports": 15}
 
 
 def check(spark, name: str, data_dir: str) -> None:
