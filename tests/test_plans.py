@@ -6,14 +6,19 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from footfall import schemas
 from footfall.analytics import audience, catalogue, pages, purchases, quality, search, traffic
 from footfall.catalog import queries
-from footfall.plans import report, sessions
+from footfall.jobs.action_table import NormalizedLog, erase_users
+from footfall.plans import drilldown, report, sessions
 from footfall.plans.tasks import Task, load_tasks
-from footfall.sources import synthetic
+from footfall.sources.scratch import materialize, scratch_path
 from footfall.sources.tables import Tables
 from footfall.spark import settings_for_now
+from tests import shop
+from tests.work import recorded
 
 DECLARED_PLANS = {name: query for name, query in queries().items() if re.search("plans|analytics", query.__module__)}
 
@@ -49,14 +54,53 @@ def test_a_task_is_looked_up_by_the_database(spark, small_dir):
 
 @pytest.mark.parametrize("name", DECLARED_PLANS)
 def test_no_plan_pairs_all_rows_or_runs_python_per_row(spark, small_dir, name):
-    plan = plan_of(DECLARED_PLANS[name](spark, small_dir))
+    with recorded(spark) as work:
+        result = DECLARED_PLANS[name](spark, small_dir)
+    plan = "".join([plan_of(result), *work.plans])
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("page_transitions", 1),
+        ("page_engagement", 1),
+        ("keyword_refinements", 1),
+        ("sample_sessions_by_hour", 1),
+        ("normalize_actions", 1),
+        ("derive_product_catalogue", 1),
+        ("top_paths_to_order", 2),
+        ("category_order_attribution", 2),
+        ("session_anomaly_scores", 2),
+    ],
+)
+def test_the_log_is_scanned_no_more_than_needed_over_all_of_a_querys_jobs(spark, small_dir, name, scans):
+    with recorded(spark) as work:
+        result = queries()[name](spark, small_dir)
+    plan = "".join([plan_of(result), *work.plans])
+    assert len(re.findall(r"Location: .*user_visit_action", plan)) == scans
+
+
+def test_more_tasks_over_the_same_dates_do_not_multiply_the_stops_to_be_numbered(spark, small_dir):
+    tables, tasks = Tables(spark, small_dir), [Task(number, "2024-01-02", "2024-01-25") for number in range(5)]
+    one, five = (pages.selected_stops(tables.actions(), tables.users(), some).count() for some in (tasks[:1], tasks))
+    assert one == five > 0
+
+
 @pytest.fixture(scope="module")
 def hot_log(spark, tmp_path_factory):
     """A made-up log in which one session holds a third of the rows, and copies of a single row another third."""
-    ordinary = synthetic.actions(spark.range(300).toDF("user_id"), "2024-01-01")
+    ordinary = spark.range(33_000).selectExpr(
+        "'2024-01-01'",
+        "id DIV 110",
+        "md5(string(id DIV 11))",
+        "pmod(xxhash64(id), 10)",
+        "string(TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, int(id DIV 11 % 24), 0, pmod(hash(id), 3600)))",
+        "if(id % 4 = 0, concat('word ', id % 11), NULL)",
+        *(f"if(id % 4 = 1, pmod(xxhash64(id, {salt}), 100), NULL)" for salt in (1, 2)),
+        *(f"if(id % 4 = {kind}, string(pmod(xxhash64(id, 3), 100)), NULL)" for kind in (2, 2, 3, 3)),
+    )
+    ordinary = ordinary.toDF(*schemas.ACTIONS.names)
     moment = "string(TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, pmod(hash(*), 365 * 86400)))"
     others = "* EXCEPT (user_id, session_id, action_time)"
     endless = ordinary.selectExpr(others, "0L AS user_id", "'endless' AS session_id", f"{moment} AS action_time")
@@ -68,16 +112,15 @@ def hot_log(spark, tmp_path_factory):
     return spark.read.parquet(path)
 
 
-def shuffles(node):
-    """The bytes per reducer of every shuffle in an executed plan."""
-    if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
-        yield list(node.mapStats().get().bytesByPartitionId())
-    if node.nodeName() == "AdaptiveSparkPlan":
-        yield from shuffles(node.executedPlan())
-    elif node.nodeName().endswith("QueryStage"):
-        yield from shuffles(node.plan())
-    for index in range(node.children().size()):
-        yield from shuffles(node.children().apply(index))
+def selected_actions(log: DataFrame) -> DataFrame:
+    users = shop.frame(log.sparkSession, [{"user_id": user} for user in range(300)], schemas.USERS)
+    return drilldown.action_details(log, users, Task(1, "2024-01-01"))
+
+
+def normalized_and_erased(log: DataFrame) -> DataFrame:
+    stored = NormalizedLog(log.sparkSession, scratch_path(log.sparkSession, "test"))
+    stored.load(log.withColumn("date", F.expr("string(DATE '2024-01-01' + pmod(hash(action_time), 30))")))
+    return erase_users(stored.table, log.sparkSession.range(2, 50).toDF("user_id"))
 
 
 @pytest.mark.parametrize(
@@ -93,11 +136,12 @@ def shuffles(node):
         purchases.credit_searches,
         pages.engagement,
         search.performance,
+        selected_actions,
+        normalized_and_erased,
     ],
 )
 def test_no_reducer_gets_a_hot_keys_rows(spark, hot_log, analysis):
-    with settings_for_now(spark, {"spark.sql.shuffle.partitions": "40"}):
-        result = analysis(hot_log)
-        result.collect()
-    sizes = list(shuffles(result._jdf.queryExecution().executedPlan()))
-    assert max(map(max, sizes)) < 0.15 * max(map(sum, sizes))
+    many_tasks = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings_for_now(spark, many_tasks), recorded(spark) as work:
+        materialize(analysis(hot_log), "test")
+    assert 0 < work.most_rows_in_a_reducer() < 0.15 * hot_log.count()
