@@ -9,6 +9,7 @@ while the others move in groups that share an ending. So every word has a class,
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
 from collections.abc import Iterator
@@ -164,9 +165,14 @@ def _ending_groups(words: pa.Array) -> np.ndarray:
 
 
 def _lexicon(vocabulary: DataFrame, single_words: int) -> Lexicon:
-    is_end = F.col("word") == _END_TOKEN
-    fit = is_end | ((F.col("count") >= MIN_COMMON_COUNT) & (F.octet_length("word") <= MAX_COMMON_BYTES))
-    top = vocabulary.where(fit).orderBy(is_end.desc(), F.desc("count"), "word").limit(MAX_COMMON_WORDS).toArrow()
+    """A histogram of the counts, on a logarithmic scale, tells how common a word must be for few enough to pass."""
+    is_end, step = F.col("word") == _END_TOKEN, F.floor(16 * F.log2("count"))
+    fit = (F.col("count") >= MIN_COMMON_COUNT) & (F.octet_length("word") <= MAX_COMMON_BYTES)
+    histogram = sorted(vocabulary.where(fit).groupBy(step).count().collect(), reverse=True)
+    passing = itertools.accumulate(words for _, words in histogram)
+    too_low = next((low for (low, _), words in zip(histogram, passing) if words > MAX_COMMON_WORDS), -1)
+    top = vocabulary.where(is_end | (fit & (step > too_low))).withColumn("is_end", is_end).toArrow()
+    top = top.sort_by([("is_end", "descending"), ("count", "descending"), ("word", "ascending")])
     if not len(top):
         return Lexicon(pa.array([_END_TOKEN]), np.zeros(1, np.int64), 1)
     words = top["word"].combine_chunks().cast(pa.string())

@@ -53,11 +53,11 @@ def test_scores_of_odd_rows_follow_from_the_classes_by_plain_counting(spark):
     moves = Counter(step[:2] for text in texts for step in steps(text))
     sizes, kinds = Counter(map(class_of.get, counts.elements())), Counter(map(class_of.get, counts))
 
+    def chance(a, b, word):
+        return (moves[a, b] + 0.1) / (sizes[a] + 0.5) * (counts[word] + 0.1) / (sizes[b] + 0.1 * (kinds[b] + 1))
+
     def score(text):
-        return sum(
-            math.log10((moves[a, b] + 0.1) / (sizes[a] + 0.5) * (counts[word] + 0.1) / (sizes[b] + 0.1 * kinds[b] + 0.1))
-            for a, b, word in steps(text)
-        )
+        return sum(math.log10(chance(*step)) for step in steps(text))
 
     found = model.score(with_clashing_columns(frame(spark, rows))).drop("perplexity").collect()
     assert_same_rows(found, [(doc_id, *base_figures(text, counts), score(text)) for doc_id, text in rows])
