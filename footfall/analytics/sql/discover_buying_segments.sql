@@ -1,5 +1,6 @@
 WITH site AS (
-    SELECT count(*) AS everyone, count(*) FILTER (has_order) AS ordering FROM sessions SEMI JOIN user_info USING (user_id)
+    SELECT count(*) AS everyone, count(*) FILTER (has_order) AS ordering
+    FROM sessions SEMI JOIN user_info USING (user_id)
 ),
 matches AS (
     SELECT DISTINCT session_id, has_order, a.age_band, p.professional, c.city, x.sex, k.keyword,

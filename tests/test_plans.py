@@ -56,7 +56,7 @@ def test_a_task_is_looked_up_by_the_database(spark, small_dir):
 def test_no_plan_pairs_all_rows_or_runs_python_per_row(spark, small_dir, name):
     with recorded(spark) as work:
         result = DECLARED_PLANS[name](spark, small_dir)
-    plan = "".join([plan_of(result), *work.plans])
+    plan = "".join([plan_of(result), *work.operators()])
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
 
 
@@ -76,9 +76,8 @@ def test_no_plan_pairs_all_rows_or_runs_python_per_row(spark, small_dir, name):
 )
 def test_the_log_is_scanned_no_more_than_needed_over_all_of_a_querys_jobs(spark, small_dir, name, scans):
     with recorded(spark) as work:
-        result = queries()[name](spark, small_dir)
-    plan = "".join([plan_of(result), *work.plans])
-    assert len(re.findall(r"Location: .*user_visit_action", plan)) == scans
+        queries()[name](spark, small_dir).collect()
+    assert sum("user_visit_action" in operator for operator in work.operators()) == scans
 
 
 def test_more_tasks_over_the_same_dates_do_not_multiply_the_stops_to_be_numbered(spark, small_dir):

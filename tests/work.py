@@ -5,17 +5,25 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from unittest import mock
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
+
+from footfall.spark import settings_for_now
 
 
 @dataclass
 class Work:
     spark: SparkSession
     group: str
-    plans: list[str] = field(default_factory=list)
+    first_execution: int
+
+    def operators(self) -> list[str]:
+        """The operators of the plans as they ran, one line each. What a reused shuffle spared is not among them."""
+        store, nothing = _executions(self.spark), self.spark._jvm.PythonUtils.toScalaMap({})
+        numbers = range(self.first_execution, _next_execution(self.spark))
+        drawings = (store.planGraph(number).makeDotFile(nothing) for number in numbers)
+        return [line for drawing in drawings for line in drawing.splitlines()]
 
     def most_rows_in_a_reducer(self) -> int:
         """The most rows that any task after a shuffle has read or written."""
@@ -35,15 +43,20 @@ class Work:
 
 @contextmanager
 def recorded(spark: SparkSession) -> Iterator[Work]:
-    work, write = Work(spark, uuid.uuid4().hex), DataFrameWriter.parquet
-
-    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
-        work.plans.append(spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
-        write(writer, *arguments, **options)
-
+    work = Work(spark, uuid.uuid4().hex, _next_execution(spark))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", work.group)
     try:
-        with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        with settings_for_now(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             yield work
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def _executions(spark: SparkSession):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore()
+
+
+def _next_execution(spark: SparkSession) -> int:
+    latest = _executions(spark).executionsList().lastOption()
+    return latest.get().executionId() + 1 if latest.isDefined() else 0
