@@ -67,13 +67,13 @@ def test_a_query_for_an_unknown_task_has_its_columns_and_no_rows(spark, awkward_
 
 
 def test_a_restart_finishes_the_remaining_tasks(tables, database):
-    append = Database.append
+    insert = Database.insert
 
-    def append_and_crash(*arguments):
-        append(*arguments)
+    def insert_and_crash(*arguments):
+        insert(*arguments)
         raise Crash
 
-    with mock.patch.object(Database, "append", append_and_crash), pytest.raises(Crash):
+    with mock.patch.object(Database, "insert", insert_and_crash), pytest.raises(Crash):
         reports.run_all_tasks(tables, database, tasks_per_pass=4)
     assert reports.stored_results(database).count() == 4
     faults = reports.run_all_tasks(tables, database)
