@@ -13,11 +13,12 @@ from footfall.operators.joins import join_skewed
 from footfall.sources.scratch import Scratch, materialize
 from footfall.spark import SHARED_CODE, settings_for_now
 
-# Were all nodes to move at once, neighbours would swap places for ever.
-_SHARE_THAT_MOVES = 0.75
+# Were all nodes to move at once, neighbours would swap places for ever. So only some may, and few against the drift
+# towards larger communities.
+_SHARE_MOVING_UP, _SHARE_MOVING_DOWN = 0.85, 0.25
 
 
-def communities(links: DataFrame, tolerance: float = 0.002, seed: int = 0) -> DataFrame:
+def communities(links: DataFrame, tolerance: float = 0.005, seed: int = 0) -> DataFrame:
     """Give each `node` a `community`, so as to maximise modularity. The same graph and seed give the same result.
 
     `links` holds `source`, `target` and a whole-numbered `weight`, every link in both directions. Nodes move to the
@@ -53,23 +54,26 @@ def _settle(
 
 def _sweep(links: DataFrame, nodes: DataFrame, total: float, seed: int) -> DataFrame:
     """Move the nodes once. `standing` is a node's part in the modularity before the move, times the `total` weight."""
-    neighbours = join_skewed(links, nodes.selectExpr("node AS target", "community"), "target")
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    placed = join_skewed(nodes, volumes, "community").selectExpr("node", "degree", "struct(volume, community) AS home")
     pulls = (
-        neighbours.selectExpr("source AS node", "community AS option", "weight", "source = target AS is_loop")
-        .unionByName(nodes.selectExpr("node", "community AS option", "0L AS weight", "true AS is_loop"))
+        join_skewed(links, placed.selectExpr("node AS target", "home"), "target")
+        .selectExpr("source AS node", "home AS option", "weight", "source = target AS is_loop")
+        .unionByName(placed.selectExpr("node", "home AS option", "0L AS weight", "true AS is_loop"))
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"), F.expr("sum(if(is_loop, 0, weight)) AS pull"))
     )
-    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-    stays = F.col("option") == F.col("community")
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") * (others / total)
-    standing = F.when(stays, F.col("weight") - F.col("degree") * (F.col("volume") / total))
+    stays, volume, degree = F.col("option") == F.col("home"), F.col("option.volume"), F.col("degree")
+    gain = F.col("pull") - degree * ((volume - F.when(stays, degree).otherwise(0)) / total)
+    moving = F.when(F.col("option") > F.col("home"), _SHARE_MOVING_UP).otherwise(_SHARE_MOVING_DOWN)
     return (
-        join_skewed(join_skewed(pulls, volumes, "option"), nodes, "node")
-        .where(stays | (unit_hash(seed, "node") < _SHARE_THAT_MOVES))
+        join_skewed(pulls, placed, "node")
+        .where(stays | (unit_hash(seed, "node") < moving))
         .groupBy("node", "degree")
-        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"), F.max(standing).alias("standing"))
+        .agg(
+            F.max_by("option.community", F.struct(gain, stays, "option")).alias("community"),
+            F.max(F.when(stays, F.col("weight") - degree * (volume / total))).alias("standing"),
+        )
     )
 
 
