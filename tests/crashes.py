@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest import mock
@@ -41,3 +42,26 @@ def run_until_crash(job: Callable[[], object], commits: int) -> bool:
                 raise
             return True
     return False
+
+
+@contextmanager
+def losing_work(spark, seconds_between: float = 0.7, losses: int = 3) -> Iterator[None]:
+    """Drop all shuffle output and cached data now and then, as the loss of an executor would."""
+    done, context = threading.Event(), spark.sparkContext._jsc.sc()
+
+    def lose() -> None:
+        for _ in range(losses):
+            if done.wait(seconds_between):
+                return
+            environment = context.env()
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in spark.sparkContext._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, True)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()

@@ -2,36 +2,11 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import pytest
 
 from footfall.catalog import queries
 from tests.compare import assert_same_rows
-
-
-@contextmanager
-def losing_work(spark, seconds_between: float = 0.7, losses: int = 3) -> Iterator[None]:
-    done, context = threading.Event(), spark.sparkContext._jsc.sc()
-
-    def lose() -> None:
-        for _ in range(losses):
-            if done.wait(seconds_between):
-                return
-            environment = context.env()
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in spark.sparkContext._jsc.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(cached, True)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
+from tests.crashes import losing_work
 
 
 @pytest.mark.parametrize(
