@@ -1,10 +1,15 @@
 """From raw documents to a shuffled, tokenised training mix.
 
-Each stage takes all that the one before it kept. All but the last return the columns of the documents.
+Each stage takes all that the one before it kept. All but the last return exactly the columns that they are given,
+further ones included, and each turns no rows into no rows.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import language, line_dedup, mixing, pieces
@@ -12,15 +17,23 @@ from footfall.llm.near_dedup import NearDuplicates
 from footfall.llm.queries import PIECE_MODEL
 from footfall.llm.rows import keeping_columns
 from footfall.sources.scratch import Scratch, materialize
+from footfall.spark import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which one language is likelier than all others together. Their own labels teach it."""
+    """Keep the documents in which one language is likelier than all others together. Their own labels teach it.
+
+    Texts that are null or have no letter go, and so does everything if no row has a `lang`. Other nulls do not matter,
+    and repeated rows are judged alike.
+    """
     return language.keep_identified(docs, language.LanguageModel.fit(docs))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten or more documents share, and drop the documents that had no others."""
+    """Cut the lines that ten or more documents share, and drop the documents that had no others.
+
+    `n_chars` is brought up to date. Null and empty texts stay as they are. Repeated rows stay too, but count once.
+    """
 
     def clean(texts: DataFrame) -> DataFrame:
         cleaned = line_dedup.drop_common_lines(texts).where("n_dropped < n_lines")
@@ -30,17 +43,27 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
+    """Keep the first document of each class of exact and near copies.
+
+    That is the one with the smallest `doc_id`, nulls last, and one row of it if it is repeated. Null, empty and blank
+    texts are one class.
+    """
     return NearDuplicates().drop(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out documents until each source's share follows the square root of its size, and shuffle."""
+    """Repeat or thin out documents until each source's share follows the square root of its size, and shuffle.
+
+    A null source is a source, and a null or empty text a document, like any other. Repeated rows are treated alike.
+    """
     return keeping_columns(docs, mixing.mix_sources, reads=["doc_id", "text", "source"])
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids."""
+    """Replace each text by its SentencePiece `ids`, with `n_tokens` and whether they make the `round_trip`.
+
+    Every row is encoded, and a null or empty text has no ids. Other columns stay unless they have one of these names.
+    """
     return pieces.encode(docs, PIECE_MODEL).drop("text")
 
 
@@ -54,15 +77,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table `documents` in `sf_dir` through all stages, each written as Parquet and read again.
-
-    Texts that are null or have no letter go in the first stage, and so does everything if no document has a `lang`.
-    Repeated rows go in the third. Nulls in other columns pass through, as do further columns unless they are named
-    like the last stage's results. No documents give no rows.
-    """
+    """Take the table `documents` in `sf_dir` through all stages, each written as Parquet and read again."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *earlier, (_, last) = STAGES
     with Scratch(spark, "corpus") as scratch:
         for _, stage in earlier:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), "corpus")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a shuffled, tokenised training mix.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
