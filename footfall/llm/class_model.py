@@ -82,7 +82,7 @@ class ClassModel:
     def fit(cls, docs: DataFrame, classes: int = 32, single_words: int = 16_000, tolerance: float = 5e-3) -> ClassModel:
         """Learn from every `text` of `docs`, repeats included. A null text is empty, which is one end token.
 
-        At most `single_words` words are units by themselves. Clustering ends when a round changes the perplexity by
+        At most `single_words` words are units by themselves. Clustering ends when a sweep changes the perplexity by
         about `tolerance` of itself or less.
         """
         if not (2 <= classes <= 1024 and 0 <= single_words < np.iinfo(UNIT).max - ENDING_GROUPS):

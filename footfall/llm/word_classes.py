@@ -1,6 +1,6 @@
 """Exchange clustering for a class bigram model (Martin, Liermann and Ney, 1998), with all moves weighed at once.
 
-A round is one pass over the corpus. Each task counts which classes come before and after each unit, the counts are
+A sweep is one pass over the corpus. Each task counts which classes come before and after each unit, the counts are
 summed by blocks of units, and each block's task finds the class in which each of its units would make the corpus most
 likely. What is collected is one class per unit and the counts between classes.
 """
@@ -47,7 +47,7 @@ def cluster(corpus: DataFrame, units: int, classes: int, tolerance: float) -> Cl
     """Cluster the units 1 to `units` - 1, numbered by falling frequency, of the texts in the binary column `units`.
 
     The commonest start in classes of their own, and the rest together. Moves made at once can spoil each other, so
-    when they lower the likelihood they are taken back and half as many are tried. The rounds end when one changes the
+    when they lower the likelihood they are taken back and half as many are tried. The sweeps end when one changes the
     log likelihood per token by no more than `tolerance`.
     """
     best, wishes = _weigh_moves(corpus, np.minimum(np.arange(units), classes - 1).astype(UNIT), classes)

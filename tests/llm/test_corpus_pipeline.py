@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from footfall.llm import queries, workers
 from footfall.sources.scratch import materialize
-from tests.llm.corpus import assert_clashing_columns_survive, frame, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, frame, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -42,6 +45,28 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert {(row.rate, row.n_lines) for row in encoded} == {(7, 7)}
 
 
+@pytest.mark.parametrize(
+    ("stage", "expected_ids"),
+    [
+        ("identify_language", [4, 5, 6, 8, 9, None, None]),
+        ("drop_common_lines", [*range(10), None, None]),
+        ("drop_near_duplicates", [0, *range(4, 10), None]),
+        ("mix_sources", None),
+        ("encode_pieces", [*range(10), None, None]),
+    ],
+)
+def test_each_stage_copes_with_odd_rows_by_itself(spark, stage, expected_ids):
+    rows = [(number, text, "odd", None, None) for number, text in enumerate(ODD_TEXTS)]
+    rows += [(None, "one line", None, None, None)] * 2
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
+    found = dict(corpus_pipeline.STAGES)[stage](spark, docs, "").collect()
+    assert_clashing_columns_survive(found)
+    if expected_ids is None:
+        assert {row[:5] for row in found} <= set(rows)
+    else:
+        assert Counter(row.doc_id for row in found) == Counter(expected_ids)
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
