@@ -36,7 +36,7 @@ def solve_chain(moves: DataFrame, states_per_block: int = STATES_PER_BLOCK) -> D
     the effect is null.
 
     All follow from the expected arrivals at each state from each other, however long journeys loop. Those are found by
-    block Gauss-Jordan elimination: each round lets the walker pass through one more block of states, with a task for
+    block Gauss-Jordan elimination: each step lets the walker pass through one more block of states, with a task for
     each tile of the matrix. Tiles that hold no route are never made.
     """
     with Scratch(moves.sparkSession, "chain") as scratch:
