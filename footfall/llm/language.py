@@ -30,6 +30,8 @@ ABSENT = np.log(1e-8)
 
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _WHOLE_WORD = 0
+# Words take many times their size as Python strings and n-grams.
+_NEW_BYTES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -187,7 +189,7 @@ class _Scorer:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         best, score = np.full(len(texts), len(self._names) - 1), np.zeros(len(texts))
         if self._model.languages:
-            parts = workers.slices(texts, 8 * workers.SLICE_BYTES // self._width)
+            parts = workers.slices(texts, 3 * workers.SLICE_BYTES // self._width)
             tallies = np.concatenate([self._tally_texts(texts[part]) for part in parts])
             worded = tallies[:, -1] > 0
             means = tallies[worded, :-1] / tallies[worded, -1:]
@@ -204,10 +206,11 @@ class _Scorer:
         return tallies
 
     def _tally_segments(self, segments: pa.Array) -> pa.Array:
-        sources, words = _words(segments)
         tallies = np.zeros((len(segments), self._width), np.float32)
-        if words:
-            each = np.column_stack([*self._model.score_words(words), np.ones(len(words))])
-            worded, firsts = np.unique(sources, return_index=True)
-            tallies[worded] = np.add.reduceat(each, firsts)
+        for part in workers.slices(segments, _NEW_BYTES_AT_ONCE):
+            sources, words = _words(segments[part])
+            if words:
+                each = np.column_stack([*self._model.score_words(words), np.ones(len(words))])
+                worded, firsts = np.unique(sources, return_index=True)
+                tallies[part][worded] = np.add.reduceat(each, firsts)
         return pa.FixedSizeListArray.from_arrays(tallies.ravel(), self._width)
