@@ -14,6 +14,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its file system, so that it means the same place in every process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
