@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm import workers
-from footfall.llm.storage import new_folder, open_file, published
+from footfall.llm.storage import new_folder, open_file, published, shared_path
 from footfall.operators.fanout import spread
 from footfall.operators.joins import join_skewed
 from footfall.sources.scratch import Scratch, materialize
@@ -52,7 +52,7 @@ def build_index(
     Repeated rows count once. Vectors of different lengths are indexed apart. Other columns are ignored.
     """
     spark = vectors.sparkSession
-    new_folder(spark, folder)
+    folder = new_folder(spark, folder)
     workers.ship_library(spark)
 
     def build(key: tuple, rows: pa.Table) -> pa.Table:
@@ -80,6 +80,7 @@ def search(queries: DataFrame, folder: str, neighbours: int = 20) -> DataFrame:
     id. Different vectors that ask under one id share one ranking.
     """
     spark = queries.sparkSession
+    folder = shared_path(spark, folder)
     workers.ship_library(spark)
 
     def answer(key: tuple, rows: pa.Table) -> pa.Table:

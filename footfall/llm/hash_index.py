@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm import workers
 from footfall.llm.rows import pack, unpack
-from footfall.llm.storage import new_folder, open_file, published
+from footfall.llm.storage import new_folder, open_file, published, shared_path
 from footfall.operators.fanout import spread
 from footfall.operators.joins import join_skewed
 
@@ -63,7 +63,7 @@ class HashIndex:
         Equal texts are merged before the shuffle, so an owner gets one row per batch of even the commonest text.
         """
         spark = docs.sparkSession
-        new_folder(spark, folder)
+        folder = new_folder(spark, folder)
         workers.ship_library(spark)
         owner_bits = min(key_bits, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1)
         index = cls(folder, key_bits, owner_bits, bucket_bytes)
@@ -77,8 +77,9 @@ class HashIndex:
         return index
 
     @classmethod
-    def open(cls, folder: str) -> HashIndex:
+    def open(cls, spark: SparkSession, folder: str) -> HashIndex:
         """An index that was built to its end."""
+        folder = shared_path(spark, folder)
         with open_file(f"{folder}/index.json") as file:
             return cls(**json.loads(file.read()) | {"folder": folder})
 

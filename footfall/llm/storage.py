@@ -19,12 +19,21 @@ from footfall.sources.files import Files
 PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def new_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder for an operator's output. One that already holds something is refused, never overwritten."""
+def shared_path(spark: SparkSession, path: str) -> str:
+    """The place that Spark takes `path` for, written so that a task finds it too.
+
+    Left as it is, a path that is relative or names no file system would lead each executor to its own disk.
+    """
+    return Files(spark, path).qualified(path)
+
+
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder for an operator's output and return its `shared_path`. One that holds anything is refused."""
     files = Files(spark, folder)
     if files.count(folder):
         raise FileExistsError(f"{folder} is not empty")
     files.make_folder(folder)
+    return files.qualified(folder)
 
 
 @contextmanager

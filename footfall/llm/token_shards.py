@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from footfall.llm import workers
 from footfall.llm.rows import whole_text
 from footfall.llm.segments import SegmentMemo, strings
-from footfall.llm.storage import new_folder, open_file, published
+from footfall.llm.storage import new_folder, open_file, published, shared_path
 from footfall.operators.fanout import spread
 
 SEQUENCES_PER_BATCH = 256
@@ -50,7 +50,7 @@ def write_shards(
     of their texts' hashes. Other columns are ignored. No documents give no shards.
     """
     spark = docs.sparkSession
-    new_folder(spark, folder)
+    folder = new_folder(spark, folder)
     encoder = workers.WorkerModel(spark, _Encoder, workers.tokenizer_file(tokenizer), end_id)
     write = functools.partial(
         _write_shards, encoder=encoder, folder=folder, sequence_length=sequence_length, shard_tokens=shard_tokens
@@ -69,6 +69,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     Padding is not counted. The ids are packed in a binary as little-endian unsigned 32-bit integers.
     """
+    folder = shared_path(spark, folder)
     workers.ship_library(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

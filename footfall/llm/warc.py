@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm import workers
 from footfall.llm.rows import digest
-from footfall.llm.storage import new_folder, open_file, published
+from footfall.llm.storage import new_folder, open_file, published, shared_path
 from footfall.operators.fanout import spread
 from footfall.operators.joins import join_skewed
 from footfall.sources.scratch import Scratch
@@ -79,7 +79,7 @@ def write_archives(
     Equal payloads are found from digests alone. The pages are shuffled once, by a key that is unique to each.
     """
     spark = pages.sparkSession
-    new_folder(spark, folder)
+    folder = new_folder(spark, folder)
     workers.ship_library(spark)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -102,6 +102,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     `payload_bytes` and `payload_digest` describe the full payload. A revisit has no `payload`, and `refers_to` the
     `page_id` of the response that has it.
     """
+    folder = shared_path(spark, folder)
     workers.ship_library(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 import footfall
-from footfall.llm.storage import published
+from footfall.llm.storage import published, shared_path
 from footfall.sources.scratch import scratch_path
 
 MAX_MODEL_BYTES = 256 << 20
@@ -35,7 +35,7 @@ def ship_library(spark: SparkSession) -> None:
     context, package = spark.sparkContext, Path(footfall.__file__).parent
     if context.applicationId in _shipped_to or not package.is_dir():
         return
-    path = f"{scratch_path(spark, 'library')}/footfall-library.zip"
+    path = shared_path(spark, f"{scratch_path(spark, 'library')}/footfall-library.zip")
     with published(path) as file, zipfile.ZipFile(file, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())

@@ -48,7 +48,7 @@ def test_groups_are_exact_however_many_keys_collide(spark, tmp_path, key_bits):
 
     delivery = [(number, f"text\n{number}") for number in range(1400)]
     known = [(number, firsts[f"text {number}"], len(groups[f"text {number}"])) for number in range(700)]
-    assert_same_rows(HashIndex.open(str(tmp_path)).find(frame(spark, delivery)).collect(), known)
+    assert_same_rows(HashIndex.open(spark, str(tmp_path)).find(frame(spark, delivery)).collect(), known)
 
 
 def test_overfull_buckets_are_split_and_the_directory_leads_to_every_key(spark, tmp_path):
