@@ -2,7 +2,8 @@
 
 The vectors are dealt by hash into shards of bounded size, each with a forest in a shared file. Every block of queries
 visits every shard. A query descends all trees of a forest through one priority queue, and the vectors in the leaves
-that it reaches are ranked by their exact inner product. Spark merges the shards' answers.
+that it reaches are ranked by their exact inner product. A task takes its block on a tour of many shards and keeps only
+the best so far, so queries and answers are shuffled once for each tour rather than for each shard.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from footfall.operators.joins import join_skewed
 from footfall.sources.scratch import Scratch, materialize
 
 QUERIES_PER_BLOCK = 512
+# This bounds the time of a task, and so the work that is lost with an executor.
+SHARDS_PER_TOUR = 128
 # How many of a shard's vectors stand in for queries when its recall is measured.
 TRIAL_QUERIES = 64
 
@@ -84,26 +87,44 @@ def search(queries: DataFrame, folder: str, neighbours: int = 20) -> DataFrame:
     workers.ship_library(spark)
 
     def answer(key: tuple, rows: pa.Table) -> pa.Table:
-        forest = Forest.load(_path(folder, key[0].as_py(), key[1].as_py()))
-        query_ids, vectors = _arrays(rows)
-        ids, scores = zip(*map(functools.partial(forest.nearest, neighbours), query_ids, vectors))
-        asked = np.repeat(query_ids, [len(found) for found in ids])
-        return pa.table({"query_id": asked, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
+        forests = (Forest.load(_path(folder, key[0].as_py(), shard)) for shard in rows["shards"][0].as_py())
+        return _nearest_on_tour(forests, *_arrays(rows), neighbours)
 
     rows = materialize(_usable(queries), "forest")
-    shards = spark.read.parquet(f"{folder}/shards").groupBy("length").agg(F.collect_list("shard").alias("shards"))
     blocks = rows.groupBy("length").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("parts"))
-    plan = materialize(blocks.join(shards, "length"), "forest")
-    visits = _deal(rows, plan, "block").withColumn("shard", F.explode("shards")).drop("shards")
+    blocks = materialize(blocks, "forest")
+    tours = materialize(_tours(spark.read.parquet(f"{folder}/shards"), blocks), "forest")
     found = (
-        spread(visits, "length", "shard", "block")
-        .groupBy("length", "shard", "block")
+        spread(join_skewed(_deal(rows, blocks, "block"), tours, "length"), "length", "tour", "block")
+        .groupBy("length", "tour", "block")
         .applyInArrow(answer, "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= neighbours)
 
 
+def _tours(shards: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The `shards` of each `tour`. Tours are shorter where there are too few blocks to keep the cluster busy."""
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fewest = shards.groupBy("length").agg(F.ceil((F.max("shard") + 1) / SHARDS_PER_TOUR).alias("fewest"))
+    tours = F.greatest("fewest", F.ceil(tasks / F.col("parts"))).alias("tours")
+    placed = join_skewed(shards, fewest.join(blocks, "length").select("length", tours), "length")
+    return placed.groupBy("length", F.expr("shard % tours AS tour")).agg(F.collect_list("shard").alias("shards"))
+
+
+def _nearest_on_tour(forests: Iterator[Forest], query_ids: np.ndarray, queries: np.ndarray, count: int) -> pa.Table:
+    """Each query's `count` best over all `forests`, which are loaded one after another."""
+    best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
+    for forest in forests:
+        for number, found in enumerate(map(functools.partial(forest.nearest, count), query_ids, queries)):
+            ids, scores = map(np.concatenate, zip(best[number], found))
+            order = np.lexsort((ids, -scores))[:count]
+            best[number] = ids[order], scores[order]
+    ids, scores = zip(*best)
+    asked = np.repeat(query_ids, [len(found) for found in ids])
+    return pa.table({"query_id": asked, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))

@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.llm import forest, queries
+from footfall.spark import settings_for_now
 from tests.llm.corpus import frame, with_clashing_columns
+from tests.work import recorded
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -49,6 +51,20 @@ def test_shards_of_uneven_vectors_with_a_hot_one_are_searched_in_few_leaves(spar
     assert recall_of(found, vectors, range(0, 9000, 100)) >= 0.9
 
 
+def test_what_is_shuffled_follows_the_tours_and_the_answer_does_not(spark, tmp_path, monkeypatch):
+    vectors = np.random.default_rng(1).integers(1, 4, (1200, 4)).astype(float)
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    assert forest.build_index(rows, str(tmp_path), trees=2, shard_values=120).count() == 40
+    asked = rows.where("vec_id % 20 = 0")
+    with settings_for_now(spark, {"spark.sql.shuffle.partitions": "1"}):
+        with recorded(spark) as work:
+            in_one_tour = sorted(forest.search(asked, str(tmp_path)).collect())
+        monkeypatch.setattr(forest, "SHARDS_PER_TOUR", 3)
+        assert sorted(forest.search(asked, str(tmp_path)).collect()) == in_one_tour
+    assert work.most_rows_in_a_reducer() <= len(in_one_tour)
+    assert recall_of(in_one_tour, vectors, range(0, 1200, 20)) == 1
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     unusable = enumerate([None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]], start=10)
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-1.0, 5.0]), (5, [9.0])]
