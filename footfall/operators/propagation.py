@@ -10,13 +10,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sources.scratch import Scratch, materialize, measure
 from footfall.spark import SHARED_CODE, settings_for_now
 
 _STEPS_PER_PLAN = 10
+# The pinned links fix every join and partitioning, so planning again after each step would only cost time.
+_PLANNED_ONCE = {"spark.sql.adaptive.enabled": "false"}
 
 
 @contextmanager
@@ -30,10 +32,13 @@ def _pinned(links: DataFrame) -> Iterator[DataFrame]:
         pinned.unpersist()
 
 
-def _along(links: DataFrame, values: DataFrame) -> DataFrame:
-    """Carry each node's row along its links; `node` is then where it arrives."""
-    leaving = values.withColumnRenamed("node", "source").hint("shuffle_hash")
-    return links.join(leaving, "source").withColumnRenamed("target", "node")
+def _advance(scratch: Scratch, links: DataFrame, values: DataFrame, *aggregates: Column) -> DataFrame:
+    """Run one plan of steps. In each, every `node`'s row is carried along its links and aggregated where it arrives."""
+    values, arrival = values.withColumnRenamed("node", "source"), F.expr("target AS source")
+    for _ in range(_STEPS_PER_PLAN):
+        values = links.join(values.hint("shuffle_hash"), "source").groupBy(arrival).agg(*aggregates)
+    with settings_for_now(links.sparkSession, _PLANNED_ONCE):
+        return scratch.keep(values.withColumnRenamed("source", "node"))
 
 
 def fixed_point(links: DataFrame, base: DataFrame, tolerance: float = 1e-6) -> DataFrame:
@@ -53,9 +58,7 @@ def fixed_point(links: DataFrame, base: DataFrame, tolerance: float = 1e-6) -> D
         values = base.withColumn("base", F.col("value"))
         while True:
             before = values.select("node", F.col("value").alias("before"))
-            for _ in range(_STEPS_PER_PLAN):
-                values = _along(pinned, values).groupBy("node").agg(*step)
-            values = scratch.keep(values)
+            values = _advance(scratch, pinned, values, *step)
             compared = values.join(before, "node", "left").join(passed_on, "node", "left")
             change, shortfall = _progress(compared.fillna(0.0))
             if change <= tolerance:
@@ -84,8 +87,6 @@ def distances(links: DataFrame, roots: DataFrame) -> DataFrame:
     with Scratch(links.sparkSession, "distances") as scratch, _pinned(hops) as pinned:
         depths, steps, deepest = roots.withColumn("depth", F.lit(0)), 0, 0
         while deepest == steps:
-            for _ in range(_STEPS_PER_PLAN):
-                depths = _along(pinned, depths).groupBy("node").agg(F.expr("min(depth + length) AS depth"))
-            depths, figures = scratch.keep_measured(depths, deepest=F.max("depth"))
-            steps, deepest = steps + _STEPS_PER_PLAN, figures["deepest"]
+            depths = _advance(scratch, pinned, depths, F.expr("min(depth + length) AS depth"))
+            steps, deepest = steps + _STEPS_PER_PLAN, measure(depths, deepest=F.max("depth"))["deepest"]
         return materialize(depths, "distances")
