@@ -41,6 +41,7 @@ DICTIONARY_FRAME = 0x184D2A5D
 
 DICTIONARY_BYTES = 64 << 10
 TRAINING_BYTES = 64 * DICTIONARY_BYTES
+SAMPLE_BYTES = 2 * DICTIONARY_BYTES
 NO_URL = "about:blank"
 
 _FRAME_HEADER = struct.Struct("<II")
@@ -164,8 +165,9 @@ def _write_file(file: BinaryIO, name: str, records: Iterator[tuple], date: str,
 
 
 def _train(records: list[bytes], level: int) -> zstandard.ZstdCompressionDict:
-    """The trainer wants at least five samples, so the records of a very small file are given repeatedly."""
-    samples = records * -(-8 // len(records))
+    """The trainer wants at least five samples. Long records are cut into several, and a very small file is repeated."""
+    samples = [record[at : at + SAMPLE_BYTES] for record in records for at in range(0, len(record), SAMPLE_BYTES)]
+    samples *= -(-8 // len(samples))
     size = min(DICTIONARY_BYTES, max(1024, sum(map(len, records)) // 16))
     return zstandard.train_dictionary(size, samples, k=256, d=8, f=18, steps=1, split_point=1.0, level=level)
 

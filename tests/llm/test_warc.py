@@ -86,3 +86,10 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, tm
 def test_no_pages_give_no_archives(spark, tmp_path):
     assert warc.write_archives(frame(spark, [], PAGES), str(tmp_path)).isEmpty()
     assert warc.read_archives(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_dictionary_is_trained_on_one_long_page_alone(spark, tmp_path):
+    html = "x" * (warc.TRAINING_BYTES + 1)
+    warc.write_archives(frame(spark, [(1, None, html)], "page_id long, url string, html string"), str(tmp_path))
+    (page,) = warc.read_archives(spark, str(tmp_path)).collect()
+    assert page.payload == html.encode()
