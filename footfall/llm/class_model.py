@@ -3,12 +3,15 @@
 P(word | word before) = P(class of word | class of word before) * P(word | its class).
 
 Tokens are the runs between ASCII white space, with A-Z lower-cased, and one end token per text. Every word keeps its
-own exact count, in a table that grows with the corpus. In the clustering, the commonest words are units by themselves,
-while the others move in groups that share an ending. So every word has a class, even one that was never seen.
+own exact count and its class, in a table that grows with the corpus. In the clustering, every word seen at least
+`MIN_SINGLE_COUNT` times is a unit by itself, however many there are, while rarer ones move in groups that share an
+ending. So every word has a class, even one that was never seen.
 """
 
 from __future__ import annotations
 
+import copy
+import functools
 import itertools
 import math
 import zlib
@@ -18,14 +21,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm import workers
 from footfall.llm.rows import whole_text
 from footfall.llm.segments import strings
 from footfall.llm.storage import PROMPT_CLEANUP
-from footfall.llm.word_classes import UNIT, Clustering, cluster
+from footfall.llm.word_classes import END, cluster
+from footfall.llm.word_pairs import pack
 from footfall.operators.joins import join_skewed
 from footfall.sources.scratch import Scratch, materialize
 from footfall.spark import settings_for_now
@@ -34,73 +38,77 @@ from footfall.spark import settings_for_now
 SMOOTHING = 0.1
 ENDING_LENGTH = 3
 ENDING_GROUPS = 2048
-# The counts of common words are sent to every executor, and those of all other words are joined.
+MIN_SINGLE_COUNT = 5
+# Common words are sent to every executor, and all other words are joined. No result depends on which are which.
 MAX_COMMON_WORDS = 300_000
 MAX_COMMON_BYTES = 64
-MIN_COMMON_COUNT = 5
 
 _END_TOKEN = ""
+_NUMBERING_SLICES = 256
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end token and the common words, by falling count. The first `singles` of them are units by themselves."""
+    """The end token and the common words, with their counts and units. Units from `singles` on are ending groups."""
 
     words: pa.Array
     counts: np.ndarray
+    units: np.ndarray
     singles: int
 
-    @property
-    def units(self) -> int:
-        return self.singles + ENDING_GROUPS
-
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's position among the common words, or -1, and its unit."""
-        places = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
-        units, grouped = places.copy(), (places < 0) | (places >= self.singles)
-        units[grouped] = self.singles + _ending_groups(words.filter(grouped))
-        return places, units
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text as a binary of units."""
-        bounds, tokens, words = _tokenize(texts)
-        offsets = pa.py_buffer((bounds * UNIT.itemsize).astype(np.int32))
-        content = pa.py_buffer(self.look_up(words)[1].astype(UNIT)[tokens])
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, content])
+    def look_up(self, words: pa.Array) -> np.ndarray:
+        """Each word's position among the common words, or -1."""
+        return pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`vocabulary` has the `count` of every `word` learnt, and `class_words` says how many words each class has."""
+    """`vocabulary` has the `count` and `class` of every `word` learnt, and `class_words` each class's number of words.
+
+    `common_classes` are those of the lexicon's words, and `ending_classes` those of the ending groups.
+    """
 
     vocabulary: DataFrame
     lexicon: Lexicon
-    clustering: Clustering
+    common_classes: np.ndarray
+    ending_classes: np.ndarray
+    transitions: np.ndarray
     class_words: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, classes: int = 32, single_words: int = 16_000, tolerance: float = 5e-3) -> ClassModel:
+    def fit(
+        cls, docs: DataFrame, classes: int = 32, common_words: int = MAX_COMMON_WORDS, tolerance: float = 5e-3
+    ) -> ClassModel:
         """Learn from every `text` of `docs`, repeats included. A null text is empty, which is one end token.
 
-        At most `single_words` words are units by themselves. Clustering ends when a sweep changes the perplexity by
-        about `tolerance` of itself or less.
+        At most `common_words` words are sent to every executor, which changes only the speed. Clustering ends when a
+        sweep changes the perplexity by about `tolerance` of itself or less.
         """
-        if not (2 <= classes <= 1024 and 0 <= single_words < np.iinfo(UNIT).max - ENDING_GROUPS):
-            raise ValueError("there must be 2 to 1024 classes, and so few single words that a unit fits in 16 bits")
+        if not 2 <= classes <= 1024:
+            raise ValueError("there must be 2 to 1024 classes")
         spark = docs.sparkSession
         workers.ship_library(spark)
         texts = docs.select(whole_text().alias("text"))
         counts = texts.mapInArrow(_count_words, "word string, count long")
-        vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-
-        lexicon = _lexicon(vocabulary, single_words)
-        first = np.arange(lexicon.singles)
-        encoder = workers.WorkerModel(spark, Lexicon, lexicon.words.take(first), lexicon.counts[first], len(first))
+        counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
+        is_single = (F.col("count") >= MIN_SINGLE_COUNT) | (F.col("word") == _END_TOKEN)
         with Scratch(spark, "word-classes") as scratch, settings_for_now(spark, PROMPT_CLEANUP):
-            corpus = scratch.keep(texts.select(encoder.apply(Lexicon.encode, F.col("text"), "binary").alias("units")))
-            clustering = cluster(corpus, lexicon.units, classes, tolerance)
-        class_words = np.bincount(clustering.classes, _unit_words(vocabulary, lexicon), classes)
-        return cls(vocabulary, lexicon, clustering, class_words)
+            counts, total = scratch.keep_measured(counts, tokens=F.sum("count"), singles=F.count_if(is_single))
+            singles = scratch.keep(_numbered(counts.where(is_single)))
+            common = _commonest(singles, common_words)
+            lexicon = _lexicon(common, total["singles"])
+            corpus, units = _encoded(texts, lexicon, singles, scratch), lexicon.singles + ENDING_GROUPS
+            clustering = cluster(corpus, total["tokens"] or 0, units, classes, tolerance, scratch)
+
+            endings = clustering.classes.where(F.col("unit") >= lexicon.singles)
+            grouped = counts.where(~is_single).withColumn("unit", _ending_unit(lexicon))
+            words = singles.join(clustering.classes, "unit").unionByName(grouped.join(F.broadcast(endings), "unit"))
+            vocabulary = materialize(words.drop("unit"), "vocabulary")
+            common_classes = _classes_by_unit(clustering.classes.join(common, "unit", "left_semi"))
+            ending_classes = _classes_by_unit(endings)
+        sizes = vocabulary.groupBy("class").count().toArrow()
+        class_words = np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), classes)
+        return cls(vocabulary, lexicon, common_classes, ending_classes, clustering.transitions, class_words)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each of `docs`, repeated or not, with its `doc_id`. Other columns are ignored.
@@ -109,27 +117,26 @@ class ClassModel:
         counts its tokens, `n_known` those that were learnt, and `train_tokens` all that were learnt from. `base_score`
         is the score under smoothed word frequencies alone. A model that learnt from nothing knows no token.
 
-        Everything but the counts of rare words is settled where the text lies. Only those words are shuffled.
+        Common words and the steps between them are settled where the text lies. Only the other words are shuffled.
         """
-        transitions, sizes = self.clustering.transitions, self.clustering.transitions.sum(axis=1)
+        transitions, sizes = self.transitions, self.transitions.sum(axis=1)
         entering = (transitions + SMOOTHING) / (sizes[:, None] + SMOOTHING * len(sizes))
         # A class keeps one share of smoothing for the words that were never seen.
         steps = np.log10(entering / (sizes + SMOOTHING * (self.class_words + 1)))
-        scorer = workers.WorkerModel(docs.sparkSession, _Scorer, self.lexicon, self.clustering.classes, steps)
-        fields = "n_tokens long, n_known long, log_counts double, log_steps double, rare array<string>"
+        spark = docs.sparkSession
+        scorer = workers.WorkerModel(spark, _Scorer, self.lexicon, self.common_classes, self.ending_classes, steps)
+        fields = (
+            "n_tokens long, n_known long, log_counts double, log_steps double, "
+            "rare array<struct<word string, ending_class int, before int, after int>>"
+        )
         scored = docs.select("doc_id", scorer.apply(_Scorer.score, whole_text(), fields).alias("part"))
         parts = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "part.*"), "scores")
 
-        smoothed = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
-        rare = (
-            join_skewed(parts.select("row", F.explode("rare").alias("word")), self.vocabulary, "word", "left")
-            .groupBy("row")
-            .agg(F.count("count").alias("rare_known"), F.sum(smoothed).alias("rare_log_counts"))
-        )
+        rare = self._score_rare(parts, steps)
         tokens = int(sizes.sum())
         log_total = math.log10(tokens + SMOOTHING * (self.class_words.sum() + 1))
         log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
-        score = log_counts + F.col("log_steps")
+        score = log_counts + F.col("log_steps") + F.zeroifnull("rare_log_steps")
         return parts.join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
@@ -140,6 +147,22 @@ class ClassModel:
             F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
         )
 
+    def _score_rare(self, parts: DataFrame, steps: np.ndarray) -> DataFrame:
+        """For each `row`, what its words outside the lexicon add. A step between two of them counts for the second."""
+        words = parts.select("row", F.posexplode("rare")).select("row", "pos", "col.*")
+        own = F.coalesce("class", "ending_class")
+        found = join_skewed(words, self.vocabulary, "word", "left").withColumn("class", own)
+        before = F.coalesce("before", F.lag("class").over(Window.partitionBy("row").orderBy("pos")))
+        ways = {"into": before * len(steps) + F.col("class"), "out": F.col("class") * len(steps) + F.col("after")}
+        weights = parts.sparkSession.createDataFrame(pa.table({"step": np.arange(steps.size), "log": steps.ravel()}))
+        for way, step in ways.items():
+            found = found.withColumn(way, step).join(F.broadcast(weights.toDF(way, f"log_{way}")), way, "left")
+        return found.groupBy("row").agg(
+            F.count("count").alias("rare_known"),
+            F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("rare_log_counts"),
+            F.sum(F.col("log_into") + F.zeroifnull("log_out")).alias("rare_log_steps"),
+        )
+
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """`bounds`, `tokens` and distinct `words`: text i is the words numbered `tokens[bounds[i]:bounds[i + 1]]`."""
@@ -164,28 +187,73 @@ def _ending_groups(words: pa.Array) -> np.ndarray:
     return groups[endings.indices.to_numpy()]
 
 
-def _lexicon(vocabulary: DataFrame, single_words: int) -> Lexicon:
+def _ending_unit(lexicon: Lexicon) -> Column:
+    return lexicon.singles + F.crc32(F.right("word", F.lit(ENDING_LENGTH)).cast("binary")) % ENDING_GROUPS
+
+
+def _count_step() -> Column:
+    return F.floor(16 * F.log2("count"))
+
+
+def _numbered(words: DataFrame) -> DataFrame:
+    """Add each word's `unit`, from 0 up: the end token, then the others by falling count on a logarithmic scale."""
+    keys = {
+        "is_word": F.col("word") != _END_TOKEN,
+        "rarity": -_count_step(),
+        "slice": F.pmod(F.xxhash64("word"), F.lit(_NUMBERING_SLICES)),
+    }
+    sliced = words.withColumns(keys)
+    slices = sliced.groupBy(*keys).count().toArrow().sort_by([(key, "ascending") for key in keys])
+    sizes = slices["count"].to_numpy()
+    firsts = slices.select(list(keys)).append_column("first", pa.array(np.cumsum(sizes) - sizes))
+    placed = sliced.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("word")) - 1)
+    placed = placed.join(F.broadcast(words.sparkSession.createDataFrame(firsts)), list(keys))
+    return placed.select("word", "count", (F.col("first") + F.col("place")).alias("unit"))
+
+
+def _commonest(words: DataFrame, most: int) -> DataFrame:
     """A histogram of the counts, on a logarithmic scale, tells how common a word must be for few enough to pass."""
-    is_end, step = F.col("word") == _END_TOKEN, F.floor(16 * F.log2("count"))
-    fit = (F.col("count") >= MIN_COMMON_COUNT) & (F.octet_length("word") <= MAX_COMMON_BYTES)
-    histogram = sorted(vocabulary.where(fit).groupBy(step).count().collect(), reverse=True)
-    passing = itertools.accumulate(words for _, words in histogram)
-    too_low = next((low for (low, _), words in zip(histogram, passing) if words > MAX_COMMON_WORDS), -1)
-    top = vocabulary.where(is_end | (fit & (step > too_low))).withColumn("is_end", is_end).toArrow()
-    top = top.sort_by([("is_end", "descending"), ("count", "descending"), ("word", "ascending")])
+    fit, step = F.octet_length("word") <= MAX_COMMON_BYTES, _count_step()
+    histogram = sorted(words.where(fit).groupBy(step).count().collect(), reverse=True)
+    passing = itertools.accumulate(number for _, number in histogram)
+    too_low = next((low for (low, _), number in zip(histogram, passing) if number > most), -1)
+    return words.where((F.col("word") == _END_TOKEN) | (fit & (step > too_low)))
+
+
+def _lexicon(common: DataFrame, singles: int) -> Lexicon:
+    top = common.toArrow().sort_by("unit")
     if not len(top):
-        return Lexicon(pa.array([_END_TOKEN]), np.zeros(1, np.int64), 1)
+        return Lexicon(pa.array([_END_TOKEN]), np.zeros(1, np.int64), np.array([END]), 1)
     words = top["word"].combine_chunks().cast(pa.string())
-    return Lexicon(words, top["count"].to_numpy(), min(len(words), single_words + 1))
+    return Lexicon(words, top["count"].to_numpy(), top["unit"].to_numpy(), singles)
+
+
+def _classes_by_unit(classes: DataFrame) -> np.ndarray:
+    """With nothing learnt there are no common words, but the lexicon still has the end token."""
+    found = classes.toArrow().sort_by("unit")["class"].to_numpy()
+    return found if len(found) else np.array([END], np.int32)
+
+
+def _encoded(texts: DataFrame, lexicon: Lexicon, singles: DataFrame, scratch: Scratch) -> DataFrame:
+    """The texts as units, for `cluster`. The units of words outside the lexicon are joined, once per run of texts."""
+    encode = functools.partial(_encode, shared=workers.WorkerModel(texts.sparkSession, copy.copy, lexicon))
+    runs = texts.mapInArrow(encode, "tokens binary, words array<string>")
+    runs = scratch.keep(runs.withColumn("run", F.monotonically_increasing_id()))
+    words = join_skewed(runs.select("run", F.posexplode("words").alias("pos", "word")), singles, "word", "left")
+    placed = F.struct("pos", F.coalesce("unit", _ending_unit(lexicon)).alias("unit"))
+    others = words.groupBy("run").agg(F.sort_array(F.collect_list(placed))["unit"].alias("others"))
+    return runs.drop("words").join(others, "run", "left")
 
 
-def _unit_words(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """How many distinct words each unit stands for."""
-    group = F.crc32(F.right("word", F.lit(ENDING_LENGTH)).cast("binary")) % ENDING_GROUPS
-    grouped = vocabulary.groupBy(group.alias("group")).count().toArrow()
-    everything = np.bincount(grouped["group"].to_numpy(), grouped["count"].to_numpy(), ENDING_GROUPS)
-    singles, seen = lexicon.words[: lexicon.singles], lexicon.counts[: lexicon.singles] > 0
-    return np.concatenate([seen, everything - np.bincount(_ending_groups(singles), seen, ENDING_GROUPS)])
+def _encode(batches: Iterator[pa.RecordBatch], shared: workers.WorkerModel[Lexicon]) -> Iterator[pa.RecordBatch]:
+    lexicon = shared.get()
+    for texts in (batch["text"][part] for batch in batches for part in workers.slices(batch["text"])):
+        _, tokens, words = _tokenize(texts)
+        places = lexicon.look_up(words)
+        units, others = lexicon.units[places], np.flatnonzero(places < 0)
+        units[others] = lexicon.singles + ENDING_GROUPS + np.arange(len(others))
+        listed = pa.ListArray.from_arrays([0, len(others)], words.take(others))
+        yield pa.record_batch({"tokens": [pack(units[tokens])], "words": listed})
 
 
 @dataclass(frozen=True)
@@ -193,22 +261,29 @@ class _Scorer:
     """`steps[a, b]` is the log10 probability of a word of class b after class a, less the log of its smoothed count."""
 
     lexicon: Lexicon
-    classes: np.ndarray
+    common_classes: np.ndarray
+    ending_classes: np.ndarray
     steps: np.ndarray
 
     def score(self, texts: pa.Array) -> pa.StructArray:
+        """Each of the `rare` words has the classes `before` and `after` it, or null where that word is rare too."""
         bounds, tokens, words = _tokenize(texts)
-        places, units = self.lexicon.look_up(words)
+        places = self.lexicon.look_up(words)
         common = places >= 0
         counts = np.where(common, self.lexicon.counts[places], 0)
-        classes = self.classes[units][tokens]
-        rare = np.flatnonzero(~common[tokens])
-        rare_bounds = pa.array(np.searchsorted(rare, bounds), pa.int32())
+        classes, is_rare = self.common_classes[places][tokens], ~common[tokens]
+        rare = np.flatnonzero(is_rare)
+        steps = self.steps[np.roll(classes, 1), classes]
+        steps[rare] = steps[rare + 1] = 0
+        rare_words = words.take(tokens[rare])
+        about = [rare_words, pa.array(self.ending_classes[_ending_groups(rare_words)])]
+        about += [pa.array(classes[beside], mask=is_rare[beside]) for beside in (rare - 1, rare + 1)]
+        described = pa.StructArray.from_arrays(about, ["word", "ending_class", "before", "after"])
         fields = {
             "n_tokens": np.diff(bounds).astype(np.int64),
             "n_known": np.add.reduceat((counts > 0)[tokens], bounds[:-1], dtype=np.int64),
             "log_counts": np.add.reduceat((common * np.log10(counts + SMOOTHING))[tokens], bounds[:-1]),
-            "log_steps": np.add.reduceat(self.steps[np.roll(classes, 1), classes], bounds[:-1]),
-            "rare": pa.ListArray.from_arrays(rare_bounds, words.take(tokens[rare])),
+            "log_steps": np.add.reduceat(steps, bounds[:-1]),
+            "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds), pa.int32()), described),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -1,39 +1,45 @@
 """Exchange clustering for a class bigram model (Martin, Liermann and Ney, 1998), with all moves weighed at once.
 
-A sweep is one pass over the corpus. Each task counts which classes come before and after each unit, the counts are
-summed by blocks of units, and each block's task finds the class in which each of its units would make the corpus most
-likely. What is collected is one class per unit and the counts between classes.
+The units' classes, and the counts of the classes before and after each unit, are a table with a row for each block of
+units. In a sweep, each block moves its units to the classes in which they would make the corpus most likely, a shuffle
+brings the new classes to the blocks of their neighbours, and those count again. Only totals by class are collected.
 """
 
 from __future__ import annotations
 
 import functools
-import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.llm import workers
-from footfall.llm.segments import strings
+from footfall.llm.storage import new_folder
+from footfall.llm.word_pairs import CLASS, PairBlocks, pack, unpack
 from footfall.operators.fanout import spread
+from footfall.sources.files import Files
+from footfall.sources.scratch import Scratch, scratch_path
 
-UNIT = np.dtype("<u2")
 # The unit that ends every text and so also precedes its first word. It has a class to itself, of the same number.
 END = 0
 
-_BLOCKS = 32
-_CELLS_AT_ONCE = 1 << 17
+_TOKENS_PER_BLOCK = 1 << 20
+_CELLS_PER_BLOCK = 1 << 19
+_CELLS_AT_ONCE = 1 << 16
+
+_MESSAGE = "block long, sender long, announced binary, classes binary, moves array<long>"
+_BLOCK = "block long, classes binary, neighbours binary, totals array<long>"
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """The class of each unit, and how often in the corpus each class is followed by each."""
+    """A table with the class of each unit, and how often in the corpus each class is followed by each."""
 
-    classes: np.ndarray
+    classes: DataFrame
     transitions: np.ndarray
 
     @property
@@ -43,27 +49,66 @@ class Clustering:
         return total / max(self.transitions.sum(), 1)
 
 
-def cluster(corpus: DataFrame, units: int, classes: int, tolerance: float) -> Clustering:
-    """Cluster the units 1 to `units` - 1, numbered by falling frequency, of the texts in the binary column `units`.
+@dataclass(frozen=True)
+class _Sweep(Clustering):
+    """The clustering, by blocks, after `tried` of the `wanted` moves. Closing `files` deletes its table."""
+
+    wanted: int
+    tried: int
+    files: ExitStack
+
+
+def cluster(corpus: DataFrame, tokens: int, units: int, classes: int, tolerance: float, scratch: Scratch) -> Clustering:
+    """Cluster the units 1 to `units` - 1, numbered by falling frequency, of a corpus as `PairBlocks.write` takes it.
 
-    The commonest start in classes of their own, and the rest together. Moves made at once can spoil each other, so
-    when they lower the likelihood they are taken back and half as many are tried. The sweeps end when one changes the
-    log likelihood per token by no more than `tolerance`.
+    The commonest start in classes of their own, and the rest together. The result's table has a `class` for each `unit`
+    and is kept in `scratch`.
+    """
+    spark = corpus.sparkSession
+    blocks = 1 + max(tokens // _TOKENS_PER_BLOCK, units * classes // _CELLS_PER_BLOCK)
+    with ExitStack() as cleanup:
+        pairs = PairBlocks(new_folder(spark, scratch_path(spark, "word-pairs")), units, blocks)
+        cleanup.callback(Files(spark, pairs.folder).remove, pairs.folder)
+        pairs.write(corpus)
+
+        def recount(messages: DataFrame) -> _Sweep:
+            files = cleanup.enter_context(ExitStack())
+            dealt = spread(messages, "block").groupBy("block")
+            counted = dealt.applyInArrow(lambda received: _count_neighbours(received, pairs, classes), _BLOCK)
+            table = files.enter_context(Scratch(spark, "sweep")).keep(counted)
+            totals = table.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("total"))
+            totals = totals.toArrow().sort_by("pos")["total"].to_numpy()
+            return _Sweep(table, totals[2:].reshape(classes, classes), *totals[:2].tolist(), files)
+
+        def sweep(start: _Sweep, stride: int, turn: int) -> _Sweep:
+            move = functools.partial(_move, pairs=pairs, transitions=start.transitions, stride=stride, turn=turn)
+            return recount(start.classes.drop("totals").mapInArrow(move, _MESSAGE))
+
+        first = recount(spark.range(blocks).mapInArrow(functools.partial(_start, pairs=pairs, size=classes), _MESSAGE))
+        best = exchange(first, sweep, tolerance)
+        listed = functools.partial(_list_classes, pairs=pairs)
+        by_unit = best.classes.select("block", "classes").mapInArrow(listed, "unit long, class int")
+        return Clustering(scratch.keep(by_unit.where(F.col("unit") < units)), best.transitions)
+
+
+def exchange(best: _Sweep, sweep: Callable[[_Sweep, int, int], _Sweep], tolerance: float) -> _Sweep:
+    """Improve a clustering by `sweep(start, stride, turn)`, which moves the units that equal `turn` modulo `stride`.
+
+    Moves made at once can spoil each other, so when they lower the likelihood they are taken back and half as many are
+    tried. The sweeps end when one changes the log likelihood per token by no more than `tolerance`.
     """
-    best, wishes = _weigh_moves(corpus, np.minimum(np.arange(units), classes - 1).astype(UNIT), classes)
     stride = 1
-    while len(movers := np.flatnonzero(wishes != best.classes)[stride - 1 :: stride]):
-        moved = best.classes.copy()
-        moved[movers] = wishes[movers]
-        trial, next_wishes = _weigh_moves(corpus, moved, classes)
+    while True:
+        trial = sweep(best, stride, 0)
         gain = trial.likelihood - best.likelihood
         if gain > 0:
-            best, wishes = trial, next_wishes
+            best.files.close()
+            best = trial
         else:
+            trial.files.close()
             stride *= 2
         if abs(gain) <= tolerance:
-            break
-    return best
+            return best
 
 
 def best_classes(neighbours: np.ndarray, current: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -77,63 +122,77 @@ def best_classes(neighbours: np.ndarray, current: np.ndarray, transitions: np.nd
     before[rows, current] -= repeats[:, 0]
     after[rows, current] -= repeats[:, 0]
 
-    without = np.repeat(transitions[None].astype(float), len(rows), axis=0)
-    without[rows, :, current] -= before
-    without[rows, current, :] -= after
-    without[rows, current, current] -= repeats[:, 0]
-
-    base = _xlogx(without)
-    entering, leaving = _xlogx(without + before[:, :, None]) - base, _xlogx(without + after[:, None, :]) - base
-    within, totals = without.diagonal(0, 1, 2), without.sum(axis=2) + before
-    gains = entering.sum(axis=1) + leaving.sum(axis=2) - entering.diagonal(0, 1, 2) - leaving.diagonal(0, 1, 2)
+    gains = _entering_gains(before, after, current, transitions)
+    gains += _entering_gains(after, before, current, transitions.T)
+    within = np.tile(transitions.diagonal().astype(float), (len(rows), 1))
+    within[rows, current] -= before[rows, current] + after[rows, current] + repeats[:, 0]
+    totals = np.tile(transitions.sum(axis=1).astype(float), (len(rows), 1))
+    totals[rows, current] -= count[:, 0]
     gains += _xlogx(within + before + after + repeats) - _xlogx(within) - 2 * (_xlogx(totals + count) - _xlogx(totals))
     gains[:, END] = -np.inf
     stays = (current == END) | np.isclose(gains.max(axis=1), gains[rows, current], rtol=1e-9)
     return np.where(stays, current, gains.argmax(axis=1))
 
 
+def _entering_gains(before: np.ndarray, after: np.ndarray, current: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """What each unit, taken out of its class and put into each class, gains by the steps into that from the others."""
+    rows, gains, base = np.arange(len(current)), np.zeros(before.shape), _xlogx(transitions)
+    # Away from a unit's own class, a gain depends on nothing but a count, and few counts differ.
+    for source, counts in enumerate(before.T):
+        some = np.flatnonzero((counts > 0) & (current != source))
+        distinct, which = np.unique(counts[some], return_inverse=True)
+        table = _xlogx(transitions[source] + distinct[:, None]) - base[source]
+        table[:, source] = 0
+        gains[some] += table[which]
+    from_own = transitions[current] - after
+    gains += _xlogx(from_own + before[rows, current, None]) - _xlogx(from_own)
+    into_own = base.T[current] - _xlogx(transitions.T[current] - before)
+    into_own[rows, current] = 0
+    gains[rows, current] = into_own.sum(axis=1)
+    return gains
+
+
 def _xlogx(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _weigh_moves(corpus: DataFrame, classes: np.ndarray, size: int) -> tuple[Clustering, np.ndarray]:
-    """The clustering by `classes`, and the class that each unit would best move to."""
-    count = functools.partial(_count_neighbours, classes=classes, size=size)
-    choose = functools.partial(_choose_classes, classes=classes, size=size)
-    counts = corpus.mapInArrow(count, "block long, neighbours binary, transitions binary")
-    chosen = spread(counts, "block").sortWithinPartitions("block")
-    wishes, transitions = classes.copy(), np.zeros((size, size), np.int64)
-    for row in chosen.mapInArrow(choose, "block long, wishes binary, transitions binary").collect():
-        wishes[row.block :: _BLOCKS] = np.frombuffer(row.wishes, UNIT)
-        transitions = np.frombuffer(row.transitions, np.int64).reshape(size, size)
-    return Clustering(classes, transitions), wishes
-
-
-def _count_neighbours(batches: Iterator[pa.RecordBatch], classes: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
-    neighbours = np.zeros((len(classes), 2 * size + 1), np.int64)
-    cells, width = neighbours.ravel(), neighbours.shape[1]
-    for texts in (batch["units"][part] for batch in batches for part in workers.slices(batch["units"], 1 << 19)):
-        units = np.frombuffer(b"".join(strings(texts)), UNIT).astype(np.int64)
-        earlier = np.roll(units, 1)
-        np.add.at(cells, units * width + classes[earlier], 1)
-        np.add.at(cells, earlier * width + size + classes[units], 1)
-        np.add.at(cells, units[units == earlier] * width + 2 * size, 1)
+def _start(batches: Iterator[pa.RecordBatch], pairs: PairBlocks, size: int) -> Iterator[pa.RecordBatch]:
+    for block in (block for batch in batches for block in batch["id"].to_pylist()):
+        yield _messages(pairs, block, np.minimum(pairs.units_of(block), size - 1).astype(CLASS), [0, 0])
+
+
+def _move(
+    batches: Iterator[pa.RecordBatch], pairs: PairBlocks, transitions: np.ndarray, stride: int, turn: int
+) -> Iterator[pa.RecordBatch]:
+    for row in workers.records(batches, "neighbours"):
+        classes = np.frombuffer(row["classes"], CLASS)
+        neighbours = unpack(row["neighbours"])[0].reshape(len(classes), -1)
+        wishes, present = classes.copy(), np.flatnonzero(neighbours.any(axis=1))
+        for some in np.array_split(present, 1 + len(present) * len(transitions) // _CELLS_AT_ONCE):
+            wishes[some] = best_classes(neighbours[some], classes[some], transitions)
+        moved = np.where(pairs.units_of(row["block"]) % stride == turn, wishes, classes)
+        yield _messages(pairs, row["block"], moved, [int((new != classes).sum()) for new in (wishes, moved)])
+
+
+def _messages(pairs: PairBlocks, block: int, classes: np.ndarray, moves: list[int]) -> pa.RecordBatch:
+    """What a block tells its neighbours. The first message is to itself, with its classes and its counts of moves."""
+    announced = {block: b""} | pairs.announce(block, classes)
+    rest = [None] * (len(announced) - 1)
+    to_all = {"block": list(announced), "sender": [block] * len(announced), "announced": list(announced.values())}
+    return pa.record_batch({**to_all, "classes": [classes.tobytes(), *rest], "moves": [moves, *rest]})
+
+
+def _count_neighbours(messages: pa.Table, pairs: PairBlocks, size: int) -> pa.Table:
+    """A block's row. Its `totals` are the moves wanted and tried, then its part of the transitions."""
+    (own,) = messages.drop_null().to_pylist()
+    neighbours = pairs.neighbours(own["block"], b"".join(messages.sort_by("sender")["announced"].to_pylist()), size)
     transitions = np.zeros((size, size), np.int64)
-    np.add.at(transitions, classes, neighbours[:, size : 2 * size])
-    if transitions.any():
-        blocks = [neighbours[block::_BLOCKS].tobytes() for block in range(_BLOCKS)]
-        shared = [transitions.tobytes()] * _BLOCKS
-        yield pa.record_batch({"block": range(_BLOCKS), "neighbours": blocks, "transitions": shared})
-
-
-def _choose_classes(batches: Iterator[pa.RecordBatch], classes: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
-    for block, parts in itertools.groupby(workers.records(batches, "neighbours"), itemgetter("block")):
-        neighbours, transitions = 0, 0
-        for part in parts:
-            neighbours += np.frombuffer(part["neighbours"], np.int64).reshape(-1, 2 * size + 1)
-            transitions += np.frombuffer(part["transitions"], np.int64).reshape(size, size)
-        wishes = classes[block::_BLOCKS].copy()
-        present = np.flatnonzero(neighbours.any(axis=1))
-        for some in np.array_split(present, 1 + len(present) * size * size // _CELLS_AT_ONCE):
-            wishes[some] = best_classes(neighbours[some], wishes[some], transitions)
-        yield pa.record_batch({"block": [block], "wishes": [wishes.tobytes()], "transitions": [transitions.tobytes()]})
+    np.add.at(transitions, np.frombuffer(own["classes"], CLASS), neighbours[:, size : 2 * size])
+    counts = {"neighbours": [pack(neighbours.ravel())], "totals": [np.append(own["moves"], transitions)]}
+    return pa.table({"block": [own["block"]], "classes": [own["classes"]], **counts})
+
+
+def _list_classes(batches: Iterator[pa.RecordBatch], pairs: PairBlocks) -> Iterator[pa.RecordBatch]:
+    for row in workers.records(batches, "classes"):
+        classes = np.frombuffer(row["classes"], CLASS).astype(np.int32)
+        yield pa.record_batch({"unit": pairs.units_of(row["block"]), "class": classes})

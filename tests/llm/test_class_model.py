@@ -8,11 +8,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from footfall.llm import queries
+from footfall.llm import queries, word_classes
 from footfall.llm.class_model import ClassModel
 from footfall.llm.word_classes import Clustering, best_classes
 from tests.compare import assert_same_rows
@@ -29,6 +28,11 @@ def base_figures(text: str | None, counts: Counter) -> tuple:
     return len(tokens), sum(token in counts for token in tokens), total, score
 
 
+def classes_of(model: ClassModel, words: list[str]) -> dict[str, int]:
+    learnt = dict(model.vocabulary.select("word", "class").collect())
+    return {word: learnt.get(word, model.ending_classes[zlib.crc32(word[-3:].encode()) % 2048]) for word in words}
+
+
 def test_the_query_counts_exactly_and_beats_word_frequencies_on_held_out_text(spark, small_dir):
     docs = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
     held_out = {doc["doc_id"]: zlib.crc32(str(doc["doc_id"]).encode()) % 10 == 0 for doc in docs}
@@ -41,10 +45,10 @@ def test_the_query_counts_exactly_and_beats_word_frequencies_on_held_out_text(sp
 
 def test_scores_of_odd_rows_follow_from_the_classes_by_plain_counting(spark):
     texts = [*ODD_TEXTS, *(prose(seed, 200, lang) for seed in range(9) for lang in ("north", "south"))]
-    model = ClassModel.fit(with_clashing_columns(frame(spark, enumerate(texts))), classes=5, single_words=20)
+    model = ClassModel.fit(with_clashing_columns(frame(spark, enumerate(texts))), classes=5, common_words=20)
     rows = [*enumerate(texts), (None, "never seen ka"), (3, "twice"), (3, "twice")]
     words = sorted({token for _, text in rows for token in tokens_of(text)})
-    class_of = dict(zip(words, model.clustering.classes[model.lexicon.look_up(pa.array(words))[1]]))
+    class_of = classes_of(model, words)
 
     def steps(text):
         return [(class_of[before], class_of[word], word) for before, word in itertools.pairwise(["", *tokens_of(text)])]
@@ -64,6 +68,27 @@ def test_scores_of_odd_rows_follow_from_the_classes_by_plain_counting(spark):
     assert class_of["ka"] != class_of["la"]
 
 
+def test_every_word_seen_five_times_gets_its_class_from_its_own_contexts(spark):
+    # Made-up words: more than 16 bits can number, all with one ending, and two of them too long for the lexicon.
+    words = [*(f"{number}ing" for number in range(70_000)), "x" * 70 + "ing", "y" * 70 + "ing"]
+    settings = ["a {} b", "c {} d"]
+    fitting = [(number, settings[number % 2].format(word)) for number, word in enumerate(words)]
+    swapped = [(-1 - number, settings[1 - number % 2].format(word)) for number, word in enumerate(words)]
+    docs = spark.createDataFrame(fitting + swapped, "doc_id long, text string")
+    model = ClassModel.fit(docs.where("doc_id >= 0").crossJoin(spark.range(0, 5, 1, 1)), classes=12)
+    score = dict(model.score(docs).select("doc_id", "score").collect())
+    assert sum(score[number] > score[-1 - number] + 1 for number in range(len(words))) == len(words)
+
+
+def test_the_model_is_the_same_however_words_are_shared_out(spark, monkeypatch):
+    docs = frame(spark, enumerate(prose(seed, 300, lang) for seed in range(4) for lang in ("north", "south")))
+    whole = ClassModel.fit(docs, classes=4)
+    monkeypatch.setattr(word_classes, "_TOKENS_PER_BLOCK", 400)
+    split = ClassModel.fit(docs, classes=4, common_words=0)
+    assert_same_rows(split.vocabulary.collect(), whole.vocabulary.collect())
+    assert_same_rows(split.score(docs).collect(), whole.score(docs).collect())
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     model = ClassModel.fit(frame(spark, []))
     (row,) = model.score(frame(spark, [(1, "a b")])).collect()
