@@ -82,7 +82,7 @@ class ClassModel:
         """Learn from every `text` of `docs`, repeats included. A null text is empty, which is one end token.
 
         At most `common_words` words are sent to every executor, which changes only the speed. Clustering ends when a
-        sweep changes the perplexity by about `tolerance` of itself or less.
+        sweep lowers the perplexity by about `tolerance` of itself or less, scaled by the share of moves that it tried.
         """
         if not 2 <= classes <= 1024:
             raise ValueError("there must be 2 to 1024 classes")

@@ -94,21 +94,28 @@ def cluster(corpus: DataFrame, tokens: int, units: int, classes: int, tolerance:
 def exchange(best: _Sweep, sweep: Callable[[_Sweep, int, int], _Sweep], tolerance: float) -> _Sweep:
     """Improve a clustering by `sweep(start, stride, turn)`, which moves the units that equal `turn` modulo `stride`.
 
-    Moves made at once can spoil each other, so when they lower the likelihood they are taken back and half as many are
-    tried. The sweeps end when one changes the log likelihood per token by no more than `tolerance`.
+    Moves made at once can spoil each other, so unless they raise the likelihood they are taken back and about half of
+    them are tried, down to a single one. After a sweep that is kept, all are tried again. The sweeps end when no unit
+    wants to move, or when a kept one adds to the log likelihood per token no more than `tolerance` times the share of
+    the wanted moves that it tried.
     """
-    stride = 1
+    stride, turn = 1, 0
     while True:
-        trial = sweep(best, stride, 0)
+        trial = sweep(best, stride, turn)
         gain = trial.likelihood - best.likelihood
+        (best if gain > 0 else trial).files.close()
         if gain > 0:
-            best.files.close()
-            best = trial
-        else:
-            trial.files.close()
-            stride *= 2
-        if abs(gain) <= tolerance:
+            best, stride, turn = trial, 1, 0
+            if gain <= tolerance * trial.tried / trial.wanted:
+                return best
+        elif not trial.wanted or trial.tried == 1:
+            # A move made alone always gains, unless by so little that rounding hides it.
             return best
+        elif trial.tried:
+            stride *= 2
+        else:
+            # All the moves that were taken back lie in the other half, so that is halved next.
+            stride, turn = 2 * stride, turn + stride // 2
 
 
 def best_classes(neighbours: np.ndarray, current: np.ndarray, transitions: np.ndarray) -> np.ndarray:

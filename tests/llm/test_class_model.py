@@ -6,6 +6,8 @@ import itertools
 import math
 import zlib
 from collections import Counter
+from contextlib import ExitStack
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -96,6 +98,32 @@ def test_a_model_of_nothing_knows_no_token(spark):
     assert model.score(frame(spark, [])).isEmpty()
 
 
+def exchanged(stages: list[tuple[list[int], dict[int, float]]]) -> float:
+    """The likelihood reached when each stage has some units that want to move, and a gain by how many of them do."""
+
+    def sweep(start, stride, turn):
+        movers, gains = stages[start.stage] if start.stage < len(stages) else ([], {})
+        tried = sum(unit % stride == turn for unit in movers)
+        figures = {"likelihood": start.likelihood + gains.get(tried, 0), "wanted": len(movers), "tried": tried}
+        return SimpleNamespace(stage=start.stage + 1, files=ExitStack(), **figures)
+
+    return word_classes.exchange(SimpleNamespace(stage=0, likelihood=0, files=ExitStack()), sweep, 0.01).likelihood
+
+
+@pytest.mark.parametrize("movers", [[1, 2], [3, 11]])
+def test_moves_that_cancel_out_are_tried_again_in_smaller_numbers(movers):
+    assert exchanged([(movers, {2: 0, 1: 1})]) == 1
+
+
+def test_all_moves_are_tried_again_after_a_kept_sweep():
+    assert exchanged([([1, 2], {2: -1, 1: 1}), ([1, 2], {2: 4, 1: 2})]) == 5
+
+
+def test_a_sweep_of_half_the_moves_faces_half_the_tolerance():
+    assert exchanged([([1, 2], {2: -1, 1: 0.008}), ([2], {1: 1})]) == pytest.approx(1.008)
+    assert exchanged([([1, 2], {2: -1, 1: 0.004}), ([2], {1: 1})]) == pytest.approx(0.004)
+
+
 def test_each_unit_wishes_for_the_class_that_is_best_for_it_alone():
     draw = np.random.default_rng(1)
     units = draw.integers(0, 12, 400)
