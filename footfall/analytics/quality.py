@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.functions import clock
 from footfall.functions.actions import is_click, is_order, is_payment, is_search
+from footfall.operators.fanout import count_copies
 from footfall.operators.joins import join_skewed
+from footfall.operators.sieve import sift
 from footfall.operators.windows import SlicedWindow
 from footfall.plans import filters, report, sessions
 from footfall.plans.tasks import Task
+from footfall.sources.scratch import materialize
+from footfall.spark import bounded_tasks
 
 AUDIT_COLUMNS = (
     "actions",
@@ -29,6 +33,18 @@ AUDIT_COLUMNS = (
 
 def audit(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Per date, the number of rows and the number with each fault. A row can have several faults."""
+    with bounded_tasks(actions.sparkSession, actions.count()):
+        return materialize(_faults_by_date(actions, users), "audit")
+
+
+def _repeats(actions: DataFrame) -> DataFrame:
+    """The `repeats` of rows, with their date. Only rows whose hash occurs more than once have to be compared whole."""
+    hashed = actions.select(*schemas.ACTIONS.names, F.xxhash64(*schemas.ACTIONS.names).alias("digest"))
+    recurring = hashed.groupBy("digest").count().where("count > 1")
+    return count_copies(sift(hashed, recurring, "digest")).selectExpr("date", "copies - 1 AS repeats")
+
+
+def _faults_by_date(actions: DataFrame, users: DataFrame) -> DataFrame:
     kinds = sum(kind.cast("int") for kind in (is_search(), is_click(), is_order(), is_payment()))
     row_faults = {
         "no_session": F.col("session_id").isNull(),
@@ -38,16 +54,13 @@ def audit(actions: DataFrame, users: DataFrame) -> DataFrame:
         "no_kind": kinds == 0,
         "several_kinds": kinds > 1,
     }
-    distinct_rows = sessions.with_time(actions.groupBy(*schemas.ACTIONS.names).agg(F.count("*").alias("actions")))
-    own_faults = distinct_rows.select(
-        "date",
-        "actions",
-        (F.col("actions") - 1).alias("repeats"),
-        *(F.when(fault, F.col("actions")).alias(name) for name, fault in row_faults.items()),
-    )
+    counts = (F.count_if(fault).alias(name) for name, fault in row_faults.items())
+    own_faults = sessions.with_time(actions).groupBy("date").agg(F.count("*").alias("actions"), *counts)
 
     by_user = actions.where("user_id IS NOT NULL").groupBy("date", "user_id").agg(F.count("*").alias("unknown_user"))
-    of_unknown_users = by_user.join(users.select("user_id").distinct(), "user_id", "left_anti")
+    # Spark would move an anti join ahead of the count, and so sort all of a user's actions in one task.
+    known = users.select("user_id", F.lit(True).alias("is_known")).distinct()
+    of_unknown_users = join_skewed(by_user, known, "user_id", "left").where("is_known IS NULL")
 
     by_session = (
         actions.where("session_id IS NOT NULL")
@@ -59,7 +72,8 @@ def audit(actions: DataFrame, users: DataFrame) -> DataFrame:
     of_shared_sessions = by_session.withColumn("is_shared", is_shared).where("is_shared")
 
     return (
-        own_faults.unionByName(of_unknown_users, allowMissingColumns=True)
+        own_faults.unionByName(_repeats(actions), allowMissingColumns=True)
+        .unionByName(of_unknown_users, allowMissingColumns=True)
         .unionByName(of_shared_sessions, allowMissingColumns=True)
         .groupBy("date")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in AUDIT_COLUMNS))

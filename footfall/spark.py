@@ -35,6 +35,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Parquet packs a row into a tenth or less of what it takes in a hash table or a sort, so Spark's defaults are too big.
+_BYTES_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 << 20,
+}
+ROWS_PER_TASK = 1_000_000
+
 
 class SettingError(RuntimeError):
     """The session lacks a setting that a job needs."""
@@ -71,3 +78,14 @@ def settings_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
+    """Within a `with` block, more input makes more tasks, not larger ones. `rows` is the most that a shuffle moves."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {name: min(as_bytes(spark.conf.get(name)), most) for name, most in _BYTES_PER_TASK.items()}
+    partitions = "spark.sql.shuffle.partitions"
+    sizes[partitions] = max(int(spark.conf.get(partitions)), rows // ROWS_PER_TASK)
+    with settings_for_now(spark, {name: str(size) for name, size in sizes.items()}):
+        yield

@@ -40,6 +40,19 @@ class Work:
         )
         return int(max(max(read, written) for read, written in counts if read))
 
+    def rows_shuffled(self) -> int:
+        return sum(stage.shuffleWriteRecords() for stage in self._stages())
+
+    def bytes_shuffled(self) -> int:
+        return sum(stage.shuffleWriteBytes() for stage in self._stages())
+
+    def _stages(self) -> list:
+        context = self.spark.sparkContext
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in tracker.getJobIdsForGroup(self.group) for stage in tracker.getJobInfo(job).stageIds}
+        return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
 
 @contextmanager
 def recorded(spark: SparkSession) -> Iterator[Work]:
