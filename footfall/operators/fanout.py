@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.sources.literals import literal_table
+from footfall.spark import ROWS_PER_TASK
+
 COPIES_PER_CHUNK = 1000
 
+# Neighbouring rows travel together in runs of this length, since they compress better.
+_RUN = 100
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all shuffle partitions, evenly or by `keys`, ahead of a step that multiplies them.
@@ -17,6 +23,30 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def deal_out(stored: DataFrame, group: Column) -> DataFrame:
+    """Deal a Parquet table out to tasks of bounded size, each `group` to as few as will hold it.
+
+    `group` is a text that is never null and has few values, such as a date. Rows go by their place in the files, which
+    spreads even copies of one row and is the same when a task is tried again.
+    """
+    spark, grouped = stored.sparkSession, stored.withColumn("_group", group)
+    sizes = sorted(grouped.groupBy("_group").count().collect())
+    even_share = sum(size for _, size in sizes) // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_task = min(max(even_share, COPIES_PER_CHUNK), ROWS_PER_TASK)
+    shares, dealt = [], 0
+    for name, size in sizes:
+        shares.append((name, dealt // per_task, -(-size // per_task)))
+        dealt += size
+    place = F.expr(f"hash(_metadata.file_name) + _metadata.row_index DIV {_RUN}")
+    return (
+        grouped.withColumn("_place", place)
+        .join(F.broadcast(literal_table(spark, shares, "_group string, _first int, _tasks int")), "_group")
+        .select(*stored.columns, F.expr("int(_first + pmod(_place, _tasks)) AS _task"))
+        .repartitionById(dealt // per_task + 1, "_task")
+        .drop("_task")
+    )
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row with its number of `copies`.
 

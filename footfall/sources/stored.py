@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.operators.fanout import COPIES_PER_CHUNK, count_copies, expand_copies
+from footfall.operators.fanout import deal_out
 from footfall.sources.files import Files
 from footfall.sources.literals import literal_table
+from footfall.sources.scratch import Scratch
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -173,8 +174,8 @@ class DatedTable(StoredTable):
     Null and oddly written dates share one partition and are read back exactly as they were written. Within a date,
     rows may be kept apart further by the columns `also_by`.
 
-    Rows to be written may come with their number of `copies`. Otherwise they are counted first, unless the table
-    `is_distinct`, so that many tasks share the writing of a row that is repeated without end.
+    Rows to be written are dealt out by their number, not their bytes, unless the table `is_distinct`, so that many
+    tasks share the writing of a row that is repeated without end.
     """
 
     def __init__(
@@ -216,8 +217,11 @@ class DatedTable(StoredTable):
     @classmethod
     def partitions_of(cls, rows: DataFrame) -> list[str]:
         """The names of the partitions that rows fall in: their dates, and one name for all odd ones."""
-        name = F.when(cls._has_regular_date(), F.col("date")).otherwise(OTHER_DATES)
-        return [partition for (partition,) in rows.select(name).distinct().collect()]
+        return [partition for (partition,) in rows.select(cls._partition()).distinct().collect()]
+
+    @classmethod
+    def _partition(cls) -> Column:
+        return F.when(cls._has_regular_date(), F.col("date")).otherwise(OTHER_DATES)
 
     @staticmethod
     def _has_regular_date() -> Column:
@@ -230,17 +234,20 @@ class DatedTable(StoredTable):
         return f"date={partition}"
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing gives a small date one file and splits a huge one over many tasks.
+        # Either way a small date gets one file, and a huge one is split over many tasks.
+        rows = rows.to(self.schema)
         if self._is_distinct:
-            rows = rows.to(self.schema).hint("rebalance", "date")
+            self._write_files(rows.hint("rebalance", "date"), folder)
         else:
-            counted = rows if "copies" in rows.columns else count_copies(rows.to(self.schema))
-            is_flood = F.col("copies") > COPIES_PER_CHUNK
-            ordinary = counted.where(~is_flood).hint("rebalance", "date")
-            ordinary = ordinary.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
-            rows = ordinary.unionByName(expand_copies(counted.where(is_flood))).to(self.schema)
+            with Scratch(self.spark, "dated-rows") as scratch:
+                self._write_files(deal_out(scratch.keep(rows), self._partition()), folder, order=rows.columns)
+
+    def _write_files(self, rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
         is_regular, date = self._has_regular_date(), F.col("date")
         laid_out = rows.withColumns({"date": F.when(is_regular, date), "odd_date": F.when(~is_regular, date)})
+        if order:
+            # Like rows side by side compress better.
+            laid_out = laid_out.sortWithinPartitions(*dict.fromkeys(["date", *self._also_by, *order]))
         laid_out.write.partitionBy("date", *self._also_by).parquet(folder)
 
     def _parts(self, folder: str) -> list[str]:

@@ -8,6 +8,7 @@ import pytest
 
 from footfall import schemas
 from footfall.analytics import quality
+from footfall.jobs.action_table import NormalizedLog
 from footfall.operators.sieve import sift
 from footfall.spark import bounded_tasks, settings_for_now
 from tests import shop
@@ -69,3 +70,11 @@ def test_more_rows_make_more_tasks_for_the_length_of_a_block(spark):
     with bounded_tasks(spark, rows=300_000_000):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "300"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_storing_a_log_by_date_shuffles_it_once(spark, log, tmp_path):
+    stored = NormalizedLog(spark, str(tmp_path))
+    with at_scale(spark) as work:
+        stored.load(log)
+    assert stored.actions().count() == ACTIONS
+    assert work.rows_shuffled() < 1.1 * ACTIONS
