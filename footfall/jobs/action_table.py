@@ -12,12 +12,14 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from footfall import schemas
 from footfall.functions import clock
 from footfall.functions.actions import keyword
-from footfall.operators.fanout import count_copies
+from footfall.operators.fanout import count_copies, expand_by
 from footfall.operators.joins import join_skewed
+from footfall.operators.sieve import sift, with_may_match
 from footfall.plans import sessions
 from footfall.sources import feed
 from footfall.sources.scratch import Scratch, materialize, measure
 from footfall.sources.stored import DatedTable, StoredTable
+from footfall.spark import bounded_tasks
 
 TYPED_ACTIONS = StructType(
     [StructField(field.name, TimestampNTZType()) if field.name == "action_time" else field for field in schemas.ACTIONS]
@@ -117,11 +119,12 @@ def erase_users(log: DatedTable, erased: DataFrame) -> DataFrame:
     `UnfinishedErasure`, and does so on every run until whoever looks after the log has deleted them.
     """
     erased = materialize(erased.select("user_id"), "erased-users")
-    uses = log.read().select("user_id", "session_id").distinct()
+    uses = sift(log.read().select("user_id", "session_id"), erased, "user_id").distinct()
     noted = StoredTable(log.spark, f"{log.path}/_erasure", "session_id string")
     noted.replace(join_skewed(uses, erased, "user_id", "left_semi").select("session_id").union(noted.read()).distinct())
 
-    counts = _erase_from(log, erased, noted.read())
+    with bounded_tasks(log.spark):
+        counts = _erase_from(log, erased, noted.read())
 
     noted.replace(noted.read().limit(0))
     noted.discard_superseded()
@@ -142,7 +145,13 @@ def _erase_from(table: DatedTable, users: DataFrame, their_sessions: DataFrame)
     planned = _summed_by_date(before.selectExpr("date", "copies AS rows_before", "if(go, copies, 0) AS rows_removed"))
     planned = materialize(planned, "erasure-counts")
     if affected := DatedTable.partitions_of(planned.where("rows_removed > 0")):
-        table.replace(judged(table.read(affected)).where("NOT go"), partitions=affected)
+        rows = with_may_match(table.read(affected), users, "user_id").withColumnRenamed("may_match", "may_be_own")
+        rows = with_may_match(rows, their_sessions, "session_id")
+        may_go = F.expr("if(user_id IS NULL, may_match, may_be_own)")
+        doubtful, clear = (rows.where(which).select(*table.schema.names) for which in (may_go, ~may_go))
+        with Scratch(table.spark, "spared-rows") as scratch:
+            spared = scratch.keep(judged(doubtful).where("NOT go").select(*table.schema.names, "copies"))
+            table.rewrite(clear.unionByName(expand_by(spared, "date")), affected)
     return _summed_by_date(planned, table.read().selectExpr("date", "1 AS rows_after"))
 
 

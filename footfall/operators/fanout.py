@@ -64,3 +64,11 @@ def expand_copies(rows: DataFrame, copies: str = "copies", number: str = "copy_n
     chunks = spread(rows.withColumn("_first", first))
     last = F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), F.col(copies))
     return chunks.withColumn(number, F.explode(F.sequence("_first", last))).drop("_first")
+
+
+def expand_by(counted: DataFrame, key: str) -> DataFrame:
+    """Undo `count_copies`, bringing the rows of a `key` together, except those with very many copies."""
+    is_flood = F.col("copies") > COPIES_PER_CHUNK
+    ordinary = counted.where(~is_flood).hint("rebalance", key)
+    ordinary = ordinary.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
+    return ordinary.unionByName(expand_copies(counted.where(is_flood))).drop("copies", "copy_no")

@@ -26,6 +26,7 @@ from footfall.sources.literals import literal_table
 from footfall.sources.scratch import Scratch
 
 Fold = Callable[[DataFrame], DataFrame]
+Write = Callable[[DataFrame, str], None]
 
 MARKERS_PER_PAGE = 64
 # How the labels of micro-batches begin. Only the latest batch is ever replayed, so a summary forgets the others.
@@ -130,11 +131,13 @@ class StoredTable:
             self._files.remove(folder)
             self._written_here.remove(folder)
 
-    def _commit(self, rows: DataFrame, mode: str, label: str, empty_parts: Iterable[str] = ()) -> None:
+    def _commit(
+        self, rows: DataFrame, mode: str, label: str, empty_parts: Iterable[str] = (), write: Write | None = None
+    ) -> None:
         if self.has(label):
             return
         version = self._log.new_version()
-        self._write(rows, self._folder(version))
+        (write or self._write)(rows, self._folder(version))
         for part in empty_parts:
             self._files.make_folder(self._folder(version, part))
         self._log.record(version, mode, label)
@@ -203,6 +206,10 @@ class DatedTable(StoredTable):
         """Replace the partitions that `rows` fall in, and also those in `partitions`, even if they get no rows."""
         self._commit(rows, _REPLACE, label, [self._part(partition) for partition in partitions])
 
+    def rewrite(self, rows: DataFrame, partitions: Iterable[str]) -> None:
+        """`replace` without a shuffle, for rows that were read from `partitions` and still lie together by date."""
+        self._commit(rows.to(self.schema), _REPLACE, "", list(map(self._part, partitions)), self._write_files)
+
     def pieces(self) -> dict[str, int]:
         """The table's partitions, each with the number of writes that it is made of."""
         return {part.removeprefix("date="): len(folders) for part, folders in self._live_parts().items()}

@@ -8,8 +8,9 @@ import pytest
 
 from footfall import schemas
 from footfall.analytics import quality
-from footfall.jobs.action_table import NormalizedLog
+from footfall.jobs.action_table import NormalizedLog, erase_users
 from footfall.operators.sieve import sift
+from footfall.sources.stored import DatedTable
 from footfall.spark import bounded_tasks, settings_for_now
 from tests import shop
 from tests.work import recorded
@@ -78,3 +79,12 @@ def test_storing_a_log_by_date_shuffles_it_once(spark, log, tmp_path):
         stored.load(log)
     assert stored.actions().count() == ACTIONS
     assert work.rows_shuffled() < 1.1 * ACTIONS
+
+
+def test_an_erasure_does_not_shuffle_the_actions_of_other_users(spark, log, tmp_path):
+    stored = DatedTable(spark, str(tmp_path), schemas.ACTIONS)
+    stored.append(log)
+    with at_scale(spark) as work:
+        counts = erase_users(stored, profiles(spark, 2)).collect()
+    assert counts == [("2024-01-01", ACTIONS, 120, ACTIONS - 120)]
+    assert work.rows_shuffled() < ACTIONS
