@@ -10,6 +10,8 @@ from footfall import schemas
 from footfall.analytics import quality
 from footfall.jobs.action_table import NormalizedLog, erase_users
 from footfall.operators.sieve import sift
+from footfall.plans import drilldown
+from footfall.plans.tasks import Task
 from footfall.sources.stored import DatedTable
 from footfall.spark import bounded_tasks, settings_for_now
 from tests import shop
@@ -88,3 +90,10 @@ def test_an_erasure_does_not_shuffle_the_actions_of_other_users(spark, log, tmp_
         counts = erase_users(stored, profiles(spark, 2)).collect()
     assert counts == [("2024-01-01", ACTIONS, 120, ACTIONS - 120)]
     assert work.rows_shuffled() < ACTIONS
+
+
+def test_a_drill_down_does_not_shuffle_the_actions_of_other_sessions(spark, log):
+    with at_scale(spark) as work:
+        details = drilldown.action_details(log, profiles(spark, 2), Task(1, "2024-01-01")).collect()
+    assert len(details) == 120
+    assert work.rows_shuffled() < ACTIONS / 5
