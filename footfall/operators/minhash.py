@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from footfall.operators.fanout import spread
 from footfall.operators.joins import join_skewed, join_tiled
+from footfall.operators.sieve import sift
 from footfall.sources.scratch import Scratch, materialize
+from footfall.spark import bounded_tasks
 
 _FEWEST_HASHES_PER_BAND = 4
 # The similarity that unrelated sets are taken to have by chance, through popular items.
@@ -26,23 +28,33 @@ def similar_sets(
     `miss_rate`, and closer pairs far more rarely. Sets are never gathered into one row, so they may be any size, and
     equal sets are searched for as one.
     """
-    with Scratch(members.sparkSession, "similar-sets") as scratch:
-        members = members.select("owner", "item").distinct()
+    spark = members.sparkSession
+    with Scratch(spark, "similar-sets") as scratch, bounded_tasks(spark):
+        busy = members.groupBy("owner").count().where(F.col("count") >= least_size)
+        members = sift(members.select("owner", "item"), busy, "owner").distinct()
+        members = scratch.keep(members.hint("rebalance", "owner").sortWithinPartitions("owner"))
         large_enough = _fingerprints(members).where(F.col("size") >= least_size)
         owners, figures = scratch.keep_measured(large_enough, count=F.count("*"))
-        sets = owners.groupBy("set", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
+        sets = owners.groupBy("digest", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
+        # From here on a set goes by a number, which weighs far less in every shuffle than its digest.
+        sets = scratch.keep(sets.withColumn("set", F.monotonically_increasing_id()))
+        owners = join_skewed(owners, sets.select("digest", "size", "set"), ["digest", "size"])
         items = scratch.keep(join_skewed(members, sets, "owner").select("set", "size", "item"))
 
-        buckets = scratch.keep(_buckets(items, *_banding(figures["count"], least_jaccard, miss_rate)))
-        overlaps = _overlaps(_candidates(buckets), items, least_jaccard)
+        bands, hashes = _banding(figures["count"], least_jaccard, miss_rate)
+        with bounded_tasks(spark, figures["count"] * bands):
+            buckets = scratch.keep(_buckets(items, bands, hashes))
+            shared = scratch.keep(sift(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket"))
+        overlaps = _overlaps(_candidates(shared), items, least_jaccard)
         copies = sets.where("owners > 1").selectExpr("set AS left", "set AS right", "size AS shared", "1D AS jaccard")
         return materialize(_owner_pairs(scratch.keep(overlaps.unionByName(copies)), owners), "similar-sets")
 
 
 def _fingerprints(members: DataFrame) -> DataFrame:
-    """Each owner with the `size` of its set and, as `set`, a 128-bit digest that does not depend on order."""
+    """Each owner with the `size` of its set and a 128-bit `digest` that does not depend on order."""
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in ("first", "second"))
-    return members.groupBy("owner").agg(F.concat_ws(":", *map(F.hex, halves)).alias("set"), F.count("*").alias("size"))
+    digest = F.concat_ws(":", *map(F.hex, halves))
+    return members.groupBy("owner").agg(digest.alias("digest"), F.count("*").alias("size"))
 
 
 def _banding(sets: int, least_jaccard: Fraction, miss_rate: float) -> tuple[int, int]:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.analytics import quality
+from footfall.estimates import lookalikes
 from footfall.jobs.action_table import NormalizedLog, erase_users
 from footfall.operators.sieve import sift
 from footfall.plans import drilldown
@@ -97,3 +99,12 @@ def test_a_drill_down_does_not_shuffle_the_actions_of_other_sessions(spark, log)
         details = drilldown.action_details(log, profiles(spark, 2), Task(1, "2024-01-01")).collect()
     assert len(details) == 120
     assert work.rows_shuffled() < ACTIONS / 5
+
+
+def test_sessions_too_short_to_count_as_replays_are_not_shuffled(spark, log):
+    short = log.withColumn("session_id", F.expr("concat(left(session_id, 32), ' ', second(action_time) DIV 9)"))
+    script = [shop.action(name, "2024-01-01 10:00:00", click_product_id=n) for name in "ab" for n in range(10)]
+    with at_scale(spark) as work:
+        pairs = lookalikes.replayed_sessions(short.union(shop.frame(spark, script))).collect()
+    assert pairs == [("a", "b", 10, 1.0)]
+    assert work.rows_shuffled() < ACTIONS / 5
