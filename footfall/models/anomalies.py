@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.actions import id_list, kind_counts
 from footfall.operators.joins import join_skewed
+from footfall.operators.keys import short_key
 from footfall.plans import sessions, trails
 from footfall.sources.scratch import materialize
+from footfall.spark import bounded_tasks
 
 # SQL for the signs of abuse, by aspect. Each is at least 0 and grows with suspicion. Constants in the divisors keep
 # sessions of two or three actions from standing out by luck.
@@ -37,6 +39,9 @@ _BINS_PER_DOUBLING = 8
 _CHANCE_OF_NEW_MOVE = 0.001
 _PRIOR_SESSIONS = 20
 
+# A move that makes up one in this many or more is looked up by broadcast, so there are at most this many of them.
+_COMMON_MOVES = 500_000
+
 
 def scores(actions: DataFrame) -> DataFrame:
     """Score each session's pace, path and purchases; `score` combines them and `main_signal` names the strongest sign.
@@ -47,12 +52,9 @@ def scores(actions: DataFrame) -> DataFrame:
     """
     signals = {name: sql for aspect in SIGNALS.values() for name, sql in aspect.items()}
     # Logarithmic bins keep every histogram to a few hundred rows, whatever the values are.
-    binned = _figures(actions).selectExpr(
-        "session_id",
-        "user_id",
-        *(f"floor({_BINS_PER_DOUBLING} * log2(1 + coalesce({sql}, 0))) AS {name}" for name, sql in signals.items()),
-    )
-    binned = materialize(binned, "session-signals")
+    bins = (f"floor({_BINS_PER_DOUBLING} * log2(1 + coalesce({sql}, 0))) AS {name}" for name, sql in signals.items())
+    with bounded_tasks(actions.sparkSession):
+        binned = materialize(_figures(actions).selectExpr("session_id", "user_id", *bins), "session-signals")
 
     rated = binned.withColumn("rarities", _rarities(binned, list(signals)).scalar())
     aspects = {f"{aspect}_score": _length(names) for aspect, names in SIGNALS.items()}
@@ -86,8 +88,11 @@ def _figures(actions: DataFrame) -> DataFrame:
     totals = sessions.rollup(
         timed, *kind_counts(), F.max(F.array_size(id_list("order_product_ids"))).alias("largest_basket")
     )
+    totals = materialize(totals, "session-totals")
+    number = short_key(totals, "session_id")
 
-    page_trails = trails.linked(trails.stops(timed, "page_id")).withColumn("gap", F.expr("double(next.at - at)"))
+    page_stops = trails.stops(timed.withColumn("session_id", number), "page_id")
+    page_trails = trails.linked(page_stops).withColumn("gap", F.expr("double(next.at - at)"))
     made = materialize(
         page_trails.where("next IS NOT NULL")
         .groupBy("session_id", F.col("item").alias("source"), F.col("next.item").alias("target"))
@@ -97,10 +102,10 @@ def _figures(actions: DataFrame) -> DataFrame:
     # A move is judged by the other sessions that make it, so a script cannot make its own route look common.
     leaving = F.sum("count").over(Window.partitionBy("source"))
     surprise = -F.log((F.col("count") - 1 + _PRIOR_SESSIONS * _CHANCE_OF_NEW_MOVE) / (leaving - 1 + _PRIOR_SESSIONS))
-    surprises = made.groupBy("source", "target").count().select("source", "target", surprise.alias("surprise"))
+    surprises = materialize(made.groupBy("source", "target").count().withColumn("surprise", surprise), "surprises")
     paths = (
-        join_skewed(made, surprises, ["source", "target"])
-        .groupBy("session_id")
+        _with_surprise(made, surprises)
+        .groupBy(F.col("session_id").alias("number"))
         .agg(
             F.sum("times").alias("moves"),
             F.count("*").alias("distinct_moves"),
@@ -109,4 +114,13 @@ def _figures(actions: DataFrame) -> DataFrame:
             F.expr("sqrt(greatest(sum(squared_gap) / sum(times) - pow(sum(gap) / sum(times), 2), 0)) AS gap_spread"),
         )
     )
-    return totals.join(paths, "session_id", "left")
+    return totals.withColumn("number", number).join(paths, "number", "left")
+
+
+def _with_surprise(made: DataFrame, surprises: DataFrame) -> DataFrame:
+    """Add each move's `surprise`. Only the rarer moves are shuffled to meet theirs."""
+    move = ["source", "target"]
+    common = surprises.where(F.col("count") * _COMMON_MOVES >= made.count()).drop("count")
+    looked_up = made.join(F.broadcast(common), move, "left")
+    rare = join_skewed(looked_up.where("surprise IS NULL").drop("surprise"), surprises.drop("count"), move)
+    return looked_up.where("surprise IS NOT NULL").unionByName(rare)

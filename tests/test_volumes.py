@@ -11,6 +11,8 @@ from footfall import schemas
 from footfall.analytics import quality
 from footfall.estimates import lookalikes
 from footfall.jobs.action_table import NormalizedLog, erase_users
+from footfall.models import anomalies
+from footfall.operators import keys
 from footfall.operators.sieve import sift
 from footfall.plans import drilldown
 from footfall.plans.tasks import Task
@@ -108,3 +110,17 @@ def test_sessions_too_short_to_count_as_replays_are_not_shuffled(spark, log):
         pairs = lookalikes.replayed_sessions(short.union(shop.frame(spark, script))).collect()
     assert pairs == [("a", "b", 10, 1.0)]
     assert work.rows_shuffled() < ACTIONS / 5
+
+
+def test_anomaly_scores_do_not_shuffle_a_session_id_with_every_action(spark, log):
+    with at_scale(spark) as work:
+        scored = anomalies.scores(log).select("session_id").collect()
+    assert sorted(scored) == sorted(log.select("session_id").distinct().collect())
+    assert work.bytes_shuffled() < ACTIONS * ID_LENGTH / 2
+
+
+def test_a_short_key_is_drawn_again_if_two_keys_share_it(spark, monkeypatch):
+    # A made-up hash that gives all keys the same value at first.
+    monkeypatch.setattr(keys, "_digest", lambda key, seed: F.col(key) * seed)
+    ids = spark.range(5)
+    assert ids.select(keys.short_key(ids, "id")).distinct().count() == 5
