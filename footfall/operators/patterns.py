@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from footfall.operators.cooccurrence import pair_counts
 from footfall.operators.joins import asof_join, join_skewed
+from footfall.operators.keys import short_key
+from footfall.operators.sieve import sift
 from footfall.sources.scratch import Scratch, materialize
+from footfall.spark import bounded_tasks
 
 
 class Support(NamedTuple):
@@ -81,10 +84,12 @@ def frequent_sequences(events: DataFrame, support: Support, longest: int) -> Dat
     A match remembers `at` what time it is complete at the earliest, and as `rest` the first and last time of each item
     that could still follow. A group's events are never gathered: its row has one entry per distinct item.
     """
-    with Scratch(events.sparkSession, "frequent-sequences") as scratch:
+    with Scratch(events.sparkSession, "frequent-sequences") as scratch, bounded_tasks(events.sparkSession):
         spans = events.groupBy("group", "item").agg(F.min("at").alias("first"), F.max("at").alias("last"))
         groups = spans.groupBy("group").agg(F.collect_list(F.struct("item", "first", "last")).alias("rest"))
         groups, figures = scratch.keep_measured(groups.withColumn("weight", F.lit(1)), total=F.count("*"))
+        number = short_key(groups, "group")
+        groups, events = (rows.withColumn("group", number) for rows in (groups, events))
         threshold = support.among(figures["total"])
         together = pair_counts(groups.selectExpr("rest.item AS items", "weight")).where(F.col("weight") >= threshold)
         pairs = scratch.keep(together.selectExpr("stack(2, a, b, b, a) AS (a, b)"))
@@ -98,7 +103,7 @@ def frequent_sequences(events: DataFrame, support: Support, longest: int) -> Dat
                 return _result(levels, figures["total"])
             pairs = levels[0].selectExpr("pattern[0] AS a", "pattern[1] AS b")
             growing = join_skewed(matches.where("size(rest) > 1"), levels[-1], "pattern", "left_semi")
-            matches = scratch.keep(_completed(scratch.keep(growing), events, scratch))
+            matches = _completed(scratch.keep(growing), events, scratch)
 
 
 def _grow_sequences(matches: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -117,9 +122,10 @@ def _completed(matches: DataFrame, events: DataFrame, scratch: Scratch) -> DataF
     key = ["group", "item"]
     fresh = matches.where("first > at").withColumn("at", F.col("first"))
     recurring = matches.where("first <= at").withColumn("at", F.col("at") + 1)
-    times = scratch.keep(join_skewed(events.select(*key, "at").distinct(), recurring, key, "left_semi"))
+    likely = sift(events.select(*key, "at"), recurring, *key).distinct()
+    times = scratch.keep(join_skewed(likely, recurring.select(key).distinct(), key, "left_semi"))
     found = asof_join(recurring, times, key, forward=True)
-    return fresh.unionByName(found.withColumn("at", F.col("match.at")).drop("match"))
+    return fresh.unionByName(scratch.keep(found.withColumn("at", F.col("match.at")).drop("match")))
 
 
 def _frequent(matches: DataFrame, threshold: int) -> DataFrame:

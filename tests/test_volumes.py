@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.analytics import quality
 from footfall.estimates import lookalikes
+from footfall.graphs import journeys
 from footfall.jobs.action_table import NormalizedLog, erase_users
 from footfall.models import anomalies
 from footfall.operators import keys
@@ -124,3 +125,10 @@ def test_a_short_key_is_drawn_again_if_two_keys_share_it(spark, monkeypatch):
     monkeypatch.setattr(keys, "_digest", lambda key, seed: F.col(key) * seed)
     ids = spark.range(5)
     assert ids.select(keys.short_key(ids, "id")).distinct().count() == 5
+
+
+def test_sequence_mining_does_not_shuffle_a_session_id_with_every_click(spark, log):
+    with at_scale(spark) as work:
+        found = journeys.category_sequences(log).collect()
+    assert sorted(row.length for row in found) == [2] * 6 + [3] * 6
+    assert work.bytes_shuffled() < ACTIONS * ID_LENGTH / 2
