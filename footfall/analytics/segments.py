@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from footfall.functions import buckets
 from footfall.functions.actions import is_order, keyword
 from footfall.operators.joins import join_skewed, join_tiled
+from footfall.operators.keys import short_key
 from footfall.operators.ranking import top_overall
+from footfall.operators.sieve import sift
 from footfall.plans import sessions
 from footfall.sources.scratch import Scratch, materialize
+from footfall.spark import bounded_tasks
 
 PROFILE = ("age_band", "professional", "city", "sex")
 BEHAVIOUR = ("keyword", "category_id")
@@ -28,15 +31,15 @@ def buying_segments(actions: DataFrame, users: DataFrame, count: int = 100) -> D
     Keywords are too many to combine blindly, so the segments without one are ranked first. No segment has more excess
     than its ordering sessions alone would, which rules out every keyword with too few of them to enter that ranking.
     """
-    with Scratch(actions.sparkSession, "segments") as scratch:
+    with Scratch(actions.sparkSession, "segments") as scratch, bounded_tasks(actions.sparkSession):
         timed = sessions.session_actions(actions)
-        facts = scratch.keep(
-            timed.groupBy("session_id", keyword().alias("keyword"), F.col("click_category_id").alias("category_id"))
-            .agg(F.min("user_id").alias("user_id"), F.bool_or(is_order()).alias("ordered"))
+        rolled = scratch.keep(
+            timed.groupBy("session_id").agg(F.min("user_id").alias("user_id"), F.bool_or(is_order()).alias("ordered"))
         )
-        rolled = facts.groupBy("session_id").agg(F.min("user_id").alias("user_id"), F.max("ordered").alias("ordered"))
+        number = short_key(rolled, "session_id")
+        facts = timed.withColumns({"session_id": number, "keyword": keyword(), "category_id": timed.click_category_id})
         known, site = scratch.keep_measured(
-            join_skewed(rolled, users.select("user_id").distinct(), "user_id"),
+            join_skewed(rolled.withColumn("session_id", number), users.select("user_id").distinct(), "user_id"),
             sessions=F.count("*"),
             orders=F.count_if("ordered"),
         )
@@ -46,7 +49,7 @@ def buying_segments(actions: DataFrame, users: DataFrame, count: int = 100) -> D
         order = [surplus.desc(), *PROFILE, *BEHAVIOUR]
 
         profiles = scratch.keep(_profile_filters(users))
-        searched, clicked = (facts.select("session_id", name).dropna().distinct() for name in BEHAVIOUR)
+        searched, clicked = (scratch.keep(facts.select("session_id", name).dropna().distinct()) for name in BEHAVIOUR)
         plain = _segments(_also_by_category(known.withColumn("keyword", F.lit(None).cast("string")), clicked), profiles)
         plain, entry = scratch.keep_measured(
             plain.where(surplus > 0).orderBy(*order).limit(count), bar=F.when(F.count("*") == count, F.min(surplus))
@@ -56,6 +59,7 @@ def buying_segments(actions: DataFrame, users: DataFrame, count: int = 100) -> D
         buyers = searches.where("ordered").groupBy("keyword").count()
         promising = buyers.where(F.col("count") * (everyone - ordering) >= (entry["bar"] or 0)).select("keyword")
         searches = scratch.keep(join_skewed(searches, promising, "keyword"))
+        clicked = sift(clicked, searches, "session_id")
         candidates = plain.unionByName(_segments(_also_by_category(searches, clicked), profiles))
         best = top_overall(candidates.where(surplus > 0), order, count)
         excess = (surplus.cast("double") / site["sessions"]).alias("excess")

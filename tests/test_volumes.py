@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.analytics import quality
+from footfall.analytics import quality, segments
 from footfall.estimates import lookalikes
 from footfall.graphs import journeys
 from footfall.jobs.action_table import NormalizedLog, erase_users
@@ -132,3 +132,10 @@ def test_sequence_mining_does_not_shuffle_a_session_id_with_every_click(spark, l
         found = journeys.category_sequences(log).collect()
     assert sorted(row.length for row in found) == [2] * 6 + [3] * 6
     assert work.bytes_shuffled() < ACTIONS * ID_LENGTH / 2
+
+
+def test_the_segment_search_does_not_shuffle_a_session_id_with_every_keyword(spark, log):
+    with at_scale(spark) as work:
+        best = segments.buying_segments(log, profiles(spark, SESSIONS), count=5).collect()
+    assert sorted(row.rank for row in best) == [1, 2, 3, 4, 5]
+    assert work.bytes_shuffled() < ACTIONS * ID_LENGTH / 2
