page_flow_conversion: shuffle page views once

Symptom: page_flow_conversion wrote and read 815 MB of shuffle for 0.07 GB of input.
Evidence: Every page view crossed five shuffles, to be counted (156 MB), joined to its session (152), counted again (102), sorted (119) and stitched (88), a route that only very long sessions need.
Fix: Sessions are sized first; those over 10,000 views keep that route, and the rest are joined, numbered and matched after one shuffle whose partitions grow with the input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1225 -> 630 s, shuffle 9.26 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.77 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 638 -> 470 MB; at 6 GB of input CPU 6105 -> 2779 s, shuffle 61.43 -> 12.07 GB, spill 4.88 -> 0.46 GB, read 8.40 -> 10.60 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1548 -> 1544 MB; with hot keys, at 1 GB of input CPU 1056 -> 794 s, shuffle 9.30 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.76 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,10 +12,15 @@ from footfall.functions import clock
 from footfall.operators.fanout import expand_copies
 from footfall.operators.joins import join_skewed
 from footfall.operators.ranking import top_overall, top_per_group
+from footfall.operators.sieve import sift, with_may_match
 from footfall.plans import sessions, task_sets, trails
 from footfall.plans.tasks import Task
 from footfall.sources.literals import literal_table
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import Scratch, materialize
+
+VIEWS_PER_PARTITION = 250_000
+# A session of up to so many page views is a small share of a partition, and not worth slicing.
+LONG_SESSION = 10_000
 
 
 def page_trails(actions: DataFrame) -> DataFrame:
@@ -88,12 +94,16 @@ def flow_conversion(actions: DataFrame, users: DataFrame, tasks: Sequence[Task])
         [(task.task_id, position, page) for task in flows for position, page in enumerate(task.page_flow, start=1)],
         "task_id bigint, position int, item bigint",
     )
-    numbered = trails.in_order("part").with_running_sum(selected_stops(actions, users, flows), "copies", "last_step")
-    votes = numbered.join(positions, "item").where("array_contains(tasks, task_id)")
+    stops = selected_stops(actions, users, flows)
+    # With `is_long` among the keys, a filter on it applies before the stops are numbered.
+    in_order = replace(trails.in_order(), keys=["session_id", "part", "is_long"])
+    numbered = in_order.with_running_sum(stops, "copies", "last_step", is_large=F.col("is_long"))
+    # The positions are job arguments, which do not grow with the log.
+    votes = numbered.join(F.broadcast(positions), "item").where("array_contains(tasks, task_id)")
+    # Counted apart, the votes of a short session stay in the partition where they were numbered.
     matches = (
-        expand_copies(votes.select("task_id", "part", "position", "last_step", "copies"))
-        .groupBy("task_id", "part", F.expr("last_step - copies + copy_no - position"))
-        .agg(F.sort_array(F.collect_list("position")).alias("matched"))
+        _by_beginning(votes.where("NOT is_long").withColumn("copy_no", F.lit(1)))
+        .unionByName(_by_beginning(expand_copies(votes.where("is_long"))))
         .select("task_id", "matched", F.posexplode("matched").alias("index", "position"))
         .groupBy("task_id", "position")
         .agg(
@@ -116,8 +126,20 @@ def flow_conversion(actions: DataFrame, users: DataFrame, tasks: Sequence[Task])
     )
 
 
+def _by_beginning(votes: DataFrame) -> DataFrame:
+    """The positions of a task's flow that are `matched` from each step at which a match could begin."""
+    beginning = F.expr("last_step - copies + copy_no - position AS beginning")
+    return votes.groupBy("task_id", "session_id", "part", beginning).agg(
+        F.sort_array(F.collect_list("position")).alias("matched")
+    )
+
+
 def selected_stops(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """The page stops of each `part` of a session that date ranges cut out, with the `tasks` that select that part."""
+    """The page stops of each `part` of a session that date ranges cut out, with the `tasks` that select that part.
+
+    A session that `is_long` has its repeats counted on the map side and stays spread over the cluster. Any other is
+    brought to one partition, where further steps by `session_id` need no shuffle, and each of its views is one stop.
+    """
     parts = (
         task_sets.candidates(actions, users, tasks)
         .where("selected")
@@ -125,10 +147,31 @@ def selected_stops(actions: DataFrame, users: DataFrame, tasks: Sequence[Task])
         .agg(F.collect_set("task_id").alias("tasks"))
         .withColumn("part", F.monotonically_increasing_id())
     )
-    stops = trails.stops(sessions.session_actions(task_sets.in_any_range(actions, tasks)), "page_id", by=["date"])
-    return (
-        join_skewed(stops, materialize(parts, "flow-sessions"), "session_id")
-        .where("date BETWEEN first_date AND last_date")
-        .groupBy("part", "tasks", "at", "item")
-        .agg(F.sum("copies").alias("copies"))
+    parts = materialize(parts, "flow-sessions")
+
+    # Sessions are sized by a hash, which is lighter than their id. A collision can only make one count as long.
+    digest = {"session_hash": F.hash("session_id")}
+    views = task_sets.in_any_range(actions, tasks).where("page_id IS NOT NULL").withColumns(digest)
+    sizes, figures = Scratch(actions.sparkSession, "session-sizes").keep_measured(
+        views.groupBy("session_hash").count(), views=F.sum("count")
+    )
+    long_sessions = materialize(sizes.where(F.col("count") > LONG_SESSION), "long-sessions")
+    timed = sessions.session_actions(with_may_match(views, long_sessions, "session_hash"))
+    in_part = F.expr("date BETWEEN first_date AND last_date")
+
+    long_parts = sift(parts.withColumns(digest), long_sessions, "session_hash")
+    long_stops = (
+        join_skewed(trails.stops(timed.where("may_match"), "page_id", by=["date"]), long_parts, "session_id")
+        .where(in_part)
+        .groupBy("session_id", "part", "tasks", "at", "item")
+        .agg(F.sum("copies").alias("copies"), F.lit(True).alias("is_long"))
+    )
+    fewest = int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    short_stops = (
+        timed.where("NOT may_match")
+        .repartition(max(fewest, (figures["views"] or 0) // VIEWS_PER_PARTITION), "session_id")
+        .join(parts, "session_id")
+        .where(in_part)
+        .selectExpr("session_id", "part", "tasks", "at", "page_id AS item", "1L AS copies", "false AS is_long")
     )
+    return short_stops.unionByName(long_stops)

@@ -61,9 +61,22 @@ class SlicedWindow:
                 ends = ends.where(lacks_one)
         return functools.reduce(DataFrame.unionByName, complete, ends).drop(_SPAN, _SLICE)
 
-    def with_running_sum(self, rows: DataFrame, value: str, name: str, total: str | None = None) -> DataFrame:
-        """Add `name`, the sum of `value` up to and including each row, and optionally `total`, the key's whole sum."""
-        return self._running(rows, value, name, _SUM, total)
+    def with_running_sum(
+        self, rows: DataFrame, value: str, name: str, total: str | None = None, is_large: Column | None = None
+    ) -> DataFrame:
+        """Add `name`, the sum of `value` up to and including each row, and optionally `total`, the key's whole sum.
+
+        A caller that knows which keys may be large says so in `is_large`, which is never null and the same for all rows
+        of a key. The other keys stay in one piece, so they need no stitching, and no shuffle if they lie together.
+        """
+        if is_large is None:
+            return self._running(rows, value, name, _SUM, total)
+        key = Window.partitionBy(*self.keys)
+        sums = {name: F.sum(value).over(key.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0))}
+        if total:
+            sums[total] = F.sum(value).over(key)
+        stitched = self._running(rows.where(is_large), value, name, _SUM, total)
+        return rows.where(~is_large).withColumns(sums).unionByName(stitched)
 
     def with_running_max(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add `name`, the greatest non-null `value` up to and including each row."""

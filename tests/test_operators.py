@@ -64,6 +64,16 @@ def test_a_sliced_window_equals_a_plain_one(spark, dice):
     )
 
 
+def test_a_running_sum_is_the_same_when_only_some_keys_are_sliced(spark, dice):
+    rows = literal_table(spark, timeline_rows(dice, 900), "key int, at bigint, value bigint")
+    rows = rows.withColumn("value", F.expr("if(value % 3 = 0, NULL, value)"))
+    sliced, key = SlicedWindow(["key"], ["at"], clock.period("at", clock.HOUR)), Window.partitionBy("key")
+    assert_same_rows(
+        sliced.with_running_sum(rows, "value", "so_far", total="total", is_large=F.col("key") < 3).collect(),
+        rows.select("*", F.sum("value").over(key.orderBy("at")), F.sum("value").over(key)).collect(),
+    )
+
+
 @pytest.mark.parametrize("tolerance", [None, 0, 1, 1800, 7201])
 @pytest.mark.parametrize("forward", [False, True])
 def test_asof_join(spark, dice, forward, tolerance):

@@ -116,6 +116,15 @@ def selected_actions(log: DataFrame) -> DataFrame:
     return drilldown.action_details(log, users, Task(1, "2024-01-01"))
 
 
+def page_flow(log: DataFrame) -> DataFrame:
+    users = shop.frame(log.sparkSession, [{"user_id": user} for user in range(300)], schemas.USERS)
+    return pages.flow_conversion(log, users, [Task(1, "2024-01-01", page_flow=(1, 1, 2))])
+
+
+def page_flow_of_other_users(log: DataFrame) -> DataFrame:
+    return page_flow(log.withColumn("user_id", F.expr("if(user_id < 2, NULL, user_id)")))
+
+
 def normalized_and_erased(log: DataFrame) -> DataFrame:
     stored = NormalizedLog(log.sparkSession, scratch_path(log.sparkSession, "test"))
     stored.load(log.withColumn("date", F.expr("string(DATE '2024-01-01' + pmod(hash(action_time), 30))")))
@@ -136,6 +145,8 @@ def normalized_and_erased(log: DataFrame) -> DataFrame:
         pages.engagement,
         search.performance,
         selected_actions,
+        page_flow,
+        page_flow_of_other_users,
         normalized_and_erased,
     ],
 )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.analytics import quality, segments
+from footfall.analytics import pages, quality, segments
 from footfall.estimates import lookalikes
 from footfall.graphs import journeys
 from footfall.jobs.action_table import NormalizedLog, erase_users
@@ -97,6 +97,16 @@ def test_an_erasure_does_not_shuffle_the_actions_of_other_users(spark, log, tmp_
     assert work.rows_shuffled() < ACTIONS
 
 
+def test_a_page_flow_shuffles_the_views_of_short_sessions_once_to_tasks_of_bounded_size(spark, log, monkeypatch):
+    monkeypatch.setattr(pages, "VIEWS_PER_PARTITION", ACTIONS // 30, raising=False)
+    tasks = [Task(1, "2024-01-01", page_flow=(1, 2, 3))]
+    with at_scale(spark) as work:
+        first, *_ = sorted(pages.flow_conversion(log, profiles(spark, SESSIONS), tasks).collect())
+    assert first.path_count == log.where("user_id > 0 AND page_id = 1").count()
+    assert work.rows_shuffled() < 1.2 * ACTIONS and work.rows_fetched() < 1.2 * ACTIONS
+    assert work.most_rows_in_a_reducer() < ACTIONS / 12
+
+
 def test_a_drill_down_does_not_shuffle_the_actions_of_other_sessions(spark, log):
     with at_scale(spark) as work:
         details = drilldown.action_details(log, profiles(spark, 2), Task(1, "2024-01-01")).collect()

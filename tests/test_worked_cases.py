@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from footfall import schemas
 from footfall.analytics import audience, catalogue, pages, profiles, purchases, quality, search, segments, traffic
 from footfall.jobs import product_table, release
@@ -47,6 +49,23 @@ def test_a_page_flow_counts_overlapping_matches_within_each_tasks_dates(spark):
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.mark.parametrize("long_session", [0, 4, 1000])
+def test_a_page_flow_treats_odd_rows_alike_in_long_and_short_sessions(spark, monkeypatch, long_session):
+    monkeypatch.setattr(pages, "LONG_SESSION", long_session, raising=False)
+    rows = [action("repeats", at(), page_id=1)] * 3 + [action("repeats", at(7200), user=None, page_id=2)] * 2
+    rows += [action("repeats", at(1)), action("repeats", "2024-01-01 bad time", page_id=9)]
+    rows += [action("late", at(), page_id=1), action("late", at(2), page_id=2)]
+    rows += [action("late", at(1), page_id=9, date=date) for date in ("2024-01-02", None)]
+    rows += [action(name, at(), page_id=page) for name in ("", None) for page in (2, 1)]
+    tasks = [Task(1, "2024-01-01", page_flow=(1, 1, 2)), Task(2, "2024-01-01", "2024-01-01", page_flow=(1, 2, 2))]
+    found = pages.flow_conversion(frame(spark, rows), frame(spark, [{"user_id": 1}] * 2, schemas.USERS), tasks)
+    expected = [
+        *[(1, 1, 1, 5, None, None), (1, 2, 1, 2, 2, 2 / 5), (1, 3, 2, 1, 2, 1 / 2)],
+        *[(2, 1, 1, 5, None, None), (2, 2, 2, 3, 3, 3 / 5), (2, 3, 2, 1, 1, 1 / 3)],
+    ]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_a_visit_outlasts_a_pause_of_1800_seconds_but_not_of_1801(spark):
     rows = [action(session, at(second)) for session, second in [("a", 0), ("a", 0), ("b", 1800), (None, 3601)]]
     found = traffic.inactivity_visits(frame(spark, [*rows, action("a", at(2700), user=None)]))

@@ -43,6 +43,10 @@ class Work:
     def rows_shuffled(self) -> int:
         return sum(stage.shuffleWriteRecords() for stage in self._stages())
 
+    def rows_fetched(self) -> int:
+        """The rows read from shuffles, which exceed those written if a shuffle is read twice."""
+        return sum(stage.shuffleReadRecords() for stage in self._stages())
+
     def bytes_shuffled(self) -> int:
         return sum(stage.shuffleWriteBytes() for stage in self._stages())
 
