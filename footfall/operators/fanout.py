@@ -12,6 +12,8 @@ COPIES_PER_CHUNK = 1000
 
 # Neighbouring rows travel together in runs of this length, since they compress better.
 _RUN = 100
+# At most so many groups begin in one task, however small they are.
+_GROUPS_PER_TASK = 4
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -24,7 +26,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def deal_out(stored: DataFrame, group: Column) -> DataFrame:
-    """Deal a Parquet table out to tasks of bounded size, each `group` to as few as will hold it.
+    """Deal a Parquet table out to tasks of bounded size and few groups, each `group` to as few as will hold it.
 
     `group` is a text that is never null and has few values, such as a date. Rows go by their place in the files, which
     spreads even copies of one row and is the same when a task is tried again.
@@ -36,7 +38,7 @@ def deal_out(stored: DataFrame, group: Column) -> DataFrame:
     shares, dealt = [], 0
     for name, size in sizes:
         shares.append((name, dealt // per_task, -(-size // per_task)))
-        dealt += size
+        dealt += max(size, -(-per_task // _GROUPS_PER_TASK))
     place = F.expr(f"hash(_metadata.file_name) + _metadata.row_index DIV {_RUN}")
     return (
         grouped.withColumn("_place", place)

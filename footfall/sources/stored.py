@@ -24,6 +24,7 @@ from footfall.operators.fanout import deal_out
 from footfall.sources.files import Files
 from footfall.sources.literals import literal_table
 from footfall.sources.scratch import Scratch
+from footfall.spark import bounded_tasks, settings_for_now
 
 Fold = Callable[[DataFrame], DataFrame]
 Write = Callable[[DataFrame, str], None]
@@ -36,6 +37,11 @@ OTHER_DATES = "__HIVE_DEFAULT_PARTITION__"
 _APPEND, _REPLACE = "append", "replace"
 _REGULAR_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# A task may hold all that it shuffles. Large row groups, or copies that compress to nothing, would give it too much.
+_ROWS_PER_SCRATCH_FILE = 250_000
+# A task keeps a file open for each partition that it writes to. At so many, Spark sorts its remaining rows instead.
+_OPEN_FILES = 16
+
 
 class _Log:
     """The markers of a table, and what they add up to: each part's `live` folders and the `labels` written."""
@@ -246,15 +252,19 @@ class DatedTable(StoredTable):
         if self._is_distinct:
             self._write_files(rows.hint("rebalance", "date"), folder)
         else:
-            with Scratch(self.spark, "dated-rows") as scratch:
-                self._write_files(deal_out(scratch.keep(rows), self._partition()), folder, order=rows.columns)
+            with Scratch(self.spark, "dated-rows") as scratch, bounded_tasks(self.spark):
+                with settings_for_now(self.spark, {"spark.sql.files.maxRecordsPerFile": str(_ROWS_PER_SCRATCH_FILE)}):
+                    kept = scratch.keep(rows)
+                self._write_unsorted(deal_out(kept, self._partition()), folder)
+
+    def _write_unsorted(self, rows: DataFrame, folder: str) -> None:
+        """Write rows as they come, for tasks that have few dates each. These then hold only compressed rows."""
+        with settings_for_now(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
+            self._write_files(rows, folder)
 
-    def _write_files(self, rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
         is_regular, date = self._has_regular_date(), F.col("date")
         laid_out = rows.withColumns({"date": F.when(is_regular, date), "odd_date": F.when(~is_regular, date)})
-        if order:
-            # Like rows side by side compress better.
-            laid_out = laid_out.sortWithinPartitions(*dict.fromkeys(["date", *self._also_by, *order]))
         laid_out.write.partitionBy("date", *self._also_by).parquet(folder)
 
     def _parts(self, folder: str) -> list[str]:

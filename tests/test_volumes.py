@@ -20,6 +20,7 @@ from footfall.plans.tasks import Task
 from footfall.sources.stored import DatedTable
 from footfall.spark import bounded_tasks, settings_for_now
 from tests import shop
+from tests.compare import assert_same_rows
 from tests.work import recorded
 
 ACTIONS, SESSIONS, ID_LENGTH = 30_000, 500, 1024
@@ -88,6 +89,29 @@ def test_storing_a_log_by_date_shuffles_it_once(spark, log, tmp_path):
     assert work.rows_shuffled() < 1.1 * ACTIONS
 
 
+def test_storing_a_log_holds_no_rows_for_sorting_however_many_dates_it_has(spark, log, tmp_path):
+    day = "if(click_product_id < 900, 0, int(click_product_id))"
+    dated = log.withColumn("date", F.expr(f"string(DATE '2024-01-01' + {day})"))
+    stored = NormalizedLog(spark, str(tmp_path))
+    with at_scale(spark) as work:
+        stored.load(dated.withColumn("action_time", F.expr("if(page_id < 5, action_time, NULL)")))
+    assert work.most_bytes_held_by_a_writer() == 0
+    assert stored.actions().count() + stored.quarantine().count() == ACTIONS
+    assert len(stored.table.pieces()) == 101
+
+
+def test_copies_in_one_input_file_are_shuffled_by_many_tasks_on_their_way_to_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("footfall.sources.stored._ROWS_PER_SCRATCH_FILE", 1000, raising=False)
+    copies = spark.range(ACTIONS, numPartitions=1).selectExpr(
+        "array('2024-01-01', NULL, '', '2024-1-2')[id % 4] AS date", "if(id % 3 = 0, NULL, '') AS text"
+    )
+    table = DatedTable(spark, str(tmp_path), "date string, text string")
+    with at_scale(spark) as work:
+        table.append(copies)
+    assert work.most_rows_shuffled_by_a_task() < ACTIONS / 5
+    assert_same_rows(table.read().collect(), copies.collect())
+
+
 def test_an_erasure_does_not_shuffle_the_actions_of_other_users(spark, log, tmp_path):
     stored = DatedTable(spark, str(tmp_path), schemas.ACTIONS)
     stored.append(log)

@@ -27,18 +27,29 @@ class Work:
 
     def most_rows_in_a_reducer(self) -> int:
         """The most rows that any task after a shuffle has read or written."""
+        counts = (
+            (each.shuffleReadMetrics().readRecords().head(), each.outputMetrics().recordsWritten().head())
+            for each in self._largest_tasks()
+        )
+        return int(max(max(read, written) for read, written in counts if read))
+
+    def most_rows_shuffled_by_a_task(self) -> int:
+        return int(max(each.shuffleWriteMetrics().writeRecords().head() for each in self._largest_tasks()))
+
+    def most_bytes_held_by_a_writer(self) -> int:
+        """The most memory that a task of any stage that writes files has taken for sorts and hash tables."""
+        writers = (each for each in self._largest_tasks() if each.outputMetrics().recordsWritten().head())
+        return int(max(each.peakExecutionMemory().head() for each in writers))
+
+    def _largest_tasks(self) -> list:
+        """For each stage, the greatest value of every counter among its tasks."""
         context = self.spark.sparkContext
         context._jsc.sc().listenerBus().waitUntilEmpty()
         tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
         top = context._gateway.new_array(context._jvm.double, 1)
         top[0] = 1.0
         stages = {stage for job in tracker.getJobIdsForGroup(self.group) for stage in tracker.getJobInfo(job).stageIds}
-        summaries = (summary.get() for stage in stages if (summary := store.taskSummary(stage, 0, top)).isDefined())
-        counts = (
-            (each.shuffleReadMetrics().readRecords().head(), each.outputMetrics().recordsWritten().head())
-            for each in summaries
-        )
-        return int(max(max(read, written) for read, written in counts if read))
+        return [summary.get() for stage in stages if (summary := store.taskSummary(stage, 0, top)).isDefined()]
 
     def rows_shuffled(self) -> int:
         return sum(stage.shuffleWriteRecords() for stage in self._stages())
