erase_deleted_users: rewrite dates without sorting them

Symptom: erase_deleted_users held every kept row of a split in memory while rewriting the affected dates.
Evidence: On 0.07 GB each rewriting task took up to 93 MB to sort rows by date, although it had read them from a few files of one date each.
Fix: The rewrite keeps a file open for each of those dates and writes rows as they come, as the copy of the log now does.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1188 -> 1204 s, shuffle 3.18 -> 3.18 GB, spill 2.14 -> 0.00 GB, read 5.41 -> 5.51 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 1040 -> 161 MB; at 6 GB of input CPU 4748 -> 4971 s, shuffle 22.47 -> 22.55 GB, spill 14.43 -> 0.00 GB, read 34.07 -> 34.97 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 1309 -> 202 MB; with hot keys, at 1 GB of input CPU 1195 -> 1195 s, shuffle 3.30 -> 3.32 GB, spill 2.34 -> 0.00 GB, read 5.89 -> 5.48 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 940 -> 161 MB.

@@ -214,7 +214,7 @@ class DatedTable(StoredTable):
 
     def rewrite(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         """`replace` without a shuffle, for rows that were read from `partitions` and still lie together by date."""
-        self._commit(rows.to(self.schema), _REPLACE, "", list(map(self._part, partitions)), self._write_files)
+        self._commit(rows.to(self.schema), _REPLACE, "", list(map(self._part, partitions)), self._write_unsorted)
 
     def pieces(self) -> dict[str, int]:
         """The table's partitions, each with the number of writes that it is made of."""

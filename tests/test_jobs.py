@@ -201,6 +201,22 @@ def test_an_erasure_leaves_no_erased_row_on_disk_and_other_dates_untouched(spark
     assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count() == len(KEPT_ROWS)
 
 
+def test_an_erasure_keeps_repeated_and_odd_rows_over_more_dates_than_a_task_has_open_files(spark, tmp_path):
+    dates = [f"2024-03-{day:02d}" for day in range(1, 32)] + [None, "", "2024-3-1"]
+    erased = [action("theirs", "2024-03-01 10:00:00", user, date=date) for date in dates for user in (7, None)]
+    kept = [action(session, "bad time", None, date=date) for date in dates for session in (None, "", "", "other")]
+    log = DatedTable(spark, str(tmp_path), schemas.ACTIONS)
+    log.append(shop.frame(spark, erased + kept))
+
+    def rules_out_nothing(rows, *_):
+        return rows.withColumn("may_match", F.lit(True))
+
+    with mock.patch("footfall.jobs.action_table.with_may_match", rules_out_nothing):
+        counts = erase_users(log, spark.range(7, 8).toDF("user_id"))
+    assert_same_rows(counts.collect(), [(date, 6, 2, 4) for date in dates])
+    assert_same_rows(log.read().collect(), shop.frame(spark, kept).collect())
+
+
 def test_a_release_with_too_small_a_group_is_not_published(spark, tables, tmp_path):
     target = release.release_table(spark, str(tmp_path))
 

@@ -121,6 +121,16 @@ def test_an_erasure_does_not_shuffle_the_actions_of_other_users(spark, log, tmp_
     assert work.rows_shuffled() < ACTIONS
 
 
+def test_an_erasure_does_not_hold_the_actions_of_other_users_while_it_rewrites_them(spark, log, tmp_path):
+    stored = DatedTable(spark, str(tmp_path), schemas.ACTIONS)
+    with settings_for_now(spark, {"spark.sql.shuffle.partitions": "1"}):
+        stored.append(log)
+    with at_scale(spark) as work:
+        counts = erase_users(stored, profiles(spark, 2)).collect()
+    assert counts == [("2024-01-01", ACTIONS, 120, ACTIONS - 120)]
+    assert work.most_bytes_held_by_a_writer() < ACTIONS * ID_LENGTH / 4
+
+
 def test_a_page_flow_shuffles_the_views_of_short_sessions_once_to_tasks_of_bounded_size(spark, log, monkeypatch):
     monkeypatch.setattr(pages, "VIEWS_PER_PARTITION", ACTIONS // 30, raising=False)
     tasks = [Task(1, "2024-01-01", page_flow=(1, 2, 3))]
